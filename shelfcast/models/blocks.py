@@ -1,0 +1,238 @@
+"""Training rows as a DataFrame of compact binned blocks, and sums of statistics over it.
+
+Several *fits* (trials times folds, say) share one table, so one Spark job serves them all. A task
+sees one block at a time, and only sums of a size fixed by the model settings ever leave the cluster.
+"""
+
+from __future__ import annotations
+
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import accumulate, groupby
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfcast.errors import DataQualityError
+from shelfcast.functions.logic import holds
+from shelfcast.functions.numbers import is_amount, is_finite
+from shelfcast.models.histograms import Bins, choose_cuts
+from shelfcast.operators.ranking import exact_quantiles
+from shelfcast.session import in_parallel, materialize
+
+BLOCK_ROWS = 32_768
+PARTITION_ROWS = 2_000_000
+MAX_PARTIAL_SUMS = 32
+BLOCKS = "fit int, content binary"
+
+Measure = Callable[[int, np.ndarray], list[np.ndarray]]
+
+
+@dataclass(frozen=True)
+class Examples:
+    """Rows to learn from. ``keys`` identify a row, and each named subset is a condition on the rows."""
+
+    rows: DataFrame
+    features: Sequence[str]
+    label: str
+    keys: Sequence[str]
+    subsets: Mapping[str, Column]
+
+
+@dataclass(frozen=True)
+class SubsetSummary:
+    """What a fit needs to know before its first pass, computed from the subset's own rows only."""
+
+    row_count: int
+    mean: float
+    median: float
+    bins: Bins
+
+
+@dataclass(frozen=True)
+class BlockTable:
+    """Blocks of records, each belonging to one fit."""
+
+    frame: DataFrame
+    partitions: int
+    layout: np.dtype
+
+    def total(self, fits: Iterable[int], measure: Measure) -> dict[int, list[np.ndarray]]:
+        """Per fit, the sums over all its blocks of the arrays that ``measure(fit, records)`` returns.
+
+        Tasks add up their own blocks first. Many partitions are then merged in further stages, so
+        that no task receives more than ``MAX_PARTIAL_SUMS`` partial sums of a fit.
+        """
+        layout, wanted = self.layout, set(fits)
+
+        def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            part = TaskContext.get().partitionId()
+            for fit, blocks in groupby(read_blocks(batches, layout, wanted), key=itemgetter(0)):
+                yield _partial_sum(fit, part, (measure(fit, records) for _, records in blocks))
+
+        def merge(key: tuple, partials: pa.Table) -> pa.Table:
+            arrays = (unpack_arrays(content.as_py()) for content in partials["content"])
+            return pa.table(_partial_sum(key[0].as_py(), key[1].as_py(), arrays))
+
+        schema = "fit long, part long, content binary"
+        sums, parts = self.frame.mapInArrow(measure_partition, schema), self.partitions
+        while parts > MAX_PARTIAL_SUMS:
+            parts = math.ceil(parts / MAX_PARTIAL_SUMS)
+            sums = sums.withColumn("part", F.col("part") % parts).groupBy("fit", "part").applyInArrow(merge, schema)
+        collected = sorted(sums.toArrow().to_pylist(), key=itemgetter("fit", "part"))
+        return {
+            fit: _add_up(unpack_arrays(row["content"]) for row in rows)
+            for fit, rows in groupby(collected, key=itemgetter("fit"))
+        }
+
+
+def summarize(examples: Examples) -> dict[str, SubsetSummary]:
+    """Size, label mean and median, and feature bins of each subset. Unusable rows are refused."""
+    rows, subsets = examples.rows, list(examples.subsets.values())
+    label = F.col(examples.label).cast("double")
+    member_of = F.array_compact(F.array(*(F.when(subset, index) for index, subset in enumerate(subsets))))
+    labels = rows.groupBy(member_of.alias("subsets"), label.alias("label")).count()
+    labels = labels.select(F.explode("subsets").alias("subset"), "label", "count")
+    totals = labels.groupBy("subset").agg(
+        F.sum("count").alias("row_count"),
+        F.sum(F.col("label") * F.col("count")).alias("total"),
+        F.bool_and(is_amount(F.col("label"))).alias("valid"),
+    )
+    grid, totals, medians = in_parallel(
+        rows.sparkSession,
+        lambda: _value_grid(examples),
+        lambda: {row.subset: row for row in totals.collect()},
+        lambda: exact_quantiles(labels, ["subset"], "label", {"median": 0.5}, "count").collect(),
+    )
+    median = {row.subset: row.median for row in medians}
+    summaries = {}
+    for index, name in enumerate(examples.subsets):
+        if index not in totals:
+            raise DataQualityError(f"there are no training rows for {name}")
+        seen = grid[grid[:, 2 + index] > 0]
+        if not totals[index].valid or not np.isfinite(seen).all():
+            raise DataQualityError(f"the training rows for {name} hold missing, infinite or negative-label values")
+        per_feature = (seen[seen[:, 0] == feature] for feature in range(len(examples.features)))
+        bins = Bins([choose_cuts(values[:, 1], values[:, 2 + index]) for values in per_feature])
+        row_count = totals[index].row_count
+        summaries[name] = SubsetSummary(row_count, totals[index].total / row_count, median[index], bins)
+    return summaries
+
+
+def _value_grid(examples: Examples) -> np.ndarray:
+    """Sorted lines of (feature, value, rows in each subset...), with values merged to two significant digits.
+
+    That leaves at most 90 lines per feature and power of ten. Unlike a quantile sketch it does not
+    depend on how the rows are partitioned, so a refit gives the same trees.
+    """
+    counts = [f"rows_{index}" for index in range(len(examples.subsets))]
+    inputs = F.array(*(F.col(name).cast("double") for name in examples.features))
+    members = (holds(subset).cast("long").alias(name) for name, subset in zip(counts, examples.subsets.values()))
+    values = examples.rows.select(*members, F.posexplode(inputs).alias("feature", "value"))
+    sums = [F.sum(name).alias(name) for name in counts]
+    coarse = F.when(is_finite(F.col("value")), F.format_string("%.1e", "value").cast("double")).alias("value")
+    grid = values.groupBy("feature", "value").agg(*sums).groupBy("feature", coarse).agg(*sums).toArrow()
+    ordered = grid.sort_by([("feature", "ascending"), ("value", "ascending")])
+    return np.column_stack([column.to_numpy().astype(float) for column in ordered.columns])
+
+
+def build_blocks(examples: Examples, summaries: Mapping[str, SubsetSummary], fit_subsets: Sequence[str]) -> BlockTable:
+    """Bin the rows of each fit's subset and deal the blocks out evenly, into the shared folder.
+
+    A record holds its bins, its label, a hash of its keys for repeatable sampling, and a running score.
+    Each fit gets its own run of partitions, so that it has few partial sums to merge.
+    """
+    layout = np.dtype([("label", "f8"), ("score", "f8"), ("draw", "u4"), ("bins", "u1", (len(examples.features),))])
+    sizes = [summaries[name].row_count for name in fit_subsets]
+    cores = examples.rows.sparkSession.sparkContext.defaultParallelism
+    partitions = max(cores, math.ceil(sum(sizes) / PARTITION_ROWS))
+    spans = [min(partitions, math.ceil(size / min(BLOCK_ROWS, sum(sizes) / partitions))) for size in sizes]
+    homes = list(zip(accumulate(spans, initial=0), spans))
+    used = list(dict.fromkeys(fit_subsets))
+    targets = [
+        (summaries[name].bins, {fit: homes[fit] for fit, subset in enumerate(fit_subsets) if subset == name})
+        for name in used
+    ]
+    packed = examples.rows.select(
+        F.col(examples.label).cast("double").alias("label"),
+        F.xxhash64(*examples.keys).alias("draw"),
+        *(F.col(name).cast("double").alias(f"input_{index}") for index, name in enumerate(examples.features)),
+        *(holds(examples.subsets[name]).alias(f"member_{index}") for index, name in enumerate(used)),
+    ).mapInArrow(partial(_pack, layout=layout, targets=targets), f"{BLOCKS}, home int")
+    dealt = packed.repartitionById(partitions, "home").sortWithinPartitions("fit").drop("home")
+    return BlockTable(materialize(dealt), partitions, layout)
+
+
+def _pack(
+    batches: Iterator[pa.RecordBatch], layout: np.dtype, targets: Sequence[tuple[Bins, Mapping[int, tuple[int, int]]]]
+) -> Iterator[pa.RecordBatch]:
+    piece_rows, turn = BLOCK_ROWS // 16, [TaskContext.get().partitionId() * 7919] * len(targets)
+    for batch in batches:
+        for subset, (bins, homes) in enumerate(targets):
+            rows = batch.filter(batch[f"member_{subset}"])
+            records = np.zeros(len(rows), layout)
+            records["label"], records["draw"] = rows["label"].to_numpy(), rows["draw"].to_numpy()
+            records["bins"] = bins.encode([rows[f"input_{index}"].to_numpy() for index in range(len(bins.cuts))]).T
+            for start in range(0, len(records), piece_rows):
+                turn[subset] += 1
+                yield pa.record_batch(
+                    {
+                        "fit": pa.array(homes, pa.int32()),
+                        "content": [records[start : start + piece_rows].tobytes()] * len(homes),
+                        "home": pa.array([first + turn[subset] % span for first, span in homes.values()], pa.int32()),
+                    }
+                )
+
+
+def read_blocks(batches: Iterator[pa.RecordBatch], layout: np.dtype, fits: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """A partition's records of the given fits, in writable blocks of about ``BLOCK_ROWS``."""
+    pieces = (piece for batch in batches for piece in zip(batch["fit"].to_pylist(), batch["content"]))
+    for fit, own in groupby((piece for piece in pieces if piece[0] in fits), key=itemgetter(0)):
+        block = bytearray()
+        for _, content in own:
+            block += content.as_buffer()
+            if len(block) >= BLOCK_ROWS * layout.itemsize:
+                yield fit, np.frombuffer(block, layout)
+                block = bytearray()
+        if block:
+            yield fit, np.frombuffer(block, layout)
+
+
+def uniform_draws(draws: np.ndarray, multiplier: int) -> np.ndarray:
+    """Per row a 32-bit number that is uniform, repeatable, and unrelated between multipliers."""
+    return draws * np.uint32(multiplier | 1)
+
+
+def pack_arrays(arrays: Sequence[np.ndarray]) -> bytes:
+    """Arrays as compressed bytes, with counts in the narrowest type that holds them."""
+    narrow = [
+        array.astype(np.min_scalar_type(-1 - int(np.abs(array).max(initial=0)))) if array.dtype.kind == "i" else array
+        for array in arrays
+    ]
+    content = pickle.dumps(narrow)
+    return len(content).to_bytes(8, "big") + pa.compress(content, "lz4", asbytes=True)
+
+
+def unpack_arrays(content: bytes) -> list[np.ndarray]:
+    arrays = pickle.loads(pa.decompress(content[8:], int.from_bytes(content[:8], "big"), "lz4"))
+    return [array.astype(np.int64) if array.dtype.kind == "i" else array for array in arrays]
+
+
+def _add_up(parts: Iterable[list[np.ndarray]]) -> list[np.ndarray]:
+    parts = iter(parts)
+    totals = next(parts)
+    for arrays in parts:
+        for total, array in zip(totals, arrays):
+            total += array
+    return totals
+
+
+def _partial_sum(fit: int, part: int, parts: Iterable[list[np.ndarray]]) -> pa.RecordBatch:
+    return pa.record_batch({"fit": [fit], "part": [part], "content": [pack_arrays(_add_up(parts))]})
