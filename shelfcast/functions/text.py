@@ -13,14 +13,24 @@ WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 _REQUEST_ID = r"\A[A-Za-z0-9_.-]{1,64}\z"
 
 
+def _is_bare(text: Column) -> Column:
+    """Whether text starts and ends with visible ASCII, as nearly all ids do. Far cheaper than trimming."""
+    return F.substring(text, 1, 1).between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+
+
+def _trim(text: Column) -> Column:
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
 def strip(text: Column) -> Column:
     """Text without surrounding Unicode white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.when(_is_bare(text), text).otherwise(_trim(text))
 
 
 def normalize_sku(code: Column) -> Column:
     """A stock code stripped, without the ".0" that spreadsheets add to numbers; null if empty."""
-    return F.nullif(F.regexp_replace(strip(code), r"\A([0-9]+)\.0\z", "$1"), F.lit(""))
+    repaired = F.nullif(F.regexp_replace(_trim(code), r"\A([0-9]+)\.0\z", "$1"), F.lit(""))
+    return F.when(_is_bare(code) & ~code.endswith(".0"), code).otherwise(repaired)
 
 
 def is_request_id(text: Column) -> Column:

@@ -6,6 +6,7 @@ sees one block at a time, and only sums of a size fixed by the model settings ev
 
 from __future__ import annotations
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -73,6 +74,7 @@ class BlockTable:
         layout, wanted = self.layout, set(fits)
 
         def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            _spare_imports_from_collection()
             part = TaskContext.get().partitionId()
             for fit, blocks in groupby(read_blocks(batches, layout, wanted), key=itemgetter(0)):
                 yield _partial_sum(fit, part, (measure(fit, records) for _, records in blocks))
@@ -93,6 +95,12 @@ class BlockTable:
         }
 
 
+def _spare_imports_from_collection() -> None:
+    """A Python worker collects garbage after every task, and walking its imports costs as much as a short pass."""
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 def summarize(examples: Examples) -> dict[str, SubsetSummary]:
     """Size, label mean and median, and feature bins of each subset. Unusable rows are refused."""
     rows, subsets = examples.rows, list(examples.subsets.values())
@@ -152,7 +160,8 @@ def build_blocks(examples: Examples, summaries: Mapping[str, SubsetSummary], fit
     layout = np.dtype([("label", "f8"), ("score", "f8"), ("draw", "u4"), ("bins", "u1", (len(examples.features),))])
     sizes = [summaries[name].row_count for name in fit_subsets]
     cores = examples.rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(cores, math.ceil(sum(sizes) / PARTITION_ROWS))
+    worthwhile = min(cores, 1 + math.ceil(sum(sizes) / BLOCK_ROWS))
+    partitions = max(worthwhile, math.ceil(sum(sizes) / PARTITION_ROWS))
     spans = [min(partitions, math.ceil(size / min(BLOCK_ROWS, sum(sizes) / partitions))) for size in sizes]
     homes = list(zip(accumulate(spans, initial=0), spans))
     used = list(dict.fromkeys(fit_subsets))

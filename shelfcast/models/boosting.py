@@ -23,8 +23,8 @@ from shelfcast.models.trees import Tree, TreeEnsemble
 from shelfcast.session import materialize
 from shelfcast.settings import Boosting
 
-PASSES_PER_RESCORE = 10
-PASSES_PER_CHECKPOINT = 80
+PASSES_PER_RESCORE = 5
+PASSES_PER_CHECKPOINT = 50
 
 
 @dataclass(frozen=True)
@@ -57,8 +57,8 @@ class _Progress:
     def measure(self, records: np.ndarray) -> list[np.ndarray]:
         """Per sapling: the histogram of its open nodes, or else the sums of its leaves."""
         columns, draws = np.ascontiguousarray(records["bins"].T), records["draw"].copy()
-        loss = LOSSES[self.params.loss](records["label"].copy(), self.base_score + self.scores(records, columns))
-        tally, sums = Tally(records["bins"], self.bins), []
+        scores, sums = self.base_score + self.scores(records, columns), []
+        loss = LOSSES[self.params.loss](records["label"].copy(), scores, Tally(columns, self.bins))
         for sapling in self.saplings:
             leaves, groups = sapling.tree.leaves(columns), len(sapling.open_nodes)
             if not groups:
@@ -66,8 +66,9 @@ class _Progress:
                 continue
             group = node_groups(sapling.open_nodes, len(sapling.tree)).take(leaves)
             if self.params.row_share < 1:
-                group += groups * (uniform_draws(draws, sapling.row_draw) >= int(self.params.row_share * 2**32))
-            sums.append(loss.histogram(tally, group, groups))
+                left_out = uniform_draws(draws, sapling.row_draw) >= int(self.params.row_share * 2**32)
+                group += np.int32(groups) * left_out
+            sums.append(loss.histogram(group, groups))
         return sums
 
 
@@ -134,7 +135,7 @@ def fit_boosted(
             active = {fit: booster for fit, booster in enumerate(boosters) if booster.saplings}
             if not active:
                 return [booster.model() for booster in boosters]
-            if passes % PASSES_PER_RESCORE == 0:
+            if passes % PASSES_PER_RESCORE == 0 and any(booster.finished for booster in boosters):
                 blocks = _rescored(blocks, active, cut_lineage=passes % PASSES_PER_CHECKPOINT == 0)
                 cached.append(blocks.frame.persist())
             progress = {fit: booster.progress() for fit, booster in active.items()}

@@ -27,10 +27,10 @@ from shelfcast.models.blocks import (
     unpack_arrays,
 )
 from shelfcast.models.histograms import Bins, Tally, best_splits, draw_features, node_groups
-from shelfcast.models.trees import LEAF, Tree, TreeEnsemble
+from shelfcast.models.trees import Tree, TreeEnsemble
 from shelfcast.settings import Forest
 
-BRANCH_ROWS = 100_000
+BRANCH_ROWS = 250_000
 NODES_PER_PASS = 4_096
 SHUFFLE_ROWS_PER_TASK = 2_000_000
 
@@ -55,10 +55,6 @@ class _Growth:
         multiplier = int(np.random.SeedSequence(self.seed).generate_state(1)[0])
         return _COPIES.take(uniform_draws(records["draw"], multiplier) >> 20)
 
-    def histogram(self, tally: Tally, nodes: np.ndarray, leaves: np.ndarray, labels: np.ndarray, copies: np.ndarray) -> np.ndarray:
-        group = node_groups(nodes, len(self.tree)).take(leaves) + len(nodes) * (copies == 0)
-        return tally.sums(group, len(nodes), labels * copies, copies.astype(float))
-
     def split(self, nodes: np.ndarray, histogram: np.ndarray) -> None:
         params, first_child = self.params, len(self.tree)
         random = np.random.default_rng([*self.seed, first_child, int(nodes[0])])
@@ -72,18 +68,15 @@ class _Growth:
         self.open_nodes.update(zip((first_child + divisible).tolist(), zip(depths[divisible], rows[divisible])))
 
 
+_Selection = Mapping[int, Sequence[tuple[_Growth, np.ndarray]]]
+
+
 def fit_forests(
     examples: Examples, summaries: Mapping[str, SubsetSummary], fits: Sequence[tuple[Forest, str]], seed: int
 ) -> list[TreeEnsemble]:
     """Fit each (parameters, subset name) pair, all in the same Spark jobs."""
     blocks = build_blocks(examples, summaries, [subset for _, subset in fits])
-    forests = [
-        [
-            _Growth(params, summaries[subset].bins, (seed, number), Tree.leaf(summaries[subset].mean), {0: (0, math.inf)})
-            for number in range(params.trees)
-        ]
-        for params, subset in fits
-    ]
+    forests = [_plant(params, summaries[subset], seed) for params, subset in fits]
     while large := _large_nodes(forests):
         for fit, histograms in blocks.total(large, partial(_measure, large)).items():
             for (growth, nodes), histogram in zip(large[fit], histograms):
@@ -98,7 +91,15 @@ def fit_forests(
     return models
 
 
-def _large_nodes(forests: Sequence[Sequence[_Growth]]) -> dict[int, list[tuple[_Growth, np.ndarray]]]:
+def _plant(params: Forest, summary: SubsetSummary, seed: int) -> list[_Growth]:
+    """Roots count as large, so no task ever sees all the rows of a tree."""
+    return [
+        _Growth(params, summary.bins, (seed, number), Tree.leaf(summary.mean), {0: (0, math.inf)})
+        for number in range(params.trees)
+    ]
+
+
+def _large_nodes(forests: Sequence[Sequence[_Growth]]) -> _Selection:
     """Per fit, the open nodes that are too large for one task; at most ``NODES_PER_PASS`` at a time."""
     chosen, room = defaultdict(list), NODES_PER_PASS
     for fit, forest in enumerate(forests):
@@ -110,12 +111,14 @@ def _large_nodes(forests: Sequence[Sequence[_Growth]]) -> dict[int, list[tuple[_
     return chosen
 
 
-def _measure(large: Mapping[int, Sequence[tuple[_Growth, np.ndarray]]], fit: int, records: np.ndarray) -> list[np.ndarray]:
-    columns, tally = np.ascontiguousarray(records["bins"].T), Tally(records["bins"], large[fit][0][0].bins)
-    return [
-        growth.histogram(tally, nodes, growth.tree.leaves(columns), records["label"], growth.bootstrap(records))
-        for growth, nodes in large[fit]
-    ]
+def _measure(large: _Selection, fit: int, records: np.ndarray) -> list[np.ndarray]:
+    columns, labels, histograms = np.ascontiguousarray(records["bins"].T), records["label"].copy(), []
+    tally = Tally(columns, large[fit][0][0].bins)
+    for growth, nodes in large[fit]:
+        copies = growth.bootstrap(records)
+        group = node_groups(nodes, len(growth.tree)).take(growth.tree.leaves(columns)) + len(nodes) * (copies == 0)
+        histograms.append(tally.sums(group, len(nodes), tally.spread(labels * copies), tally.spread(copies)))
+    return histograms
 
 
 def _grow_branches(blocks: BlockTable, forests: Sequence[Sequence[_Growth]]) -> dict[tuple[int, int], dict[int, Tree]]:
@@ -154,14 +157,23 @@ def _grow_branches(blocks: BlockTable, forests: Sequence[Sequence[_Growth]]) ->
 
 
 def _grow_branch(trunk: _Growth, node: int, sample: np.ndarray) -> Tree:
-    root = Tree.leaf(trunk.tree.value[node])
+    root, leaves = Tree.leaf(trunk.tree.value[node]), np.zeros(len(sample), np.intp)
     growth = _Growth(trunk.params, trunk.bins, (*trunk.seed, node), root, {0: trunk.open_nodes[node]})
-    binned, labels, copies = sample["bins"].copy(), sample["label"].copy(), sample["copies"].copy()
-    tally, rows, leaves = Tally(binned, trunk.bins), np.arange(len(sample)), np.zeros(len(sample), np.intp)
     while growth.open_nodes:
-        nodes = np.array(list(growth.open_nodes))
-        growth.split(nodes, growth.histogram(tally, nodes, leaves, labels, copies))
-        tree = growth.tree
-        feature = tree.feature[leaves]
-        leaves = np.where(feature == LEAF, leaves, tree.left[leaves] + (binned[rows, feature] > tree.threshold[leaves]))
+        sample, leaves = _grow_until_halved(growth, sample, leaves)
     return growth.tree
+
+
+def _grow_until_halved(growth: _Growth, sample: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Split level by level until half the rows have come to rest in leaves, and return the others."""
+    columns, rows = np.ascontiguousarray(sample["bins"].T), np.arange(len(sample))
+    tally = Tally(columns, growth.bins)
+    weights = tally.spread(sample["label"] * sample["copies"]), tally.spread(sample["copies"])
+    while True:
+        nodes = np.array(list(growth.open_nodes), int)
+        group = node_groups(nodes, len(growth.tree)).take(leaves)
+        moving = group < len(nodes)
+        if 2 * np.count_nonzero(moving) < len(sample):
+            return sample.compress(moving), leaves[moving]
+        growth.split(nodes, tally.sums(group, len(nodes), *weights))
+        leaves = growth.tree.step(leaves, columns, rows)

@@ -2,7 +2,7 @@
 
 A histogram has three planes (rows, gradient sum, weight sum), one line per node and one *cell* per
 candidate split. Cell 0 holds the node's totals. A feature's lowest bin has no cell, because it
-follows from the totals; with mostly-zero sales that spares about half of the counting.
+follows from the totals.
 """
 
 from __future__ import annotations
@@ -53,28 +53,42 @@ def choose_cuts(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 class Tally:
-    """The cells that a block of binned rows falls in, ready to be summed under any grouping of the rows."""
+    """The cells that a block of rows falls in, ready to be summed under any grouping of the rows.
 
-    def __init__(self, binned: np.ndarray, bins: Bins) -> None:
-        cells = np.column_stack([np.zeros(len(binned), np.int32), binned + bins.offsets.astype(np.int32)])
-        counted = np.column_stack([np.ones(len(binned), bool), binned > 0])
-        self._rows = np.repeat(np.arange(len(binned)), counted.sum(axis=1))
-        self._cells = cells[counted].astype(np.intp)
-        self._width = bins.cell_count
+    A feature that is mostly in its lowest bin, as sales are, is listed only for the other rows.
+    """
+
+    def __init__(self, columns: np.ndarray, bins: Bins) -> None:
+        filled = np.count_nonzero(columns, axis=1)
+        dense = (2 * filled > columns.shape[1]) | (np.arange(len(columns)) == filled.argmax())
+        cells = (columns + bins.offsets[:, None].astype(np.int32)) * (columns > 0)
+        sparse = cells[~dense].ravel()
+        listed = np.flatnonzero(sparse > 0)
+        self._dense_cells = cells[dense].astype(np.intp)
+        self._sparse_cells, self._sparse_rows = sparse[listed].astype(np.intp), listed % columns.shape[1]
+        self._is_dense_cell = np.append(True, dense[bins.cell_feature])
+        self._index = np.empty(self._dense_cells.size + len(listed), np.intp)
+
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """A value per row as a weight for ``sums``."""
+        return np.concatenate([*[values] * len(self._dense_cells), values.take(self._sparse_rows)], dtype=float)
 
     def sums(self, group: np.ndarray, groups: int, *weights: np.ndarray) -> np.ndarray:
         """Row counts, then the sum of each weight, per group and cell. Higher group numbers are ignored."""
-        index = (group.astype(np.intp) * self._width).take(self._rows)
-        index += self._cells
-        size = groups * self._width
-        planes = [np.bincount(index, minlength=size)]
-        planes += [np.bincount(index, weight.take(self._rows), size) for weight in weights]
-        return np.stack([plane[:size] for plane in planes]).reshape(len(planes), groups, self._width)
+        width, index, dense = len(self._is_dense_cell), self._index, self._dense_cells
+        start, size = np.multiply(group, width, dtype=np.intp), groups * width
+        np.add(dense, start, out=index[: dense.size].reshape(dense.shape))
+        np.add(self._sparse_cells, start.take(self._sparse_rows), out=index[dense.size :])
+        planes = np.stack([np.bincount(index, weight, size)[:size] for weight in (None, *weights)])
+        planes = planes.reshape(-1, groups, width)
+        # Every dense feature has counted each row once, in one of its cells or else in cell 0.
+        planes[:, :, 0] = planes.sum(axis=2, where=self._is_dense_cell) / len(dense)
+        return planes
 
 
 def node_groups(nodes: np.ndarray, tree_size: int) -> np.ndarray:
     """For each node of a tree, its position among ``nodes``; one past the last for all others."""
-    groups = np.full(tree_size, len(nodes))
+    groups = np.full(tree_size, len(nodes), np.int32)
     groups[nodes] = np.arange(len(nodes))
     return groups
 

@@ -24,18 +24,19 @@ class AbsoluteLoss:
 
     log_link = False
 
-    def __init__(self, labels: np.ndarray, scores: np.ndarray) -> None:
+    def __init__(self, labels: np.ndarray, scores: np.ndarray, tally: Tally) -> None:
         residuals = labels - scores
-        sizes = np.clip((np.abs(residuals).astype(np.float32).view(np.int32) >> _CLASS_SHIFT) - _CLASS_ZERO, 0, _CLASSES)
-        classes = np.where(residuals < 0, -sizes, sizes).astype(np.intp)
-        self._signs, self._classes = np.sign(classes) + 1, classes + _CLASSES
+        leading_bits = np.abs(residuals).astype(np.float32).view(np.int32) >> _CLASS_SHIFT
+        sizes = np.clip(leading_bits - _CLASS_ZERO, 0, _CLASSES)
+        classes = np.where(residuals < 0, -sizes, sizes)
+        self._tally, self._signs, self._classes = tally, np.sign(classes) + 1, classes + _CLASSES
 
     @staticmethod
     def base_score(summary: SubsetSummary) -> float:
         return summary.median
 
-    def histogram(self, tally: Tally, group: np.ndarray, groups: int) -> np.ndarray:
-        by_sign = tally.sums(3 * group + self._signs, 3 * groups)[0].reshape(groups, 3, -1)
+    def histogram(self, group: np.ndarray, groups: int) -> np.ndarray:
+        by_sign = self._tally.sums(3 * group + self._signs, 3 * groups)[0].reshape(groups, 3, -1)
         return np.stack([by_sign.sum(axis=1), by_sign[:, 2] - by_sign[:, 0]])
 
     @staticmethod
@@ -45,7 +46,8 @@ class AbsoluteLoss:
 
     def leaf_sums(self, leaves: np.ndarray, nodes: int) -> np.ndarray:
         width = 2 * _CLASSES + 1
-        return np.bincount(leaves.astype(np.intp) * width + self._classes, minlength=nodes * width).reshape(nodes, width)
+        index = np.multiply(leaves, width, dtype=np.int32) + self._classes
+        return np.bincount(index, minlength=nodes * width).reshape(nodes, width)
 
     @staticmethod
     def leaf_steps(sums: np.ndarray) -> np.ndarray:
@@ -62,16 +64,16 @@ class PoissonLoss:
 
     log_link = True
 
-    def __init__(self, labels: np.ndarray, scores: np.ndarray) -> None:
-        self._labels, self._expected = labels, np.exp(scores)
-        self._surplus = labels - self._expected
+    def __init__(self, labels: np.ndarray, scores: np.ndarray, tally: Tally) -> None:
+        self._tally, self._labels, self._expected = tally, labels, np.exp(scores)
+        self._weights = tally.spread(labels - self._expected), tally.spread(self._expected)
 
     @staticmethod
     def base_score(summary: SubsetSummary) -> float:
         return math.log(max(summary.mean, 1e-9))
 
-    def histogram(self, tally: Tally, group: np.ndarray, groups: int) -> np.ndarray:
-        return tally.sums(group, groups, self._surplus, self._expected)
+    def histogram(self, group: np.ndarray, groups: int) -> np.ndarray:
+        return self._tally.sums(group, groups, *self._weights)
 
     @staticmethod
     def planes(histogram: np.ndarray) -> np.ndarray:

@@ -75,15 +75,18 @@ class Tree:
         return at
 
     def _descend(self, columns: np.ndarray) -> np.ndarray:
-        width = columns.shape[1]
-        at, moving, values = np.zeros(width, np.intp), np.arange(width), columns.ravel()
+        at, moving = np.zeros(columns.shape[1], np.intp), np.arange(columns.shape[1])
         while len(moving):
-            nodes = at[moving]
-            nodes = self.left[nodes] + (values[self.feature[nodes] * width + moving] > self.threshold[nodes])
-            at[moving] = nodes
-            moving = moving[self.feature[nodes] != LEAF]
+            at[moving] = nodes = self.step(at.take(moving), columns, moving)
+            moving = moving[self.feature.take(nodes) != LEAF]
         return at
 
+    def step(self, nodes: np.ndarray, columns: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Where the given rows go from the nodes they are at. Rows at a leaf stay."""
+        feature = self.feature.take(nodes)
+        goes_right = columns.take(feature * columns.shape[1] + rows) > self.threshold.take(nodes)
+        return np.where(feature == LEAF, nodes, self.left.take(nodes) + goes_right)
+
     def predict(self, columns: np.ndarray) -> np.ndarray:
         return self.value.take(self.leaves(columns))
 
@@ -127,20 +130,17 @@ class TreeEnsemble:
 
     def to_nodes(self, names: Sequence[str]) -> list[dict]:
         """The trees in the layout of a registered bundle's ``tree_nodes``."""
-        return [
-            {"tree_no": tree_no, "node_no": node_no, "leaf_value": value}
-            if feature == LEAF
-            else {
-                "tree_no": tree_no,
-                "node_no": node_no,
-                "feature_name": names[feature],
-                "threshold": threshold,
-                "left_node": left,
-                "right_node": left + 1,
-            }
-            for tree_no, tree in enumerate(self.trees)
-            for node_no, (feature, threshold, left, value) in enumerate(zip(*(array.tolist() for array in tree.arrays())))
-        ]
+        nodes = []
+        for tree_no, tree in enumerate(self.trees):
+            described = zip(*(array.tolist() for array in tree.arrays()))
+            for node_no, (feature, threshold, left, value) in enumerate(described):
+                node = {"tree_no": tree_no, "node_no": node_no}
+                if feature == LEAF:
+                    node.update(leaf_value=value)
+                else:
+                    node.update(feature_name=names[feature], threshold=threshold, left_node=left, right_node=left + 1)
+                nodes.append(node)
+        return nodes
 
     @classmethod
     def from_nodes(cls, nodes: Sequence[Mapping], names: Sequence[str], base_score: float) -> TreeEnsemble:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.instants import calendar_features
@@ -19,16 +19,19 @@ def with_features(panel: DataFrame, features: FeatureSettings) -> DataFrame:
     A sum includes the day itself. Lags and sums that would reach before the first sale are null.
     """
     days = series()
-    sums = {length: f"sales_rolling_sum_{length}" for length in features.windows}
-    windowed = panel.withColumns(
+    day_number = F.row_number().over(days).cast("long")
+
+    def trailing_sum(length: int) -> Column:
+        return F.when(day_number >= length, F.sum(UNITS).over(days.rowsBetween(1 - length, 0)))
+
+    return panel.withColumns(
         {
-            AGE: (F.row_number().over(days) - 1).cast("long"),
+            AGE: day_number - 1,
             **{f"sales_lag_{lag}": F.lag(UNITS, lag).over(days) for lag in features.lags},
-            **{name: F.sum(UNITS).over(days.rowsBetween(1 - length, 0)) for length, name in sums.items()},
+            **{f"sales_rolling_sum_{length}": trailing_sum(length) for length in features.windows},
+            **calendar_features(F.col(DAY)),
         }
     )
-    complete = {name: F.when(F.col(AGE) >= length - 1, F.col(name)) for length, name in sums.items()}
-    return windowed.withColumns({**complete, **calendar_features(F.col(DAY))})
 
 
 def training_rows(panel: DataFrame, features: FeatureSettings, horizon_days: int) -> DataFrame:

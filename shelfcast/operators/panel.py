@@ -42,13 +42,13 @@ def densify(daily: DataFrame, last_day: Column | None = None) -> DataFrame:
     which by default is the last sale of any SKU.
     """
     bounded = daily.withColumn("last_day", last_sale_date(daily) if last_day is None else last_day)
-    quiet_until = F.coalesce(F.date_sub(F.lead(DAY).over(series()), 1), "last_day")
-    days = bounded.withColumn("until", quiet_until).withColumn("day", F.explode(F.sequence(DAY, "until")))
+    quiet_days = F.coalesce(F.datediff(F.lead(DAY).over(series()), DAY) - 1, F.datediff("last_day", DAY))
+    days = bounded.withColumn("quiet_days", quiet_days).withColumn("step", F.explode(F.sequence(F.lit(0), "quiet_days")))
     return days.select(
         SKU,
-        F.col("day").alias(DAY),
-        F.when(F.col("day") == F.col(DAY), F.col(UNITS)).otherwise(0).alias(UNITS),
-        F.datediff("last_day", "day").alias("days_left"),
+        F.date_add(DAY, "step").alias(DAY),
+        F.when(F.col("step") == 0, F.col(UNITS)).otherwise(0).alias(UNITS),
+        (F.datediff("last_day", DAY) - F.col("step")).alias("days_left"),
     )
 
 

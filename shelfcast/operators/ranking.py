@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.session import materialize
+from shelfcast.session import has_one_partition, materialize
 
 
 def with_rows_before(
@@ -19,23 +19,27 @@ def with_rows_before(
     each range counts its own rows and adds the totals of the ranges before it.
     """
     size = F.col(weight) if weight else F.lit(1)
-    ranged = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
     # Range bounds come from a sample, so both readers below must see one and the same cut.
-    ranged = materialize(ranged).withColumn("_part", F.struct(*group, "_range"))
+    ranged = materialize(rows.repartitionByRange(*group, *order))
 
+    def earlier(*within: str) -> Column:
+        so_far = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum(size).over(so_far) - size
+
+    if has_one_partition(ranged):
+        total = F.sum(size).over(Window.partitionBy(*group))
+        return ranged.withColumns({"group_rows": total, "rows_before": earlier(*group)})
+
+    parts = ranged.withColumn("_part", F.struct(*group, F.spark_partition_id().alias("_range")))
     ranges = Window.partitionBy(*(f"_part.{name}" for name in group))
-    offsets = (
-        ranged.groupBy("_part")
-        .agg(F.sum(size).alias("_rows"))
-        .select(
-            "_part",
-            (F.sum("_rows").over(ranges.orderBy("_part._range")) - F.col("_rows")).alias("_offset"),
-            F.sum("_rows").over(ranges).alias("group_rows"),
-        )
+    sizes = parts.groupBy("_part").agg(F.sum(size).alias("_rows"))
+    offsets = sizes.select(
+        "_part",
+        (F.sum("_rows").over(ranges.orderBy("_part._range")) - F.col("_rows")).alias("_offset"),
+        F.sum("_rows").over(ranges).alias("group_rows"),
     )
-    so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    rows_before = F.col("_offset") + F.sum(size).over(so_far) - size
-    return ranged.join(offsets, "_part").withColumn("rows_before", rows_before).drop("_part", "_range", "_offset")
+    placed = parts.join(offsets, "_part").withColumn("rows_before", F.col("_offset") + earlier("_part"))
+    return placed.drop("_part", "_offset")
 
 
 def exact_quantiles(

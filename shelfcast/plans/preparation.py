@@ -46,14 +46,15 @@ def dense_panel(spark: SparkSession, data_dir: str, settings: Settings) -> DataF
     return panel.densify(panel.daily_sales(cleaned_lines(spark, data_dir, settings)))
 
 
-def split_rows(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """The rows of all three splits as one lazy plan, with a single scan of the raw lines."""
-    rows = features.training_rows(dense_panel(spark, data_dir, settings), settings.features, settings.horizon_days)
+def split_rows(dense: DataFrame, settings: Settings) -> DataFrame:
+    """Features, target and split name of every usable origin of a dense panel."""
+    rows = features.training_rows(dense, settings.features, settings.horizon_days)
     return splits.with_split(rows, settings.splits, settings.horizon_days)
 
 
 def pretest_rows(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return split_rows(spark, data_dir, settings).where(F.col(SPLIT) != "test")
+    """The train and validation rows as one lazy plan, with a single scan of the raw lines."""
+    return split_rows(dense_panel(spark, data_dir, settings), settings).where(F.col(SPLIT) != "test")
 
 
 def clean_invoice_lines(
@@ -194,9 +195,13 @@ def open_splits(spark: SparkSession, data_dir: str, settings: Settings, prepared
         if store.manifest["digests"]["settings"] != settings_digest:
             raise StaleInputError(f"the splits in {prepared_dir} were built with other settings")
         return store
-    digests = fingerprint.digests({"invoice_lines": read_table(spark, data_dir, "invoice_lines")})
+    daily, digests = in_parallel(
+        spark,
+        lambda: stored_daily_sales(spark, data_dir, settings),
+        lambda: fingerprint.digests({"invoice_lines": read_table(spark, data_dir, "invoice_lines")}),
+    )
     with output_folder(spark, None).publish() as edition:
-        rows = split_rows(spark, data_dir, settings)
+        rows = split_rows(panel.densify(daily), settings)
         return SplitStore.write(edition, rows, settings.features.names, {**digests, "settings": settings_digest})
 
 

@@ -18,6 +18,7 @@ _SESSION_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -49,7 +50,14 @@ def shared_dir(spark: SparkSession) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a table once into the shared folder, where it outlives the loss of any executor."""
     shared_dir(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    # Spark forgets that a small result came out as one partition, and would shuffle it again for every step.
+    return stored.coalesce(1) if has_one_partition(stored) else stored
+
+
+def has_one_partition(stored: DataFrame) -> bool:
+    """Whether a materialized table was so small that Spark kept it in a single partition."""
+    return stored.rdd.getNumPartitions() == 1
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

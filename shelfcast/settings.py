@@ -104,7 +104,7 @@ class Boosting:
     feature_share: float = 0.8
     l1_penalty: float = 0.0
     l2_penalty: float = 0.0
-    trees_per_pass: int = 4
+    trees_per_pass: int = 8
 
     def __post_init__(self) -> None:
         _require(self.loss in ("absolute", "poisson"), f"unknown loss {self.loss!r}")
