@@ -28,7 +28,7 @@ from shelfcast.models.histograms import Bins, choose_cuts
 from shelfcast.operators.ranking import exact_quantiles
 from shelfcast.session import in_parallel, materialize
 
-BLOCK_ROWS = 32_768
+BLOCK_ROWS = 65_536
 PARTITION_ROWS = 2_000_000
 MAX_PARTIAL_SUMS = 32
 BLOCKS = "fit int, content binary"
@@ -160,7 +160,7 @@ def build_blocks(examples: Examples, summaries: Mapping[str, SubsetSummary], fit
     layout = np.dtype([("label", "f8"), ("score", "f8"), ("draw", "u4"), ("bins", "u1", (len(examples.features),))])
     sizes = [summaries[name].row_count for name in fit_subsets]
     cores = examples.rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, 1 + math.ceil(sum(sizes) / BLOCK_ROWS))
+    worthwhile = min(cores, 1 + math.ceil(2 * sum(sizes) / BLOCK_ROWS))
     partitions = max(worthwhile, math.ceil(sum(sizes) / PARTITION_ROWS))
     spans = [min(partitions, math.ceil(size / min(BLOCK_ROWS, sum(sizes) / partitions))) for size in sizes]
     homes = list(zip(accumulate(spans, initial=0), spans))
@@ -182,7 +182,7 @@ def build_blocks(examples: Examples, summaries: Mapping[str, SubsetSummary], fit
 def _pack(
     batches: Iterator[pa.RecordBatch], layout: np.dtype, targets: Sequence[tuple[Bins, Mapping[int, tuple[int, int]]]]
 ) -> Iterator[pa.RecordBatch]:
-    piece_rows, turn = BLOCK_ROWS // 16, [TaskContext.get().partitionId() * 7919] * len(targets)
+    piece_rows, turn = BLOCK_ROWS // 32, [TaskContext.get().partitionId() * 7919] * len(targets)
     for batch in batches:
         for subset, (bins, homes) in enumerate(targets):
             rows = batch.filter(batch[f"member_{subset}"])

@@ -26,6 +26,11 @@ from shelfcast.settings import Boosting
 PASSES_PER_RESCORE = 5
 PASSES_PER_CHECKPOINT = 50
 
+# Trees under way at the same time would all chase the same error. Weighing each feature's gain by a
+# random factor near the root sends them different ways.
+_JITTERED_LEVELS = 4
+_JITTER = 2.0
+
 
 @dataclass(frozen=True)
 class _Sapling:
@@ -68,7 +73,7 @@ class _Progress:
             if self.params.row_share < 1:
                 left_out = uniform_draws(draws, sapling.row_draw) >= int(self.params.row_share * 2**32)
                 group += np.int32(groups) * left_out
-            sums.append(loss.histogram(group, groups))
+            sums.append(loss.histogram(group, groups, sapling.allowed[0]))
         return sums
 
 
@@ -79,41 +84,48 @@ class _Booster:
         self.params, self.bins, self.loss = params, summary.bins, LOSSES[params.loss]
         self.base_score = self.loss.base_score(summary)
         # Trees finished together share their residuals; at a joint rate of at most 1 they cannot overshoot.
-        self.batch = min(params.trees_per_pass, int(1 / params.learning_rate))
+        self.most_at_once = int(1 / params.learning_rate)
         self.random = np.random.default_rng(seed)
         self.finished: list[Tree] = []
-        self.saplings: list[_Sapling] = []
-        self.scored = 0
-        self._plant()
+        self.saplings = [self._seedling()]
+        self.unplanted, self.scored = params.trees, 0
 
     def progress(self) -> _Progress:
         return _Progress(self.params, self.bins, self.base_score, self.finished[self.scored :], self.saplings)
 
     def advance(self, sums: Sequence[np.ndarray]) -> None:
-        measured, self.saplings = zip(self.saplings, sums), []
-        room = int(1 / self.params.learning_rate)
+        measured, self.saplings, room = zip(self.saplings, sums), [], self.most_at_once
         for sapling, measurement in measured:
             if len(sapling.open_nodes):
-                self.saplings.append(self._deepen(sapling, self.loss.planes(measurement)))
+                histogram = self.loss.planes(measurement)
+                # The root was measured once for all the trees that start now.
+                growing = [sapling] if sapling.depth else self._plant()
+                self.saplings += [self._deepen(each, histogram) for each in growing]
             elif room:
                 room -= 1
                 steps = self.params.learning_rate * self.loss.leaf_steps(measurement)
                 self.finished.append(replace(sapling.tree, value=steps))
             else:
                 self.saplings.append(sapling)
-        self._plant()
+        if self.unplanted:
+            self.saplings.append(self._seedling())
+
+    def _seedling(self) -> _Sapling:
+        allowed = draw_features(self.random, 1, len(self.bins.cuts), self.params.feature_share)
+        return _Sapling(Tree.leaf(), np.array([0]), 0, int(self.random.integers(2**32)), allowed)
 
-    def _plant(self) -> None:
-        for _ in range(min(self.batch, self.params.trees - len(self.finished) - len(self.saplings))):
-            allowed = draw_features(self.random, 1, len(self.bins.cuts), self.params.feature_share)
-            self.saplings.append(_Sapling(Tree.leaf(), np.array([0]), 0, int(self.random.integers(2**32)), allowed))
+    def _plant(self) -> list[_Sapling]:
+        planted = min(self.params.trees_per_pass, self.most_at_once, self.unplanted)
+        self.unplanted -= planted
+        return [self._seedling() for _ in range(planted)]
 
     def _deepen(self, sapling: _Sapling, histogram: np.ndarray) -> _Sapling:
-        params, tree = self.params, sapling.tree
+        params, tree, preference = self.params, sapling.tree, sapling.allowed
+        if sapling.depth < _JITTERED_LEVELS and params.trees_per_pass > 1:
+            preference = preference * self.random.lognormal(sigma=_JITTER, size=preference.shape)
         spare_leaves = params.leaves - (len(tree) + 1) // 2
-        splits = best_splits(
-            histogram, self.bins, sapling.allowed, params.min_leaf_rows, params.l1_penalty, params.l2_penalty, spare_leaves
-        )
+        penalties = params.l1_penalty, params.l2_penalty
+        splits = best_splits(histogram, self.bins, preference, params.min_leaf_rows, *penalties, limit=spare_leaves)
         may_grow = len(splits.line) < spare_leaves and sapling.depth + 1 < params.max_depth
         open_nodes = len(tree) + np.flatnonzero(may_grow & (splits.children[0] >= 2 * params.min_leaf_rows))
         grown = tree.split(sapling.open_nodes[splits.line], splits.feature, splits.last_left_bin)

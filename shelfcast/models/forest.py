@@ -117,7 +117,7 @@ def _measure(large: _Selection, fit: int, records: np.ndarray) -> list[np.ndarra
     for growth, nodes in large[fit]:
         copies = growth.bootstrap(records)
         group = node_groups(nodes, len(growth.tree)).take(growth.tree.leaves(columns)) + len(nodes) * (copies == 0)
-        histograms.append(tally.sums(group, len(nodes), tally.spread(labels * copies), tally.spread(copies)))
+        histograms.append(tally.sums(group, len(nodes), labels * copies, copies.astype(float)))
     return histograms
 
 
@@ -168,7 +168,7 @@ def _grow_until_halved(growth: _Growth, sample: np.ndarray, leaves: np.ndarray)
     """Split level by level until half the rows have come to rest in leaves, and return the others."""
     columns, rows = np.ascontiguousarray(sample["bins"].T), np.arange(len(sample))
     tally = Tally(columns, growth.bins)
-    weights = tally.spread(sample["label"] * sample["copies"]), tally.spread(sample["copies"])
+    weights = sample["label"] * sample["copies"], sample["copies"].astype(float)
     while True:
         nodes = np.array(list(growth.open_nodes), int)
         group = node_groups(nodes, len(growth.tree)).take(leaves)

@@ -61,28 +61,36 @@ class Tally:
     def __init__(self, columns: np.ndarray, bins: Bins) -> None:
         filled = np.count_nonzero(columns, axis=1)
         dense = (2 * filled > columns.shape[1]) | (np.arange(len(columns)) == filled.argmax())
-        cells = (columns + bins.offsets[:, None].astype(np.int32)) * (columns > 0)
-        sparse = cells[~dense].ravel()
-        listed = np.flatnonzero(sparse > 0)
-        self._dense_cells = cells[dense].astype(np.intp)
+        sparse = (columns[~dense] + bins.offsets[~dense, None].astype(np.int32)).ravel()
+        listed = np.flatnonzero(columns[~dense] > 0)
+        self._dense_bins = columns[dense].astype(np.intp)
         self._sparse_cells, self._sparse_rows = sparse[listed].astype(np.intp), listed % columns.shape[1]
-        self._is_dense_cell = np.append(True, dense[bins.cell_feature])
-        self._index = np.empty(self._dense_cells.size + len(listed), np.intp)
+        self._dense_features, self._bins = np.flatnonzero(dense), bins
+        self._index = np.empty(columns.shape[1], np.intp)
 
-    def spread(self, values: np.ndarray) -> np.ndarray:
-        """A value per row as a weight for ``sums``."""
-        return np.concatenate([*[values] * len(self._dense_cells), values.take(self._sparse_rows)], dtype=float)
+    def sums(self, group: np.ndarray, groups: int, *weights: np.ndarray, wanted: np.ndarray | None = None) -> np.ndarray:
+        """Row counts, then the sum of each weight, per group and cell. Higher group numbers are ignored.
 
-    def sums(self, group: np.ndarray, groups: int, *weights: np.ndarray) -> np.ndarray:
-        """Row counts, then the sum of each weight, per group and cell. Higher group numbers are ignored."""
-        width, index, dense = len(self._is_dense_cell), self._index, self._dense_cells
+        Features that are not ``wanted`` may be left empty.
+        """
+        width = self._bins.cell_count
         start, size = np.multiply(group, width, dtype=np.intp), groups * width
-        np.add(dense, start, out=index[: dense.size].reshape(dense.shape))
-        np.add(self._sparse_cells, start.take(self._sparse_rows), out=index[dense.size :])
-        planes = np.stack([np.bincount(index, weight, size)[:size] for weight in (None, *weights)])
-        planes = planes.reshape(-1, groups, width)
-        # Every dense feature has counted each row once, in one of its cells or else in cell 0.
-        planes[:, :, 0] = planes.sum(axis=2, where=self._is_dense_cell) / len(dense)
+        index = self._sparse_cells + start.take(self._sparse_rows)
+        listed = (None, *(weight.take(self._sparse_rows) for weight in weights))
+        planes = np.stack([np.bincount(index, weight, size)[:size] for weight in listed])
+        planes = planes.astype(float if weights else int, copy=False).reshape(-1, groups, width)
+
+        start, size = np.multiply(group, MAX_BINS, dtype=np.intp), groups * MAX_BINS
+        for position, feature in enumerate(self._dense_features):
+            if position and wanted is not None and not wanted[feature]:
+                continue
+            index = np.add(self._dense_bins[position], start, out=self._index)
+            first, cuts = self._bins.offsets[feature] + 1, len(self._bins.cuts[feature])
+            for plane, weight in zip(planes, (None, *weights)):
+                counted = np.bincount(index, weight, size)[:size].reshape(groups, MAX_BINS)
+                plane[:, first : first + cuts] = counted[:, 1 : cuts + 1]
+                if not position:
+                    plane[:, 0] = counted.sum(axis=1)
         return planes
 
 
@@ -112,13 +120,16 @@ class Splits:
 def best_splits(
     histogram: np.ndarray,
     bins: Bins,
-    allowed: np.ndarray,
+    preference: np.ndarray,
     min_leaf_rows: int,
     l1_penalty: float = 0.0,
     l2_penalty: float = 0.0,
     limit: int | None = None,
 ) -> Splits:
-    """The best split of each node that has one, on ``allowed`` features, at most ``limit`` in all."""
+    """The best split of each node that has one, at most ``limit`` in all.
+
+    Gains are weighted by the ``preference`` for each feature, so 0 rules a feature out.
+    """
     total, running = histogram[:, :, :1], histogram.cumsum(axis=2, dtype=float)
     right = np.concatenate([total, running[:, :, bins.cell_end] - running[:, :, :-1]], axis=2)
     left = total - right
@@ -129,7 +140,7 @@ def best_splits(
 
     gain = merit(left) + merit(right) - merit(total) * (1 + _MIN_RELATIVE_GAIN)
     gain *= np.minimum(left[0], right[0]) >= min_leaf_rows
-    gain[:, 1:] *= allowed[:, bins.cell_feature]
+    gain[:, 1:] *= preference[:, bins.cell_feature]
     best = gain.max(axis=1)
     line = np.argsort(-best, kind="stable")[: np.count_nonzero(best > 0)][:limit]
     cell = gain.argmax(axis=1)[line]

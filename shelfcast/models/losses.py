@@ -35,8 +35,8 @@ class AbsoluteLoss:
     def base_score(summary: SubsetSummary) -> float:
         return summary.median
 
-    def histogram(self, group: np.ndarray, groups: int) -> np.ndarray:
-        by_sign = self._tally.sums(3 * group + self._signs, 3 * groups)[0].reshape(groups, 3, -1)
+    def histogram(self, group: np.ndarray, groups: int, features: np.ndarray) -> np.ndarray:
+        by_sign = self._tally.sums(3 * group + self._signs, 3 * groups, wanted=features)[0].reshape(groups, 3, -1)
         return np.stack([by_sign.sum(axis=1), by_sign[:, 2] - by_sign[:, 0]])
 
     @staticmethod
@@ -66,14 +66,14 @@ class PoissonLoss:
 
     def __init__(self, labels: np.ndarray, scores: np.ndarray, tally: Tally) -> None:
         self._tally, self._labels, self._expected = tally, labels, np.exp(scores)
-        self._weights = tally.spread(labels - self._expected), tally.spread(self._expected)
+        self._weights = labels - self._expected, self._expected
 
     @staticmethod
     def base_score(summary: SubsetSummary) -> float:
         return math.log(max(summary.mean, 1e-9))
 
-    def histogram(self, group: np.ndarray, groups: int) -> np.ndarray:
-        return self._tally.sums(group, groups, *self._weights)
+    def histogram(self, group: np.ndarray, groups: int, features: np.ndarray) -> np.ndarray:
+        return self._tally.sums(group, groups, *self._weights, wanted=features)
 
     @staticmethod
     def planes(histogram: np.ndarray) -> np.ndarray:

@@ -118,7 +118,7 @@ def test_the_best_split_equals_a_brute_force_search():
     labels, group = random.normal(size=300) + 2 * (columns[1] > 0) * (np.arange(300) % 3 == 0), np.arange(300) % 3
     bins = Bins([np.unique(values)[:-1] for values in columns])
     tally = Tally(bins.encode(columns), bins)
-    histogram = tally.sums(group, 2, tally.spread(labels), tally.spread(np.ones(300)))
+    histogram = tally.sums(group, 2, labels, np.ones(300))
     splits = best_splits(histogram, bins, np.ones((1, 3), bool), min_leaf_rows=10)
 
     def squared_error(node, feature, cut):
