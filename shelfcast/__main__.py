@@ -24,6 +24,8 @@ _OPTIONS = {
     "monitoring_dir": ("--monitoring", {"help": "output folder of daily_monitoring_run"}),
     "history_dir": ("--history", {"help": "data folder from which the first run fixes its baseline"}),
     "skus": ("--skus", {"nargs": "+", "help": "only these SKUs"}),
+    "export_csv": ("--export-csv", {"action": "store_true", "help": "also write the panels as gzip CSV"}),
+    "recorded_dir": ("--recorded", {"help": "fail unless the digests equal those published in this folder"}),
     "trial_no": ("--trial", {"type": int, "help": "fail unless this trial passes"}),
     "run_id": ("--run-id", {"help": "name of the run; the same name resumes it"}),
 }

@@ -9,7 +9,7 @@ from __future__ import annotations
 import gc
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Container, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, groupby
@@ -33,6 +33,9 @@ PARTITION_ROWS = 2_000_000
 MAX_PARTIAL_SUMS = 32
 BLOCKS = "fit int, content binary"
 
+_HOMES_PER_SOURCE = 64
+_PIECES = pa.schema({"fit": pa.int32(), "content": pa.binary(), "home": pa.int32()})
+
 Measure = Callable[[int, np.ndarray], list[np.ndarray]]
 
 
@@ -182,25 +185,31 @@ def build_blocks(examples: Examples, summaries: Mapping[str, SubsetSummary], fit
 def _pack(
     batches: Iterator[pa.RecordBatch], layout: np.dtype, targets: Sequence[tuple[Bins, Mapping[int, tuple[int, int]]]]
 ) -> Iterator[pa.RecordBatch]:
-    piece_rows, turn = BLOCK_ROWS // 32, [TaskContext.get().partitionId() * 7919] * len(targets)
+    """A row's home follows from its keys and its source partition alone, so a retried task deals it out alike."""
+    source = TaskContext.get().partitionId()
     for batch in batches:
         for subset, (bins, homes) in enumerate(targets):
             rows = batch.filter(batch[f"member_{subset}"])
             records = np.zeros(len(rows), layout)
             records["label"], records["draw"] = rows["label"].to_numpy(), rows["draw"].to_numpy()
             records["bins"] = bins.encode([rows[f"input_{index}"].to_numpy() for index in range(len(bins.cuts))]).T
-            for start in range(0, len(records), piece_rows):
-                turn[subset] += 1
-                yield pa.record_batch(
-                    {
-                        "fit": pa.array(homes, pa.int32()),
-                        "content": [records[start : start + piece_rows].tobytes()] * len(homes),
-                        "home": pa.array([first + turn[subset] % span for first, span in homes.values()], pa.int32()),
-                    }
-                )
-
-
-def read_blocks(batches: Iterator[pa.RecordBatch], layout: np.dtype, fits: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:
+            hashes = rows["draw"].to_numpy() >> 32
+            for fit, (first, span) in homes.items():
+                steps, pieces = split_by(records, (hashes % min(span, _HOMES_PER_SOURCE)).astype(np.uint8))
+                home = first + (hash((source, fit)) % span + steps.astype(int)) % span
+                yield pa.record_batch([[fit] * len(pieces), pieces, home], schema=_PIECES)
+
+
+def split_by(records: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """The distinct groups, and the bytes of each one's records."""
+    order = np.argsort(groups, kind="stable")
+    distinct, starts = np.unique(groups[order], return_index=True)
+    return distinct, [piece.tobytes() for piece in np.split(records.take(order), starts)[1:]]
+
+
+def read_blocks(
+    batches: Iterator[pa.RecordBatch], layout: np.dtype, fits: Container[int]
+) -> Iterator[tuple[int, np.ndarray]]:
     """A partition's records of the given fits, in writable blocks of about ``BLOCK_ROWS``."""
     pieces = (piece for batch in batches for piece in zip(batch["fit"].to_pylist(), batch["content"]))
     for fit, own in groupby((piece for piece in pieces if piece[0] in fits), key=itemgetter(0)):

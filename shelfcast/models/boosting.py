@@ -16,7 +16,15 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 
-from shelfcast.models.blocks import BLOCKS, BlockTable, Examples, SubsetSummary, build_blocks, read_blocks, uniform_draws
+from shelfcast.models.blocks import (
+    BLOCKS,
+    BlockTable,
+    Examples,
+    SubsetSummary,
+    build_blocks,
+    read_blocks,
+    uniform_draws,
+)
 from shelfcast.models.histograms import Bins, Tally, best_splits, draw_features, node_groups
 from shelfcast.models.losses import LOSSES
 from shelfcast.models.trees import Tree, TreeEnsemble

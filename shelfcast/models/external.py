@@ -1,0 +1,30 @@
+"""Scoring with a model that was fitted elsewhere."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.ml.functions import predict_batch_udf
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
+
+_BATCH_ROWS = 10_000
+
+
+@dataclass(frozen=True)
+class External:
+    """Any object with ``predict(matrix)``, one row per line. Each Python worker calls ``load`` once to get it."""
+
+    load: Callable[[], Any]
+
+    def column(self, inputs: Sequence[Column]) -> Column:
+        predict = predict_batch_udf(
+            lambda: self.load().predict,
+            return_type=DoubleType(),
+            batch_size=_BATCH_ROWS,
+            input_tensor_shapes=[[len(inputs)]],
+        )
+        return predict(F.array(*inputs).cast("array<double>"))

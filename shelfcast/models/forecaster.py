@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import ModelError
 from shelfcast.functions.numbers import clip_prediction
+from shelfcast.models.external import External
 from shelfcast.models.linear import Linear
 from shelfcast.models.trees import TreeEnsemble
 from shelfcast.sources.folders import Folder
@@ -30,7 +31,7 @@ class Forecaster:
     """
 
     features: Sequence[str]
-    regressor: Linear | TreeEnsemble
+    regressor: Linear | TreeEnsemble | External
     odds: Linear | None = None
     threshold: float | None = None
     medians: Mapping[str, float] | None = None
@@ -62,12 +63,16 @@ class Forecaster:
     def feature_specs(self) -> list[dict[str, Any]]:
         """What a request record must look like, in the layout of a registered bundle."""
         nullable = self.medians or {}
-        return [{"feature_name": name, "value_type": "number", "allow_null": name in nullable} for name in self.features]
+        return [
+            {"feature_name": name, "value_type": "number", "allow_null": name in nullable} for name in self.features
+        ]
 
     def save(self, folder: Folder, **metadata: Any) -> str:
         """Save into a folder that does not exist yet, and return the model's checksum."""
         if folder.exists():
             raise ModelError(f"{folder.path} already exists; a saved model is never overwritten")
+        if isinstance(self.regressor, External):
+            raise ModelError("an external model is saved by the library that made it")
         if isinstance(self.regressor, TreeEnsemble):
             regressor = {"trees": {"base_score": self.regressor.base_score, "log_link": self.regressor.log_link}}
             content = io.BytesIO()

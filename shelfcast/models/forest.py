@@ -23,6 +23,7 @@ from shelfcast.models.blocks import (
     build_blocks,
     pack_arrays,
     read_blocks,
+    split_by,
     uniform_draws,
     unpack_arrays,
 )
@@ -133,9 +134,7 @@ def _grow_branches(blocks: BlockTable, forests: Sequence[Sequence[_Growth]]) ->
             for number, growth in enumerate(forests[fit]):
                 sample["copies"], leaves = growth.bootstrap(records), growth.tree.leaves(columns)
                 drawn = np.flatnonzero((sample["copies"] > 0) & np.isin(leaves, list(growth.open_nodes)))
-                drawn = drawn[np.argsort(leaves[drawn], kind="stable")]
-                nodes, starts = np.unique(leaves[drawn], return_index=True)
-                pieces = [piece.tobytes() for piece in np.split(sample.take(drawn), starts)[1:]]
+                nodes, pieces = split_by(sample.take(drawn), leaves.take(drawn))
                 if pieces:
                     keys = {"fit": [fit] * len(nodes), "tree": [number] * len(nodes), "node": nodes.tolist()}
                     yield pa.record_batch({**keys, "content": pieces})

@@ -31,7 +31,7 @@ class Bins:
 
     def encode(self, columns: np.ndarray) -> np.ndarray:
         """Bins of finite inputs laid out as (feature, row)."""
-        return np.stack([np.searchsorted(points, values) for points, values in zip(self.cuts, columns)]).astype(np.uint8)
+        return np.array([np.searchsorted(points, values) for points, values in zip(self.cuts, columns)], np.uint8)
 
     def decode(self, tree: Tree) -> Tree:
         """A tree that splits on bins, as one that splits on the feature values themselves."""
@@ -68,7 +68,9 @@ class Tally:
         self._dense_features, self._bins = np.flatnonzero(dense), bins
         self._index = np.empty(columns.shape[1], np.intp)
 
-    def sums(self, group: np.ndarray, groups: int, *weights: np.ndarray, wanted: np.ndarray | None = None) -> np.ndarray:
+    def sums(
+        self, group: np.ndarray, groups: int, *weights: np.ndarray, wanted: np.ndarray | None = None
+    ) -> np.ndarray:
         """Row counts, then the sum of each weight, per group and cell. Higher group numbers are ignored.
 
         Features that are not ``wanted`` may be left empty.

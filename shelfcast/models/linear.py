@@ -31,7 +31,8 @@ class Linear:
 
     def column(self, inputs: Sequence[Column]) -> Column:
         terms = zip(inputs, self.weights, self.means, self.scales)
-        return sum(((value - mean) * (weight / scale) for value, weight, mean, scale in terms if weight), F.lit(self.intercept))
+        products = ((value - mean) * (weight / scale) for value, weight, mean, scale in terms if weight)
+        return sum(products, F.lit(self.intercept))
 
 
 class _Standardized:
@@ -39,13 +40,18 @@ class _Standardized:
 
     def __init__(self, rows: DataFrame, features: Sequence[str], label: Column) -> None:
         self.row_count, self.label_mean, self.label_spread, self.means, spreads = rows.agg(
-            F.count("*"), F.avg(label), F.stddev_pop(label), F.array(*map(F.avg, features)), F.array(*map(F.stddev_pop, features))
+            F.count("*"),
+            F.avg(label),
+            F.stddev_pop(label),
+            F.array(*map(F.avg, features)),
+            F.array(*map(F.stddev_pop, features)),
         ).first()
         if not self.row_count:
             raise DataQualityError("there are no training rows")
         self.scales = [spread or 1.0 for spread in spreads]
         inputs = (
-            (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, mean, spread in zip(features, self.means, spreads)
+            (F.col(name) - mean) / spread if spread else F.lit(0.0)
+            for name, mean, spread in zip(features, self.means, spreads)
         )
         self.frame = rows.select(array_to_vector(F.array(*inputs)).alias("features"), label.alias("label"))
 

@@ -30,7 +30,9 @@ def fit_trials(examples: Examples, trials: Sequence[Trial], settings: Settings)
     tree_fits = list(dict.fromkeys(_tree_fit(*pair) for pair in pairs if pair[0].forest or pair[0].boosting))
     linear_jobs = {_linear_key(*pair): job for pair in pairs if (job := _linear_job(examples, *pair))}
     trees, *fitted = in_parallel(
-        examples.rows.sparkSession, partial(_fit_trees, examples, tree_fits, settings.training.seed), *linear_jobs.values()
+        examples.rows.sparkSession,
+        partial(_fit_trees, examples, tree_fits, settings.training.seed),
+        *linear_jobs.values(),
     )
     linear = dict(zip(linear_jobs, fitted))
 
@@ -69,7 +71,8 @@ def _linear_job(examples: Examples, trial: Trial, subset: str) -> Callable[[], L
     solvers = {"ridge": partial(fit_ridge, alpha=trial.alpha), "two_stage": fit_demand_odds}
     if trial.family not in solvers:
         return None
-    return partial(solvers[trial.family], examples.rows.where(examples.subsets[subset]), examples.features, examples.label)
+    rows = examples.rows.where(examples.subsets[subset])
+    return partial(solvers[trial.family], rows, examples.features, examples.label)
 
 
 def _fit_trees(examples: Examples, fits: Sequence[_TreeFit], seed: int) -> Mapping[_TreeFit, TreeEnsemble]:

@@ -143,12 +143,13 @@ def worst_predictions(errors: DataFrame, count: int = 10) -> DataFrame:
     return worst.select(TRIAL, "rank_no", FOLD, SKU, ORIGIN, "actual", "prediction", "absolute_error")
 
 
-def worst_skus(errors: DataFrame, count: int = 10) -> DataFrame:
-    totals = errors.groupBy(TRIAL, FOLD, SKU).agg(
+def worst_skus(errors: DataFrame, group: Sequence[str] = (TRIAL, FOLD), count: int = 10) -> DataFrame:
+    """Per group: the SKUs whose ``absolute_error`` adds up to most."""
+    totals = errors.groupBy(*group, SKU).agg(
         F.count("*").alias("row_count"), F.sum("absolute_error").alias("total_absolute_error")
     )
-    worst = top_rows(totals, [F.round("total_absolute_error", 6).desc(), SKU], count, [TRIAL])
-    return worst.select(TRIAL, "rank_no", *totals.columns[1:])
+    worst = top_rows(totals, [F.round("total_absolute_error", 6).desc(), SKU], count, group)
+    return worst.select(group[0], "rank_no", *totals.columns[1:])
 
 
 def experiment_comparison(board: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Joining many rows to a summary of their groups when one group may hold a large part of them."""
+"""Joining many rows to a table with few rows per key, when one key may hold a large part of them."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,14 +11,43 @@ from pyspark.sql import functions as F
 from shelfcast.session import materialize
 
 MAX_BROADCAST_BYTES = 32 << 20
-SALTS = 64
+
+_WATCHED_KEYS = 200
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join that spreads each hot key of ``rows`` over as many tasks as its size deserves.
+
+    Only the hot keys' rows of ``table`` are copied. They are found by a sketch, whose errors can
+    affect the balance of the join but never its result.
+    """
+    salts = _salts_of_hot_keys(rows, keys)
+    if not salts:
+        return rows.join(table, list(keys), how)
+    hashes = F.lit(list(salts)).cast("array<bigint>")
+    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
+    copies = F.coalesce(F.map_from_arrays(hashes, F.lit(list(salts.values())))[key_hash], F.lit(1))
+    # Unlike a random salt, the partition number is the same when a lost task runs again.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % copies)
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """By key hash: how many tasks' worth of rows the key has, if more than one. One pass, without a shuffle."""
+    if rows.isStreaming:
+        return {}
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_frequent = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(_WATCHED_KEYS))
+    total, frequent = rows.agg(F.count("*"), most_frequent).first()
+    return {key: math.ceil(count * tasks / total) for key, count in frequent if count * tasks > total}
 
 
 class Lookup:
-    """A table with few rows per key, computed once and measured.
+    """A summary of groups, computed once and measured, for joining back to the groups' rows.
 
-    Up to ``MAX_BROADCAST_BYTES`` it is broadcast and the large side is not shuffled at all. Beyond
-    that, each key's rows are spread over ``SALTS`` tasks, and the lookup row is copied to each.
+    Up to ``MAX_BROADCAST_BYTES`` it is broadcast and the rows are not shuffled at all. Beyond that it
+    takes a ``salted_join``.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
@@ -30,7 +60,4 @@ class Lookup:
         """Join ``rows``, as the left side, to this table."""
         if self._small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        # Unlike a random salt, the partition number is the same when a lost task runs again.
-        salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+        return salted_join(rows, self.table.hint("merge"), self.keys, how)

@@ -1,7 +1,7 @@
 """From the raw prediction log and its delayed labels to clean, labelled observations.
 
 Any key may be repeated without limit. Repeats are reduced by aggregates that combine before the
-shuffle, and verdicts are joined back on the unique line number, never on the repeated key.
+shuffle, verdicts are joined back on the unique line number, and the one join on the key is salted.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from shelfcast.functions.logic import first_match, with_computed
 from shelfcast.functions.numbers import is_amount, is_close, is_finite
 from shelfcast.operators.bundles import IDENTITY, VERSION, contracts, model_inputs, with_predictions
 from shelfcast.operators.evaluation import TOLERANCES
-from shelfcast.operators.lookup import Lookup
+from shelfcast.operators.lookup import Lookup, salted_join
 
 KEY = ["request_id", "row_index"]
 DETAILS = ("log_name", "event_time", *IDENTITY, "features", "prediction")
@@ -79,20 +79,17 @@ def is_mature(horizon_days: int) -> Column:
     return micros_between("event_time", "observed_time") >= horizon_days * MICROS_PER_DAY
 
 
-def match_labels(checked: DataFrame, observations: DataFrame, horizon_days: int) -> DataFrame:
-    """Add each label's ``observation_no``, and the faults ``orphan`` and ``premature``.
-
-    What follows groups by ``observation_no`` rather than by the join key. Nothing then relies on how
-    this join is partitioned, which leaves adaptive execution free to split a much-repeated key.
-    """
+def match_labels(labels: DataFrame, observations: DataFrame, horizon_days: int) -> DataFrame:
+    """``check_labels``, with each label's ``observation_no`` and the faults ``orphan`` and ``premature``."""
     logged = observations.select(*KEY, F.col("line_no").alias("observation_no"), "event_time")
+    checked = check_labels(salted_join(labels, logged, KEY, "left"))
     timing = first_match({"orphan": F.isnull("observation_no"), "premature": ~is_mature(horizon_days)})
-    return checked.join(logged, KEY, "left").withColumn("fault", F.coalesce("fault", timing)).drop("event_time")
+    return checked.withColumn("fault", F.coalesce("fault", timing)).drop("event_time")
 
 
 def with_labels(observations: DataFrame, labels: DataFrame, horizon_days: int) -> DataFrame:
     """Add ``actual`` and ``observed_time`` of each observation's first mature label, if it has one."""
-    mature = faultless(match_labels(faultless(check_labels(labels)), observations, horizon_days))
+    mature = faultless(match_labels(labels, observations, horizon_days))
     firsts = mature.groupBy("observation_no").agg(
         *(F.min_by(name, "line_no").alias(name) for name in ("actual", "observed_time"))
     )

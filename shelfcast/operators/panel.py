@@ -43,7 +43,8 @@ def densify(daily: DataFrame, last_day: Column | None = None) -> DataFrame:
     """
     bounded = daily.withColumn("last_day", last_sale_date(daily) if last_day is None else last_day)
     quiet_days = F.coalesce(F.datediff(F.lead(DAY).over(series()), DAY) - 1, F.datediff("last_day", DAY))
-    days = bounded.withColumn("quiet_days", quiet_days).withColumn("step", F.explode(F.sequence(F.lit(0), "quiet_days")))
+    step = F.explode(F.sequence(F.lit(0), "quiet_days"))
+    days = bounded.withColumn("quiet_days", quiet_days).withColumn("step", step)
     return days.select(
         SKU,
         F.date_add(DAY, "step").alias(DAY),

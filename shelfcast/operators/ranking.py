@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,10 +60,13 @@ def exact_quantiles(
     first, last, number = F.col("rows_before"), F.expr("rows_before + _count - 1"), F.col(value).cast("double")
 
     def quantile(level: float) -> Column:
-        position = (F.col("group_rows") - 1) * level
-        below = F.max(F.when(first <= position, number))
-        above = F.min(F.when(last >= position, number))
-        return F.when(above == below, below).otherwise(below + (above - below) * F.max(position % 1))
+        # Positions are kept as exact fractions, so that a whole quantile never comes out a bit too low.
+        numerator, denominator = Fraction(str(level)).as_integer_ratio()
+        position = (F.col("group_rows") - 1) * numerator
+        below = F.max(F.when(first * denominator <= position, number))
+        above = F.min(F.when(last * denominator >= position, number))
+        between = below + (above - below) * F.max(position % denominator) / denominator
+        return F.when(above == below, below).otherwise(between)
 
     return ranked.groupBy(*group).agg(
         F.max("group_rows").alias("value_count"),

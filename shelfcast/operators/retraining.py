@@ -35,7 +35,7 @@ def embargo_split(labelled: DataFrame, policy: MonitoringPolicy, horizon_days: i
 
 
 def triggered_rows(status: DataFrame, split: DataFrame, observations: DataFrame) -> DataFrame:
-    """The split rows of the versions due for retraining, with their ``features``, parsed as ``names`` and ``values``."""
+    """The split rows of versions due for retraining, with their ``features`` parsed as ``names`` and ``values``."""
     due = Lookup(status.where("retrain_trigger").select(VERSION), [VERSION])
     rows = due.join(split).join(due.join(observations).select("line_no", "features"), "line_no")
     parsed = with_computed(rows, record=json_values.tokens(F.col("features")))

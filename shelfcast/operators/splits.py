@@ -65,7 +65,11 @@ def fold_manifest(rows: DataFrame, folds: Sequence[Fold], horizon_days: int) ->
     """Size and observed origin range of both sides of each fold that has any row."""
     origins = rows.groupBy(ORIGIN).count()
     sides = [
-        F.struct(F.lit(fold.name).alias("fold"), trains(fold, horizon_days).alias("train"), validates(fold).alias("validation"))
+        F.struct(
+            F.lit(fold.name).alias("fold"),
+            trains(fold, horizon_days).alias("train"),
+            validates(fold).alias("validation"),
+        )
         for fold in folds
     ]
 

@@ -39,7 +39,8 @@ def _labelled_panel(spark: SparkSession, data_dir: str, settings: Settings) -> D
 
 
 def _tail_quantiles(positive: DataFrame, labelled: DataFrame) -> DataFrame:
-    return profiling.tail_quantiles({"line_quantity": positive.select("quantity"), "weekly_target": labelled.select(TARGET)})
+    measures = {"line_quantity": positive.select("quantity"), "weekly_target": labelled.select(TARGET)}
+    return profiling.tail_quantiles(measures)
 
 
 def exploratory_report(

@@ -115,7 +115,8 @@ def ridge_forecast(
     models, rows = _fit_and_save(open_splits(spark, data_dir, settings, prepared_dir), trials, output_dir, settings)
     alphas = [int(trial.alpha) if trial.alpha == int(trial.alpha) else trial.alpha for trial in trials]
     forecasts = F.map_from_arrays(F.lit(alphas), F.array(*(model.prediction(rows) for model in models)))
-    return rows.select("*", F.explode(forecasts).alias("alpha", "prediction")).select("alpha", *_actuals(), "prediction")
+    scored = rows.select("*", F.explode(forecasts).alias("alpha", "prediction"))
+    return scored.select("alpha", *_actuals(), "prediction")
 
 
 def forest_forecast(

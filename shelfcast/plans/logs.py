@@ -55,13 +55,10 @@ def _refused(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("verdict") != "accepted")
 
 
-def _merged(output: Folder, name: str, new_rows: DataFrame) -> DataFrame:
-    """The table as last published, plus the new rows whose request and row it does not hold yet."""
-    previous = output.latest()
-    if previous is None:
-        return new_rows
-    stored = previous.read_table(name)
-    return stored.unionByName(new_rows.join(stored, KEY, "left_anti"))
+def _unseen(rows: DataFrame, output: Folder, name: str) -> DataFrame:
+    """The rows whose request and row no earlier run has added to the named table."""
+    stored = output.read_appended(name)
+    return rows if stored is None else rows.join(stored, KEY, "left_anti")
 
 
 def ingest_prediction_log(
@@ -69,7 +66,7 @@ def ingest_prediction_log(
 ) -> DataFrame:
     """Give every line of the prediction log a verdict, and keep one clean observation per request and row.
 
-    Publishes the ``observations`` known so far, and the refused lines as ``quarantine``.
+    Appends the new ones to ``observations``, and publishes the refused lines as ``quarantine``.
     """
     output = output_folder(spark, output_dir)
     checked = materialize(observations.check_log(read_table(spark, data_dir, "prediction_log")))
@@ -78,9 +75,9 @@ def ingest_prediction_log(
         require_empty(_refused(judged), "the prediction log has unusable lines")
         if judged.isEmpty():
             raise DataQualityError("the prediction log is empty")
-    known = _merged(output, "observations", _accepted(judged).select(*OBSERVATION_COLUMNS))
+    added = _unseen(_accepted(judged).select(*OBSERVATION_COLUMNS), output, "observations")
     with output.publish() as edition:
-        edition.write_tables(observations=known, quarantine=_refused(judged))
+        edition.write_tables(observations=added, quarantine=_refused(judged))
     return judged.select("line_no", *KEY, "event_time", "verdict")
 
 
@@ -89,18 +86,17 @@ def ingest_delayed_labels(
 ) -> DataFrame:
     """Give every label line a verdict, and keep the first mature label of each observation.
 
-    Publishes the ``labels`` known so far, and the refused lines as ``quarantine``. A stored label is
-    never replaced, not even by a correction.
+    Appends the new ones to ``labels``, and publishes the refused lines as ``quarantine``. A stored
+    label is never replaced, not even by a correction.
     """
     output, logged = output_folder(spark, output_dir), read_observations(spark, data_dir)
-    checked = observations.check_labels(read_labels(spark, data_dir))
-    matched = materialize(observations.match_labels(checked, logged, settings.horizon_days))
+    matched = materialize(observations.match_labels(read_labels(spark, data_dir), logged, settings.horizon_days))
     judged = materialize(observations.with_verdict(matched, ["observation_no"]).drop("observation_no"))
     if settings.strict:
         require_empty(_refused(judged), "some labels are unusable")
-    known = _merged(output, "labels", _accepted(judged).select(*LABEL_COLUMNS))
+    added = _unseen(_accepted(judged).select(*LABEL_COLUMNS), output, "labels")
     with output.publish() as edition:
-        edition.write_tables(labels=known, quarantine=_refused(judged))
+        edition.write_tables(labels=added, quarantine=_refused(judged))
     return judged.select("line_no", *KEY, "observed_time", "verdict")
 
 
@@ -160,8 +156,8 @@ def backfill_mature_labels(
 ) -> DataFrame:
     """Label from real sales the observations whose week is over but for which no label was reported.
 
-    Returns the derived labels, and publishes ``labels`` with them added to the reported and the
-    previously stored ones. The output folder may be that of ``ingest_delayed_labels``.
+    Returns the derived labels, and appends them and the reported ones to ``labels``, where that does
+    not hold their key yet. The output folder may be that of ``ingest_delayed_labels``.
     """
     output = output_folder(spark, output_dir)
     outcomes, daily = in_parallel(
@@ -173,7 +169,7 @@ def backfill_mature_labels(
     targets = Lookup(panel.labels_at(due.select(SKU, ORIGIN).distinct(), daily, settings.horizon_days), [SKU, ORIGIN])
     derived = targets.join(due).select(*KEY, SKU, ORIGIN, F.col(TARGET).alias("actual"), "observed_time")
     reported = outcomes.dropna(subset="actual").select(*LABEL_COLUMNS)
-    known = _merged(output, "labels", reported.unionByName(derived.select(*LABEL_COLUMNS)))
+    added = _unseen(reported.unionByName(derived.select(*LABEL_COLUMNS)), output, "labels")
     with output.publish() as edition:
-        edition.write_table("labels", known)
+        edition.write_table("labels", added)
     return derived

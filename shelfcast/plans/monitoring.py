@@ -7,10 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import alerts, drift, fingerprint, observations
+from shelfcast.operators import alerts, drift, evaluation, fingerprint, observations, receipts
 from shelfcast.operators.bundles import VERSION
 from shelfcast.operators.drift import Distributions
-from shelfcast.operators.observations import IDENTITY_COLUMNS, is_reference
+from shelfcast.operators.lookup import Lookup
+from shelfcast.operators.observations import IDENTITY_COLUMNS, is_live, is_reference
+from shelfcast.operators.panel import SKU
+from shelfcast.operators.ranking import exact_quantiles
 from shelfcast.plans.logs import read_labels, read_observations, read_outcomes
 from shelfcast.session import in_parallel, materialize
 from shelfcast.settings import DEFAULTS, Settings, to_document
@@ -25,6 +28,8 @@ __all__ = [
     "psi_drift",
     "tvd_drift",
     "degradation_streaks",
+    "live_segment_errors",
+    "worst_live_skus",
     "build_drift_reference",
     "drift_check",
 ]
@@ -147,6 +152,26 @@ def degradation_streaks(spark: SparkSession, data_dir: str, settings: Settings =
     return alerts.degraded_runs(streaks, policy)
 
 
+def live_segment_errors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show in which demand segment, and in which direction, each version errs week by week.
+
+    High demand begins above the 95th percentile of the actuals in the version's reference period.
+    """
+    outcomes = materialize(read_outcomes(spark, data_dir, settings))
+    usual = exact_quantiles(outcomes.where(is_reference()), [VERSION], "actual", {"p95": 0.95})
+    cutoffs = Lookup(usual.select(VERSION, F.floor("p95").alias("high_cutoff")), [VERSION])
+    labelled = cutoffs.join(_windowed(outcomes, settings).dropna(subset="actual"))
+    return evaluation.errors_by_segment(labelled, [*drift.WINDOW, "high_cutoff"])
+
+
+def worst_live_skus(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the ten SKUs that add most to each version's live error, among the predictions that receipts identify."""
+    labelled = read_outcomes(spark, data_dir, settings).where(is_live() & F.isnotnull("actual"))
+    keyed = receipts.with_row_keys(labelled, read_table(spark, data_dir, "client_receipts")).dropna(subset=SKU)
+    errors = keyed.withColumn("absolute_error", F.abs(F.col("prediction") - F.col("actual")))
+    return evaluation.worst_skus(errors, [VERSION])
+
+
 def build_drift_reference(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

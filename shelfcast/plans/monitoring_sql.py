@@ -1,7 +1,7 @@
 """The results of ``plans.monitoring`` under default settings, restated in DuckDB SQL."""
 
-from shelfcast.functions.metrics_sql import ERROR_METRICS
-from shelfcast.plans.logs_sql import LABELLED_OBSERVATIONS
+from shelfcast.functions.metrics_sql import DEMAND_SEGMENT, ERROR_METRICS
+from shelfcast.plans.logs_sql import ATTACH_ROW_KEYS, LABELLED_OBSERVATIONS
 from shelfcast.plans.scoring_sql import FIELDS_OF_RECORDS
 
 # Reference observations are given the window -1.
@@ -12,7 +12,8 @@ SELECT *, CASE log_name WHEN 'reference' THEN -1 ELSE
 FROM ({LABELLED_OBSERVATIONS}) WHERE log_name IN ('reference', 'live')"""
 
 WINDOW_ACCURACY = f"""
-SELECT * REPLACE (CASE WHEN labelled_rows >= 30 THEN mae END AS mae, CASE WHEN labelled_rows >= 30 THEN rmse END AS rmse,
+SELECT * REPLACE (CASE WHEN labelled_rows >= 30 THEN mae END AS mae,
+                  CASE WHEN labelled_rows >= 30 THEN rmse END AS rmse,
                   CASE WHEN labelled_rows >= 30 THEN wape END AS wape)
 FROM (SELECT model_version, window_no, count(*) AS row_count, count(actual) AS labelled_rows,
              min(event_time) AS first_time, max(event_time) AS last_time, {ERROR_METRICS}
@@ -20,6 +21,26 @@ FROM (SELECT model_version, window_no, count(*) AS row_count, count(actual) AS l
 
 OBSERVATION_WINDOWS = f"SELECT * FROM ({WINDOW_ACCURACY}) WHERE window_no >= 0"
 
+LIVE_SEGMENT_ERRORS = f"""
+WITH labelled AS (SELECT * FROM ({WINDOWED_OBSERVATIONS}) WHERE actual IS NOT NULL),
+cutoffs AS (SELECT model_version, floor(round(quantile_cont(actual, 0.95), 9))::BIGINT AS high_cutoff
+            FROM labelled WHERE window_no = -1 GROUP BY model_version)
+SELECT model_version, window_no, high_cutoff, {DEMAND_SEGMENT} AS segment, count(*) AS row_count, {ERROR_METRICS},
+       avg(actual) AS mean_actual, avg(prediction) AS mean_prediction, avg(prediction - actual) AS bias
+FROM labelled JOIN cutoffs USING (model_version) WHERE window_no >= 0 GROUP BY ALL"""
+
+WORST_LIVE_SKUS = f"""
+WITH totals AS (
+    SELECT model_version, sku_id, count(*) AS row_count, sum(abs(prediction - actual)) AS total_absolute_error
+    FROM ({LABELLED_OBSERVATIONS}) JOIN ({ATTACH_ROW_KEYS}) USING (request_id, row_index, model_version, prediction)
+    WHERE log_name = 'live' AND actual IS NOT NULL AND key_status = 'mapped' GROUP BY ALL
+)
+SELECT model_version,
+       (row_number() OVER (PARTITION BY model_version ORDER BY round(total_absolute_error, 6) DESC, sku_id))::INT
+           AS rank_no,
+       sku_id, row_count, total_absolute_error
+FROM totals QUALIFY rank_no <= 10"""
+
 # Every observation's value of every reference feature of its version, as a bin or a category.
 PLACED_VALUES = f"""
 WITH records AS (SELECT line_no AS id, model_version, window_no, features AS record FROM ({WINDOWED_OBSERVATIONS})),

@@ -137,9 +137,12 @@ def write_validated_splits(
 ) -> SplitStore:
     """Build and store the splits from a labelled panel, which must be the one that ``checked`` passed."""
     warmup = F.least("count", F.lit(settings.features.warmup_days))
-    counts = labelled.groupBy(SKU).count().agg(F.sum("count").alias("labelled_rows"), F.sum(warmup).alias("warmup_rows"))
+    per_sku = labelled.groupBy(SKU).count()
+    counts = per_sku.agg(F.sum("count").alias("labelled_rows"), F.sum(warmup).alias("warmup_rows"))
     digests, panel_counts = in_parallel(
-        edition.spark, lambda: validation.require_validated(checked, labelled, settings), lambda: counts.first().asDict()
+        edition.spark,
+        lambda: validation.require_validated(checked, labelled, settings),
+        lambda: counts.first().asDict(),
     )
     rows = features.training_rows_from_labels(labelled, settings.features)
     rows = splits.with_split(rows, settings.splits, settings.horizon_days)

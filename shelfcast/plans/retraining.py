@@ -98,7 +98,8 @@ def _challenge(
     inputs = {f"input_{index}": F.get("values", index) for index in range(len(versions[0].feature_order))}
     rows = triggered.where(F.col(ROLE) != "embargo").withColumns(inputs)
     owned = {version[VERSION]: F.col(VERSION) == version[VERSION] for version in versions}
-    models = fit_trials(Examples(rows.where(F.col(ROLE) == "train"), [*inputs], "actual", KEY, owned), [trial], settings)
+    examples = Examples(rows.where(F.col(ROLE) == "train"), list(inputs), "actual", KEY, owned)
+    models = fit_trials(examples, [trial], settings)
 
     def write_up(version: Row) -> dict:
         name = version[VERSION]

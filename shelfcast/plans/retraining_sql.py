@@ -8,7 +8,8 @@ SPLIT_OBSERVATIONS = f"""
 WITH dated AS (SELECT *, epoch_us(event_time) // 86400000000 AS day_no FROM ({LABELLED_OBSERVATIONS})
                WHERE log_name = 'live' AND actual IS NOT NULL),
 cuts AS (
-    SELECT model_version, to_timestamp(86400 * day_no) AS cut_time FROM (SELECT DISTINCT model_version, day_no FROM dated)
+    SELECT model_version, to_timestamp(86400 * day_no) AS cut_time
+    FROM (SELECT DISTINCT model_version, day_no FROM dated)
     WINDOW dates AS (PARTITION BY model_version)
     QUALIFY count(*) OVER dates >= 3 AND row_number() OVER (dates ORDER BY day_no) - 1 = 4 * count(*) OVER dates // 5
 )

@@ -27,6 +27,14 @@ WITH dense AS (
 )
 SELECT * FROM ({FEATURES_OF_DENSE}) WHERE forecast_origin_date = '2011-12-04'"""
 
+BATCH_SCORING_REQUESTS = f"""
+SELECT batch_no,
+       to_json({{'records': list(struct_pack({", ".join(DEFAULTS.features.names)}) ORDER BY sku_id)}})::VARCHAR
+           AS body_json,
+       list(struct_pack(sku_id, forecast_origin_date) ORDER BY sku_id) AS row_keys
+FROM (SELECT *, (row_number() OVER (ORDER BY sku_id) - 1) // 64 AS batch_no FROM ({PREPARE_SCORING_RECORDS}))
+GROUP BY batch_no"""
+
 # The next three read a table or subquery "records" of (id, model_version, record as JSON).
 FIELDS_OF_RECORDS = f"""
 SELECT records.id, model_version, field.key AS feature_name, field.type AS kind, field.value AS content,

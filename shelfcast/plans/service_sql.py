@@ -19,7 +19,7 @@ UNION ALL SELECT 'observation_write_failures', NULL, NULL, NULL, NULL, count(*)
 FROM service_log WHERE event_name = 'observation_write_failed'"""
 
 LATENCY_HISTOGRAM = f"""
-WITH routes AS (SELECT route, list(latency_ms) AS latencies FROM ({REQUESTS}) WHERE isfinite(latency_ms) GROUP BY route),
+WITH routes AS (SELECT route, list(latency_ms) AS latencies FROM ({REQUESTS}) WHERE isfinite(latency_ms) GROUP BY ALL),
 counted AS (SELECT route, bucket_no, upper_ms, len(latencies) AS total,
                    len([ms FOR ms IN latencies IF upper_ms IS NULL OR ms <= upper_ms]) AS cumulative_count
             FROM routes, LATERAL ({BUCKETS}))

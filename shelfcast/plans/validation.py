@@ -98,17 +98,20 @@ def require_validated(validation: Folder, labels: DataFrame, settings: Settings)
     return digests
 
 
-def dataset_fingerprint(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Digest the content of each main input table, and publish the digests as ``fingerprints.json``."""
+def dataset_fingerprint(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, recorded_dir: str | None = None
+) -> DataFrame:
+    """Digest the content of each main input table, and publish the digests as ``fingerprints.json``.
+
+    Given the output folder of an earlier run as ``recorded_dir``, raises instead if any table has changed since.
+    """
     prints = fingerprint.fingerprints({name: read_table(spark, data_dir, name) for name in FINGERPRINTED_TABLES})
     rows = [row.asDict() for row in prints.collect()]
+    if recorded_dir:
+        recorded = output_folder(spark, recorded_dir).require_latest().read_document("fingerprints")
+        changed = [row["table_name"] for row in rows if row not in recorded]
+        if changed:
+            raise StaleInputError(f"changed since they were recorded: {changed}")
     with output_folder(spark, output_dir).publish() as edition:
         edition.write_document("fingerprints", rows)
     return small_table(spark, rows, prints.schema)
-
-
-def verify_fingerprints(spark: SparkSession, data_dir: str, output_dir: str) -> None:
-    """Raise if a table no longer has the digest that ``dataset_fingerprint`` published in ``output_dir``."""
-    stored = output_folder(spark, output_dir).require_latest().read_document("fingerprints")
-    recorded = {row["table_name"]: row["digest"] for row in stored}
-    fingerprint.require_unchanged({name: read_table(spark, data_dir, name) for name in recorded}, recorded)

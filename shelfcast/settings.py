@@ -245,7 +245,11 @@ class TrainingSettings:
 
 @dataclass(frozen=True)
 class MonitoringPolicy:
-    """When a week of live predictions counts as drifted or degraded, and when to retrain."""
+    """When a week of live predictions counts as drifted or degraded, and when to retrain.
+
+    The trigger looks at a version's newest window. Under steady traffic that one still awaits its
+    labels; ``mature_only`` makes it look at the newest window with enough labels instead.
+    """
 
     window_days: int = 7
     min_window_rows: int = 30
@@ -255,6 +259,7 @@ class MonitoringPolicy:
     mae_ratio_alert: float = 1.25
     mae_increase_alert: float = 2.0
     retrain_streak: int = 2
+    mature_only: bool = False
     real_data_kinds: tuple[str, ...] = (REAL_DATA,)
     holdout_start_share: float = 0.8
     min_retraining_dates: int = 3

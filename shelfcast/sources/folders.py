@@ -136,6 +136,11 @@ class Folder:
     def latest(self) -> Folder | None:
         return next(self.editions(), None)
 
+    def read_appended(self, name: str) -> DataFrame | None:
+        """A table to which every edition added rows; none before the first."""
+        parts = [(edition / name).path for edition in self.editions()]
+        return self.spark.read.parquet(*parts) if parts else None
+
     def require_latest(self) -> Folder:
         edition = self.latest()
         if edition is None:

@@ -6,13 +6,14 @@ from collections.abc import Iterable, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfcast.errors import DataQualityError
 from shelfcast.functions import json_values
+from shelfcast.functions.logic import with_computed
 from shelfcast.functions.text import strip
 from shelfcast.operators.ranking import with_rows_before
 from shelfcast.sources.folders import CSV_OPTIONS, Folder
@@ -23,6 +24,9 @@ _COSTLY_TABLES = ("prediction_log", "predict_requests", "workbook_archives")
 _SMALL_FILE_BYTES = 128 << 20
 _POSITION = ["_file", "_block", "_row"]
 
+# What text files may call a column instead.
+_OTHER_NAMES = {"sale_date": "date", "logged_at": "timestamp"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = False) -> DataFrame:
     """A table in its declared schema, from Parquet, CSV or JSON lines. An absent optional table is empty."""
@@ -54,27 +58,33 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """CSV with a header, plain or compressed. Columns are found by name; unreadable values become null."""
     text = spark.read.options(**CSV_OPTIONS, enforceSchema=False).csv(path)
-    require_columns(text.columns, [name for name in schema.names if name != "line_no"], path)
-    typed = [F.col(field.name).try_cast(field.dataType) for field in schema if field.name in text.columns]
-    if len(typed) == len(schema):
-        return text.select(*typed)
-    return _with_line_numbers(text).select("line_no", *typed).select(*schema.names)
+    if "line_no" in schema.names and "line_no" not in text.columns:
+        text = _with_line_numbers(text)
+    text = text.withColumnsRenamed({other: name for name, other in _OTHER_NAMES.items() if name not in text.columns})
+    require_columns(text.columns, schema.names, path)
+    return text.select(*(F.col(field.name).try_cast(field.dataType) for field in schema))
 
 
 def read_json_lines(spark: SparkSession, paths: str | list[str], schema: StructType) -> DataFrame:
     """One JSON object per line. Blank lines are skipped and a broken line becomes a row of nulls.
 
-    A nested value declared as a string keeps its JSON text. Lines that carry no ``line_no`` are
-    numbered in file order.
+    A nested value declared as a string keeps its JSON text. Log lines that carry no ``line_no`` are
+    numbered in file order, and those without a ``log_name`` are live traffic.
     """
-    text = F.col("value")
+    text, parsed = F.col("value"), F.col("parsed")
     lines = spark.read.text(paths).where(strip(text) != "")
-    parsed = F.when(json_values.is_object(text), F.from_json(text, schema, json_values.STRICT_JSON)).alias("parsed")
-    if "line_no" not in schema.names:
-        return lines.select(parsed).select("parsed.*")
-    numbered = _with_line_numbers(lines).select(F.col("line_no").alias("position"), parsed)
-    rows = numbered.select("position", "parsed.*")
-    return rows.withColumn("line_no", F.coalesce("line_no", "position")).drop("position")
+    if "line_no" in schema.names:
+        lines = _with_line_numbers(lines)
+    wider = StructType([*schema, *(StructField(other, StringType()) for other in _OTHER_NAMES.values())])
+    fields = F.when(json_values.is_object(text), F.from_json(text, wider, json_values.STRICT_JSON))
+    fallbacks = {name: parsed[other] for name, other in _OTHER_NAMES.items()}
+    fallbacks.update(line_no=F.col("line_no"), log_name=F.lit("live"))
+
+    def column(field: StructField) -> Column:
+        fallback = fallbacks.get(field.name, F.lit(None)).try_cast(field.dataType)
+        return F.coalesce(parsed[field.name], fallback).alias(field.name)
+
+    return with_computed(lines, parsed=fields).select(*map(column, schema))
 
 
 _READERS = {".parquet": read_parquet, ".csv.gz": read_csv, ".csv": read_csv, ".jsonl": read_json_lines}

@@ -55,7 +55,19 @@ _UNPACKED = pa.schema(
 )
 _BATCH_ROWS = 10_000
 _MAX_DOUBLE_EXPONENT = 330
-_DAMAGE = (BadZipFile, zlib.error, ParseError, OSError, EOFError, LookupError, ValueError, ArithmeticError, RuntimeError)
+
+# What the standard library raises on cut-off, encrypted or malformed archives and sheets.
+_DAMAGE = (
+    BadZipFile,
+    zlib.error,
+    ParseError,
+    OSError,
+    EOFError,
+    LookupError,
+    ValueError,
+    ArithmeticError,
+    RuntimeError,
+)
 
 
 def match_headers(headers: Iterable[tuple[int | str, object]]) -> dict[str, int | str]:
@@ -112,7 +124,9 @@ def _typed(cells: DataFrame) -> DataFrame:
         "invoice_id": text["invoice_id"],
         "sku_id": normalize_sku(F.col("sku_id")),
         "quantity": plain_decimal(text["quantity"]),
-        "invoice_datetime": F.coalesce(from_date_serial(F.col("date_serial")), parse_shop_time(text["invoice_datetime"])),
+        "invoice_datetime": F.coalesce(
+            from_date_serial(F.col("date_serial")), parse_shop_time(text["invoice_datetime"])
+        ),
         "unit_price": plain_decimal(text["unit_price"]),
     }
     return cells.withColumns(typed).drop("date_serial")

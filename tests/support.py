@@ -1,6 +1,7 @@
 """Building small input tables, and comparing results."""
 
 import math
+import re
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -21,7 +22,8 @@ def day(text, plus=0):
 def arrow_table(schema, rows):
     """Rows are dicts, whose absent columns are null, or tuples of the leading columns."""
     layout = to_arrow_schema(StructType.fromDDL(TABLES.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(layout.names, row)) for row in rows], layout)
+    named = [row if isinstance(row, dict) else dict(zip(layout.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, layout)
 
 
 def frame(spark, schema, rows):
@@ -47,6 +49,22 @@ def by_key(result, key, *columns):
     return found
 
 
+def final_plan(result):
+    """The physical plan that running the DataFrame ends up with."""
+    result.collect()
+    plan, skipped_from = [], None
+    # A line break after a tab belongs to the list of white space that ids are stripped of.
+    for line in re.split(r"(?<!\t)\n", result._jdf.queryExecution().executedPlan().toString()):
+        indent = len(line) - len(line.lstrip(" :+-"))
+        if skipped_from is not None and indent < skipped_from:
+            skipped_from = None
+        if skipped_from is None and "== Initial Plan ==" in line:
+            skipped_from = indent
+        if skipped_from is None:
+            plan.append(line)
+    return "\n".join(plan)
+
+
 def run_sql(data_dir, sql):
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")

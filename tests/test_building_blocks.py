@@ -14,7 +14,7 @@ from shelfcast.operators import fingerprint, lookup
 from shelfcast.operators.ranking import exact_quantiles, with_rows_before
 from shelfcast.operators.splits import with_draw_rank
 from shelfcast.sources.folders import Folder
-from tests.support import assert_same_rows, by_key, frame
+from tests.support import assert_same_rows, by_key, final_plan, frame
 
 LEVELS = {"lowest": 0.0, "p30": 0.3, "median": 0.5, "p999": 0.999, "highest": 1.0}
 
@@ -61,7 +61,18 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, monkeypatch, how):
     salted = lookup.Lookup(summary, ["key"]).join(rows, how)
 
     assert_same_rows(salted, rows.join(summary, "key", how))
-    assert "Broadcast" not in salted._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in final_plan(salted)
+
+
+@pytest.mark.parametrize("ranges", ["many ranges"], indirect=True)
+@pytest.mark.parametrize("hot_key", ["0", "null"])
+def test_a_hot_key_is_spread_over_tasks(spark, ranges, hot_key):
+    rows = spark.range(0, 8_000, numPartitions=16).withColumn("key", F.expr(f"if(id % 4 > 0, {hot_key}, id)"))
+    table = spark.range(8_000).select(F.col("id").cast("int").alias("key"), F.col("id").alias("found")).hint("merge")
+    joined = lookup.salted_join(rows, table, ["key"], "left").withColumn("task", F.spark_partition_id()).collect()
+
+    assert len(joined) == 8_000 and all(row.found == row.key for row in joined)
+    assert max(Counter(row.task for row in joined).values()) < 3_500
 
 
 def test_samples_are_exact_uniform_and_independent_of_layout(spark, ranges):

@@ -29,7 +29,8 @@ def request(line_no, **changes):
 
 def benchmark(test_id, version, hours_ago=0, **changes):
     workload = {"test_kind": "benchmark", "is_warmup": False, "record_count": 32, "concurrency": 4}
-    run = {"load_test_id": test_id, "model_version": version, "logged_at": DEFAULTS.run_time - timedelta(hours=hours_ago)}
+    finished = DEFAULTS.run_time - timedelta(hours=hours_ago)
+    run = {"load_test_id": test_id, "model_version": version, "logged_at": finished}
     return [request(100 * test_id + n, **workload | run | changes) for n in range(30)]
 
 
@@ -37,7 +38,9 @@ def benchmark(test_id, version, hours_ago=0, **changes):
 def backtests(data):
     shared = {"experiment": 1, "model_family": "boosted", "params_json": "{}", "baseline_no": 1, "high_cutoff": 50}
     sound = {"feature_order": ["a", "b"], "test_set_used": False}
-    trials = [{"trial_no": n, "trial_id": f"t{n}", "rerun_of": 4 if n > 4 else None, **shared, **sound} for n in FOLD_ERRORS]
+    trials = [
+        {"trial_no": n, "trial_id": f"t{n}", "rerun_of": 4 if n > 4 else None, **shared, **sound} for n in FOLD_ERRORS
+    ]
     scores = [
         (trial, f"fold_{fold}", "A", day("2020-01-01", fold), 100.0, 100.0 + error)
         for trial, errors in FOLD_ERRORS.items()
@@ -57,7 +60,8 @@ def test_the_quality_gate_needs_three_outright_wins_on_complete_valid_folds(spar
         7: (4, True, True, True),
         8: (0, True, False, False),
     }
-    assert set(latest(spark, out).read_document("evidence")["digests"]) == {"backtest_scores", "backtest_trials", "policy"}
+    digests = latest(spark, out).read_document("evidence")["digests"]
+    assert set(digests) == {"backtest_scores", "backtest_trials", "policy"}
     with pytest.raises(ModelError):
         evaluation.candidate_quality_gate(spark, backtests, out, trial_no=3)
     with pytest.raises(DataQualityError):
@@ -88,12 +92,13 @@ def test_promotion_needs_both_gates_and_no_loss_to_a_ready_champion(spark, backt
 
 @pytest.mark.parametrize("name", ["trial_leaderboard", "fold_wins", "prediction_parity", "backtest_reproducibility"])
 def test_ties_and_missing_folds_give_the_rows_of_the_sql(spark, backtests, name):
-    assert_same_rows(getattr(evaluation, name)(spark, backtests), run_sql(backtests, getattr(evaluation_sql, name.upper())))
+    expected = run_sql(backtests, getattr(evaluation_sql, name.upper()))
+    assert_same_rows(getattr(evaluation, name)(spark, backtests), expected)
 
 
 def test_health_counts_only_what_follows_the_last_start(spark, data):
     lines = {
-        "restarted": [{"status_code": 500}, {"event_name": "model_loaded"}, *({"latency_ms": ms} for ms in (5.7, 5.4, 1.1))],
+        "restarted": [{"status_code": 500}, {"event_name": "model_loaded"}, {"latency_ms": 5.7}, {"latency_ms": 1.1}],
         "on the bound": [{"event_name": "model_loaded"}, *[{"latency_ms": 250.0}] * 19, {"latency_ms": 9e9}],
         "sick": [{"status_code": 503, "latency_ms": 5001.0}, {"event_name": "observation_write_failed"}],
         "idle": [{"event_name": "model_loaded"}, {"event_name": "deployment_load_failed"}, {"route": "/metrics"}],
@@ -102,7 +107,8 @@ def test_health_counts_only_what_follows_the_last_start(spark, data):
     write_tables(data, service_log=[request(number, **line) for number, line in enumerate(described)])
     everything = ["model_not_ready", "http_5xx_rate", "observation_write_failed", "http_p95_latency"]
 
-    assert by_key(service.service_health_alerts(spark, data), "instance_id", "error_rate", "p95_bound_ms", "alerts") == {
+    health = service.service_health_alerts(spark, data)
+    assert by_key(health, "instance_id", "error_rate", "p95_bound_ms", "alerts") == {
         "restarted": (0, "10", []),
         "on the bound": (0, "250", []),
         "sick": (1, "above_last_finite_bucket", everything),

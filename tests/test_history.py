@@ -81,7 +81,12 @@ def test_records_hold_only_features_and_line_up_with_their_keys(spark, data, out
 
 @pytest.mark.parametrize(
     ("skus", "error"),
-    [([], SettingsError), (["hole", "hole"], SettingsError), (["HOLE"], DataQualityError), (["hole"], DataQualityError)],
+    [
+        ([], SettingsError),
+        (["hole", "hole"], SettingsError),
+        (["HOLE"], DataQualityError),
+        (["hole"], DataQualityError),
+    ],
 )
 def test_bad_sku_lists_and_strictly_unfit_skus_fail(spark, data, skus, error):
     write_tables(data, sku_history=HISTORY)
@@ -114,7 +119,7 @@ def write_csv(path, header, rows):
 
 def test_sound_csv_tables_pass_with_their_skus_kept_as_text(spark, data, out):
     history = [row[::-1] for sku in ("007", "7") for row in series(sku)]
-    write_csv(data / "sku_history.csv.gz", "daily_sold_units,sale_date,sku_id", history)
+    write_csv(data / "sku_history.csv.gz", "daily_sold_units,date,sku_id", history)
     header = "sku_id,forecast_origin_date,daily_sold_units,demand_next_7d_units"
     write_csv(data / "history_targets.csv.gz", header, labels_of(series("007")) + labels_of(series("7")))
 
@@ -135,7 +140,8 @@ def test_strict_validation_fails_on_empty_tables_but_still_reports(spark, data,
         validation.validate_demand_tables(spark, data, out, Settings(strict=True))
     checks = latest(spark, out).read_document("validation")["checks"]
     assert len(checks) == 21
-    assert sorted(check["check_name"] for check in checks if check["violations"]) == 2 * ["empty_table"] + ["last_origin"]
+    failed = sorted(check["check_name"] for check in checks if check["violations"])
+    assert failed == ["empty_table", "empty_table", "last_origin"]
 
 
 def test_stored_fingerprints_expose_a_changed_table(spark, data, out):
@@ -144,7 +150,7 @@ def test_stored_fingerprints_expose_a_changed_table(spark, data, out):
     assert by_key(prints, "table_name", "row_count")["sku_history"] == len(HISTORY)
 
     write_tables(data, sku_history=HISTORY[::-1])
-    validation.verify_fingerprints(spark, data, out)
+    validation.dataset_fingerprint(spark, data, recorded_dir=out)
     write_tables(data, sku_history=HISTORY[1:])
     with pytest.raises(StaleInputError, match="sku_history"):
-        validation.verify_fingerprints(spark, data, out)
+        validation.dataset_fingerprint(spark, data, recorded_dir=out)

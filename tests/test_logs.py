@@ -7,12 +7,17 @@ import pytest
 from shelfcast.errors import DataQualityError
 from shelfcast.plans import logs
 from shelfcast.settings import Settings
+from shelfcast.sources.folders import Folder
 from tests.support import by_key, day, latest, write_tables
 from tests.traffic import MODEL, START, Traffic
 
 STRICT = Settings(strict=True)
 
 
+def appended(spark, folder, name):
+    return Folder(spark, str(folder)).read_appended(name)
+
+
 def verdicts(result):
     return [row.verdict for row in sorted(result.collect())]
 
@@ -33,7 +38,7 @@ def test_an_invalid_line_never_blocks_a_valid_one_and_reloading_changes_nothing(
 
     refused = ["bad_time", "bad_features", "bad_features", "bad_prediction"]
     assert verdicts(result) == [*refused, "accepted", "duplicate", "accepted"]
-    assert by_key(latest(spark, out).read_table("observations"), "request_id", "prediction") == {"a": 1, "A": 3}
+    assert by_key(appended(spark, out, "observations"), "request_id", "prediction") == {"a": 1, "A": 3}
     assert latest(spark, out).read_table("quarantine").count() == 5
     with pytest.raises(DataQualityError, match="unusable"):
         logs.ingest_prediction_log(spark, data, out, STRICT)
@@ -44,13 +49,15 @@ def test_an_invalid_line_never_blocks_a_valid_one_and_reloading_changes_nothing(
 def test_json_lines_and_csv_are_numbered_in_file_order(spark, data):
     traffic = Traffic()
     traffic.line("a", prediction=1.0)
-    first = {name: value for name, value in traffic.log[0].items() if name != "line_no"} | {"features": {"z": 1, "a": 2}}
+    first = traffic.log[0] | {"features": {"z": 1, "a": 2}}
+    first["timestamp"] = first.pop("logged_at")
+    del first["line_no"], first["log_name"]
     # The second line is cut off on purpose.
     texts = [json.dumps(first), "", json.dumps(first)[:-9], " ", json.dumps(first | {"prediction": 2.0})]
     (data / "prediction_log.jsonl").write_text("\n".join(texts))
 
     assert verdicts(logs.ingest_prediction_log(spark, data)) == ["accepted", "bad_time", "duplicate"]
-    assert logs.observation_identity(spark, data).first().feature_names == "z,a"
+    assert logs.observation_identity(spark, data).first()[3:6] == ("z,a", 0, 1)
     assert by_key(logs.join_delayed_labels(spark, data), "prediction", "actual") == {1: None}
 
     labels = [f"a,0,{actual},2026-01-09T00:00:00Z" for actual in ("many", 5, 6)]
@@ -76,7 +83,7 @@ def test_the_first_mature_label_stays_and_late_ones_are_added(spark, data, out):
 
     traffic.label("b", 20_000, actual=4.0)
     logs.ingest_delayed_labels(spark, write_tables(data, delayed_labels=traffic.labels[-2:]), out)
-    assert by_key(latest(spark, out).read_table("labels"), "request_id", "actual") == {"a": 2.5, "b": 4}
+    assert by_key(appended(spark, out, "labels"), "request_id", "actual") == {"a": 2.5, "b": 4}
 
 
 def receipt(request_id, **changes):
@@ -100,7 +107,8 @@ def test_receipts_are_reconciled_with_the_raw_log(spark, data, out):
     receipts = [*(receipt(outcome, **change) for outcome, change in changes.items()), receipt("duplicate_receipt")]
     write_tables(data, prediction_log=traffic.log, client_receipts=receipts)
 
-    assert by_key(logs.reconcile_receipts(spark, data, out), "request_id", "outcome") == {name: name for name in changes}
+    outcomes = by_key(logs.reconcile_receipts(spark, data, out), "request_id", "outcome")
+    assert outcomes == {name: name for name in changes}
     assert latest(spark, out).read_document("counts").items() >= {"expected": 7, "matched": 1}.items()
     with pytest.raises(DataQualityError):
         logs.reconcile_receipts(spark, data, out, STRICT)
@@ -127,4 +135,4 @@ def test_backfilling_labels_only_what_is_due_known_and_unlabelled(spark, data, o
         derived = logs.backfill_mature_labels(spark, data, out, Settings(run_time=START + timedelta(days=7)))
 
     assert by_key(derived, "request_id", "actual") == {"due": 12}
-    assert by_key(latest(spark, out).read_table("labels"), "request_id", "actual") == {"due": 12, "reported": 99}
+    assert by_key(appended(spark, out, "labels"), "request_id", "actual") == {"due": 12, "reported": 99}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.errors import DataQualityError, ModelError
 from shelfcast.models import blocks, boosting, forest
 from shelfcast.models.blocks import Examples
+from shelfcast.models.external import External
 from shelfcast.models.forecaster import Forecaster
 from shelfcast.models.histograms import Bins, Tally, best_splits
 from shelfcast.models.linear import Linear
@@ -178,7 +179,16 @@ def test_a_model_floors_fills_gates_and_insists_on_its_feature_order(spark):
             model.transform(wrong)
 
 
-@pytest.mark.parametrize(("column", "value"), [("label", 0.0), ("label", -1.0), ("noise", float("nan")), ("busy", None)])
+def test_a_model_fitted_elsewhere_gets_its_features_in_order(spark):
+    class Difference:
+        def predict(self, matrix):
+            return matrix[:, 0] - matrix[:, 1]
+
+    scored = Forecaster(["x", "y"], External(Difference)).transform(frame(spark, "x int, y int", [(5, 2), (1, 4)]))
+    assert by_key(scored, "x", "prediction") == {5: 3, 1: 0}
+
+
+@pytest.mark.parametrize(("column", "value"), [("label", 0.0), ("label", -1.0), ("noise", np.nan), ("busy", None)])
 def test_unusable_training_rows_are_refused(rows, column, value):
     trial = TRIALS[-1] if value == 0 else TRIALS[0]
     with pytest.raises(DataQualityError):

@@ -3,7 +3,9 @@ import pytest
 
 from shelfcast.errors import StaleInputError
 from shelfcast.models.forecaster import Forecaster
+from shelfcast.operators import alerts
 from shelfcast.plans import logs_sql, monitoring, monitoring_sql, retraining, retraining_sql, scoring_sql
+from shelfcast.settings import MonitoringPolicy
 from tests.support import assert_same_rows, by_key, frame, latest, run_sql, write_tables
 from tests.traffic import Traffic, bundle, spec
 
@@ -55,6 +57,14 @@ def test_only_an_ongoing_streak_of_a_checked_version_triggers(spark, monitored):
     }
 
 
+def test_the_trigger_can_look_past_windows_that_await_their_labels(spark, monitored):
+    streaks = latest(spark, monitored / "report").read_table("accuracy").where("model_version = 'labels pending'")
+    for mature_only in (False, True):
+        policy = MonitoringPolicy(mature_only=mature_only)
+        assert alerts.current_streaks(streaks, policy).first().retrain_trigger == mature_only
+        assert alerts.degraded_runs(streaks, policy).first().calls_for_retraining == mature_only
+
+
 def test_alerts_tell_data_drift_from_concept_drift(spark, scenario, monitored):
     report = latest(spark, monitored / "report")
     windows = report.read_table("windows")
@@ -122,7 +132,8 @@ def test_the_daily_run_waits_for_its_inputs_and_then_counts_new_labels(spark, da
     traffic = Traffic()
     traffic.weeks("1", [0, 0])
     for labels in (traffic.labels[:200], traffic.labels):
-        retraining.daily_monitoring_run(spark, write_tables(data, prediction_log=traffic.log, delayed_labels=labels), out)
+        write_tables(data, prediction_log=traffic.log, delayed_labels=labels)
+        retraining.daily_monitoring_run(spark, data, out)
 
     report = latest(spark, out / "report")
     assert report.read_document("summary").items() >= {"labels": 280, "new_labels": 80, "alerts": 0}.items()
@@ -160,7 +171,8 @@ def test_sketched_edges_stay_within_their_error(spark, small):
                                FROM ({logs_sql.OBSERVATIONS}) WHERE log_name = 'reference')
         SELECT model_version, feature_name, list(number) AS numbers FROM ({scoring_sql.FIELDS_OF_RECORDS})
         WHERE kind <> 'NULL' GROUP BY ALL HAVING count(number) = count(*)"""
-    exact = {(version, name): np.array(values) for version, name, values in zip(*run_sql(small, sql).to_pydict().values())}
+    columns = run_sql(small, sql).to_pydict().values()
+    exact = {(version, name): np.array(values) for version, name, values in zip(*columns)}
     edges = monitoring.approx_drift_edges(spark, small).collect()
 
     assert sorted(row[:3] for row in edges) == [(*key, decile) for key in sorted(exact) for decile in range(1, 10)]

@@ -7,7 +7,7 @@ import pytest
 from shelfcast import __main__ as cli
 from shelfcast.errors import SettingsError
 from shelfcast.settings import DEFAULTS, FOLDS, Settings, from_document, to_document
-from tests.support import by_key, day, write_tables
+from tests.support import day, write_tables
 
 
 def test_settings_survive_json():
@@ -56,7 +56,7 @@ def test_the_command_line_runs_a_job_with_settings(spark, run, data, tmp_path):
     settings.write_text('{"scoring_origin": "2020-02-01"}')
 
     assert run("scoring_history_check", "--data", data, "--settings", settings, "--save", tmp_path / "result") == 0
-    assert by_key(spark.read.parquet(str(tmp_path / "result")), "sku_id", "history_rows", "verdict") == {"A": (32, "ok")}
+    assert spark.read.parquet(str(tmp_path / "result")).collect() == [("A", 32, "ok")]
 
 
 def test_the_command_line_reports_a_refusal(run, tiny, out, capsys):
