@@ -22,6 +22,7 @@ from shelfcast.functions.numbers import is_finite
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNumLen": "100000"}
 
+_MAY_HOLD_STRING_VALUE = r':\s*+["\[]'
 _REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
 _UP_TO_STRING_VALUE = rf'(?s)\G((?:[^"]++|"{_REST_OF_STRING}(?=\s*+:))*+")'
 
@@ -46,7 +47,8 @@ def is_filled_object(text: Column) -> Column:
 def tokens(text: Column) -> Column:
     """A JSON object as a map of tokens, in written order. Of a repeated key, the last value counts."""
     marked = F.regexp_replace(text, f"{_UP_TO_STRING_VALUE}({_REST_OF_STRING})", "$1'$2")
-    return bind(F.from_json(marked, "map<string,string>", STRICT_JSON), _last_values)
+    prepared = F.when(text.rlike(_MAY_HOLD_STRING_VALUE), marked).otherwise(text)
+    return bind(F.from_json(prepared, "map<string,string>", STRICT_JSON), _last_values)
 
 
 def objects(token: Column) -> Column:

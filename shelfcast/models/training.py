@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import functions as F
 
@@ -81,9 +82,10 @@ def _fit_trees(examples: Examples, fits: Sequence[_TreeFit], seed: int) -> Mappi
     positive = {_with_demand(name): subset & (F.col(examples.label) > 0) for name, subset in examples.subsets.items()}
     available = {**examples.subsets, **positive}
     examples = replace(examples, subsets={name: available[name] for _, name in fits})
-    summaries, models = summarize(examples), {}
-    for kind, fit in ((Forest, fit_forests), (Boosting, fit_boosted)):
-        chosen = [entry for entry in fits if isinstance(entry[0], kind)]
-        if chosen:
-            models.update(zip(chosen, fit(examples, summaries, chosen, seed)))
-    return models
+    summaries = summarize(examples)
+    forests, boosted = ([fit for fit in fits if isinstance(fit[0], kind)] for kind in (Forest, Boosting))
+    # In two halves, one keeps the cluster busy while the splits of the other are being chosen.
+    shifts = [(fit_forests, forests), (fit_boosted, boosted[::2]), (fit_boosted, boosted[1::2])]
+    jobs = (partial(fit, examples, summaries, own, seed) for fit, own in shifts if own)
+    fitted = chain.from_iterable(in_parallel(examples.rows.sparkSession, *jobs))
+    return dict(zip(chain.from_iterable(own for _, own in shifts), fitted))

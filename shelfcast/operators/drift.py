@@ -47,7 +47,8 @@ def _with_bucket(values: DataFrame) -> DataFrame:
     """Place each value in its ``bin_no`` or ``category_json``; in neither if it counts as null."""
     numeric, number = F.isnotnull("edges"), F.col("number")
     categorical = F.isnotnull("reference_rows") & ~numeric
-    edges_passed = F.size(F.filter("edges", lambda edge: edge <= number))
+    # Spelled out, because a lambda over the edges would take the whole step out of generated code.
+    edges_passed = F.expr(" + ".join(f"if(get(edges, {index}) <= number, 1, 0)" for index in range(len(DECILES))))
     buckets = {
         "bin_no": F.when(numeric & number.isNotNull(), edges_passed),
         "category_json": F.when(categorical & F.isnotnull("token"), json_values.to_text(F.col("token"))),
