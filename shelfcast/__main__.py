@@ -32,10 +32,12 @@ _OPTIONS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One command per job, with the options that its signature has."""
     parser = argparse.ArgumentParser("shelfcast", description="Weekly demand forecasting and monitoring on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
-        description, parameters = inspect.getdoc(job), inspect.signature(job).parameters
+        description = inspect.getdoc(job)
+        parameters = inspect.signature(job).parameters
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--data", required=True, help="folder that holds the input tables")
         command.add_argument("--save", metavar="NEW_FOLDER", help="write the result as Parquet instead of showing it")
@@ -58,6 +60,7 @@ def _job_options(arguments: argparse.Namespace) -> dict:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one job. The exit status is 1 if the job refuses its input."""
     arguments = build_parser().parse_args(argv)
     try:
         options = _job_options(arguments)

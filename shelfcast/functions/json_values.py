@@ -58,7 +58,8 @@ def objects(token: Column) -> Column:
 
 
 def _last_values(entries: Column) -> Column:
-    keys, values = F.map_keys(entries), F.map_values(entries)
+    keys = F.map_keys(entries)
+    values = F.map_values(entries)
     distinct = F.array_distinct(keys)
     latest = F.transform(distinct, lambda key: F.reverse(values)[F.array_position(F.reverse(keys), key) - 1])
     return F.when(F.size(distinct) == F.size(entries), entries).otherwise(F.map_from_arrays(distinct, latest))
@@ -120,7 +121,8 @@ def same_object(left: Column, right: Column) -> Column:
     """Whether two texts are JSON objects with equal keys and values; 5 equals 5.0 but not "5"."""
 
     def same_entries(pair: Column) -> Column:
-        one, other = pair[0], pair[1]
+        one = pair[0]
+        other = pair[1]
         keys = F.map_keys(one)
         same_keys = F.sort_array(keys) == F.sort_array(F.map_keys(other))
         return same_keys & F.forall(keys, lambda key: _same_value(one[key], other[key]))

@@ -74,7 +74,8 @@ class BlockTable:
         Tasks add up their own blocks first. Many partitions are then merged in further stages, so
         that no task receives more than ``MAX_PARTIAL_SUMS`` partial sums of a fit.
         """
-        layout, wanted = self.layout, set(fits)
+        layout = self.layout
+        wanted = set(fits)
 
         def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _spare_imports_from_collection()
@@ -87,7 +88,8 @@ class BlockTable:
             return pa.table(_partial_sum(key[0].as_py(), key[1].as_py(), arrays))
 
         schema = "fit long, part long, content binary"
-        sums, parts = self.frame.mapInArrow(measure_partition, schema), self.partitions
+        sums = self.frame.mapInArrow(measure_partition, schema)
+        parts = self.partitions
         while parts > MAX_PARTIAL_SUMS:
             parts = math.ceil(parts / MAX_PARTIAL_SUMS)
             sums = sums.withColumn("part", F.col("part") % parts).groupBy("fit", "part").applyInArrow(merge, schema)
@@ -106,7 +108,8 @@ def _spare_imports_from_collection() -> None:
 
 def summarize(examples: Examples) -> dict[str, SubsetSummary]:
     """Size, label mean and median, and feature bins of each subset. Unusable rows are refused."""
-    rows, subsets = examples.rows, list(examples.subsets.values())
+    rows = examples.rows
+    subsets = list(examples.subsets.values())
     label = F.col(examples.label).cast("double")
     member_of = F.array_compact(F.array(*(F.when(subset, index) for index, subset in enumerate(subsets))))
     labels = rows.groupBy(member_of.alias("subsets"), label.alias("label")).count()
@@ -191,7 +194,8 @@ def _pack(
         for subset, (bins, homes) in enumerate(targets):
             rows = batch.filter(batch[f"member_{subset}"])
             records = np.zeros(len(rows), layout)
-            records["label"], records["draw"] = rows["label"].to_numpy(), rows["draw"].to_numpy()
+            records["label"] = rows["label"].to_numpy()
+            records["draw"] = rows["draw"].to_numpy()
             records["bins"] = bins.encode([rows[f"input_{index}"].to_numpy() for index in range(len(bins.cuts))]).T
             hashes = rows["draw"].to_numpy() >> 32
             for fit, (first, span) in homes.items():
@@ -239,6 +243,7 @@ def pack_arrays(arrays: Sequence[np.ndarray]) -> bytes:
 
 
 def unpack_arrays(content: bytes) -> list[np.ndarray]:
+    """The inverse of ``pack_arrays``, with counts widened so that they can be added."""
     arrays = pickle.loads(pa.decompress(content[8:], int.from_bytes(content[:8], "big"), "lz4"))
     return [array.astype(np.int64) if array.dtype.kind == "i" else array for array in arrays]
 

@@ -69,11 +69,14 @@ class _Progress:
 
     def measure(self, records: np.ndarray) -> list[np.ndarray]:
         """Per sapling: the histogram of its open nodes, or else the sums of its leaves."""
-        columns, draws = np.ascontiguousarray(records["bins"].T), records["draw"].copy()
-        scores, sums = self.base_score + self.scores(records, columns), []
+        columns = np.ascontiguousarray(records["bins"].T)
+        draws = records["draw"].copy()
+        scores = self.base_score + self.scores(records, columns)
+        sums = []
         loss = LOSSES[self.params.loss](records["label"].copy(), scores, Tally(columns, self.bins))
         for sapling in self.saplings:
-            leaves, groups = sapling.tree.leaves(columns), len(sapling.open_nodes)
+            leaves = sapling.tree.leaves(columns)
+            groups = len(sapling.open_nodes)
             if not groups:
                 sums.append(loss.leaf_sums(leaves, len(sapling.tree)))
                 continue
@@ -89,20 +92,26 @@ class _Booster:
     """One fit: turns the sums of a pass into deeper saplings and finished trees."""
 
     def __init__(self, params: Boosting, summary: SubsetSummary, seed: int) -> None:
-        self.params, self.bins, self.loss = params, summary.bins, LOSSES[params.loss]
+        self.params = params
+        self.bins = summary.bins
+        self.loss = LOSSES[params.loss]
         self.base_score = self.loss.base_score(summary)
         # Trees finished together share their residuals; at a joint rate of at most 1 they cannot overshoot.
         self.most_at_once = int(1 / params.learning_rate)
         self.random = np.random.default_rng(seed)
         self.finished: list[Tree] = []
         self.saplings = [self._seedling()]
-        self.unplanted, self.scored = params.trees, 0
+        self.unplanted = params.trees
+        self.scored = 0
 
     def progress(self) -> _Progress:
         return _Progress(self.params, self.bins, self.base_score, self.finished[self.scored :], self.saplings)
 
     def advance(self, sums: Sequence[np.ndarray]) -> None:
-        measured, self.saplings, room = zip(self.saplings, sums), [], self.most_at_once
+        """Take in one measurement per sapling, in their order."""
+        measured = zip(self.saplings, sums)
+        self.saplings = []
+        room = self.most_at_once
         for sapling, measurement in measured:
             if len(sapling.open_nodes):
                 histogram = self.loss.planes(measurement)
@@ -128,7 +137,10 @@ class _Booster:
         return [self._seedling() for _ in range(planted)]
 
     def _deepen(self, sapling: _Sapling, histogram: np.ndarray) -> _Sapling:
-        params, tree, preference = self.params, sapling.tree, sapling.allowed
+        """Split the open nodes with the highest gains, as far as the tree has leaves to spare."""
+        params = self.params
+        tree = sapling.tree
+        preference = sapling.allowed
         if sapling.depth < _JITTERED_LEVELS and params.trees_per_pass > 1:
             preference = preference * self.random.lognormal(sigma=_JITTER, size=preference.shape)
         spare_leaves = params.leaves - (len(tree) + 1) // 2
@@ -177,7 +189,8 @@ def _rescored(blocks: BlockTable, active: Mapping[int, _Booster], cut_lineage: b
 
     A lost executor's share is rebuilt from the last checkpoint and the trees, with the same result.
     """
-    layout, progress = blocks.layout, {fit: booster.progress() for fit, booster in active.items()}
+    layout = blocks.layout
+    progress = {fit: booster.progress() for fit, booster in active.items()}
 
     def rescore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for fit, records in read_blocks(batches, layout, progress):

@@ -37,6 +37,7 @@ class Forecaster:
     medians: Mapping[str, float] | None = None
 
     def transform(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
+        """Add the forecast to rows that have the model's features, in its order."""
         return rows.withColumn(output, self.prediction(rows))
 
     def prediction(self, rows: DataFrame) -> Column:
@@ -48,9 +49,11 @@ class Forecaster:
         return F.when(probability >= self.threshold, units).otherwise(0.0)
 
     def units(self, rows: DataFrame) -> Column:
+        """The regressor's output, floored at zero."""
         return clip_prediction(self.regressor.column(self._inputs(rows)))
 
     def probability(self, rows: DataFrame) -> Column:
+        """The first stage's probability of any demand."""
         return 1 / (1 + F.exp(-self.odds.column(self._inputs(rows))))
 
     def _inputs(self, rows: DataFrame) -> list[Column]:
@@ -67,6 +70,13 @@ class Forecaster:
             {"feature_name": name, "value_type": "number", "allow_null": name in nullable} for name in self.features
         ]
 
+    def bundle_trees(self) -> dict[str, Any]:
+        """A bundle's ``base_score`` and ``tree_nodes``; empty unless the model is a plain sum of trees."""
+        trees = self.regressor
+        if not isinstance(trees, TreeEnsemble) or trees.log_link or self.odds or self.medians:
+            return {}
+        return {"base_score": trees.base_score, "tree_nodes": trees.to_nodes(self.features)}
+
     def save(self, folder: Folder, **metadata: Any) -> str:
         """Save into a folder that does not exist yet, and return the model's checksum."""
         if folder.exists():
@@ -103,6 +113,7 @@ class Forecaster:
 
 
 def saved_checksum(folder: Folder) -> str:
+    """The checksum recorded when the model in a folder was saved."""
     return folder.read_document("checksum")["sha256"]
 
 

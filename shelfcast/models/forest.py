@@ -57,7 +57,9 @@ class _Growth:
         return _COPIES.take(uniform_draws(records["draw"], multiplier) >> 20)
 
     def split(self, nodes: np.ndarray, histogram: np.ndarray) -> None:
-        params, first_child = self.params, len(self.tree)
+        """Split or close the given open nodes, from one histogram line for each."""
+        params = self.params
+        first_child = len(self.tree)
         random = np.random.default_rng([*self.seed, first_child, int(nodes[0])])
         allowed = draw_features(random, len(nodes), len(self.bins.cuts), params.feature_share)
         splits = best_splits(histogram, self.bins, allowed, params.min_leaf_rows)
@@ -102,7 +104,8 @@ def _plant(params: Forest, summary: SubsetSummary, seed: int) -> list[_Growth]:
 
 def _large_nodes(forests: Sequence[Sequence[_Growth]]) -> _Selection:
     """Per fit, the open nodes that are too large for one task; at most ``NODES_PER_PASS`` at a time."""
-    chosen, room = defaultdict(list), NODES_PER_PASS
+    chosen = defaultdict(list)
+    room = NODES_PER_PASS
     for fit, forest in enumerate(forests):
         for growth in forest:
             nodes = [node for node, (_, rows) in growth.open_nodes.items() if rows > BRANCH_ROWS][:NODES_PER_PASS]
@@ -113,7 +116,9 @@ def _large_nodes(forests: Sequence[Sequence[_Growth]]) -> _Selection:
 
 
 def _measure(large: _Selection, fit: int, records: np.ndarray) -> list[np.ndarray]:
-    columns, labels, histograms = np.ascontiguousarray(records["bins"].T), records["label"].copy(), []
+    columns = np.ascontiguousarray(records["bins"].T)
+    labels = records["label"].copy()
+    histograms = []
     tally = Tally(columns, large[fit][0][0].bins)
     for growth, nodes in large[fit]:
         copies = growth.bootstrap(records)
@@ -129,10 +134,13 @@ def _grow_branches(blocks: BlockTable, forests: Sequence[Sequence[_Growth]]) ->
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for fit, records in read_blocks(batches, layout, range(len(forests))):
-            columns, sample = np.ascontiguousarray(records["bins"].T), np.zeros(len(records), sample_layout)
-            sample["label"], sample["bins"] = records["label"], records["bins"]
+            columns = np.ascontiguousarray(records["bins"].T)
+            sample = np.zeros(len(records), sample_layout)
+            sample["label"] = records["label"]
+            sample["bins"] = records["bins"]
             for number, growth in enumerate(forests[fit]):
-                sample["copies"], leaves = growth.bootstrap(records), growth.tree.leaves(columns)
+                sample["copies"] = growth.bootstrap(records)
+                leaves = growth.tree.leaves(columns)
                 drawn = np.flatnonzero((sample["copies"] > 0) & np.isin(leaves, list(growth.open_nodes)))
                 nodes, pieces = split_by(sample.take(drawn), leaves.take(drawn))
                 if pieces:
@@ -145,7 +153,8 @@ def _grow_branches(blocks: BlockTable, forests: Sequence[Sequence[_Growth]]) ->
         branch = _grow_branch(forests[fit][number], node, sample)
         return pa.table({"fit": [fit], "tree": [number], "node": [node], "content": [pack_arrays(branch.arrays())]})
 
-    keys, schema = ("fit", "tree", "node"), "fit long, tree long, node long, content binary"
+    keys = ("fit", "tree", "node")
+    schema = "fit long, tree long, node long, content binary"
     rows = sum(size for forest in forests for growth in forest for _, size in growth.open_nodes.values())
     tasks = max(2 * blocks.partitions, math.ceil(rows / SHUFFLE_ROWS_PER_TASK))
     routed = blocks.frame.mapInArrow(route, schema).repartition(tasks, *keys)
@@ -156,7 +165,9 @@ def _grow_branches(blocks: BlockTable, forests: Sequence[Sequence[_Growth]]) ->
 
 
 def _grow_branch(trunk: _Growth, node: int, sample: np.ndarray) -> Tree:
-    root, leaves = Tree.leaf(trunk.tree.value[node]), np.zeros(len(sample), np.intp)
+    """Grow everything below a node of the trunk from that node's rows."""
+    root = Tree.leaf(trunk.tree.value[node])
+    leaves = np.zeros(len(sample), np.intp)
     growth = _Growth(trunk.params, trunk.bins, (*trunk.seed, node), root, {0: trunk.open_nodes[node]})
     while growth.open_nodes:
         sample, leaves = _grow_until_halved(growth, sample, leaves)
@@ -165,7 +176,8 @@ def _grow_branch(trunk: _Growth, node: int, sample: np.ndarray) -> Tree:
 
 def _grow_until_halved(growth: _Growth, sample: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Split level by level until half the rows have come to rest in leaves, and return the others."""
-    columns, rows = np.ascontiguousarray(sample["bins"].T), np.arange(len(sample))
+    columns = np.ascontiguousarray(sample["bins"].T)
+    rows = np.arange(len(sample))
     tally = Tally(columns, growth.bins)
     weights = sample["label"] * sample["copies"], sample["copies"].astype(float)
     while True:

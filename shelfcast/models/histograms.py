@@ -64,8 +64,10 @@ class Tally:
         sparse = (columns[~dense] + bins.offsets[~dense, None].astype(np.int32)).ravel()
         listed = np.flatnonzero(columns[~dense] > 0)
         self._dense_bins = columns[dense].astype(np.intp)
-        self._sparse_cells, self._sparse_rows = sparse[listed].astype(np.intp), listed % columns.shape[1]
-        self._dense_features, self._bins = np.flatnonzero(dense), bins
+        self._sparse_cells = sparse[listed].astype(np.intp)
+        self._sparse_rows = listed % columns.shape[1]
+        self._dense_features = np.flatnonzero(dense)
+        self._bins = bins
         self._index = np.empty(columns.shape[1], np.intp)
 
     def sums(
@@ -76,18 +78,21 @@ class Tally:
         Features that are not ``wanted`` may be left empty.
         """
         width = self._bins.cell_count
-        start, size = np.multiply(group, width, dtype=np.intp), groups * width
+        start = np.multiply(group, width, dtype=np.intp)
+        size = groups * width
         index = self._sparse_cells + start.take(self._sparse_rows)
         listed = (None, *(weight.take(self._sparse_rows) for weight in weights))
         planes = np.stack([np.bincount(index, weight, size)[:size] for weight in listed])
         planes = planes.astype(float if weights else int, copy=False).reshape(-1, groups, width)
 
-        start, size = np.multiply(group, MAX_BINS, dtype=np.intp), groups * MAX_BINS
+        start = np.multiply(group, MAX_BINS, dtype=np.intp)
+        size = groups * MAX_BINS
         for position, feature in enumerate(self._dense_features):
             if position and wanted is not None and not wanted[feature]:
                 continue
             index = np.add(self._dense_bins[position], start, out=self._index)
-            first, cuts = self._bins.offsets[feature] + 1, len(self._bins.cuts[feature])
+            first = self._bins.offsets[feature] + 1
+            cuts = len(self._bins.cuts[feature])
             for plane, weight in zip(planes, (None, *weights)):
                 counted = np.bincount(index, weight, size)[:size].reshape(groups, MAX_BINS)
                 plane[:, first : first + cuts] = counted[:, 1 : cuts + 1]
@@ -132,7 +137,8 @@ def best_splits(
 
     Gains are weighted by the ``preference`` for each feature, so 0 rules a feature out.
     """
-    total, running = histogram[:, :, :1], histogram.cumsum(axis=2, dtype=float)
+    total = histogram[:, :, :1]
+    running = histogram.cumsum(axis=2, dtype=float)
     right = np.concatenate([total, running[:, :, bins.cell_end] - running[:, :, :-1]], axis=2)
     left = total - right
 

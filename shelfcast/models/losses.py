@@ -1,7 +1,9 @@
 """What boosting measures on a block of rows, and what it makes of the sums, for each loss.
 
-Both losses give leaf steps that lie between zero and the leaf's exact optimum, so that no step can
-raise the training loss.
+A loss is built in a task, where ``histogram`` and ``leaf_sums`` measure its block. Once those are
+added up over all blocks, ``planes`` prepares the histogram for the split search and ``leaf_steps``
+gives the leaves their values. Both losses give leaf steps that lie between zero and the leaf's
+exact optimum, so that no step can raise the training loss.
 """
 
 from __future__ import annotations
@@ -29,7 +31,9 @@ class AbsoluteLoss:
         leading_bits = np.abs(residuals).astype(np.float32).view(np.int32) >> _CLASS_SHIFT
         sizes = np.clip(leading_bits - _CLASS_ZERO, 0, _CLASSES)
         classes = np.where(residuals < 0, -sizes, sizes)
-        self._tally, self._signs, self._classes = tally, np.sign(classes) + 1, classes + _CLASSES
+        self._tally = tally
+        self._signs = np.sign(classes) + 1
+        self._classes = classes + _CLASSES
 
     @staticmethod
     def base_score(summary: SubsetSummary) -> float:
@@ -52,8 +56,10 @@ class AbsoluteLoss:
     @staticmethod
     def leaf_steps(sums: np.ndarray) -> np.ndarray:
         """The edge nearest to zero of the class that holds the leaf's median residual."""
-        twice_below, count = 2 * sums.cumsum(axis=1), sums.sum(axis=1, keepdims=True)
-        lower, upper = (twice_below < count).sum(axis=1), (twice_below <= count).sum(axis=1)
+        twice_below = 2 * sums.cumsum(axis=1)
+        count = sums.sum(axis=1, keepdims=True)
+        lower = (twice_below < count).sum(axis=1)
+        upper = (twice_below <= count).sum(axis=1)
         classes = np.clip(0, lower - _CLASSES, upper - _CLASSES)
         sizes = ((np.abs(classes) + _CLASS_ZERO) << _CLASS_SHIFT).astype(np.int32).view(np.float32)
         return np.sign(classes) * sizes.astype(float)
@@ -65,7 +71,9 @@ class PoissonLoss:
     log_link = True
 
     def __init__(self, labels: np.ndarray, scores: np.ndarray, tally: Tally) -> None:
-        self._tally, self._labels, self._expected = tally, labels, np.exp(scores)
+        self._tally = tally
+        self._labels = labels
+        self._expected = np.exp(scores)
         self._weights = labels - self._expected, self._expected
 
     @staticmethod

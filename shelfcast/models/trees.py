@@ -31,6 +31,7 @@ class Tree:
 
     @classmethod
     def leaf(cls, value: float = 0.0) -> Tree:
+        """A tree without splits."""
         return cls(np.array([LEAF]), np.zeros(1), np.zeros(1, int), np.array([float(value)]))
 
     def __len__(self) -> int:
@@ -43,13 +44,16 @@ class Tree:
         """A copy in which the given leaves have two children each, appended in that order."""
         added = Tree.leaf().arrays()
         grown = Tree(*(np.append(old, new.repeat(2 * len(nodes))) for old, new in zip(self.arrays(), added)))
-        grown.feature[nodes], grown.threshold[nodes] = features, thresholds
+        grown.feature[nodes] = features
+        grown.threshold[nodes] = thresholds
         grown.left[nodes] = len(self) + 2 * np.arange(len(nodes))
         return grown
 
     def graft(self, branches: Mapping[int, Tree]) -> Tree:
         """A copy in which some leaves are replaced by whole trees."""
-        trunk, parts, size = [array.copy() for array in self.arrays()], [], len(self)
+        trunk = [array.copy() for array in self.arrays()]
+        parts = []
+        size = len(self)
         for node, branch in sorted(branches.items()):
             moved = replace(branch, left=branch.left + size - 1).arrays()
             for target, source in zip(trunk, moved):
@@ -75,7 +79,8 @@ class Tree:
         return at
 
     def _descend(self, columns: np.ndarray) -> np.ndarray:
-        at, moving = np.zeros(columns.shape[1], np.intp), np.arange(columns.shape[1])
+        at = np.zeros(columns.shape[1], np.intp)
+        moving = np.arange(columns.shape[1])
         while len(moving):
             at[moving] = nodes = self.step(at.take(moving), columns, moving)
             moving = moving[self.feature.take(nodes) != LEAF]
@@ -125,6 +130,7 @@ class TreeEnsemble:
 
     @classmethod
     def from_table(cls, table: pa.Table, base_score: float, log_link: bool) -> TreeEnsemble:
+        """The inverse of ``to_table``."""
         rows = zip(*(table[name] for name in _NODE_FIELDS))
         return cls(base_score, [Tree(*(cell.values.to_numpy() for cell in row)) for row in rows], log_link)
 
@@ -150,7 +156,8 @@ class TreeEnsemble:
 
 
 def _renumber(nodes: Mapping[int, Mapping], names: Sequence[str]) -> Tree:
-    queue, rows = [nodes[0]], []
+    queue = [nodes[0]]
+    rows = []
     for node in queue:
         if node.get("feature_name") is None:
             rows.append((LEAF, 0.0, 0, node["leaf_value"]))

@@ -30,6 +30,7 @@ def contracts(bundles: DataFrame) -> DataFrame:
 
 
 def in_production(bundles: DataFrame) -> DataFrame:
+    """The bundles that batch forecasts use."""
     return bundles.where(F.col("stage") == "production")
 
 
@@ -88,7 +89,8 @@ def _ensembles(models: pa.Table) -> dict[str, TreeEnsemble]:
 
 def _predict(ensembles: Mapping[str, TreeEnsemble], versions: pa.Array, inputs: pa.Array) -> pa.Array:
     counts = pc.list_value_length(inputs).fill_null(0).to_numpy()
-    records, owners = inputs.flatten(), versions.take(np.arange(len(inputs)).repeat(counts))
+    records = inputs.flatten()
+    owners = versions.take(np.arange(len(inputs)).repeat(counts))
     predictions = np.zeros(len(records))
     for version in owners.unique():
         own = pc.equal(owners, version).to_numpy(zero_copy_only=False)

@@ -17,6 +17,7 @@ FATES = ("invalid", "cancelled", "not_positive", "non_product", "sale")
 
 
 def is_cancellation(invoice_id: Column) -> Column:
+    """Whether a stripped invoice id marks a cancellation."""
     return invoice_id.startswith("C") | invoice_id.startswith("c")
 
 
@@ -53,6 +54,7 @@ def positive_lines(cleaned: DataFrame) -> DataFrame:
 
 
 def invalid_lines(cleaned: DataFrame) -> DataFrame:
+    """The lines that lack a required value."""
     return cleaned.where(F.col("fate") == "invalid")
 
 

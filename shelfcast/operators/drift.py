@@ -6,8 +6,6 @@ subtracting from the row count, so no table is ever expanded to rows times featu
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +43,8 @@ def _is_numeric() -> Column:
 
 def _with_bucket(values: DataFrame) -> DataFrame:
     """Place each value in its ``bin_no`` or ``category_json``; in neither if it counts as null."""
-    numeric, number = F.isnotnull("edges"), F.col("number")
+    numeric = F.isnotnull("edges")
+    number = F.col("number")
     categorical = F.isnotnull("reference_rows") & ~numeric
     # Spelled out, because a lambda over the edges would take the whole step out of generated code.
     edges_passed = F.expr(" + ".join(f"if(get(edges, {index}) <= number, 1, 0)" for index in range(len(DECILES))))
@@ -68,7 +67,6 @@ def _all_bins(counts: str, rows: str) -> Column:
     return F.array_prepend(filled, F.aggregate(filled, F.col(rows), lambda remaining, count: remaining - count))
 
 
-@dataclass(frozen=True)
 class Distributions:
     """The feature distributions of each version's reference period.
 
@@ -77,11 +75,14 @@ class Distributions:
     bin or category other than null.
     """
 
-    features: DataFrame
-    counts: DataFrame
+    def __init__(self, features: DataFrame | Lookup, counts: DataFrame) -> None:
+        self._lookup = features if isinstance(features, Lookup) else Lookup(features, FEATURE)
+        self.features = self._lookup.table
+        self.counts = counts
 
     @classmethod
     def of(cls, observations: DataFrame) -> Distributions:
+        """Measure reference observations. Their JSON is parsed once, into counts of distinct values."""
         values = materialize(_feature_values(observations).groupBy(*FEATURE, "token").count())
         numbers = _with_number(values)
         kinds = numbers.groupBy(*FEATURE).agg(
@@ -102,7 +103,7 @@ class Distributions:
         )
         lookup = Lookup(features, FEATURE)
         buckets = _with_bucket(lookup.join(values.dropna(subset="token"))).groupBy(*FEATURE, *BUCKET)
-        return cls(lookup.table, buckets.agg(F.sum("count").alias("count")))
+        return cls(lookup, buckets.agg(F.sum("count").alias("count")))
 
     def _numeric(self) -> DataFrame:
         """Per numeric feature: ``reference_counts``, from the null bin to the highest."""
@@ -126,7 +127,7 @@ class Distributions:
     def categories(self) -> DataFrame:
         """Every value of every categorical feature, null included if it occurs."""
         categorical = self.features.where(F.isnull("edges"))
-        filled = self.counts.dropna(subset="category_json").join(categorical, FEATURE)
+        filled = self._lookup.join(self.counts.dropna(subset="category_json"))
         nulls = categorical.withColumns({"category_json": F.lit("null"), "count": F.col("null_rows")})
         return filled.unionByName(nulls.where(F.col("count") > 0), allowMissingColumns=True).select(
             *FEATURE,
@@ -143,7 +144,7 @@ class Distributions:
         entries = F.map_entries(json_values.tokens(F.col("features")))
         itself = F.lit(None).cast("struct<key:string,value:string>")
         values = live.select(*WINDOW, F.inline(F.array_append(entries, itself)).alias("feature_name", "token"))
-        known = Lookup(self.features, FEATURE).join(values, "left")
+        known = self._lookup.join(values, "left")
         return _with_bucket(known).groupBy(*WINDOW_FEATURE, *BUCKET).count()
 
     def psi(self, counts: DataFrame, policy: MonitoringPolicy) -> DataFrame:

@@ -27,6 +27,7 @@ METRIC_TOLERANCE = 1e-8
 
 
 def is_usable() -> Column:
+    """Whether a scored row has a finite prediction and a finite actual that is not negative."""
     return is_amount(F.col("actual")) & is_finite(F.col("prediction"))
 
 
@@ -99,7 +100,8 @@ def leaderboard(folds: DataFrame, trials: DataFrame) -> DataFrame:
         gain = improvement_pct(F.col("mae"), F.col(f"{other}_mae"))
         board = board.join(others, f"{other}_no", "left").withColumn(f"improvement_vs_{other}_pct", gain)
     errors = (comparable("mae"), comparable("rmse"))
-    experiment, family = Window.partitionBy("experiment"), Window.partitionBy("experiment", "model_family")
+    experiment = Window.partitionBy("experiment")
+    family = Window.partitionBy("experiment", "model_family")
     ranked = board.withColumns(
         {
             "rank_no": F.row_number().over(experiment.orderBy(*errors, "trial_id", TRIAL)),
@@ -139,6 +141,7 @@ def last_fold_errors(scores: DataFrame) -> DataFrame:
 
 
 def worst_predictions(errors: DataFrame, count: int = 10) -> DataFrame:
+    """Per trial: the rows with the largest ``absolute_error``."""
     worst = top_rows(errors, [F.desc("absolute_error"), SKU, ORIGIN], count, [TRIAL])
     return worst.select(TRIAL, "rank_no", FOLD, SKU, ORIGIN, "actual", "prediction", "absolute_error")
 
@@ -212,7 +215,7 @@ def prediction_parity(scores: DataFrame, trials: DataFrame) -> DataFrame:
     )
 
 
-def reproducibility(folds: DataFrame, trials: DataFrame) -> DataFrame:
+def reproducibility(folds: DataFrame, trials: DataFrame, relative_tolerance: float = 0.0) -> DataFrame:
     """Per rerun and fold: whether settings, rows, origin range and metrics equal the original's."""
     measured = F.struct("row_count", "first_origin", "last_origin", *METRICS)
     pairs = _by_rerun(folds, trials).groupBy(TRIAL, FOLD).agg(*_sides(measured))
@@ -220,11 +223,12 @@ def reproducibility(folds: DataFrame, trials: DataFrame) -> DataFrame:
     compared = pairs.join(trials.select(TRIAL, "rerun_of", "params_json"), TRIAL).join(originals, "rerun_of", "left")
     rerun, original = F.col("rerun"), F.col("original")
     same = {name: rerun[name] == original[name] for name in ("row_count", "first_origin", "last_origin")}
+    close = [is_close(rerun[name], original[name], METRIC_TOLERANCE, relative_tolerance) for name in METRICS]
     flags = {
         "same_params": F.col("params_json") == F.col("original_params"),
         "same_rows": same["row_count"],
         "same_bounds": same["first_origin"] & same["last_origin"],
-        "same_metrics": F.least(*(is_close(rerun[name], original[name], METRIC_TOLERANCE) for name in METRICS)),
+        "same_metrics": F.least(*close),
     }
     judged = compared.select(
         TRIAL,

@@ -35,6 +35,7 @@ def fingerprints(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def digests(tables: Mapping[str, DataFrame]) -> dict[str, str]:
+    """The digest of each named table."""
     return {row.table_name: row.digest for row in fingerprints(tables).collect()}
 
 

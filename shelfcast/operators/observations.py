@@ -27,10 +27,12 @@ LABEL_COLUMNS = (*KEY, "actual", "observed_time")
 
 
 def is_live() -> Column:
+    """Whether an observation belongs to the traffic under watch."""
     return F.col("log_name") == "live"
 
 
 def is_reference() -> Column:
+    """Whether an observation belongs to the period that live traffic is compared with."""
     return F.col("log_name") == "reference"
 
 
@@ -47,6 +49,7 @@ def check_log(log: DataFrame) -> DataFrame:
 
 
 def faultless(checked: DataFrame) -> DataFrame:
+    """The checked lines that have no fault."""
     return checked.where(F.isnull("fault"))
 
 

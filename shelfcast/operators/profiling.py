@@ -81,6 +81,7 @@ def _by_month(positive: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def monthly_units(positive: DataFrame) -> DataFrame:
+    """Total quantity per calendar month."""
     return _by_month(positive, F.sum("quantity").alias("total_units"))
 
 
@@ -98,6 +99,7 @@ def monthly_sketches(positive: DataFrame) -> DataFrame:
 
 
 def top_skus(positive: DataFrame, count: int = 10) -> DataFrame:
+    """The SKUs with the most units; the smaller id wins a tie."""
     totals = positive.groupBy(SKU).agg(F.sum("quantity").alias("total_units"))
     return top_rows(totals, [F.desc("total_units"), SKU], count).select("rank_no", *totals.columns)
 
@@ -118,6 +120,7 @@ def letter_only_codes(positive: DataFrame, count: int = 15) -> DataFrame:
 
 
 def largest_lines(positive: DataFrame, count: int = 5) -> DataFrame:
+    """The lines with the highest quantity; the earlier one wins a tie."""
     lines = positive.select("invoice_id", SKU, "description", "quantity", "invoice_datetime")
     order = [F.desc("quantity"), "invoice_datetime", "invoice_id", SKU, F.asc_nulls_last("description")]
     return top_rows(lines, order, count).select("rank_no", *lines.columns)
@@ -175,11 +178,13 @@ def zero_share_histogram(coverage: DataFrame) -> DataFrame:
 def target_distribution(rows: DataFrame) -> DataFrame:
     """Per split: how zero-heavy and how over-dispersed the target is."""
     counts = materialize(rows.groupBy(SPLIT, TARGET).count())
-    target, count = F.col(TARGET).cast("double"), F.col("count")
+    target = F.col(TARGET).cast("double")
+    count = F.col("count")
 
     def mean(value: Column) -> Column:
         return F.sum(value.cast("double") * count) / F.sum(count)
 
+    # One row per split, of which there are three at most.
     means = counts.groupBy(SPLIT).agg(mean(target).alias("mean_target"))
     variance = mean(F.pow(target - F.col("mean_target"), 2))
     moments = (

@@ -57,7 +57,9 @@ def exact_quantiles(
         .agg(F.sum(weight if weight else F.lit(1)).alias("_count"))
     )
     ranked = with_rows_before(counts, group, [value], "_count")
-    first, last, number = F.col("rows_before"), F.expr("rows_before + _count - 1"), F.col(value).cast("double")
+    first = F.col("rows_before")
+    last = F.expr("rows_before + _count - 1")
+    number = F.col(value).cast("double")
 
     def quantile(level: float) -> Column:
         # Positions are kept as exact fractions, so that a whole quantile never comes out a bit too low.

@@ -22,7 +22,8 @@ _DRAW_BUCKET_BITS = 12
 
 def with_split(rows: DataFrame, splits: SplitSettings, horizon_days: int) -> DataFrame:
     """Add ``split_name``, purging the origins whose label would straddle two splits."""
-    origin, horizon = F.col(ORIGIN), timedelta(days=horizon_days)
+    origin = F.col(ORIGIN)
+    horizon = timedelta(days=horizon_days)
     rules = {
         "train": origin <= splits.train_label_end - horizon,
         "validation": origin.between(splits.validation_start, splits.validation_label_end - horizon),
@@ -48,6 +49,7 @@ def trains(fold: Fold, horizon_days: int) -> Column:
 
 
 def validates(fold: Fold) -> Column:
+    """Whether a row's origin lies in the fold's validation period."""
     return F.col(ORIGIN).between(fold.validation_start, fold.validation_end)
 
 

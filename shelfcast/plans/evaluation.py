@@ -124,7 +124,8 @@ def candidate_quality_gate(
     Publishes the result with digests of its evidence and policy. Given a ``trial_no``, then raises
     unless that trial passed.
     """
-    scores, trials = _scores(spark, data_dir), _trials(spark, data_dir)
+    scores = _scores(spark, data_dir)
+    trials = _trials(spark, data_dir)
     with output_folder(spark, output_dir).publish() as edition:
         gate, digests = in_parallel(
             spark,
@@ -147,7 +148,8 @@ def promotion_review(
 
     Publishes the decisions with the policy used. Nothing is deployed.
     """
-    trials, registry = _trials(spark, data_dir), read_table(spark, data_dir, "model_bundles")
+    trials = _trials(spark, data_dir)
+    registry = read_table(spark, data_dir, "model_bundles")
 
     def backtests() -> tuple[DataFrame, DataFrame]:
         folds = _folds(spark, data_dir)

@@ -193,7 +193,8 @@ def imputed_forest_bundle(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Train a forest that tolerates missing lags, export it with its medians, and score a holdout with the export."""
-    features, train_end = [*LAGGED_FEATURES, "day_of_week"], settings.training.imputed_train_end
+    features = [*LAGGED_FEATURES, "day_of_week"]
+    train_end = settings.training.imputed_train_end
     labels = read_table(spark, data_dir, "history_targets")
     examples = materialize(imputation.labelled_examples(lagged_rolling_mean(spark, data_dir), labels))
     train = examples.where(F.col(ORIGIN) <= train_end)

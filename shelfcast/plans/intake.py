@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.checks import require_empty
-from shelfcast.session import in_parallel, materialize
+from shelfcast.session import materialize
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources import workbooks
 from shelfcast.sources.folders import output_folder
@@ -34,9 +34,5 @@ def ingest_workbook_archives(
     if settings.strict:
         require_empty(refused, "some archives cannot be loaded")
     with output_folder(spark, output_dir).publish() as edition:
-        lines, _ = in_parallel(
-            spark,
-            lambda: edition.write_table("invoice_lines", workbooks.invoice_lines(unpacked)),
-            lambda: edition.write_table("refused_archives", refused),
-        )
-    return lines
+        stored = edition.write_tables(invoice_lines=workbooks.invoice_lines(unpacked), refused_archives=refused)
+    return stored["invoice_lines"]

@@ -89,7 +89,8 @@ def ingest_delayed_labels(
     Appends the new ones to ``labels``, and publishes the refused lines as ``quarantine``. A stored
     label is never replaced, not even by a correction.
     """
-    output, logged = output_folder(spark, output_dir), read_observations(spark, data_dir)
+    output = output_folder(spark, output_dir)
+    logged = read_observations(spark, data_dir)
     matched = materialize(observations.match_labels(read_labels(spark, data_dir), logged, settings.horizon_days))
     judged = materialize(observations.with_verdict(matched, ["observation_no"]).drop("observation_no"))
     if settings.strict:

@@ -46,7 +46,9 @@ class Traffic:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, settings: Settings) -> Traffic:
-        log, labels = read_table(spark, data_dir, "prediction_log"), read_labels(spark, data_dir)
+        """Validate and digest the log and the labels of a data folder."""
+        log = read_table(spark, data_dir, "prediction_log")
+        labels = read_labels(spark, data_dir)
         logged, digests = in_parallel(
             spark,
             lambda: materialize(observations.first_observations(observations.check_log(log))),
@@ -92,6 +94,7 @@ class DriftReference:
 
     @classmethod
     def load(cls, output: Folder) -> DriftReference:
+        """The reference that was last published in a folder."""
         read = output.require_latest().read_table
         return cls(read("accuracy"), read("identities"), Distributions(read("features"), read("counts")))
 
@@ -146,7 +149,8 @@ def tvd_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
 
 def degradation_streaks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the runs of consecutive weeks with degraded accuracy, and tell which call for retraining now."""
-    policy, outcomes = settings.monitoring, materialize(read_outcomes(spark, data_dir, settings))
+    policy = settings.monitoring
+    outcomes = materialize(read_outcomes(spark, data_dir, settings))
     windows = alerts.window_accuracy(_windowed(outcomes, settings), policy)
     streaks = alerts.with_streaks(windows, alerts.reference_accuracy(outcomes, policy), policy)
     return alerts.degraded_runs(streaks, policy)
@@ -194,7 +198,8 @@ def open_reference(output: Folder, traffic: Traffic, settings: Settings, referen
 
 def write_window_report(edition: Folder, traffic: Traffic, reference: DriftReference, settings: Settings) -> DataFrame:
     """Store and return the alerts per window, with the scores behind them and any identity that changed."""
-    policy, anchors = settings.monitoring, alerts.window_anchors(traffic.labelled)
+    policy = settings.monitoring
+    anchors = alerts.window_anchors(traffic.labelled)
 
     def write_scores() -> DataFrame:
         counts = reference.distributions.window_counts(alerts.live_windows(traffic.observations, anchors, policy))
@@ -220,7 +225,8 @@ def drift_check(
     reference_dir: str | None = None,
 ) -> DataFrame:
     """Compare each week of live predictions with its drift reference, and raise drift and degradation alerts."""
-    output, traffic = output_folder(spark, output_dir), Traffic.read(spark, data_dir, settings)
+    output = output_folder(spark, output_dir)
+    traffic = Traffic.read(spark, data_dir, settings)
     reference = open_reference(output, traffic, settings, reference_dir)
     with (output / "report").publish() as edition:
         return write_window_report(edition, traffic, reference, settings)

@@ -34,6 +34,7 @@ LABELLED_PANEL = f"{SKU} string, {ORIGIN} date, {UNITS} bigint, {TARGET} bigint"
 
 
 def cleaned_lines(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The invoice lines of a data folder, normalised and with their fates."""
     return cleaning.clean_lines(read_table(spark, data_dir, "invoice_lines"), settings.non_product_codes)
 
 
@@ -43,6 +44,7 @@ def stored_daily_sales(spark: SparkSession, data_dir: str, settings: Settings) -
 
 
 def dense_panel(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The zero-filled daily panel of a data folder, as a lazy plan."""
     return panel.densify(panel.daily_sales(cleaned_lines(spark, data_dir, settings)))
 
 
@@ -157,7 +159,8 @@ def run_preparation(spark: SparkSession, data_dir: str, output: Folder, settings
     cleaned = cleaning.clean_lines(lines, settings.non_product_codes)
 
     panels = (output / "panels").resume(inputs, lambda edition: _write_panels(edition, cleaned, settings))
-    daily, labelled = panels.read_table("daily_panel", DAILY_PANEL), panels.read_table("labelled_panel", LABELLED_PANEL)
+    daily = panels.read_table("daily_panel", DAILY_PANEL)
+    labelled = panels.read_table("labelled_panel", LABELLED_PANEL)
     checked = (output / "validation").resume(
         inputs, lambda edition: validation.write_validation(edition, daily, labelled, settings)
     )

@@ -61,7 +61,8 @@ def retrain_challenger(
     The triggers come from the latest report of ``daily_monitoring_run`` in ``monitoring_dir``, whose
     inputs must be unchanged, or else from a check made now.
     """
-    output, traffic = output_folder(spark, output_dir), Traffic.read(spark, data_dir, settings)
+    output = output_folder(spark, output_dir)
+    traffic = Traffic.read(spark, data_dir, settings)
     if monitoring_dir:
         report = (output_folder(spark, monitoring_dir) / "report").require_latest()
         if report.read_document("evidence")["digests"] != traffic.digests:
@@ -81,7 +82,8 @@ def _train_challengers(
     triggered = materialize(retraining.triggered_rows(status, split, traffic.observations))
     versions = materialize(retraining.eligibility(status, split, triggered, bundles, settings.monitoring))
     # Only versions with a bundle are eligible, so the registry bounds this list.
-    by_width, results = defaultdict(list), []
+    by_width = defaultdict(list)
+    results = []
     for version in versions.where(F.col("outcome") == "trained").collect():
         by_width[len(version.feature_order)].append(version)
     for alike in by_width.values():
@@ -144,7 +146,8 @@ def daily_monitoring_run(
             edition.write_document("summary", {"status": "pending", "awaited": awaited})
         return small_table(spark, [], RUN_STATUS)
 
-    previous, traffic = (output / "report").latest(), Traffic.read(spark, data_dir, settings)
+    previous = (output / "report").latest()
+    traffic = Traffic.read(spark, data_dir, settings)
     service_log = read_table(spark, data_dir, "service_log", optional=True)
     with (output / "report").publish() as edition:
         reference, health, label_counts = in_parallel(
@@ -154,7 +157,8 @@ def daily_monitoring_run(
             lambda: _label_counts(traffic, previous),
         )
         windows, status = _check_versions(edition, traffic, reference, settings)
-        raised, due = materialize(alerts.raised_alerts(windows, status, health)), status.where("retrain_trigger")
+        raised = materialize(alerts.raised_alerts(windows, status, health))
+        due = status.where("retrain_trigger")
         alert_count, due_count = in_parallel(spark, raised.count, due.count)
         if alert_count:
             edition.write_json_lines("alerts", raised)

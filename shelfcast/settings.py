@@ -157,6 +157,7 @@ class Trial:
 
     @property
     def parameters(self) -> dict[str, Any]:
+        """The model parameters that are set, as plain values."""
         given = {name: value for name, value in asdict(self).items() if value is not None}
         return {name: value for name, value in given.items() if name not in ("trial_id", "family")}
 
@@ -344,6 +345,7 @@ class Settings:
 
     @property
     def last_validation_origin(self) -> date:
+        """The latest origin whose label ends within the validation period."""
         return self.splits.validation_label_end - timedelta(days=self.horizon_days)
 
     def digest(self, *sections: str) -> str:

@@ -64,6 +64,7 @@ class Folder:
         return sorted(status.getPath().getName() for status in listing)
 
     def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a new file; an existing one is an error."""
         file_system, path = (self / name)._locate()
         stream = file_system.create(path, False)
         try:
@@ -134,6 +135,7 @@ class Folder:
         return (edition for edition in candidates if (edition / _SEAL).exists())
 
     def latest(self) -> Folder | None:
+        """The newest sealed edition, if there is one."""
         return next(self.editions(), None)
 
     def read_appended(self, name: str) -> DataFrame | None:
@@ -142,6 +144,7 @@ class Folder:
         return self.spark.read.parquet(*parts) if parts else None
 
     def require_latest(self) -> Folder:
+        """The newest sealed edition, which must exist."""
         edition = self.latest()
         if edition is None:
             raise DataQualityError(f"nothing has been published in {self.path}")

@@ -60,7 +60,8 @@ class SplitStore:
     def load(self, *names: str) -> DataFrame:
         """The named splits, after checking their size, range and values against the manifest."""
         rows = self.rows(*names)
-        found, promised = _measure(rows, self.features), {name: self.size(name) for name in names}
+        found = _measure(rows, self.features)
+        promised = {name: self.size(name) for name in names}
         if found != promised:
             raise DataQualityError(f"the stored splits are {found}, but the manifest says {promised}")
         return rows

@@ -48,6 +48,7 @@ def find_table(spark: SparkSession, data_dir: str, name: str) -> Folder | None:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Parquet, cast to the declared schema. A missing column is an error rather than a column of nulls."""
     stored = spark.read.parquet(path)
     require_columns(stored.columns, schema.names, path)
     if stored.schema.simpleString() == schema.simpleString():
@@ -91,6 +92,7 @@ _READERS = {".parquet": read_parquet, ".csv.gz": read_csv, ".csv": read_csv, ".j
 
 
 def require_columns(present: Iterable[str], required: Iterable[str], source: str) -> None:
+    """Raise, naming the source, if a required column is absent."""
     absent = sorted(set(required) - set(present))
     if absent:
         raise DataQualityError(f"{source} lacks the columns {absent}")

@@ -157,7 +157,9 @@ def _open_archive(archive_id: int, content: bytes | None, workbook_name: str) ->
 
 def _open_workbook(archive_id: int, workbook: ZipFile) -> tuple[dict, list[pa.RecordBatch]]:
     """Lines are held back until the last sheet has passed, because one bad sheet refuses them all."""
-    sheet_count, absent, batches = 0, set(), []
+    sheet_count = 0
+    absent = set()
+    batches = []
     for name, rows in xlsx.sheets(workbook):
         sheet_count += 1
         number, cells = next(rows, (None, {}))

@@ -50,7 +50,9 @@ def _elements(workbook: ZipFile, part: str, name: str) -> Iterator[ElementTree.E
 def _rows(workbook: ZipFile, part: str, shared: list[str]) -> Rows:
     number = 0
     for row in _elements(workbook, part, "row"):
-        number, column, cells = int(row.get("r", number + 1)), 0, {}
+        number = int(row.get("r", number + 1))
+        column = 0
+        cells = {}
         for cell in row:
             column = _column_number(cell.get("r", "")) or column + 1
             value = _value(cell, shared)

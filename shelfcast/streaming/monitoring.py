@@ -73,7 +73,8 @@ def stream_unique_observations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep the first valid line of each request and row as ``observations``, and faulty lines in ``quarantine``."""
-    output, checked = output_folder(spark, output_dir), _checked_log(spark, data_dir, settings)
+    output = output_folder(spark, output_dir)
+    checked = _checked_log(spark, data_dir, settings)
     unique = AppendTable(output, "observations", _observations(checked, DETAILS))
     catch_up(spark, unique.writer, AppendTable(output, "quarantine", checked.dropna(subset="fault")).writer)
     return unique.read().select(*KEY, "line_no", VERSION, "event_time", "prediction")
@@ -121,7 +122,8 @@ def stream_feature_drift(
     The first run fixes each version's reference distributions and first window, from the log in
     ``history_dir`` or else from the lines that have arrived by then.
     """
-    output, policy = output_folder(spark, output_dir), settings.monitoring
+    output = output_folder(spark, output_dir)
+    policy = settings.monitoring
 
     def fix_baseline(edition: Folder) -> None:
         logged = materialize(read_observations(spark, history_dir or data_dir))
@@ -156,7 +158,8 @@ def stream_retrain_trigger(
     The first run fixes each version's reference accuracy and first window, from the tables in
     ``history_dir`` or else from the lines that have arrived by then.
     """
-    output, policy = output_folder(spark, output_dir), settings.monitoring
+    output = output_folder(spark, output_dir)
+    policy = settings.monitoring
 
     def fix_baseline(edition: Folder) -> None:
         known = read_outcomes(spark, history_dir or data_dir, settings)

@@ -45,13 +45,16 @@ class AppendTable:
     """A stream's rows in a folder, each exactly once."""
 
     def __init__(self, output: Folder, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
-        self._rows, self._format, self._path = rows, file_format, (output / name).path
+        self._rows = rows
+        self._format = file_format
+        self._path = (output / name).path
         self.writer = _checkpointed(rows, output, name).format(file_format).option("path", self._path)
 
     def read(self) -> DataFrame:
         return self._rows.sparkSession.read.load(self._path, self._format, self._rows.schema)
 
     def stream(self) -> DataFrame:
+        """The table as the input of a further stream."""
         return self._rows.sparkSession.readStream.load(self._path, self._format, self._rows.schema)
 
 
@@ -62,7 +65,8 @@ class KeyedTable:
     """
 
     def __init__(self, folder: Folder, key: Sequence[str], schema: StructType | str) -> None:
-        self._folder, self._key = folder, list(key)
+        self._folder = folder
+        self._key = list(key)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def _parts(self) -> Iterator[Folder]:
@@ -87,6 +91,7 @@ class KeyedTable:
         return self._latest(self._stored())
 
     def upsert(self, changes: DataFrame) -> None:
+        """Replace the rows of the changed keys, whole or not at all."""
         stored = self._stored()
         with self._folder.publish() as edition:
             if len(stored) < CHANGES_PER_SNAPSHOT:
