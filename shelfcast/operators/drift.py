@@ -164,7 +164,7 @@ class Distributions:
     def tvd(self, counts: DataFrame, policy: MonitoringPolicy) -> DataFrame:
         """The total variation distance of each categorical feature in each window of ``window_counts``.
 
-        It is one minus the overlap of the two distributions, so the reference's categories are never
+        It is one minus the overlap of the two distributions, so the stored categories are never
         repeated per window. The overlap is summed in whole numbers, which keeps rounding ties exact.
         """
         categorical = self.features.where(F.isnull("edges")).drop("edges")

@@ -26,7 +26,8 @@ def ingest_workbook_archives(
 ) -> DataFrame:
     """Load all sheets of the acceptable archives as one typed table of invoice lines.
 
-    Publishes ``invoice_lines`` and ``refused_archives``, and returns the former.
+    Publishes ``invoice_lines`` and ``refused_archives``, so the output folder can be the data folder
+    of the preparation jobs. Returns the lines without their descriptive columns.
     """
     archives = read_table(spark, data_dir, "workbook_archives")
     unpacked = materialize(workbooks.unpack(archives, settings.workbook_name))
@@ -34,5 +35,6 @@ def ingest_workbook_archives(
     if settings.strict:
         require_empty(refused, "some archives cannot be loaded")
     with output_folder(spark, output_dir).publish() as edition:
-        stored = edition.write_tables(invoice_lines=workbooks.invoice_lines(unpacked), refused_archives=refused)
-    return stored["invoice_lines"]
+        edition.write_table("refused_archives", refused)
+        lines = edition.write_table("invoice_lines.parquet", workbooks.invoice_lines(unpacked))
+    return lines.drop(*workbooks.DESCRIPTIVE_COLUMNS)

@@ -77,7 +77,7 @@ class DriftReference:
 
     @classmethod
     def publish(cls, output: Folder, traffic: Traffic, settings: Settings) -> DriftReference:
-        """Compute and store the reference. ``problems`` lists versions with too few labels or mixed identity."""
+        """Compute and store it. ``problems`` lists versions with too few labels or mixed identity."""
         identities = traffic.identities.where(F.col("reference_rows") > 0).select(*IDENTITY_COLUMNS)
         accuracy = alerts.reference_accuracy(traffic.labelled, settings.monitoring)
         distributions = Distributions.of(traffic.observations.where(is_reference()))
@@ -94,7 +94,7 @@ class DriftReference:
 
     @classmethod
     def load(cls, output: Folder) -> DriftReference:
-        """The reference that was last published in a folder."""
+        """The drift reference that was last published in a folder."""
         read = output.require_latest().read_table
         return cls(read("accuracy"), read("identities"), Distributions(read("features"), read("counts")))
 

@@ -322,12 +322,13 @@ class Settings:
 
     ``strict`` turns quarantined or reported faults into errors. ``run_time`` is the instant that
     ages and maturities are measured from, so that a rerun decides as the first run did.
+    ``workbook_name`` is the file to take from each archive; none if workbooks are delivered bare.
     """
 
     strict: bool = False
     horizon_days: int = 7
     non_product_codes: tuple[str, ...] = NON_PRODUCT_CODES
-    workbook_name: str = "ledger.xlsx"
+    workbook_name: str | None = "ledger.xlsx"
     scoring_origin: date = date(2011, 12, 4)
     run_time: datetime = datetime(2011, 12, 19, tzinfo=timezone.utc)
     features: FeatureSettings = FeatureSettings()

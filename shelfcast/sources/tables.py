@@ -1,8 +1,13 @@
-"""Input tables by name. In a data folder, a table is a file or folder such as ``sku_history.csv.gz``."""
+"""Input tables by name.
+
+In a data folder, a table is a file or folder such as ``sku_history.csv.gz``. The output folder of a
+job that publishes or appends to such a table serves as a data folder too.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from itertools import islice
 from typing import Any
 
 import pyarrow as pa
@@ -29,44 +34,49 @@ _OTHER_NAMES = {"sale_date": "date", "logged_at": "timestamp"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = False) -> DataFrame:
-    """A table in its declared schema, from Parquet, CSV or JSON lines. An absent optional table is empty."""
+    """A table in its declared schema, whatever its format. An absent optional table is empty."""
     schema = StructType.fromDDL(TABLES[name])
-    source = find_table(spark, data_dir, name)
-    if source is None:
+    parts = find_table(spark, data_dir, name)
+    if not parts:
         if optional:
             return small_table(spark, [], schema)
         raise DataQualityError(f"{data_dir} holds no table {name}")
-    reader = next(reader for suffix, reader in _READERS.items() if source.path.endswith(suffix))
-    table = reader(spark, source.path, schema)
-    return _spread(table, source) if name in _COSTLY_TABLES else table
+    reader = _READERS[parts[0].name.removeprefix(name)]
+    table = reader(spark, [part.path for part in parts], schema)
+    return _spread(table, parts) if name in _COSTLY_TABLES else table
+
+
+def find_table(spark: SparkSession, data_dir: str, name: str) -> list[Folder]:
+    """Where a table lies: in the folder itself, in all editions of its subfolder ``name``, or in its latest edition."""
+    folder = Folder(spark, str(data_dir))
 
+    def within(places: Iterable[Folder]) -> list[Folder]:
+        formats = ((place / f"{name}{suffix}" for suffix in _READERS) for place in places)
+        return [part for candidates in formats for part in islice(filter(Folder.exists, candidates), 1)]
 
-def find_table(spark: SparkSession, data_dir: str, name: str) -> Folder | None:
-    """Where a table lies in the data folder, if it does."""
-    candidates = (Folder(spark, str(data_dir)) / f"{name}{suffix}" for suffix in _READERS)
-    return next((candidate for candidate in candidates if candidate.exists()), None)
+    return within([folder]) or within((folder / name).editions()) or within(islice(folder.editions(), 1))
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_parquet(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
     """Parquet, cast to the declared schema. A missing column is an error rather than a column of nulls."""
-    stored = spark.read.parquet(path)
-    require_columns(stored.columns, schema.names, path)
+    stored = spark.read.parquet(*paths)
+    require_columns(stored.columns, schema.names, paths[0])
     if stored.schema.simpleString() == schema.simpleString():
         return stored
     return stored.select(*(F.col(field.name).cast(field.dataType) for field in schema))
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
     """CSV with a header, plain or compressed. Columns are found by name; unreadable values become null."""
-    text = spark.read.options(**CSV_OPTIONS, enforceSchema=False).csv(path)
+    text = spark.read.options(**CSV_OPTIONS, enforceSchema=False).csv(paths)
     if "line_no" in schema.names and "line_no" not in text.columns:
         text = _with_line_numbers(text)
     text = text.withColumnsRenamed({other: name for name, other in _OTHER_NAMES.items() if name not in text.columns})
-    require_columns(text.columns, schema.names, path)
+    require_columns(text.columns, schema.names, paths[0])
     return text.select(*(F.col(field.name).try_cast(field.dataType) for field in schema))
 
 
-def read_json_lines(spark: SparkSession, paths: str | list[str], schema: StructType) -> DataFrame:
+def read_json_lines(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
     """One JSON object per line. Blank lines are skipped and a broken line becomes a row of nulls.
 
     A nested value declared as a string keeps its JSON text. Log lines that carry no ``line_no`` are
@@ -88,7 +98,19 @@ def read_json_lines(spark: SparkSession, paths: str | list[str], schema: StructT
     return with_computed(lines, parsed=fields).select(*map(column, schema))
 
 
-_READERS = {".parquet": read_parquet, ".csv.gz": read_csv, ".csv": read_csv, ".jsonl": read_json_lines}
+def read_files(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+    """Every file under a folder as a row: an id derived from its path, the path, and its bytes."""
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return files.select(F.xxhash64("path"), "path", "content").toDF(*schema.names)
+
+
+_READERS = {
+    ".parquet": read_parquet,
+    ".csv.gz": read_csv,
+    ".csv": read_csv,
+    ".jsonl": read_json_lines,
+    ".files": read_files,
+}
 
 
 def require_columns(present: Iterable[str], required: Iterable[str], source: str) -> None:
@@ -110,10 +132,10 @@ def _with_line_numbers(lines: DataFrame) -> DataFrame:
     return ranked.select(*(ranked[f"`{name}`"] for name in lines.columns), (F.col("rows_before") + 1).alias("line_no"))
 
 
-def _spread(table: DataFrame, source: Folder) -> DataFrame:
+def _spread(table: DataFrame, parts: Sequence[Folder]) -> DataFrame:
     """Deal a few small files out to all cores. Larger inputs already have enough splits."""
     cores = table.sparkSession.sparkContext.defaultParallelism
     files = len(table.inputFiles())
-    if files < cores and source.size_bytes() < files * _SMALL_FILE_BYTES:
+    if files < cores and sum(part.size_bytes() for part in parts) < files * _SMALL_FILE_BYTES:
         return table.repartition(cores)
     return table

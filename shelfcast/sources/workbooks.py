@@ -18,7 +18,7 @@ from xml.etree.ElementTree import ParseError
 from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -38,8 +38,12 @@ HEADER_ALIASES = {
     "invoicedate": "invoice_datetime",
     "price": "unit_price",
     "unitprice": "unit_price",
+    "description": "description",
+    "customerid": "customer_id",
+    "country": "country",
 }
-LINE_COLUMNS = (*REQUIRED_COLUMNS, "unit_price")
+DESCRIPTIVE_COLUMNS = ("description", "customer_id", "country")
+LINE_COLUMNS = (*REQUIRED_COLUMNS, "unit_price", *DESCRIPTIVE_COLUMNS)
 
 _UNPACKED = pa.schema(
     {
@@ -53,6 +57,7 @@ _UNPACKED = pa.schema(
         "date_serial": pa.float64(),
     }
 )
+_Opened = tuple[dict, list[pa.RecordBatch]]
 _BATCH_ROWS = 10_000
 _MAX_DOUBLE_EXPONENT = 330
 
@@ -80,18 +85,12 @@ def match_headers(headers: Iterable[tuple[int | str, object]]) -> dict[str, int
     return places
 
 
-def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ZIP files under a folder as a table of archives, with an id derived from each path."""
-    files = spark.read.format("binaryFile").options(pathGlobFilter="*.[zZ][iI][pP]", recursiveFileLookup=True)
-    path = F.col("path")
-    return files.load(folder).select(
-        F.xxhash64(path).alias("archive_id"), path.alias("file_name"), F.col("content").alias("zip_bytes")
-    )
+def unpack(archives: DataFrame, workbook_name: str | None) -> DataFrame:
+    """Open every archive once. ``verdicts`` and ``invoice_lines`` pick their rows from the result.
 
-
-def unpack(archives: DataFrame, workbook_name: str) -> DataFrame:
-    """Open every archive once. ``verdicts`` and ``invoice_lines`` pick their rows from the result."""
-    unpack_batches = partial(_unpack_batches, workbook_name=workbook_name.lower())
+    Without a ``workbook_name``, each delivery is taken to be a bare workbook.
+    """
+    unpack_batches = partial(_unpack_batches, workbook_name=workbook_name and workbook_name.lower())
     return archives.select("archive_id", "zip_bytes").mapInArrow(unpack_batches, from_arrow_schema(_UNPACKED))
 
 
@@ -132,30 +131,31 @@ def _typed(cells: DataFrame) -> DataFrame:
     return cells.withColumns(typed).drop("date_serial")
 
 
-def _unpack_batches(batches: Iterator[pa.RecordBatch], workbook_name: str) -> Iterator[pa.RecordBatch]:
+def _unpack_batches(batches: Iterator[pa.RecordBatch], workbook_name: str | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for archive_id, content in zip(batch["archive_id"].to_pylist(), batch["zip_bytes"]):
-            verdict, lines = _open_archive(archive_id, content.as_py(), workbook_name)
+            verdict, lines = _open_archive(archive_id, content.as_py() or b"", workbook_name)
             yield pa.RecordBatch.from_pylist([{"archive_id": archive_id, "absent_columns": [], **verdict}], _UNPACKED)
             yield from lines
 
 
-def _open_archive(archive_id: int, content: bytes | None, workbook_name: str) -> tuple[dict, list[pa.RecordBatch]]:
+def _open_archive(archive_id: int, content: bytes, workbook_name: str | None) -> _Opened:
     try:
-        archive = ZipFile(io.BytesIO(content or b""))
-        members = [item for item in archive.infolist() if posixpath.basename(item.filename).lower() == workbook_name]
-        if len(members) != 1:
-            return {"outcome": "several_workbooks" if members else "no_workbook"}, []
-        workbook = archive.read(members[0])
+        if workbook_name:
+            archive = ZipFile(io.BytesIO(content))
+            members = [name for name in archive.namelist() if posixpath.basename(name).lower() == workbook_name]
+            if len(members) != 1:
+                return {"outcome": "several_workbooks" if members else "no_workbook"}, []
+            content = archive.read(members[0])
     except _DAMAGE:
         return {"outcome": "unreadable_archive"}, []
     try:
-        return _open_workbook(archive_id, ZipFile(io.BytesIO(workbook)))
+        return _open_workbook(archive_id, ZipFile(io.BytesIO(content)))
     except _DAMAGE:
         return {"outcome": "unreadable_workbook"}, []
 
 
-def _open_workbook(archive_id: int, workbook: ZipFile) -> tuple[dict, list[pa.RecordBatch]]:
+def _open_workbook(archive_id: int, workbook: ZipFile) -> _Opened:
     """Lines are held back until the last sheet has passed, because one bad sheet refuses them all."""
     sheet_count = 0
     absent = set()

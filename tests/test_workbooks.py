@@ -6,10 +6,10 @@ from zipfile import ZipFile
 import pytest
 
 from shelfcast.errors import DataQualityError
-from shelfcast.plans import intake
+from shelfcast.plans import intake, preparation
 from shelfcast.settings import Settings
 from shelfcast.sources import workbooks
-from tests.support import by_key, frame, latest, write_tables
+from tests.support import by_key, day, frame, latest, write_tables
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -125,17 +125,24 @@ def test_accepted_archives_come_back_as_written_even_on_a_rerun(spark, deliverie
         intake.ingest_workbook_archives(spark, deliveries, out, Settings(strict=True))
 
 
-def test_archives_can_be_plain_files(spark, data):
-    (data / "north.ZIP").write_bytes(zipped({"ledger.xlsx": workbook(SHEETS)}))
-    unpacked = workbooks.unpack(workbooks.read_archive_files(spark, str(data)), "ledger.xlsx")
-    assert set(map(tuple, workbooks.invoice_lines(unpacked).drop("archive_id").collect())) == LINES
+@pytest.mark.parametrize("workbook_name", ["Sales.xlsx", None])
+def test_delivered_files_go_straight_on_to_preparation(spark, data, out, workbook_name):
+    (data / "workbook_archives.files").mkdir()
+    delivery = zipped({workbook_name: workbook(SHEETS)}) if workbook_name else workbook(SHEETS)
+    (data / "workbook_archives.files" / "north").write_bytes(delivery)
+
+    lines = intake.ingest_workbook_archives(spark, data, out, Settings(workbook_name=workbook_name))
+
+    assert set(map(tuple, lines.drop("archive_id").collect())) == LINES
+    assert preparation.dense_daily_panel(spark, out).collect() == [("1001", day("2011-01-01"), 6)]
 
 
 def test_exported_sheets_are_stacked_by_header(spark):
-    schema = "`Invoice No.` string, StockCode double, quantity int, `Invoice Date` string"
-    sheet = frame(spark, schema, [(" 1", 10.0, 2, "2011-01-02 03:04:05")])
+    schema = "`Invoice No.` string, StockCode double, quantity int, `Invoice Date` string, `Customer ID` int"
+    sheet = frame(spark, schema, [(" 1", 10.0, 2, "2011-01-02 03:04:05", 77)])
     stacked = workbooks.union_sheets({"a": sheet, "b": sheet.select(*(f"`{name}`" for name in sheet.columns[::-1]))})
 
-    assert sorted(stacked.collect()) == [(name, "1", "10", 2.0, datetime(2011, 1, 2, 3, 4, 5), None) for name in "ab"]
+    line = ("1", "10", 2.0, datetime(2011, 1, 2, 3, 4, 5), None, None, "77", None)
+    assert sorted(stacked.collect()) == [("a", *line), ("b", *line)]
     with pytest.raises(DataQualityError, match="sku_id"):
         workbooks.union_sheets({"a": sheet.drop("StockCode")})

@@ -50,7 +50,7 @@ class Traffic:
         self.labels.append(row | {"actual": actual} | changes)
 
     def week(self, version, number, error=0.0, shift=0, per_day=20, **changes):
-        """A week as ``bundle`` would score it; week 0 is the reference period. An ``error`` of None gives no labels."""
+        """A week as ``bundle`` would score it; week 0 is its reference period. An ``error`` of None gives no labels."""
         for index in range(7 * per_day):
             request_id, hours = f"{version}-{number}-{index}", 168 * number + 24 * (index // per_day)
             lag = index % 10 + shift
