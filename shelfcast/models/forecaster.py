@@ -21,6 +21,9 @@ from shelfcast.sources.folders import Folder
 
 _FILES = ("model.json", "trees.parquet")
 
+# Keeps the probability of a best seller from becoming exactly 1, whose log loss has no bound.
+_MAX_LOG_ODDS = 30.0
+
 
 @dataclass(frozen=True)
 class Forecaster:
@@ -54,7 +57,8 @@ class Forecaster:
 
     def probability(self, rows: DataFrame) -> Column:
         """The first stage's probability of any demand."""
-        return 1 / (1 + F.exp(-self.odds.column(self._inputs(rows))))
+        log_odds = self.odds.column(self._inputs(rows))
+        return 1 / (1 + F.exp(-F.least(F.greatest(log_odds, F.lit(-_MAX_LOG_ODDS)), F.lit(_MAX_LOG_ODDS))))
 
     def _inputs(self, rows: DataFrame) -> list[Column]:
         offered = [name for name in rows.columns if name in self.features]
