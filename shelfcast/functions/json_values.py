@@ -10,6 +10,7 @@ JSON value      token
 null            SQL null
 string          an apostrophe, then the unescaped text
 number          its digits; with a fraction or exponent, it has a "."
+vast number     Infinity or -Infinity, possibly in double quotes
 anything else   compact JSON text
 ==============  =======================================================
 """
@@ -107,6 +108,7 @@ def to_text(token: Column) -> Column:
         F.when(token.isNull(), "null")
         .when(token.startswith("'"), quote(string(token)))
         .when(_is_nested(token), unmarked)
+        .when(token.startswith('"'), F.btrim(token, F.lit('"')))
         .otherwise(token)
     )
 

@@ -12,7 +12,8 @@ from shelfcast.session import materialize
 
 MAX_BROADCAST_BYTES = 32 << 20
 
-_WATCHED_KEYS = 200
+# Every task sends its sketch to one place, so it is kept small. It still finds any key with 1% of the rows.
+_WATCHED_KEYS = 100
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -38,7 +39,7 @@ def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     if rows.isStreaming:
         return {}
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    most_frequent = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(_WATCHED_KEYS))
+    most_frequent = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(_WATCHED_KEYS), F.lit(2 * _WATCHED_KEYS))
     total, frequent = rows.agg(F.count("*"), most_frequent).first()
     return {key: math.ceil(count * tasks / total) for key, count in frequent if count * tasks > total}
 

@@ -39,7 +39,8 @@ def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Recompute the delivered labels from the delivered history and list every disagreement."""
     days = history.history_days(read_table(spark, data_dir, "sku_history"))
-    return history.audit_labels(days, read_table(spark, data_dir, "history_targets"), settings.horizon_days)
+    labels = read_table(spark, data_dir, "history_targets")
+    return history.audit_labels(days, labels, settings.horizon_days).drop("label_rows")
 
 
 def validate_demand_tables(

@@ -82,6 +82,7 @@ class Fold:
         _require(self.validation_start <= self.validation_end, f"{self.name} validates no day")
 
 
+# Four quarterly folds, each training on everything before its quarter.
 FOLDS = (
     Fold("fold_1", date(2010, 9, 30), date(2010, 10, 1), date(2010, 12, 23)),
     Fold("fold_2", date(2010, 12, 31), date(2011, 1, 1), date(2011, 3, 23)),

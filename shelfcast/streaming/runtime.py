@@ -20,6 +20,8 @@ from shelfcast.sources.tables import small_table
 BATCH_BYTES_PER_CORE = 128 << 20
 CHANGES_PER_SNAPSHOT = 16
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # State grows with the keys seen, so unless the session says otherwise it is kept on disk rather than on the heap.
 _STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -125,15 +127,19 @@ def catch_up(spark: SparkSession, *writers: DataStreamWriter) -> None:
 
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in unset options while queries start; each query keeps its own copy of the session's."""
-    defaults = dict(_STATE_OPTIONS)
+    """Adjust the session's options while queries start; each query keeps its own copy of them."""
+    options = {name: value for name, value in _STATE_OPTIONS.items() if spark.conf.get(name, None) is None}
     if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+        # Each partition has state stores of its own, and one machine gains nothing from more than it has cores.
+        options[_PARTITIONS] = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
+    before = {name: spark.conf.get(name, None) for name in options}
     try:
-        for name, value in unset.items():
+        for name, value in options.items():
             spark.conf.set(name, value)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -30,6 +30,7 @@ def with_units(rows, position, units):
     return [(*row[:2], units) if n == position else row for n, row in enumerate(rows)]
 
 
+# Made-up histories, each damaged on purpose in one way, with the verdict it deserves.
 DAMAGED = {
     " padded": ("bad_sku", series(" padded")),
     None: ("bad_sku", series(None)),

@@ -23,6 +23,7 @@ def verdicts(result):
 
 
 def test_an_invalid_line_never_blocks_a_valid_one_and_reloading_changes_nothing(spark, data, out):
+    # The first four lines are broken on purpose.
     traffic = Traffic()
     traffic.line("a", logged_at="2026-01-01T00:00:00")
     traffic.line("a", features="{}")

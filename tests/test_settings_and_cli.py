@@ -1,11 +1,13 @@
 import json
 from dataclasses import replace
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
 from shelfcast import __main__ as cli
 from shelfcast.errors import SettingsError
+from shelfcast.session import shared_dir
 from shelfcast.settings import DEFAULTS, FOLDS, Settings, from_document, to_document
 from tests.support import day, write_tables
 
@@ -44,6 +46,18 @@ def test_unsound_settings_are_refused(changes):
         from_document(Settings, changes, DEFAULTS)
 
 
+@pytest.mark.parametrize("configured", ["hdfs:///shared", None])
+def test_a_cluster_uses_its_shared_folder_and_never_a_local_one(configured):
+    cluster = Mock(**{"sparkContext.master": "yarn", "conf.get.return_value": configured})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    if configured:
+        shared_dir(cluster)
+        cluster.sparkContext.setCheckpointDir.assert_called_once_with(configured)
+    else:
+        with pytest.raises(SettingsError, match="spark.checkpoint.dir"):
+            shared_dir(cluster)
+
+
 @pytest.fixture
 def run(spark, monkeypatch):
     monkeypatch.setattr(cli, "create_session", lambda: spark)
