@@ -1,7 +1,7 @@
 """Training rows as a DataFrame of compact binned blocks, and sums of statistics over it.
 
 Several *fits* (trials times folds, say) share one table, so one Spark job serves them all. A task
-sees one block at a time, and only sums of a size fixed by the model settings ever leave the cluster.
+sees one block at a time, and only sums, whose size the model settings fix, are ever collected.
 """
 
 from __future__ import annotations
@@ -18,15 +18,13 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.errors import DataQualityError
 from shelfcast.functions.logic import holds
-from shelfcast.functions.numbers import is_amount, is_finite
-from shelfcast.models.histograms import Bins, choose_cuts
-from shelfcast.operators.ranking import exact_quantiles
-from shelfcast.session import in_parallel, materialize
+from shelfcast.models.examples import Examples, SubsetSummary
+from shelfcast.models.histograms import Bins
+from shelfcast.session import materialize
 
 BLOCK_ROWS = 65_536
 PARTITION_ROWS = 2_000_000
@@ -39,27 +37,6 @@ _PIECES = pa.schema({"fit": pa.int32(), "content": pa.binary(), "home": pa.int32
 Measure = Callable[[int, np.ndarray], list[np.ndarray]]
 
 
-@dataclass(frozen=True)
-class Examples:
-    """Rows to learn from. ``keys`` identify a row, and each named subset is a condition on the rows."""
-
-    rows: DataFrame
-    features: Sequence[str]
-    label: str
-    keys: Sequence[str]
-    subsets: Mapping[str, Column]
-
-
-@dataclass(frozen=True)
-class SubsetSummary:
-    """What a fit needs to know before its first pass, computed from the subset's own rows only."""
-
-    row_count: int
-    mean: float
-    median: float
-    bins: Bins
-
-
 @dataclass(frozen=True)
 class BlockTable:
     """Blocks of records, each belonging to one fit."""
@@ -106,70 +83,14 @@ def _spare_imports_from_collection() -> None:
         gc.freeze()
 
 
-def summarize(examples: Examples) -> dict[str, SubsetSummary]:
-    """Size, label mean and median, and feature bins of each subset. Unusable rows are refused."""
-    rows = examples.rows
-    subsets = list(examples.subsets.values())
-    label = F.col(examples.label).cast("double")
-    member_of = F.array_compact(F.array(*(F.when(subset, index) for index, subset in enumerate(subsets))))
-    labels = rows.groupBy(member_of.alias("subsets"), label.alias("label")).count()
-    labels = labels.select(F.explode("subsets").alias("subset"), "label", "count")
-    totals = labels.groupBy("subset").agg(
-        F.sum("count").alias("row_count"),
-        F.sum(F.col("label") * F.col("count")).alias("total"),
-        F.bool_and(is_amount(F.col("label"))).alias("valid"),
-    )
-    grid, totals, medians = in_parallel(
-        rows.sparkSession,
-        lambda: _value_grid(examples),
-        lambda: {row.subset: row for row in totals.collect()},
-        lambda: exact_quantiles(labels, ["subset"], "label", {"median": 0.5}, "count").collect(),
-    )
-    median = {row.subset: row.median for row in medians}
-    summaries = {}
-    for index, name in enumerate(examples.subsets):
-        if index not in totals:
-            raise DataQualityError(f"there are no training rows for {name}")
-        seen = grid[grid[:, 2 + index] > 0]
-        if not totals[index].valid or not np.isfinite(seen).all():
-            raise DataQualityError(f"the training rows for {name} hold missing, infinite or negative-label values")
-        per_feature = (seen[seen[:, 0] == feature] for feature in range(len(examples.features)))
-        bins = Bins([choose_cuts(values[:, 1], values[:, 2 + index]) for values in per_feature])
-        row_count = totals[index].row_count
-        summaries[name] = SubsetSummary(row_count, totals[index].total / row_count, median[index], bins)
-    return summaries
-
-
-def _value_grid(examples: Examples) -> np.ndarray:
-    """Sorted lines of (feature, value, rows in each subset...), with values merged to two significant digits.
-
-    That leaves at most 90 lines per feature and power of ten. Unlike a quantile sketch it does not
-    depend on how the rows are partitioned, so a refit gives the same trees.
-    """
-    counts = [f"rows_{index}" for index in range(len(examples.subsets))]
-    inputs = F.array(*(F.col(name).cast("double") for name in examples.features))
-    members = (holds(subset).cast("long").alias(name) for name, subset in zip(counts, examples.subsets.values()))
-    values = examples.rows.select(*members, F.posexplode(inputs).alias("feature", "value"))
-    sums = [F.sum(name).alias(name) for name in counts]
-    coarse = F.when(is_finite(F.col("value")), F.format_string("%.1e", "value").cast("double")).alias("value")
-    grid = values.groupBy("feature", "value").agg(*sums).groupBy("feature", coarse).agg(*sums).toArrow()
-    ordered = grid.sort_by([("feature", "ascending"), ("value", "ascending")])
-    return np.column_stack([column.to_numpy().astype(float) for column in ordered.columns])
-
-
 def build_blocks(examples: Examples, summaries: Mapping[str, SubsetSummary], fit_subsets: Sequence[str]) -> BlockTable:
     """Bin the rows of each fit's subset and deal the blocks out evenly, into the shared folder.
 
     A record holds its bins, its label, a hash of its keys for repeatable sampling, and a running score.
-    Each fit gets its own run of partitions, so that it has few partial sums to merge.
     """
     layout = np.dtype([("label", "f8"), ("score", "f8"), ("draw", "u4"), ("bins", "u1", (len(examples.features),))])
     sizes = [summaries[name].row_count for name in fit_subsets]
-    cores = examples.rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, 1 + math.ceil(2 * sum(sizes) / BLOCK_ROWS))
-    partitions = max(worthwhile, math.ceil(sum(sizes) / PARTITION_ROWS))
-    spans = [min(partitions, math.ceil(size / min(BLOCK_ROWS, sum(sizes) / partitions))) for size in sizes]
-    homes = list(zip(accumulate(spans, initial=0), spans))
+    partitions, homes = _allot_partitions(sizes, examples.rows.sparkSession.sparkContext.defaultParallelism)
     used = list(dict.fromkeys(fit_subsets))
     targets = [
         (summaries[name].bins, {fit: homes[fit] for fit, subset in enumerate(fit_subsets) if subset == name})
@@ -185,6 +106,19 @@ def build_blocks(examples: Examples, summaries: Mapping[str, SubsetSummary], fit
     return BlockTable(materialize(dealt), partitions, layout)
 
 
+def _allot_partitions(sizes: Sequence[int], cores: int) -> tuple[int, list[tuple[int, int]]]:
+    """How many partitions to use, and the (first, count) of those that are home to each fit, wrapping around.
+
+    A fit keeps to as few partitions as balance allows, so that it has few partial sums to merge.
+    """
+    rows = sum(sizes)
+    worth_a_core = min(cores, 1 + math.ceil(2 * rows / BLOCK_ROWS))
+    partitions = max(worth_a_core, math.ceil(rows / PARTITION_ROWS))
+    share = min(BLOCK_ROWS, rows / partitions)
+    spans = [min(partitions, math.ceil(size / share)) for size in sizes]
+    return partitions, list(zip(accumulate(spans, initial=0), spans))
+
+
 def _pack(
     batches: Iterator[pa.RecordBatch], layout: np.dtype, targets: Sequence[tuple[Bins, Mapping[int, tuple[int, int]]]]
 ) -> Iterator[pa.RecordBatch]:

@@ -16,15 +16,8 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 
-from shelfcast.models.blocks import (
-    BLOCKS,
-    BlockTable,
-    Examples,
-    SubsetSummary,
-    build_blocks,
-    read_blocks,
-    uniform_draws,
-)
+from shelfcast.models.blocks import BLOCKS, BlockTable, build_blocks, read_blocks, uniform_draws
+from shelfcast.models.examples import Examples, SubsetSummary
 from shelfcast.models.histograms import Bins, Tally, best_splits, draw_features, node_groups
 from shelfcast.models.losses import LOSSES
 from shelfcast.models.trees import Tree, TreeEnsemble
@@ -72,8 +65,8 @@ class _Progress:
         columns = np.ascontiguousarray(records["bins"].T)
         draws = records["draw"].copy()
         scores = self.base_score + self.scores(records, columns)
-        sums = []
         loss = LOSSES[self.params.loss](records["label"].copy(), scores, Tally(columns, self.bins))
+        sums = []
         for sapling in self.saplings:
             leaves = sapling.tree.leaves(columns)
             groups = len(sapling.open_nodes)

@@ -18,8 +18,6 @@ import pyarrow as pa
 
 from shelfcast.models.blocks import (
     BlockTable,
-    Examples,
-    SubsetSummary,
     build_blocks,
     pack_arrays,
     read_blocks,
@@ -27,6 +25,7 @@ from shelfcast.models.blocks import (
     uniform_draws,
     unpack_arrays,
 )
+from shelfcast.models.examples import Examples, SubsetSummary
 from shelfcast.models.histograms import Bins, Tally, best_splits, draw_features, node_groups
 from shelfcast.models.trees import Tree, TreeEnsemble
 from shelfcast.settings import Forest

@@ -56,6 +56,7 @@ class Tally:
     """The cells that a block of rows falls in, ready to be summed under any grouping of the rows.
 
     A feature that is mostly in its lowest bin, as sales are, is listed only for the other rows.
+    At least one feature is counted in full, which gives the totals.
     """
 
     def __init__(self, columns: np.ndarray, bins: Bins) -> None:
@@ -77,29 +78,31 @@ class Tally:
 
         Features that are not ``wanted`` may be left empty.
         """
-        width = self._bins.cell_count
-        start = np.multiply(group, width, dtype=np.intp)
-        size = groups * width
-        index = self._sparse_cells + start.take(self._sparse_rows)
-        listed = (None, *(weight.take(self._sparse_rows) for weight in weights))
-        planes = np.stack([np.bincount(index, weight, size)[:size] for weight in listed])
-        planes = planes.astype(float if weights else int, copy=False).reshape(-1, groups, width)
-
+        planes = self._sparse_sums(group, groups, weights)
         start = np.multiply(group, MAX_BINS, dtype=np.intp)
         size = groups * MAX_BINS
-        for position, feature in enumerate(self._dense_features):
-            if position and wanted is not None and not wanted[feature]:
+        for feature, binned in zip(self._dense_features, self._dense_bins):
+            gives_totals = feature == self._dense_features[0]
+            if not (gives_totals or wanted is None or wanted[feature]):
                 continue
-            index = np.add(self._dense_bins[position], start, out=self._index)
+            index = np.add(binned, start, out=self._index)
             first = self._bins.offsets[feature] + 1
             cuts = len(self._bins.cuts[feature])
             for plane, weight in zip(planes, (None, *weights)):
                 counted = np.bincount(index, weight, size)[:size].reshape(groups, MAX_BINS)
                 plane[:, first : first + cuts] = counted[:, 1 : cuts + 1]
-                if not position:
+                if gives_totals:
                     plane[:, 0] = counted.sum(axis=1)
         return planes
 
+    def _sparse_sums(self, group: np.ndarray, groups: int, weights: Sequence[np.ndarray]) -> np.ndarray:
+        width = self._bins.cell_count
+        size = groups * width
+        index = self._sparse_cells + np.multiply(group, width, dtype=np.intp).take(self._sparse_rows)
+        listed = (None, *(weight.take(self._sparse_rows) for weight in weights))
+        planes = np.stack([np.bincount(index, weight, size)[:size] for weight in listed])
+        return planes.astype(float if weights else int, copy=False).reshape(-1, groups, width)
+
 
 def node_groups(nodes: np.ndarray, tree_size: int) -> np.ndarray:
     """For each node of a tree, its position among ``nodes``; one past the last for all others."""

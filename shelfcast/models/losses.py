@@ -12,7 +12,7 @@ import math
 
 import numpy as np
 
-from shelfcast.models.blocks import SubsetSummary
+from shelfcast.models.examples import SubsetSummary
 from shelfcast.models.histograms import Tally
 
 # Residual sizes are counted in classes: the leading bits of a float32, four to each power of two.

@@ -10,8 +10,8 @@ from itertools import chain
 from pyspark.sql import functions as F
 
 from shelfcast.errors import SettingsError
-from shelfcast.models.blocks import Examples, summarize
 from shelfcast.models.boosting import fit_boosted
+from shelfcast.models.examples import Examples, summarize
 from shelfcast.models.forecaster import Forecaster
 from shelfcast.models.forest import fit_forests
 from shelfcast.models.linear import Linear, fit_demand_odds, fit_ridge

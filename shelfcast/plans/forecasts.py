@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import DataQualityError, SettingsError
 from shelfcast.functions.metrics import LOW_DEMAND_UNITS, METRICS, SEGMENTS, error_metrics
-from shelfcast.models.blocks import Examples
+from shelfcast.models.examples import Examples
 from shelfcast.models.forecaster import Forecaster
 from shelfcast.models.training import fit_trials, last_week_baseline
 from shelfcast.operators import evaluation, imputation, splits

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import StaleInputError
 from shelfcast.functions.metrics import METRICS, error_metrics
-from shelfcast.models.blocks import Examples
+from shelfcast.models.examples import Examples
 from shelfcast.models.training import fit_trials
 from shelfcast.operators import alerts, retraining, service
 from shelfcast.operators.bundles import VERSION
@@ -138,7 +138,7 @@ def daily_monitoring_run(
     triggered versions. Until there is a log and a drift reference, it only notes in ``pending`` what it awaits.
     """
     output = output_folder(spark, output_dir)
-    awaited = ["prediction_log"] if find_table(spark, data_dir, "prediction_log") is None else []
+    awaited = [] if find_table(spark, data_dir, "prediction_log") else ["prediction_log"]
     if reference_dir and output_folder(spark, reference_dir).latest() is None:
         awaited.append("drift_reference")
     if awaited:

@@ -49,12 +49,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = F
 def find_table(spark: SparkSession, data_dir: str, name: str) -> list[Folder]:
     """Where a table lies: in the folder itself, in all editions of its subfolder ``name``, or in its latest edition."""
     folder = Folder(spark, str(data_dir))
+    for places in ([folder], (folder / name).editions(), islice(folder.editions(), 1)):
+        parts = [part for place in places if (part := _in_any_format(place, name))]
+        if parts:
+            return parts
+    return []
 
-    def within(places: Iterable[Folder]) -> list[Folder]:
-        formats = ((place / f"{name}{suffix}" for suffix in _READERS) for place in places)
-        return [part for candidates in formats for part in islice(filter(Folder.exists, candidates), 1)]
 
-    return within([folder]) or within((folder / name).editions()) or within(islice(folder.editions(), 1))
+def _in_any_format(folder: Folder, name: str) -> Folder | None:
+    candidates = (folder / f"{name}{suffix}" for suffix in _READERS)
+    return next((candidate for candidate in candidates if candidate.exists()), None)
 
 
 def read_parquet(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import DataQualityError, ModelError
 from shelfcast.models import blocks, boosting, forest
-from shelfcast.models.blocks import Examples
+from shelfcast.models.examples import Examples
 from shelfcast.models.external import External
 from shelfcast.models.forecaster import Forecaster
 from shelfcast.models.histograms import Bins, Tally, best_splits
