@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.session import has_one_partition, materialize
+from shelfcast.session import materialize
 
 
 def with_rows_before(
@@ -22,15 +22,6 @@ def with_rows_before(
     size = F.col(weight) if weight else F.lit(1)
     # Range bounds come from a sample, so both readers below must see one and the same cut.
     ranged = materialize(rows.repartitionByRange(*group, *order))
-
-    def earlier(*within: str) -> Column:
-        so_far = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum(size).over(so_far) - size
-
-    if has_one_partition(ranged):
-        total = F.sum(size).over(Window.partitionBy(*group))
-        return ranged.withColumns({"group_rows": total, "rows_before": earlier(*group)})
-
     parts = ranged.withColumn("_part", F.struct(*group, F.spark_partition_id().alias("_range")))
     ranges = Window.partitionBy(*(f"_part.{name}" for name in group))
     sizes = parts.groupBy("_part").agg(F.sum(size).alias("_rows"))
@@ -39,7 +30,8 @@ def with_rows_before(
         (F.sum("_rows").over(ranges.orderBy("_part._range")) - F.col("_rows")).alias("_offset"),
         F.sum("_rows").over(ranges).alias("group_rows"),
     )
-    placed = parts.join(offsets, "_part").withColumn("rows_before", F.col("_offset") + earlier("_part"))
+    so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    placed = parts.join(offsets, "_part").withColumn("rows_before", F.col("_offset") + F.sum(size).over(so_far) - size)
     return placed.drop("_part", "_offset")
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -10,8 +9,6 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.errors import SettingsError
-
 _SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -37,27 +34,18 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
+    """This application's folder under ``spark.checkpoint.dir``, or under the warehouse where that is unset."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not is_local(spark):
-            raise SettingsError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="shelfcast-"))
+        in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/shelfcast-checkpoints"
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or in_warehouse)
     return context.getCheckpointDir()
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a table once into the shared folder, where it outlives the loss of any executor."""
     shared_dir(frame.sparkSession)
-    stored = frame.checkpoint()
-    # Spark forgets that a small result came out as one partition, and would shuffle it again for every step.
-    return stored.coalesce(1) if has_one_partition(stored) else stored
-
-
-def has_one_partition(stored: DataFrame) -> bool:
-    """Whether a materialized table was so small that Spark kept it in a single partition."""
-    return stored.rdd.getNumPartitions() == 1
+    return frame.checkpoint()
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

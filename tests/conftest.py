@@ -7,12 +7,13 @@ from shelfcast.session import create_session
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # A session zone far from UTC, and with daylight saving, exposes any dependence on it.
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "8g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = create_session("local[*]", options)
     session.sparkContext.setLogLevel("OFF")
