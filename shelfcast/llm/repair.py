@@ -6,9 +6,8 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pyarrow.compute as pc
 
-from shelfcast.llm.arrays import starts_of
+from shelfcast.llm.arrays import GOLDEN_GAMMA, starts_of
 
 # A rule takes three numbers to store and saves one at each use.
 MIN_USES = 4
@@ -76,9 +75,7 @@ def compress(ids: np.ndarray) -> Grammar:
 
 def _choose_pairs(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Places of pairs that do not overlap, the new rule for each, and the new rules."""
-    coded = pc.dictionary_encode(sequence[:-1].astype(np.uint64) << 32 | sequence[1:])
-    codes = coded.indices.to_numpy().astype(np.intp)
-    counts = np.bincount(codes).astype(np.int32).take(codes)
+    table, codes, counts = _count_pairs(sequence)
     # Even places win ties, so a run of one symbol is replaced pair by pair.
     priority = 2 * counts
     priority[::2] += 1
@@ -91,6 +88,24 @@ def _choose_pairs(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndar
     codes = codes.take(places)
     pays = np.bincount(codes) >= MIN_USES
     replaced = np.flatnonzero(pays.take(codes))
-    pairs = coded.dictionary.to_numpy()[np.flatnonzero(pays)]
+    pairs = table[np.flatnonzero(pays)]
     new_rules = np.stack([pairs >> 32, pairs & 0xFFFFFFFF], axis=1).astype(np.uint32)
-    return places.take(replaced), (np.cumsum(pays) - 1).take(codes.take(replaced)), new_rules
+    return places.take(replaced), (np.cumsum(pays, dtype=np.int32) - 1).take(codes.take(replaced)), new_rules
+
+
+def _count_pairs(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash table of pairs, and for each place its pair's cell and exact count.
+
+    A pair that loses its cell to another counts 0 and waits for the next round, which hashes anew.
+    """
+    pairs = sequence[:-1].astype(np.uint64) << 32 | sequence[1:]
+    bits = max(len(pairs).bit_length(), 16)
+    cells = (pairs * (GOLDEN_GAMMA ^ np.uint64(len(pairs) << 16)) >> (64 - bits)).view(np.int64)
+    table = np.empty(1 << bits, np.uint64)
+    table[cells] = pairs
+    lost = np.flatnonzero(table.take(cells) != pairs)
+    totals = np.bincount(cells).astype(np.int32)
+    np.subtract.at(totals, cells[lost], np.int32(1))
+    counts = totals.take(cells)
+    counts[lost] = 0
+    return table, cells, counts

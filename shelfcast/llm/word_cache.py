@@ -59,20 +59,25 @@ class WordCachedTokenizer:
 
     def _learn(self, words: pa.Array) -> np.ndarray:
         """Encode the words that are new, and give the number of each word among those now known."""
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        codes, new = coded.indices.to_numpy()[len(self._words) :], coded.dictionary[len(self._words) :]
+        coded = words.dictionary_encode()
+        met = pc.index_in(self._words, coded.dictionary)
+        numbers = np.full(len(coded.dictionary), -1)
+        numbers[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid()).to_numpy()
+        new = coded.dictionary.filter(numbers < 0)
+        numbers[numbers < 0] = len(self._words) + np.arange(len(new))
+
         ids: list[int] = []
         for some in batched(new.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
-            ids += self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False).ids
+            ids += self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids
         new_ids = np.array(ids, np.uint32)
         word_ends = np.cumsum(pc.binary_length(new).to_numpy())
         id_ends = np.searchsorted(np.cumsum(self._token_bytes[new_ids]), word_ends, "right")
 
-        self._words, self._ids = coded.dictionary, np.append(self._ids, new_ids)
+        self._words, self._ids = pa.concat_arrays([self._words, new]), np.append(self._ids, new_ids)
         self._counts = np.append(self._counts, np.diff(id_ends, prepend=0).astype(np.int32))
         self._uses = np.pad(self._uses, (0, len(new)))
-        self._uses[codes] += 1
-        return codes
+        self._uses[numbers] += 1
+        return numbers.take(coded.indices.to_numpy())
 
     def _forget_rare_words(self) -> None:
         """Keep the words that the most batches used, up to two thirds of the allowed size."""
