@@ -129,6 +129,11 @@ class Folder:
         yield edition
         edition.write_bytes(_SEAL, b"")
 
+    def publish_document(self, name: str, document: Any) -> None:
+        """Publish an edition that holds nothing but one document."""
+        with self.publish() as edition:
+            edition.write_document(name, document)
+
     def editions(self) -> Iterator[Folder]:
         """The sealed editions, newest first."""
         candidates = (self / name for name in reversed(self.names()) if _EDITION.fullmatch(name))
@@ -139,8 +144,8 @@ class Folder:
         return next(self.editions(), None)
 
     def read_appended(self, name: str) -> DataFrame | None:
-        """A table to which every edition added rows; none before the first."""
-        parts = [(edition / name).path for edition in self.editions()]
+        """A table to which editions added rows; none before the first."""
+        parts = [(edition / name).path for edition in self.editions() if (edition / name).exists()]
         return self.spark.read.parquet(*parts) if parts else None
 
     def require_latest(self) -> Folder:
@@ -150,7 +155,7 @@ class Folder:
             raise DataQualityError(f"nothing has been published in {self.path}")
         return edition
 
-    def resume(self, inputs: dict[str, str], build: Callable[[Folder], Any]) -> Folder:
+    def resume(self, inputs: dict[str, Any], build: Callable[[Folder], Any]) -> Folder:
         """The latest edition if it was built from these inputs, else a new one filled by ``build``."""
         edition = self.latest()
         if edition and (edition / "inputs.json").exists() and edition.read_document("inputs") == inputs:
@@ -166,6 +171,11 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
     return Folder(spark, str(output_dir) if output_dir else f"{shared_dir(spark)}/run-{uuid.uuid4().hex}")
 
 
+def stored(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute a table once into the shared folder. Unlike a checkpoint, its readers can skip columns and rows."""
+    return output_folder(frame.sparkSession, None).write_table("table", frame, partition_by)
+
+
 def _json_number(name: str) -> Column:
     value = F.col(name)
     refusal = F.raise_error(F.lit(f"{name} is not finite and has no JSON form"))
