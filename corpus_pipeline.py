@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.bpe import encode_and_decode
-from shelfcast.llm.frames import stored
 from shelfcast.llm.mixing import Mix
 from shelfcast.llm.near_duplicates import drop_near_duplicates
 from shelfcast.llm.quality import drop_low_quality
 from shelfcast.llm.queries import BYTE_TOKENIZER, cycled_weights, read_corpus_table
+from shelfcast.sources.folders import stored
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.frames import stored
+from shelfcast.sources.folders import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -12,12 +12,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfcast.llm.arrays import slices
-from shelfcast.sources.folders import output_folder
-
-
-def stored(frame: DataFrame) -> DataFrame:
-    """Compute a table once into Parquet in the shared folder, where it outlives the loss of any executor."""
-    return output_folder(frame.sparkSession, None).write_table("table", frame)
 
 
 def column(name: str) -> Column:

@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from shelfcast.errors import SettingsError
 from shelfcast.functions.logic import bind
 from shelfcast.llm.arrays import GOLDEN_GAMMA, as_strings, mix_bits, ranges, split_words
-from shelfcast.llm.frames import column, row_fingerprint, spare_name, stored, with_text_columns
+from shelfcast.llm.frames import column, row_fingerprint, spare_name, with_text_columns
 from shelfcast.operators.ranking import with_rows_before
+from shelfcast.sources.folders import stored
 from shelfcast.sources.tables import small_table
 
 MAX_SOURCES = 100_000

@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from shelfcast.errors import SettingsError
 from shelfcast.llm.arrays import dense_codes, list_array, slices
 from shelfcast.llm.components import connected_components
-from shelfcast.llm.frames import column, fingerprint, row_fingerprint, spare_name, stored, text_bytes, with_text_columns
+from shelfcast.llm.frames import column, fingerprint, row_fingerprint, spare_name, text_bytes, with_text_columns
 from shelfcast.llm.probminhash import ROUNDING, fold_hashes, signatures, spanning_links, weighted_shingles
 from shelfcast.operators.lookup import Lookup
+from shelfcast.sources.folders import stored
 
 # What a text costs a verifying task beyond its shingles, in shingles.
 _TEXT_OVERHEAD = 256

@@ -20,10 +20,11 @@ from sentencepiece import SentencePieceProcessor
 
 from shelfcast.errors import SettingsError
 from shelfcast.functions.logic import bind
-from shelfcast.llm.frames import fingerprint, per_worker, spare_name, stored, text_bytes, with_text_columns
+from shelfcast.llm.frames import fingerprint, per_worker, spare_name, text_bytes, with_text_columns
 from shelfcast.llm.tokenizer_files import read_tokenizer_file
 from shelfcast.operators.lookup import Lookup
 from shelfcast.session import materialize
+from shelfcast.sources.folders import stored
 
 _WIDENING = 8
 

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.errors import SettingsError
-from shelfcast.llm.frames import column, stored
+from shelfcast.llm.frames import column
 from shelfcast.operators.lookup import Lookup
+from shelfcast.sources.folders import stored
 
 ALLOW, BLOCK = "allow", "block"
 

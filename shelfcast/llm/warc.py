@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import DataQualityError
-from shelfcast.llm.frames import column, stored, text_bytes
+from shelfcast.llm.frames import column, text_bytes
 from shelfcast.llm.warc_files import RECORD_END
 from shelfcast.operators.lookup import Lookup, salted_join
-from shelfcast.sources.folders import Folder
+from shelfcast.sources.folders import Folder, stored
 
 # The profile that WARC 1.1 gives a record whose payload an earlier record holds.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"

@@ -1,8 +1,8 @@
 from collections import Counter
 
 import corpus_pipeline
-from shelfcast.llm.frames import stored
 from shelfcast.operators import lookup
+from shelfcast.sources.folders import stored
 from tests.llm.corpus import DOCUMENTS, prose
 from tests.support import frame
 

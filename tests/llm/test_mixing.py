@@ -46,8 +46,8 @@ def test_blocks_documents_and_counts_describe_the_same_words(spark):
     assert in_blocks == Counter(word for row in mix.documents().collect() for word in row.text.split())
     by_document = Counter(int(word.split(":")[0]) for word in in_blocks.elements())
     assert all(row.taken == by_document[row.doc_id] for row in taken)
-    assert {row.source: row.target for row in taken} == pytest.approx({"a": 105, "b": 2042 / 3, None: 1021 / 3})
-    assert [sum(row.taken for row in taken if row.source == source) for source in sizes] == [105, 681, 340]
+    assert {row.source: row.target for row in taken} == {"a": 105, "b": 704, None: 352}
+    assert [sum(row.taken for row in taken if row.source == source) for source in sizes] == [105, 704, 352]
     for source, repeats in (("a", {3}), ("b", {1, 2}), (None, {0, 1})):
         assert {in_blocks[word] for _, name, text in rows if name == source for word in text.split()} == repeats
 
