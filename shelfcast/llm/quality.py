@@ -48,14 +48,14 @@ class QualityRules:
     chunk_bytes: int = 4096
     max_odd_chunk_share: float = 0.34
     bands: tuple[tuple[int, float, float], ...] = (
-        (64, 0.55, 1.00),
-        (256, 0.50, 1.00),
-        (512, 0.48, 0.86),
-        (1024, 0.45, 0.79),
-        (4096, 0.39, 0.72),
-        (16_384, 0.31, 0.70),
-        (65_536, 0.26, 0.68),
-        (1_048_576, 0.20, 0.66),
+        (64, 0.50, 1.00),
+        (256, 0.46, 1.00),
+        (512, 0.43, 0.86),
+        (1024, 0.39, 0.79),
+        (4096, 0.32, 0.72),
+        (16_384, 0.26, 0.70),
+        (65_536, 0.22, 0.68),
+        (1_048_576, 0.18, 0.66),
     )
 
     def __post_init__(self) -> None:
