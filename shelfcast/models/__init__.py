@@ -1,5 +1,5 @@
 """Forecasting models, fitted on all rows by Spark jobs.
 
-Linear models come from Spark ML. Its tree learners cannot fit medians or counts, so trees are grown
-from histograms that tasks compute over blocks of rows and Spark adds up.
+Linear models and random forests come from Spark ML. Its boosted trees can fit neither medians nor
+counts, so those are grown from sums that tasks take over binned columns and Spark adds up by key.
 """

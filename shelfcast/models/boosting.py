@@ -1,171 +1,220 @@
 """Gradient-boosted trees under absolute or Poisson loss, fitted on all rows.
 
-Growing one tree after another costs a Spark job per level, some 1,500 for the main model. Here
-trees overlap instead. Every pass over the data starts a few trees, deepens each tree under way by
-one level, and measures the leaves of those that are complete. Each decision uses the residuals of
-all trees finished so far, so the passes number about ``trees / trees_per_pass`` plus one depth.
+The fits of a team (trials times folds, say) read one table of binned columns, with a flag per subset
+and a running score per fit. In a *pass*, tasks turn their rows into lines of sums, and a ``groupBy`` merges
+those. Only the merged lines, whose number the model settings bound, are collected.
+
+Growing one tree after another would cost a pass per level, some 2,000 for the main model, so trees
+overlap. A *round* starts ``trees_per_round`` trees, deepens each tree under way by two levels, and
+gives the leaves of those that are complete their exact values. Every decision uses the residuals of all
+trees finished in earlier rounds.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from copy import copy
+from dataclasses import dataclass
 from functools import partial
-from itertools import count
+from itertools import batched, count
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfcast.models.blocks import BLOCKS, BlockTable, build_blocks, read_blocks, uniform_draws
+from shelfcast.functions.logic import holds
 from shelfcast.models.examples import Examples, SubsetSummary
-from shelfcast.models.histograms import Bins, Tally, best_splits, draw_features, node_groups
-from shelfcast.models.losses import LOSSES
+from shelfcast.models.histograms import Tally, best_splits, draw_features, node_groups
+from shelfcast.models.losses import LOSSES, MERGES, LeafMedians, LeafRates, Lines
 from shelfcast.models.trees import Tree, TreeEnsemble
-from shelfcast.session import materialize
+from shelfcast.session import in_parallel, materialize
 from shelfcast.settings import Boosting
 
-PASSES_PER_RESCORE = 5
-PASSES_PER_CHECKPOINT = 50
+BATCH_ROWS = 131_072
+PARTITION_ROWS = 2_000_000
+ROUNDS_PER_RESCORE = 3
+ROUNDS_PER_CHECKPOINT = 18
 
-# Trees under way at the same time would all chase the same error. Weighing each feature's gain by a
-# random factor near the root sends them different ways.
-_JITTERED_LEVELS = 4
-_JITTER = 2.0
+_MAX_TEAMS = 8
+_LEVELS_PER_ROUND = 2
+_LINES = pa.schema(
+    {"fit": pa.int32(), "tree": pa.int32(), "node": pa.int32(), "cell": pa.int64(), "rows": pa.int64()}
+    | dict.fromkeys(("gradient", "weight", "low", "high"), pa.float64())
+)
+_LINE_KEY = [name for name in _LINES.names if name not in MERGES]
 
+Fit = tuple[Boosting, str]
 
-@dataclass(frozen=True)
+
+@dataclass
 class _Sapling:
-    """A tree under way, with its own draw of rows and features. It is complete once no node is open."""
+    """A tree under way, with its own draw of rows and features. Once no node is open, its leaves are searched."""
 
     tree: Tree
     open_nodes: np.ndarray
-    depth: int
-    row_draw: int
     allowed: np.ndarray
-
-
-@dataclass(frozen=True)
-class _Progress:
-    """What tasks need to know of one fit. ``unscored`` are the finished trees not yet in the stored scores."""
-
-    params: Boosting
-    bins: Bins
-    base_score: float
-    unscored: Sequence[Tree]
-    saplings: Sequence[_Sapling]
-
-    def scores(self, records: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        scores = records["score"].copy()
-        for tree in self.unscored:
-            scores += tree.predict(columns)
-        return scores
-
-    def measure(self, records: np.ndarray) -> list[np.ndarray]:
-        """Per sapling: the histogram of its open nodes, or else the sums of its leaves."""
-        columns = np.ascontiguousarray(records["bins"].T)
-        draws = records["draw"].copy()
-        scores = self.base_score + self.scores(records, columns)
-        loss = LOSSES[self.params.loss](records["label"].copy(), scores, Tally(columns, self.bins))
-        sums = []
-        for sapling in self.saplings:
-            leaves = sapling.tree.leaves(columns)
-            groups = len(sapling.open_nodes)
-            if not groups:
-                sums.append(loss.leaf_sums(leaves, len(sapling.tree)))
-                continue
-            group = node_groups(sapling.open_nodes, len(sapling.tree)).take(leaves)
-            if self.params.row_share < 1:
-                left_out = uniform_draws(draws, sapling.row_draw) >= int(self.params.row_share * 2**32)
-                group += np.int32(groups) * left_out
-            sums.append(loss.histogram(group, groups, sapling.allowed[0]))
-        return sums
+    row_draw: int
+    depth: int = 0
+    search: LeafMedians | LeafRates | None = None
 
 
 class _Booster:
-    """One fit: turns the sums of a pass into deeper saplings and finished trees."""
+    """One fit. ``measure`` runs in tasks; everything else turns the merged lines into trees."""
 
-    def __init__(self, params: Boosting, summary: SubsetSummary, seed: int) -> None:
-        self.params = params
-        self.bins = summary.bins
+    def __init__(self, params: Boosting, summary: SubsetSummary, member: str, seed: int) -> None:
+        self.params, self.member, self.bins = params, member, summary.bins(params.bins)
         self.loss = LOSSES[params.loss]
         self.base_score = self.loss.base_score(summary)
-        # Trees finished together share their residuals; at a joint rate of at most 1 they cannot overshoot.
-        self.most_at_once = int(1 / params.learning_rate)
         self.random = np.random.default_rng(seed)
-        self.finished: list[Tree] = []
-        self.saplings = [self._seedling()]
+        # Trees of one round share their residuals; at a joint rate of at most 1 they cannot overshoot.
+        self.per_round = min(params.trees_per_round, int(1 / params.learning_rate))
         self.unplanted = params.trees
-        self.scored = 0
-
-    def progress(self) -> _Progress:
-        return _Progress(self.params, self.bins, self.base_score, self.finished[self.scored :], self.saplings)
-
-    def advance(self, sums: Sequence[np.ndarray]) -> None:
-        """Take in one measurement per sapling, in their order."""
-        measured = zip(self.saplings, sums)
-        self.saplings = []
-        room = self.most_at_once
-        for sapling, measurement in measured:
-            if len(sapling.open_nodes):
-                histogram = self.loss.planes(measurement)
-                # The root was measured once for all the trees that start now.
-                growing = [sapling] if sapling.depth else self._plant()
-                self.saplings += [self._deepen(each, histogram) for each in growing]
-            elif room:
-                room -= 1
-                steps = self.params.learning_rate * self.loss.leaf_steps(measurement)
-                self.finished.append(replace(sapling.tree, value=steps))
-            else:
-                self.saplings.append(sapling)
-        if self.unplanted:
-            self.saplings.append(self._seedling())
-
-    def _seedling(self) -> _Sapling:
-        allowed = draw_features(self.random, 1, len(self.bins.cuts), self.params.feature_share)
-        return _Sapling(Tree.leaf(), np.array([0]), 0, int(self.random.integers(2**32)), allowed)
-
-    def _plant(self) -> list[_Sapling]:
-        planted = min(self.params.trees_per_pass, self.most_at_once, self.unplanted)
-        self.unplanted -= planted
-        return [self._seedling() for _ in range(planted)]
+        self.saplings: list[_Sapling] = []
+        self.scored: list[Tree] = []
+        self.unscored: list[Tree] = []
 
-    def _deepen(self, sapling: _Sapling, histogram: np.ndarray) -> _Sapling:
+    def begin_round(self) -> None:
+        for sapling in [sapling for sapling in self.saplings if not len(sapling.open_nodes)][: self.per_round]:
+            sapling.search = self.loss.leaf_search(sapling.tree)
+        if self.unplanted:
+            self.saplings.append(self._seedling(feature_share=1.0))
+
+    def end_round(self) -> None:
+        for sapling in (sapling for sapling in self.saplings if sapling.search):
+            self.unscored.append(sapling.tree.with_values(self.params.learning_rate * sapling.search.values))
+        self.saplings = [sapling for sapling in self.saplings if not sapling.search]
+
+    def due(self, grow: bool) -> dict[int, _Sapling]:
+        """The saplings that a pass measures, by their place."""
+        return {
+            place: sapling
+            for place, sapling in enumerate(self.saplings)
+            if (not sapling.search.settled if sapling.search else grow and len(sapling.open_nodes))
+        }
+
+    def for_tasks(self) -> _Booster:
+        """A copy without the trees that the stored scores already hold."""
+        light = copy(self)
+        light.scored = []
+        return light
+
+    def scores(self, stored: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        return sum((tree.predict(columns) for tree in self.unscored), stored)
+
+    def measure(self, rows: _Rows, stored: np.ndarray, grow: bool) -> Iterator[Lines]:
+        """Per sapling that is due: the histogram of its open nodes, or the lines of its leaves."""
+        loss = self.loss(rows.labels, self.base_score + self.scores(stored, rows.columns))
+        for place, sapling in self.due(grow).items():
+            leaves, groups = sapling.tree.leaves(rows.columns), len(sapling.open_nodes)
+            if sapling.search:
+                yield {"tree": place, **loss.leaf_lines(leaves, sapling.search)}
+                continue
+            group = node_groups(sapling.open_nodes, len(sapling.tree)).take(leaves)
+            if self.params.row_share < 1:
+                left_out = rows.draws * np.uint32(sapling.row_draw | 1) >= int(self.params.row_share * 2**32)
+                group += np.int32(groups) * left_out
+            histogram = loss.histogram(rows.tally(), group, groups, sapling.allowed)
+            node, cell = np.nonzero((histogram[0] > 0) & np.append(True, sapling.allowed[self.bins.cell_feature]))
+            yield {"tree": place, "node": node, "cell": cell, **dict(zip(MERGES, histogram[:, node, cell]))}
+
+    def advance(self, measured: Mapping[int, Lines]) -> None:
+        """Take in the merged lines of one pass."""
+        for place, lines in measured.items():
+            sapling = self.saplings[place]
+            if sapling.search:
+                sapling.search.update(lines)
+                continue
+            histogram = np.zeros((3, len(sapling.open_nodes), self.bins.cell_count))
+            histogram[:, lines["node"], lines["cell"]] = lines["rows"], lines["gradient"], lines["weight"]
+            growing = [sapling]
+            if not sapling.depth:
+                # The root, always the last sapling, was measured once for all the trees that start now.
+                planted = min(self.per_round, self.unplanted)
+                self.unplanted -= planted
+                self.saplings[place:] = growing = [self._seedling(self.params.feature_share) for _ in range(planted)]
+            for each in growing:
+                self._deepen(each, histogram)
+
+    def _seedling(self, feature_share: float) -> _Sapling:
+        allowed = draw_features(self.random, len(self.bins.cuts), feature_share)
+        return _Sapling(Tree.leaf(), np.array([0]), allowed, int(self.random.integers(2**32)))
+
+    def _deepen(self, sapling: _Sapling, histogram: np.ndarray) -> None:
         """Split the open nodes with the highest gains, as far as the tree has leaves to spare."""
-        params = self.params
-        tree = sapling.tree
-        preference = sapling.allowed
-        if sapling.depth < _JITTERED_LEVELS and params.trees_per_pass > 1:
-            preference = preference * self.random.lognormal(sigma=_JITTER, size=preference.shape)
+        params, tree = self.params, sapling.tree
         spare_leaves = params.leaves - (len(tree) + 1) // 2
         penalties = params.l1_penalty, params.l2_penalty
-        splits = best_splits(histogram, self.bins, preference, params.min_leaf_rows, *penalties, limit=spare_leaves)
-        may_grow = len(splits.line) < spare_leaves and sapling.depth + 1 < params.max_depth
-        open_nodes = len(tree) + np.flatnonzero(may_grow & (splits.children[0] >= 2 * params.min_leaf_rows))
-        grown = tree.split(sapling.open_nodes[splits.line], splits.feature, splits.last_left_bin)
-        return replace(sapling, tree=grown, open_nodes=open_nodes, depth=sapling.depth + 1)
+        splits = best_splits(histogram, self.bins, sapling.allowed, params.min_leaf_rows, *penalties, spare_leaves)
+        sapling.depth += 1
+        may_grow = len(splits.line) < spare_leaves and sapling.depth != params.max_depth
+        sapling.tree = tree.split(sapling.open_nodes[splits.line], splits.feature, splits.last_left_bin)
+        sapling.open_nodes = len(tree) + np.flatnonzero(may_grow & (splits.child_rows >= 2 * params.min_leaf_rows))
 
     def model(self) -> TreeEnsemble:
-        return TreeEnsemble(self.base_score, [self.bins.decode(tree) for tree in self.finished], self.loss.log_link)
+        trees = [self.bins.decode(tree) for tree in (*self.scored, *self.unscored)]
+        return TreeEnsemble(self.base_score, trees, self.loss.log_link)
+
+
+class _Rows:
+    """The rows of a batch that belong to a fit's subset, with the shared bins mapped to the fit's own."""
+
+    def __init__(self, batch: pa.RecordBatch, booster: _Booster, cuts: Sequence[np.ndarray]) -> None:
+        self.places = np.flatnonzero(batch[booster.member].to_numpy(zero_copy_only=False))
+        self.labels = batch["label"].to_numpy().take(self.places)
+        self.draws = batch["draw"].to_numpy().view(np.uint32).take(self.places)
+        own_bins = booster.bins.encode([np.append(points, np.inf) for points in cuts])
+        shared_bins = (batch[f"bin_{index}"].to_numpy().take(self.places) for index in range(len(cuts)))
+        self.columns = np.stack([own.take(shared) for own, shared in zip(own_bins, shared_bins)])
+        self._bins, self._tally = booster.bins, None
+
+    def tally(self) -> Tally:
+        self._tally = self._tally or Tally(self.columns, self._bins)
+        return self._tally
 
 
 def fit_boosted(
-    examples: Examples, summaries: Mapping[str, SubsetSummary], fits: Sequence[tuple[Boosting, str]], seed: int
+    examples: Examples, summaries: Mapping[str, SubsetSummary], fits: Sequence[Fit], seed: int
+) -> dict[Fit, TreeEnsemble]:
+    """Fit each (parameters, subset name) pair. How fits are teamed and rows are dealt has no effect on the trees.
+
+    Teams run side by side: two, so that one keeps the cluster busy while the other's splits are being
+    chosen, and more where the rows alone would leave cores idle.
+    """
+    spark = examples.rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+
+    def partitions_for(team: Sequence[Fit]) -> int:
+        rows = max(summaries[subset].row_count for _, subset in team)
+        return max(min(cores, math.ceil(rows / BATCH_ROWS)), math.ceil(rows / PARTITION_ROWS))
+
+    n_teams = min(max(2, math.ceil(2 * cores / partitions_for(fits))), _MAX_TEAMS)
+    teams = list(batched(sorted(fits, key=itemgetter(1)), math.ceil(len(fits) / n_teams)))
+    jobs = (partial(_fit_team, examples, summaries, team, partitions_for(team), seed) for team in teams)
+    return {fit: model for team, models in zip(teams, in_parallel(spark, *jobs)) for fit, model in zip(team, models)}
+
+
+def _fit_team(
+    examples: Examples, summaries: Mapping[str, SubsetSummary], fits: Sequence[Fit], partitions: int, seed: int
 ) -> list[TreeEnsemble]:
-    """Fit each (parameters, subset name) pair. All of them advance together, one Spark job per pass."""
-    boosters = [_Booster(params, summaries[subset], seed) for params, subset in fits]
-    blocks = build_blocks(examples, summaries, [subset for _, subset in fits])
-    cached = [blocks.frame.persist()]
+    members = {name: f"member_{index}" for index, name in enumerate(dict.fromkeys(subset for _, subset in fits))}
+    boosters = [_Booster(params, summaries[subset], members[subset], seed) for params, subset in fits]
+    cuts = [np.unique(np.concatenate(points)) for points in zip(*(booster.bins.cuts for booster in boosters))]
+    table = _binned_table(examples, members, cuts, len(fits), partitions)
+    cached = [table.persist()]
     try:
-        for passes in count(1):
-            active = {fit: booster for fit, booster in enumerate(boosters) if booster.saplings}
+        for round_no in count(1):
+            active = {fit: booster for fit, booster in enumerate(boosters) if booster.unplanted or booster.saplings}
             if not active:
                 return [booster.model() for booster in boosters]
-            if passes % PASSES_PER_RESCORE == 0 and any(booster.finished for booster in boosters):
-                blocks = _rescored(blocks, active, cut_lineage=passes % PASSES_PER_CHECKPOINT == 0)
-                cached.append(blocks.frame.persist())
-            progress = {fit: booster.progress() for fit, booster in active.items()}
-            for fit, sums in blocks.total(active, partial(_measure, progress)).items():
-                active[fit].advance(sums)
+            if round_no % ROUNDS_PER_RESCORE == 0 and any(booster.unscored for booster in active.values()):
+                table = _rescored(table, active, cuts)
+                table = materialize(table) if round_no % ROUNDS_PER_CHECKPOINT == 0 else table
+                cached.append(table.persist())
+            _run_round(table, active, cuts)
             while len(cached) > 1:
                 cached.pop(0).unpersist()
     finally:
@@ -173,24 +222,102 @@ def fit_boosted(
             frame.unpersist()
 
 
-def _measure(progress: Mapping[int, _Progress], fit: int, records: np.ndarray) -> list[np.ndarray]:
-    return progress[fit].measure(records)
+def _binned_table(
+    examples: Examples, members: Mapping[str, str], cuts: Sequence[np.ndarray], fits: int, partitions: int
+) -> DataFrame:
+    """Each row once, binned by the cuts of all fits together, with a hash of its keys for repeatable sampling."""
+    rows = examples.rows.select(
+        F.col(examples.label).cast("double").alias("label"),
+        F.hash(*examples.keys).alias("draw"),
+        *(holds(examples.subsets[name]).alias(flag) for name, flag in members.items()),
+        *(F.col(name).cast("double").alias(f"bin_{index}") for index, name in enumerate(examples.features)),
+    ).where(" or ".join(members.values()))
+    names = rows.columns[-len(cuts) :]
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            binned = (np.searchsorted(points, batch[name]).astype(np.int16) for name, points in zip(names, cuts))
+            yield pa.record_batch([*batch.columns[: -len(names)], *binned], batch.schema.names)
 
-def _rescored(blocks: BlockTable, active: Mapping[int, _Booster], cut_lineage: bool) -> BlockTable:
+    schema = rows.withColumns({name: F.col(name).cast("short") for name in names}).schema
+    binned = materialize(rows.mapInArrow(encode, schema).repartition(partitions, "draw"))
+    return binned.withColumns({f"score_{fit}": F.lit(0.0) for fit in range(fits)})
+
+
+def _run_round(table: DataFrame, active: Mapping[int, _Booster], cuts: Sequence[np.ndarray]) -> None:
+    """Passes beyond the growing ones only narrow medians, so how many those need has no effect on the trees."""
+    for booster in active.values():
+        booster.begin_round()
+    for pass_no in count():
+        grow = pass_no < _LEVELS_PER_ROUND
+        due = {fit: booster.for_tasks() for fit, booster in active.items() if booster.due(grow)}
+        if not due:
+            break
+        lines = table.mapInArrow(partial(_measure, due, cuts, grow), from_arrow_schema(_LINES))
+        for fit, measured in _merge(lines).items():
+            active[fit].advance(measured)
+    for booster in active.values():
+        booster.end_round()
+
+
+def _merge(lines: DataFrame) -> dict[int, dict[int, Lines]]:
+    """The lines of all tasks, merged by Spark, by fit and sapling."""
+    merges = (F.expr(f"{how}(`{name}`) AS `{name}`") for name, how in MERGES.items())
+    merged = lines.groupBy(*_LINE_KEY).agg(*merges).toArrow()
+    order = np.lexsort([merged[name].to_numpy() for name in reversed(_LINE_KEY)])
+    columns = {name: merged[name].to_numpy().take(order) for name in merged.column_names}
+    firsts = np.flatnonzero(np.diff(columns["fit"], prepend=-1) | np.diff(columns["tree"], prepend=-1))
+    found: dict[int, dict[int, Lines]] = {}
+    for first, stop in zip(firsts, [*firsts[1:], None]):
+        own = {name: values[first:stop] for name, values in columns.items()}
+        found.setdefault(int(own["fit"][0]), {})[int(own["tree"][0])] = own
+    return found
+
+
+def _fits_of_batches(
+    boosters: Mapping[int, _Booster], cuts: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.RecordBatch, dict[int, _Rows]]]:
+    """Batches joined to at least ``BATCH_ROWS``, each with the rows of every fit. Fits on one subset share theirs."""
+    kinds = {fit: (booster.member, booster.params.bins) for fit, booster in boosters.items()}
+    examples = {kind: boosters[fit] for fit, kind in kinds.items()}
+    for first in batches:
+        parts = [first]
+        while sum(map(len, parts)) < BATCH_ROWS and (part := next(batches, None)) is not None:
+            parts.append(part)
+        batch = pa.concat_batches(parts)
+        rows = {kind: _Rows(batch, booster, cuts) for kind, booster in examples.items()}
+        yield batch, {fit: rows[kind] for fit, kind in kinds.items() if len(rows[kind].places)}
+
+
+def _measure(
+    boosters: Mapping[int, _Booster], cuts: Sequence[np.ndarray], grow: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch, fits in _fits_of_batches(boosters, cuts, batches):
+        for fit, rows in fits.items():
+            stored = batch[f"score_{fit}"].to_numpy().take(rows.places)
+            parts = [{"fit": fit, **lines} for lines in boosters[fit].measure(rows, stored, grow)]
+            columns = (
+                np.concatenate([np.broadcast_to(lines.get(name, 0), len(lines["node"])) for lines in parts])
+                for name in _LINES.names
+            )
+            yield pa.record_batch(list(columns), _LINES)
+
+
+def _rescored(table: DataFrame, active: Mapping[int, _Booster], cuts: Sequence[np.ndarray]) -> DataFrame:
     """Fold the finished trees into the stored scores, so that later passes need not apply them again.
 
     A lost executor's share is rebuilt from the last checkpoint and the trees, with the same result.
     """
-    layout = blocks.layout
-    progress = {fit: booster.progress() for fit, booster in active.items()}
+    boosters = {fit: booster.for_tasks() for fit, booster in active.items()}
 
     def rescore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for fit, records in read_blocks(batches, layout, progress):
-            records["score"] = progress[fit].scores(records, np.ascontiguousarray(records["bins"].T))
-            yield pa.record_batch({"fit": pa.array([fit], pa.int32()), "content": [records.tobytes()]})
+        for batch, fits in _fits_of_batches(boosters, cuts, batches):
+            columns = dict(zip(batch.schema.names, batch.columns))
+            for fit, rows in fits.items():
+                scores = columns[f"score_{fit}"] = batch[f"score_{fit}"].to_numpy().copy()
+                scores[rows.places] = boosters[fit].scores(scores[rows.places], rows.columns)
+            yield pa.record_batch(columns)
 
     for booster in active.values():
-        booster.scored = len(booster.finished)
-    frame = blocks.frame.mapInArrow(rescore, BLOCKS)
-    return replace(blocks, frame=materialize(frame) if cut_lineage else frame)
+        booster.scored, booster.unscored = booster.scored + booster.unscored, []
+    return table.mapInArrow(rescore, table.schema)

@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.errors import DataQualityError
-from shelfcast.functions.logic import holds
 from shelfcast.functions.numbers import is_amount, is_finite
-from shelfcast.models.histograms import Bins, choose_cuts
-from shelfcast.operators.ranking import exact_quantiles
+from shelfcast.models.histograms import Bins
+from shelfcast.operators.ranking import exact_quantiles, with_rows_before
 from shelfcast.session import in_parallel
 
+QUANTILES = 256
+
 
 @dataclass(frozen=True)
 class Examples:
@@ -30,60 +31,89 @@ class Examples:
 
 @dataclass(frozen=True)
 class SubsetSummary:
-    """What a fit needs to know before its first pass, computed from the subset's own rows only."""
+    """What a fit needs to know before its first pass, computed from the subset's own rows only.
+
+    ``quantiles`` has two lines per feature: the exact quantiles of its rows, and of its distinct values.
+    """
 
     row_count: int
     mean: float
     median: float
-    bins: Bins
+    quantiles: np.ndarray
+
+    def bins(self, count: int) -> Bins:
+        """At most ``count`` bins per feature; one per value if that is enough.
+
+        Otherwise half the cuts follow the rows and half the values, so the few very large sellers keep
+        bins of their own.
+        """
+        levels = np.arange(1, count // 2 + 1) * QUANTILES // (count // 2) - 1
+        distinct = (np.unique(of_values) for _, of_values in self.quantiles)
+        tops = (few if len(few) <= count else np.unique(both[:, levels]) for few, both in zip(distinct, self.quantiles))
+        return Bins([values[:-1] for values in tops])
+
+
+def count_usable(examples: Examples, subset: str) -> int:
+    """The size of a subset. An empty one, or one with an unusable row, is refused."""
+    count, valid = examples.rows.where(examples.subsets[subset]).agg(F.count("*"), _all_usable(examples)).first()
+    _require_usable(subset, count, valid)
+    return count
 
 
 def summarize(examples: Examples) -> dict[str, SubsetSummary]:
-    """Size, label mean and median, and feature bins of each subset. Unusable rows are refused."""
-    rows = examples.rows
-    subsets = list(examples.subsets.values())
+    """Size, label mean and median, and feature quantiles of each subset. Unusable rows are refused."""
     label = F.col(examples.label).cast("double")
-    member_of = F.array_compact(F.array(*(F.when(subset, index) for index, subset in enumerate(subsets))))
-    labels = rows.groupBy(member_of.alias("subsets"), label.alias("label")).count()
-    labels = labels.select(F.explode("subsets").alias("subset"), "label", "count")
-    label_totals = labels.groupBy("subset").agg(
-        F.sum("count").alias("row_count"),
-        F.sum(F.col("label") * F.col("count")).alias("total"),
-        F.bool_and(is_amount(F.col("label"))).alias("valid"),
-    )
-    grid, totals, medians = in_parallel(
-        rows.sparkSession,
-        lambda: _value_grid(examples),
-        lambda: {row.subset: row for row in label_totals.collect()},
-        lambda: exact_quantiles(labels, ["subset"], "label", {"median": 0.5}, "count").collect(),
+    labels = _counted(examples, label.alias("value"))
+    sums = examples.rows.select("*", F.explode(_subsets_of_row(examples)).alias("_subset")).groupBy("_subset")
+    totals, medians, quantiles = in_parallel(
+        examples.rows.sparkSession,
+        lambda: {row[0]: row[1:] for row in sums.agg(F.count("*"), _all_usable(examples), F.avg(label)).collect()},
+        lambda: exact_quantiles(labels, ["subset"], "value", {"median": 0.5}, "count").collect(),
+        lambda: _feature_quantiles(examples),
     )
-    median = {row.subset: row.median for row in medians}
-    summaries = {}
     for index, name in enumerate(examples.subsets):
-        if index not in totals:
-            raise DataQualityError(f"there are no training rows for {name}")
-        seen = grid[grid[:, 2 + index] > 0]
-        if not totals[index].valid or not np.isfinite(seen).all():
-            raise DataQualityError(f"the training rows for {name} hold missing, infinite or negative-label values")
-        per_feature = (seen[seen[:, 0] == feature] for feature in range(len(examples.features)))
-        bins = Bins([choose_cuts(values[:, 1], values[:, 2 + index]) for values in per_feature])
-        row_count = totals[index].row_count
-        summaries[name] = SubsetSummary(row_count, totals[index].total / row_count, median[index], bins)
-    return summaries
-
-
-def _value_grid(examples: Examples) -> np.ndarray:
-    """Sorted lines of (feature, value, rows in each subset...), with values merged to two significant digits.
-
-    That leaves at most 90 lines per feature and power of ten. Unlike a quantile sketch it does not
-    depend on how the rows are partitioned, so a refit gives the same trees.
-    """
-    counts = [f"rows_{index}" for index in range(len(examples.subsets))]
-    inputs = F.array(*(F.col(name).cast("double") for name in examples.features))
-    members = (holds(subset).cast("long").alias(name) for name, subset in zip(counts, examples.subsets.values()))
-    values = examples.rows.select(*members, F.posexplode(inputs).alias("feature", "value"))
-    sums = [F.sum(name).alias(name) for name in counts]
-    coarse = F.when(is_finite(F.col("value")), F.format_string("%.1e", "value").cast("double")).alias("value")
-    grid = values.groupBy("feature", "value").agg(*sums).groupBy("feature", coarse).agg(*sums).toArrow()
-    ordered = grid.sort_by([("feature", "ascending"), ("value", "ascending")])
-    return np.column_stack([column.to_numpy().astype(float) for column in ordered.columns])
+        _require_usable(name, *totals.get(index, (0, True))[:2])
+    median = {row.subset: row.median for row in medians}
+    return {
+        name: SubsetSummary(totals[index][0], totals[index][2], median[index], quantiles[index])
+        for index, name in enumerate(examples.subsets)
+    }
+
+
+def _all_usable(examples: Examples) -> Column:
+    finite = (is_finite(F.col(name).cast("double")) for name in examples.features)
+    return F.bool_and(F.least(is_amount(F.col(examples.label).cast("double")), *finite))
+
+
+def _require_usable(subset: str, count: int, valid: bool) -> None:
+    if not count:
+        raise DataQualityError(f"there are no training rows for {subset}")
+    if not valid:
+        raise DataQualityError(f"the training rows for {subset} hold missing, infinite or negative-label values")
+
+
+def _subsets_of_row(examples: Examples) -> Column:
+    return F.array_compact(F.array(*(F.when(subset, index) for index, subset in enumerate(examples.subsets.values()))))
+
+
+def _counted(examples: Examples, values: Column) -> DataFrame:
+    """The ``count`` of each distinct value in each ``subset``. Rows are counted before they are copied per subset."""
+    flags = [f"in_{index}" for index in range(len(examples.subsets))]
+    rows = examples.rows.select(*(subset.alias(flag) for flag, subset in zip(flags, examples.subsets.values())), values)
+    subsets = F.array_compact(F.array(*(F.when(F.col(flag), index) for index, flag in enumerate(flags))))
+    copied = rows.groupBy(*rows.columns).count().withColumn("subset", F.explode(subsets))
+    return copied.groupBy("subset", *rows.columns[len(flags) :]).agg(F.sum("count").alias("count"))
+
+
+def _feature_quantiles(examples: Examples) -> np.ndarray:
+    """Real values by subset, feature, weighting and level. They come from exact ranks, not from a sketch or sample."""
+    inputs = F.posexplode(F.array(*(F.col(name).cast("double") for name in examples.features)))
+    weights = F.posexplode(F.array("count", F.lit(1))).alias("weighting", "weight")
+    group = ["subset", "feature", "weighting"]
+    values = _counted(examples, inputs.alias("feature", "value")).select("*", weights)
+    ranked = with_rows_before(values, group, ["value"], "weight")
+    levels = F.expr(f"(rows_before + weight) * {QUANTILES} div group_rows - rows_before * {QUANTILES} div group_rows")
+    found = ranked.select(*group, "value", levels.alias("levels")).where("levels > 0").toArrow()
+    found = found.sort_by([(name, "ascending") for name in (*group, "value")])
+    quantiles = np.repeat(found["value"].to_numpy(), found["levels"].to_numpy())
+    return quantiles.reshape(-1, len(examples.features), 2, QUANTILES)

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import hashlib
 import io
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
+import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.errors import ModelError
 from shelfcast.functions.numbers import clip_prediction
-from shelfcast.models.external import External
 from shelfcast.models.linear import Linear
 from shelfcast.models.trees import TreeEnsemble
 from shelfcast.sources.folders import Folder
@@ -30,14 +31,16 @@ class Forecaster:
     """Forecasts units, never below zero.
 
     With ``odds`` it has two stages: the regressor's units count only where the probability of any
-    demand reaches ``threshold``. With ``medians`` it accepts nulls in those features.
+    demand reaches ``threshold``. With ``medians`` it accepts nulls in those features. ``limits`` narrows
+    the input contract of some features, by the fields of a feature spec.
     """
 
     features: Sequence[str]
-    regressor: Linear | TreeEnsemble | External
+    regressor: Linear | TreeEnsemble
     odds: Linear | None = None
     threshold: float | None = None
     medians: Mapping[str, float] | None = None
+    limits: Mapping[str, Mapping[str, Any]] | None = None
 
     def transform(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the forecast to rows that have the model's features, in its order."""
@@ -67,35 +70,66 @@ class Forecaster:
         medians = self.medians or {}
         return [F.coalesce(name, F.lit(medians[name])) if name in medians else F.col(f"`{name}`") for name in offered]
 
+    def predict(self, columns: np.ndarray) -> np.ndarray:
+        """The forecast inside a task, from inputs laid out as (feature, row) with NaN for null."""
+        if self.medians:
+            fills = np.array([self.medians.get(name, np.nan) for name in self.features], float)
+            columns = np.where(np.isnan(columns), fills[:, None], columns)
+        units = np.maximum(self.regressor.predict(columns), 0.0)
+        if self.odds is None:
+            return units
+        probability = 1 / (1 + np.exp(-np.clip(self.odds.predict(columns), -_MAX_LOG_ODDS, _MAX_LOG_ODDS)))
+        return np.where(probability >= self.threshold, units, 0.0)
+
     def feature_specs(self) -> list[dict[str, Any]]:
         """What a request record must look like, in the layout of a registered bundle."""
-        nullable = self.medians or {}
+        nullable, limits = self.medians or {}, self.limits or {}
         return [
-            {"feature_name": name, "value_type": "number", "allow_null": name in nullable} for name in self.features
+            {"feature_name": name, "value_type": "number", "allow_null": name in nullable, **limits.get(name, {})}
+            for name in self.features
         ]
 
-    def bundle_trees(self) -> dict[str, Any]:
-        """A bundle's ``base_score`` and ``tree_nodes``; empty unless the model is a plain sum of trees."""
-        trees = self.regressor
-        if not isinstance(trees, TreeEnsemble) or trees.log_link or self.odds or self.medians:
-            return {}
-        return {"base_score": trees.base_score, "tree_nodes": trees.to_nodes(self.features)}
+    def _stages(self) -> dict[str, Any]:
+        """All that the model needs to predict, but for the nodes of its trees."""
+        if isinstance(self.regressor, TreeEnsemble):
+            regressor = {"trees": {"base_score": self.regressor.base_score, "log_link": self.regressor.log_link}}
+        else:
+            regressor = {"linear": asdict(self.regressor)}
+        gate = {"odds": self.odds and asdict(self.odds), "threshold": self.threshold}
+        return {"medians": self.medians, **regressor, **gate}
+
+    @classmethod
+    def _from_stages(cls, features: Sequence[str], stages: Mapping[str, Any], trees: TreeEnsemble | None) -> Forecaster:
+        odds = stages.get("odds") and Linear(**stages["odds"])
+        regressor = Linear(**stages["linear"]) if "linear" in stages else replace(trees, **stages.get("trees", {}))
+        return cls(features, regressor, odds, stages.get("threshold"), stages.get("medians"))
+
+    def to_bundle(self) -> dict[str, Any]:
+        """The model's part of a row of ``model_bundles``."""
+        trees = self.regressor if isinstance(self.regressor, TreeEnsemble) else TreeEnsemble(0.0, [])
+        return {
+            "feature_specs": self.feature_specs(),
+            "base_score": trees.base_score,
+            "tree_nodes": trees.to_nodes(self.features),
+            "stages_json": json.dumps(self._stages()),
+        }
+
+    @classmethod
+    def from_bundle(cls, bundle: Mapping[str, Any]) -> Forecaster:
+        """The model in a row of ``model_bundles``. Without ``stages_json`` it is the plain sum of its trees."""
+        features = [spec["feature_name"] for spec in bundle["feature_specs"]]
+        trees = TreeEnsemble.from_nodes(bundle["tree_nodes"], features, bundle["base_score"])
+        return cls._from_stages(features, json.loads(bundle["stages_json"] or "{}"), trees)
 
     def save(self, folder: Folder, **metadata: Any) -> str:
         """Save into a folder that does not exist yet, and return the model's checksum."""
         if folder.exists():
             raise ModelError(f"{folder.path} already exists; a saved model is never overwritten")
-        if isinstance(self.regressor, External):
-            raise ModelError("an external model is saved by the library that made it")
         if isinstance(self.regressor, TreeEnsemble):
-            regressor = {"trees": {"base_score": self.regressor.base_score, "log_link": self.regressor.log_link}}
             content = io.BytesIO()
             pq.write_table(self.regressor.to_table(), content, compression="zstd")
             folder.write_bytes("trees.parquet", content.getvalue())
-        else:
-            regressor = {"linear": asdict(self.regressor)}
-        stages = {**regressor, "odds": self.odds and asdict(self.odds), "threshold": self.threshold}
-        folder.write_document("model", {"feature_specs": self.feature_specs(), "medians": self.medians, **stages})
+        folder.write_document("model", {"feature_specs": self.feature_specs(), **self._stages()})
         folder.write_document("metadata", {"feature_order": list(self.features), **metadata})
         checksum = _checksum(_read_files(folder))
         folder.write_document("checksum", {"sha256": checksum})
@@ -108,12 +142,11 @@ class Forecaster:
         if _checksum(files) != saved_checksum(folder):
             raise ModelError(f"the model in {folder.path} does not match its checksum")
         saved = folder.read_document("model")
+        trees = None
         if "trees" in saved:
-            regressor = TreeEnsemble.from_table(pq.read_table(io.BytesIO(files["trees.parquet"])), **saved["trees"])
-        else:
-            regressor = Linear(**saved["linear"])
-        features = [spec["feature_name"] for spec in saved["feature_specs"]]
-        return cls(features, regressor, saved["odds"] and Linear(**saved["odds"]), saved["threshold"], saved["medians"])
+            trees = TreeEnsemble.from_table(pq.read_table(io.BytesIO(files["trees.parquet"])), **saved["trees"])
+        specs = {spec["feature_name"]: spec for spec in saved["feature_specs"]}
+        return replace(cls._from_stages(list(specs), saved, trees), limits=specs)
 
 
 def saved_checksum(folder: Folder) -> str:

@@ -1,189 +1,78 @@
-"""Random forests under squared error, fitted on all rows.
-
-As in PLANET (Panda et al. 2009), large nodes are split from histograms summed over the cluster.
-Once a node has few enough rows, Spark shuffles them to one task, which grows the rest of that branch.
-That avoids what makes deep forests slow in Spark ML: a histogram of every small node from every partition.
-"""
+"""Random forests under squared error, fitted on all rows by Spark ML."""
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
-
-from shelfcast.models.blocks import (
-    BlockTable,
-    build_blocks,
-    pack_arrays,
-    read_blocks,
-    split_by,
-    uniform_draws,
-    unpack_arrays,
-)
-from shelfcast.models.examples import Examples, SubsetSummary
-from shelfcast.models.histograms import Bins, Tally, best_splits, draw_features, node_groups
-from shelfcast.models.trees import Tree, TreeEnsemble
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from shelfcast.models.examples import Examples, count_usable
+from shelfcast.models.trees import LEAF, Tree, TreeEnsemble
+from shelfcast.session import in_parallel, materialize
 from shelfcast.settings import Forest
-
-BRANCH_ROWS = 250_000
-NODES_PER_PASS = 4_096
-SHUFFLE_ROWS_PER_TASK = 2_000_000
-
-# How often a row is drawn into a bootstrap sample, by the leading 12 bits of its draw: Poisson with mean 1.
-_COPIES = np.searchsorted(
-    np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(8)]), (np.arange(4096) + 0.5) / 4096
-).astype(np.uint8)
-
-
-@dataclass
-class _Growth:
-    """A tree, or a branch of one, under way. ``open_nodes`` maps each node still to split to (depth, rows)."""
-
-    params: Forest
-    bins: Bins
-    seed: tuple[int, ...]
-    tree: Tree
-    open_nodes: dict[int, tuple[int, float]]
-
-    def bootstrap(self, records: np.ndarray) -> np.ndarray:
-        """How many times this tree's sample holds each row."""
-        multiplier = int(np.random.SeedSequence(self.seed).generate_state(1)[0])
-        return _COPIES.take(uniform_draws(records["draw"], multiplier) >> 20)
-
-    def split(self, nodes: np.ndarray, histogram: np.ndarray) -> None:
-        """Split or close the given open nodes, from one histogram line for each."""
-        params = self.params
-        first_child = len(self.tree)
-        random = np.random.default_rng([*self.seed, first_child, int(nodes[0])])
-        allowed = draw_features(random, len(nodes), len(self.bins.cuts), params.feature_share)
-        splits = best_splits(histogram, self.bins, allowed, params.min_leaf_rows)
-        depths = np.array([self.open_nodes.pop(node)[0] for node in nodes.tolist()])[splits.line].repeat(2) + 1
-        rows, totals, weights = splits.children
-        self.tree = self.tree.split(nodes[splits.line], splits.feature, splits.last_left_bin)
-        self.tree.value[first_child:] = totals / weights
-        divisible = np.flatnonzero((depths < params.max_depth) & (rows >= 2 * params.min_leaf_rows))
-        self.open_nodes.update(zip((first_child + divisible).tolist(), zip(depths[divisible], rows[divisible])))
-
-
-_Selection = Mapping[int, Sequence[tuple[_Growth, np.ndarray]]]
-
-
-def fit_forests(
-    examples: Examples, summaries: Mapping[str, SubsetSummary], fits: Sequence[tuple[Forest, str]], seed: int
-) -> list[TreeEnsemble]:
-    """Fit each (parameters, subset name) pair, all in the same Spark jobs."""
-    blocks = build_blocks(examples, summaries, [subset for _, subset in fits])
-    forests = [_plant(params, summaries[subset], seed) for params, subset in fits]
-    while large := _large_nodes(forests):
-        for fit, histograms in blocks.total(large, partial(_measure, large)).items():
-            for (growth, nodes), histogram in zip(large[fit], histograms):
-                growth.split(nodes, histogram)
-    branches = _grow_branches(blocks, forests)
-    models = []
-    for fit, forest in enumerate(forests):
-        trees = [growth.bins.decode(growth.tree.graft(branches[fit, number])) for number, growth in enumerate(forest)]
-        for tree in trees:
-            tree.value[:] /= len(trees)
-        models.append(TreeEnsemble(0.0, trees))
-    return models
-
-
-def _plant(params: Forest, summary: SubsetSummary, seed: int) -> list[_Growth]:
-    """Roots count as large, so no task ever sees all the rows of a tree."""
-    return [
-        _Growth(params, summary.bins, (seed, number), Tree.leaf(summary.mean), {0: (0, math.inf)})
-        for number in range(params.trees)
-    ]
-
-
-def _large_nodes(forests: Sequence[Sequence[_Growth]]) -> _Selection:
-    """Per fit, the open nodes that are too large for one task; at most ``NODES_PER_PASS`` at a time."""
-    chosen = defaultdict(list)
-    room = NODES_PER_PASS
-    for fit, forest in enumerate(forests):
-        for growth in forest:
-            nodes = [node for node, (_, rows) in growth.open_nodes.items() if rows > BRANCH_ROWS][:NODES_PER_PASS]
-            if 0 < len(nodes) <= room:
-                chosen[fit].append((growth, np.array(nodes)))
-                room -= len(nodes)
-    return chosen
-
-
-def _measure(large: _Selection, fit: int, records: np.ndarray) -> list[np.ndarray]:
-    columns = np.ascontiguousarray(records["bins"].T)
-    labels = records["label"].copy()
-    histograms = []
-    tally = Tally(columns, large[fit][0][0].bins)
-    for growth, nodes in large[fit]:
-        copies = growth.bootstrap(records)
-        group = node_groups(nodes, len(growth.tree)).take(growth.tree.leaves(columns)) + len(nodes) * (copies == 0)
-        histograms.append(tally.sums(group, len(nodes), labels * copies, copies.astype(float)))
-    return histograms
-
-
-def _grow_branches(blocks: BlockTable, forests: Sequence[Sequence[_Growth]]) -> dict[tuple[int, int], dict[int, Tree]]:
-    """Shuffle the rows of every open node to one task, at most ``BRANCH_ROWS`` each, and finish it there."""
-    layout = blocks.layout
-    sample_layout = np.dtype([("label", "f8"), ("copies", "u1"), ("bins", layout["bins"])])
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for fit, records in read_blocks(batches, layout, range(len(forests))):
-            columns = np.ascontiguousarray(records["bins"].T)
-            sample = np.zeros(len(records), sample_layout)
-            sample["label"] = records["label"]
-            sample["bins"] = records["bins"]
-            for number, growth in enumerate(forests[fit]):
-                sample["copies"] = growth.bootstrap(records)
-                leaves = growth.tree.leaves(columns)
-                drawn = np.flatnonzero((sample["copies"] > 0) & np.isin(leaves, list(growth.open_nodes)))
-                nodes, pieces = split_by(sample.take(drawn), leaves.take(drawn))
-                if pieces:
-                    keys = {"fit": [fit] * len(nodes), "tree": [number] * len(nodes), "node": nodes.tolist()}
-                    yield pa.record_batch({**keys, "content": pieces})
-
-    def finish(key: tuple, pieces: pa.Table) -> pa.Table:
-        fit, number, node = (part.as_py() for part in key)
-        sample = np.frombuffer(b"".join(pieces["content"].to_pylist()), sample_layout)
-        branch = _grow_branch(forests[fit][number], node, sample)
-        return pa.table({"fit": [fit], "tree": [number], "node": [node], "content": [pack_arrays(branch.arrays())]})
-
-    keys = ("fit", "tree", "node")
-    schema = "fit long, tree long, node long, content binary"
-    rows = sum(size for forest in forests for growth in forest for _, size in growth.open_nodes.values())
-    tasks = max(2 * blocks.partitions, math.ceil(rows / SHUFFLE_ROWS_PER_TASK))
-    routed = blocks.frame.mapInArrow(route, schema).repartition(tasks, *keys)
-    branches = defaultdict(dict)
-    for row in routed.groupBy(*keys).applyInArrow(finish, schema).toArrow().to_pylist():
-        branches[row["fit"], row["tree"]][row["node"]] = Tree(*unpack_arrays(row["content"]))
-    return branches
-
-
-def _grow_branch(trunk: _Growth, node: int, sample: np.ndarray) -> Tree:
-    """Grow everything below a node of the trunk from that node's rows."""
-    root = Tree.leaf(trunk.tree.value[node])
-    leaves = np.zeros(len(sample), np.intp)
-    growth = _Growth(trunk.params, trunk.bins, (*trunk.seed, node), root, {0: trunk.open_nodes[node]})
-    while growth.open_nodes:
-        sample, leaves = _grow_until_halved(growth, sample, leaves)
-    return growth.tree
-
-
-def _grow_until_halved(growth: _Growth, sample: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Split level by level until half the rows have come to rest in leaves, and return the others."""
-    columns = np.ascontiguousarray(sample["bins"].T)
-    rows = np.arange(len(sample))
-    tally = Tally(columns, growth.bins)
-    weights = sample["label"] * sample["copies"], sample["copies"].astype(float)
-    while True:
-        nodes = np.array(list(growth.open_nodes), int)
-        group = node_groups(nodes, len(growth.tree)).take(leaves)
-        moving = group < len(nodes)
-        if 2 * np.count_nonzero(moving) < len(sample):
-            return sample.compress(moving), leaves[moving]
-        growth.split(nodes, tally.sums(group, len(nodes), *weights))
-        leaves = growth.tree.step(leaves, columns, rows)
+from shelfcast.sources.folders import output_folder
+
+# Every partition sends a histogram of every node, so few large partitions beat many small ones.
+PARTITION_ROWS = 250_000
+# Trees are independent, so groups of them are fitted side by side, each with a seed of its own.
+TREES_PER_GROUP = 10
+
+# The share of distinct rows in a bootstrap sample. Drawn without repeats, a leaf's least size counts real rows.
+_ROW_SHARE = 0.632
+_HISTOGRAM_MB = 64
+
+
+def fit_forest(examples: Examples, subset: str, params: Forest, seed: int) -> TreeEnsemble:
+    """Fit on the rows of one subset. They are dealt and ordered by their keys, so their layout has no effect."""
+    rows = examples.rows.where(examples.subsets[subset])
+    partitions = math.ceil(count_usable(examples, subset) / PARTITION_ROWS)
+    inputs = F.array(*(F.col(name).cast("double") for name in examples.features))
+    ordered = rows.repartition(partitions, *examples.keys).sortWithinPartitions(*examples.keys)
+    label = F.col(examples.label).alias("label")
+    vectors = materialize(ordered.select(array_to_vector(inputs).alias("features"), label))
+
+    def fit_group(first_tree: int) -> list[Tree]:
+        forest = RandomForestRegressor(
+            numTrees=min(TREES_PER_GROUP, params.trees - first_tree),
+            maxDepth=params.max_depth,
+            minInstancesPerNode=params.min_leaf_rows,
+            featureSubsetStrategy=str(float(params.feature_share)),
+            bootstrap=False,
+            subsamplingRate=_ROW_SHARE,
+            maxBins=params.bins,
+            maxMemoryInMB=_HISTOGRAM_MB,
+            seed=seed + (first_tree << 32),
+        )
+        return _trees_of(rows.sparkSession, forest.fit(vectors), share=1 / params.trees)
+
+    groups = (partial(fit_group, first_tree) for first_tree in range(0, params.trees, TREES_PER_GROUP))
+    return TreeEnsemble(0.0, [tree for group in in_parallel(rows.sparkSession, *groups) for tree in group])
+
+
+def _trees_of(spark: SparkSession, forest: RandomForestRegressionModel, share: float) -> list[Tree]:
+    """Read the nodes from the model's saved form, so that it is exported and served like any other trees."""
+    folder = output_folder(spark, None)
+    forest.write().save(folder.path)
+    saved = folder.read_table("data").select("treeID", "nodeData.*")
+    split = F.col("split.featureIndex"), F.coalesce(F.get("split.leftCategoriesOrThreshold", 0), F.lit(0.0))
+    table = saved.select("treeID", "id", *split, "leftChild", "rightChild", "prediction").toArrow()
+    _, ids, *columns = (column.to_numpy() for column in table.sort_by([("treeID", "ascending"), ("id", "ascending")]))
+    per_tree = zip(*(np.split(column, np.flatnonzero(ids == 0)[1:]) for column in columns))
+    return [_level_by_level(*nodes, share) for nodes in per_tree]
+
+
+def _level_by_level(
+    feature: np.ndarray, threshold: np.ndarray, left: np.ndarray, right: np.ndarray, mean: np.ndarray, share: float
+) -> Tree:
+    levels = [np.array([0])]
+    while len(parents := levels[-1][left[levels[-1]] >= 0]):
+        levels.append(np.column_stack([left[parents], right[parents]]).ravel())
+    order = np.concatenate(levels)
+    splits = left[order] >= 0
+    features = np.where(splits, feature[order].astype(int), LEAF)
+    return Tree(features, threshold[order], (2 * np.cumsum(splits) - 1) * splits, mean[order] * share)

@@ -14,7 +14,6 @@ import numpy as np
 
 from shelfcast.models.trees import LEAF, Tree
 
-MAX_BINS = 64
 _MIN_RELATIVE_GAIN = 1e-12
 
 
@@ -24,14 +23,15 @@ class Bins:
     def __init__(self, cuts: Sequence[np.ndarray]) -> None:
         sizes = np.array([len(points) for points in cuts])
         self.cuts = list(cuts)
+        self.width = int(sizes.max()) + 1
         self.cell_count = int(sizes.sum()) + 1
         self.offsets = np.cumsum(sizes) - sizes
         self.cell_feature = np.repeat(np.arange(len(cuts)), sizes)
         self.cell_end = (self.offsets + sizes)[self.cell_feature]
 
-    def encode(self, columns: np.ndarray) -> np.ndarray:
-        """Bins of finite inputs laid out as (feature, row)."""
-        return np.array([np.searchsorted(points, values) for points, values in zip(self.cuts, columns)], np.uint8)
+    def encode(self, columns: Sequence[np.ndarray]) -> list[np.ndarray]:
+        """The bins of each feature's values."""
+        return [np.searchsorted(points, values).astype(np.uint8) for points, values in zip(self.cuts, columns)]
 
     def decode(self, tree: Tree) -> Tree:
         """A tree that splits on bins, as one that splits on the feature values themselves."""
@@ -40,20 +40,8 @@ class Bins:
         return replace(tree, threshold=points[position])
 
 
-def choose_cuts(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Up to ``MAX_BINS - 1`` of the sorted distinct values.
-
-    Half the bins follow the rows and half the values, so the few very large sellers keep bins of their own.
-    """
-    if len(values) <= MAX_BINS:
-        return values[:-1]
-    mass = np.cumsum(counts / counts.sum() + 1 / len(values)) / 2
-    chosen = np.unique(np.searchsorted(mass, np.arange(1, MAX_BINS) / MAX_BINS))
-    return values[chosen[chosen < len(values) - 1]]
-
-
 class Tally:
-    """The cells that a block of rows falls in, ready to be summed under any grouping of the rows.
+    """The cells that a batch of rows falls in, ready to be summed under any grouping of the rows.
 
     A feature that is mostly in its lowest bin, as sales are, is listed only for the other rows.
     At least one feature is counted in full, which gives the totals.
@@ -79,8 +67,9 @@ class Tally:
         Features that are not ``wanted`` may be left empty.
         """
         planes = self._sparse_sums(group, groups, weights)
-        start = np.multiply(group, MAX_BINS, dtype=np.intp)
-        size = groups * MAX_BINS
+        width = self._bins.width
+        start = np.multiply(group, width, dtype=np.intp)
+        size = groups * width
         for feature, binned in zip(self._dense_features, self._dense_bins):
             gives_totals = feature == self._dense_features[0]
             if not (gives_totals or wanted is None or wanted[feature]):
@@ -89,7 +78,7 @@ class Tally:
             first = self._bins.offsets[feature] + 1
             cuts = len(self._bins.cuts[feature])
             for plane, weight in zip(planes, (None, *weights)):
-                counted = np.bincount(index, weight, size)[:size].reshape(groups, MAX_BINS)
+                counted = np.bincount(index, weight, size)[:size].reshape(groups, width)
                 plane[:, first : first + cuts] = counted[:, 1 : cuts + 1]
                 if gives_totals:
                     plane[:, 0] = counted.sum(axis=1)
@@ -111,35 +100,31 @@ def node_groups(nodes: np.ndarray, tree_size: int) -> np.ndarray:
     return groups
 
 
-def draw_features(random: np.random.Generator, draws: int, features: int, share: float) -> np.ndarray:
-    """A mask per draw that allows ``share`` of the features."""
-    ranks = random.random((draws, features)).argsort(axis=1)
-    return ranks < max(1, round(share * features))
+def draw_features(random: np.random.Generator, features: int, share: float) -> np.ndarray:
+    """A mask that allows ``share`` of the features."""
+    return random.permutation(features) < max(1, round(share * features))
 
 
 @dataclass(frozen=True)
 class Splits:
-    """Worthwhile splits, best first: the histogram ``line`` of each, and the sums of both children."""
+    """Worthwhile splits, best first: the histogram ``line`` of each, and the rows of both children."""
 
     line: np.ndarray
     feature: np.ndarray
     last_left_bin: np.ndarray
-    children: np.ndarray
+    child_rows: np.ndarray
 
 
 def best_splits(
     histogram: np.ndarray,
     bins: Bins,
-    preference: np.ndarray,
+    allowed: np.ndarray,
     min_leaf_rows: int,
     l1_penalty: float = 0.0,
     l2_penalty: float = 0.0,
     limit: int | None = None,
 ) -> Splits:
-    """The best split of each node that has one, at most ``limit`` in all.
-
-    Gains are weighted by the ``preference`` for each feature, so 0 rules a feature out.
-    """
+    """The best split on an ``allowed`` feature of each node that has one, at most ``limit`` in all."""
     total = histogram[:, :, :1]
     running = histogram.cumsum(axis=2, dtype=float)
     right = np.concatenate([total, running[:, :, bins.cell_end] - running[:, :, :-1]], axis=2)
@@ -151,10 +136,10 @@ def best_splits(
 
     gain = merit(left) + merit(right) - merit(total) * (1 + _MIN_RELATIVE_GAIN)
     gain *= np.minimum(left[0], right[0]) >= min_leaf_rows
-    gain[:, 1:] *= preference[:, bins.cell_feature]
+    gain[:, 1:] *= allowed[bins.cell_feature]
     best = gain.max(axis=1)
     line = np.argsort(-best, kind="stable")[: np.count_nonzero(best > 0)][:limit]
     cell = gain.argmax(axis=1)[line]
     feature = bins.cell_feature[cell - 1]
-    children = np.stack([left[:, line, cell], right[:, line, cell]], axis=2).reshape(3, -1)
-    return Splits(line, feature, cell - 1 - bins.offsets[feature], children)
+    child_rows = np.column_stack([left[0, line, cell], right[0, line, cell]]).ravel()
+    return Splits(line, feature, cell - 1 - bins.offsets[feature], child_rows)

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -31,9 +32,15 @@ class Linear:
 
     def column(self, inputs: Sequence[Column]) -> Column:
         """The raw prediction from numeric input columns."""
+        return sum(self._terms(inputs), F.lit(self.intercept))
+
+    def predict(self, columns: np.ndarray) -> np.ndarray:
+        """The same from inputs laid out as (feature, row)."""
+        return sum(self._terms(columns), np.full(columns.shape[1], float(self.intercept)))
+
+    def _terms(self, inputs: Sequence) -> Iterator:
         terms = zip(inputs, self.weights, self.means, self.scales)
-        products = ((value - mean) * (weight / scale) for value, weight, mean, scale in terms if weight)
-        return sum(products, F.lit(self.intercept))
+        return ((value - mean) * (weight / scale) for value, weight, mean, scale in terms if weight)
 
 
 class _Standardized:

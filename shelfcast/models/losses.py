@@ -1,77 +1,136 @@
-"""What boosting measures on a block of rows, and what it makes of the sums, for each loss.
+"""What boosting measures on a batch of rows, and what it makes of the sums, for each loss.
 
-A loss is built in a task, where ``histogram`` and ``leaf_sums`` measure its block. Once those are
-added up over all blocks, ``planes`` prepares the histogram for the split search and ``leaf_steps``
-gives the leaves their values. Both losses give leaf steps that lie between zero and the leaf's
-exact optimum, so that no step can raise the training loss.
+A loss is built in a task. Its measurements are lines of a ``node``, a ``cell`` and some of the columns
+in ``MERGES``; Spark merges the lines of all tasks by node and cell.
 """
 
 from __future__ import annotations
 
 import math
+from functools import cached_property
 
 import numpy as np
 
 from shelfcast.models.examples import SubsetSummary
 from shelfcast.models.histograms import Tally
+from shelfcast.models.trees import LEAF, Tree
 
-# Residual sizes are counted in classes: the leading bits of a float32, four to each power of two.
-_CLASS_SHIFT = 21
-_CLASS_ZERO = (int(np.float32(2.0**-10).view(np.int32)) >> _CLASS_SHIFT) - 1
-_CLASSES = 160
+MERGES = {"rows": "sum", "gradient": "sum", "weight": "sum", "low": "min", "high": "max"}
+
+# A leaf's residuals are listed one by one once no more than this many can be its median.
+LISTED_ROWS = 4096
+
+_FIRST_SHIFT = 48
+_BITS_PER_PASS = 10
+
+Lines = dict[str, np.ndarray]
+
+
+class LeafMedians:
+    """The exact median residual of every leaf, by narrowing a range of values pass after pass.
+
+    Each pass counts the residuals in the range by their leading bits, and the cell that holds the middle
+    rank is the next range. Two passes settle a leaf of some 100,000 rows, and each further one a thousand
+    times as many.
+    """
+
+    def __init__(self, tree: Tree) -> None:
+        self.values = np.zeros(len(tree))
+        self.low = np.where(tree.feature == LEAF, -np.inf, np.inf)
+        self.high = np.full(len(tree), np.inf)
+        self.shift = np.full(len(tree), _FIRST_SHIFT)
+        self._ranks: np.ndarray | None = None
+
+    @property
+    def settled(self) -> bool:
+        return bool((self.low == np.inf).all())
+
+    def update(self, lines: Lines) -> None:
+        """Take in merged lines, sorted by node and cell."""
+        nodes, firsts = np.unique(lines["node"], return_index=True)
+        rows, low, high = lines["rows"], lines["low"], lines["high"]
+        if self._ranks is None:
+            sizes = np.bincount(lines["node"], rows, len(self.values)).astype(np.int64)
+            self._ranks = np.stack([(sizes - 1) // 2, sizes // 2])
+        ends = np.cumsum(rows)
+        ranks = self._ranks[:, nodes] + (ends - rows)[firsts]
+        cells = np.searchsorted(ends, ranks, "right")
+        self._ranks[:, nodes] = within = ranks - (ends - rows)[cells]
+
+        known = ((within == 0) | (within == rows[cells] - 1) | (low[cells] == high[cells])).all(axis=0)
+        self.values[nodes] = np.where(within == 0, low[cells], high[cells]).mean(axis=0)
+        cell = cells[0]
+        self.low[nodes], self.high[nodes] = np.where(known, np.inf, low[cell]), high[cell]
+        range_bits = np.frexp(_ordered_bits(high[cell]) - _ordered_bits(low[cell]))[1]
+        self.shift[nodes] = np.maximum(range_bits - _BITS_PER_PASS, 0) * (rows[cell] > LISTED_ROWS)
 
 
 class AbsoluteLoss:
     """Least absolute deviation (Friedman 2001): split on the signs of residuals, step by their median."""
 
     log_link = False
+    leaf_search = LeafMedians
 
-    def __init__(self, labels: np.ndarray, scores: np.ndarray, tally: Tally) -> None:
-        residuals = labels - scores
-        leading_bits = np.abs(residuals).astype(np.float32).view(np.int32) >> _CLASS_SHIFT
-        sizes = np.clip(leading_bits - _CLASS_ZERO, 0, _CLASSES)
-        classes = np.where(residuals < 0, -sizes, sizes)
-        self._tally = tally
-        self._signs = np.sign(classes) + 1
-        self._classes = classes + _CLASSES
+    def __init__(self, labels: np.ndarray, scores: np.ndarray) -> None:
+        self._residuals = labels - scores + 0.0
+        self._signs = np.sign(self._residuals).astype(np.int32) + 1
 
     @staticmethod
     def base_score(summary: SubsetSummary) -> float:
         return summary.median
 
-    def histogram(self, group: np.ndarray, groups: int, features: np.ndarray) -> np.ndarray:
-        by_sign = self._tally.sums(3 * group + self._signs, 3 * groups, wanted=features)[0].reshape(groups, 3, -1)
-        return np.stack([by_sign.sum(axis=1), by_sign[:, 2] - by_sign[:, 0]])
-
-    @staticmethod
-    def planes(histogram: np.ndarray) -> np.ndarray:
+    def histogram(self, tally: Tally, group: np.ndarray, groups: int, features: np.ndarray) -> np.ndarray:
         """Every row weighs the same, so the row count doubles as the weight."""
-        return histogram[[0, 1, 0]]
-
-    def leaf_sums(self, leaves: np.ndarray, nodes: int) -> np.ndarray:
-        width = 2 * _CLASSES + 1
-        index = np.multiply(leaves, width, dtype=np.int32) + self._classes
-        return np.bincount(index, minlength=nodes * width).reshape(nodes, width)
-
-    @staticmethod
-    def leaf_steps(sums: np.ndarray) -> np.ndarray:
-        """The edge nearest to zero of the class that holds the leaf's median residual."""
-        twice_below = 2 * sums.cumsum(axis=1)
-        count = sums.sum(axis=1, keepdims=True)
-        lower = (twice_below < count).sum(axis=1)
-        upper = (twice_below <= count).sum(axis=1)
-        classes = np.clip(0, lower - _CLASSES, upper - _CLASSES)
-        sizes = ((np.abs(classes) + _CLASS_ZERO) << _CLASS_SHIFT).astype(np.int32).view(np.float32)
-        return np.sign(classes) * sizes.astype(float)
+        by_sign = tally.sums(3 * group + self._signs, 3 * groups, wanted=features)[0].reshape(groups, 3, -1)
+        rows = by_sign.sum(axis=1)
+        return np.stack([rows, by_sign[:, 2] - by_sign[:, 0], rows])
+
+    @cached_property
+    def _ascending(self) -> tuple[np.ndarray, np.ndarray]:
+        order = np.argsort(self._residuals)
+        return order, self._residuals.take(order)
+
+    def leaf_lines(self, leaves: np.ndarray, search: LeafMedians) -> Lines:
+        if (search.low == -np.inf).any():
+            rows, values = self._ascending
+        else:
+            leaves, residuals = leaves.astype(np.intp), self._residuals
+            rows = np.flatnonzero((residuals >= search.low.take(leaves)) & (residuals <= search.high.take(leaves)))
+            rows = rows[np.argsort(residuals[rows])]
+            values = residuals[rows]
+        nodes = leaves.take(rows)
+        sizes = np.bincount(nodes, minlength=len(search.shift))
+        values = values.take(np.argsort(nodes, kind="stable"))
+        cells = _ordered_bits(values) >> np.repeat(search.shift, sizes)
+        is_bound = np.zeros(len(values) + 1, bool)
+        is_bound[1:-1] = cells[1:] != cells[:-1]
+        is_bound[0] = is_bound[np.cumsum(sizes)] = True
+        bounds = np.flatnonzero(is_bound)
+        firsts, lasts = bounds[:-1], bounds[1:] - 1
+        node = np.searchsorted(np.cumsum(sizes), firsts, "right")
+        counts = np.diff(bounds)
+        return {"node": node, "cell": cells[firsts], "rows": counts, "low": values[firsts], "high": values[lasts]}
+
+
+class LeafRates:
+    """The log of every leaf's actual over its expected units. One unit added to both keeps it finite."""
+
+    def __init__(self, tree: Tree) -> None:
+        self.values = np.zeros(len(tree))
+        self.settled = False
+
+    def update(self, lines: Lines) -> None:
+        self.values[lines["node"]] = np.log1p(lines["gradient"]) - np.log1p(lines["weight"])
+        self.settled = True
 
 
 class PoissonLoss:
     """Counts under a log link: split on Newton gain, step by the log of actual over expected units."""
 
     log_link = True
+    leaf_search = LeafRates
 
-    def __init__(self, labels: np.ndarray, scores: np.ndarray, tally: Tally) -> None:
-        self._tally = tally
+    def __init__(self, labels: np.ndarray, scores: np.ndarray) -> None:
         self._labels = labels
         self._expected = np.exp(scores)
         self._weights = labels - self._expected, self._expected
@@ -80,20 +139,18 @@ class PoissonLoss:
     def base_score(summary: SubsetSummary) -> float:
         return math.log(max(summary.mean, 1e-9))
 
-    def histogram(self, group: np.ndarray, groups: int, features: np.ndarray) -> np.ndarray:
-        return self._tally.sums(group, groups, *self._weights, wanted=features)
+    def histogram(self, tally: Tally, group: np.ndarray, groups: int, features: np.ndarray) -> np.ndarray:
+        return tally.sums(group, groups, *self._weights, wanted=features)
 
-    @staticmethod
-    def planes(histogram: np.ndarray) -> np.ndarray:
-        return histogram
+    def leaf_lines(self, leaves: np.ndarray, search: LeafRates) -> Lines:
+        actual, expected = (np.bincount(leaves, units) for units in (self._labels, self._expected))
+        return {"node": np.arange(len(actual)), "gradient": actual, "weight": expected}
 
-    def leaf_sums(self, leaves: np.ndarray, nodes: int) -> np.ndarray:
-        return np.stack([np.bincount(leaves, units, nodes) for units in (self._labels, self._expected)])
 
-    @staticmethod
-    def leaf_steps(sums: np.ndarray) -> np.ndarray:
-        """One unit added to both sides keeps a leaf without demand finite."""
-        return np.log1p(sums[0]) - np.log1p(sums[1])
+def _ordered_bits(values: np.ndarray) -> np.ndarray:
+    """Whole numbers in the order of the given doubles."""
+    bits = values.view(np.int64)
+    return bits ^ ((bits >> 63) & np.iinfo(np.int64).max)
 
 
 LOSSES = {"absolute": AbsoluteLoss, "poisson": PoissonLoss}

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
-from itertools import chain
 
 from pyspark.sql import functions as F
 
@@ -13,7 +12,7 @@ from shelfcast.errors import SettingsError
 from shelfcast.models.boosting import fit_boosted
 from shelfcast.models.examples import Examples, summarize
 from shelfcast.models.forecaster import Forecaster
-from shelfcast.models.forest import fit_forests
+from shelfcast.models.forest import fit_forest
 from shelfcast.models.linear import Linear, fit_demand_odds, fit_ridge
 from shelfcast.models.trees import TreeEnsemble
 from shelfcast.session import in_parallel
@@ -77,15 +76,20 @@ def _linear_job(examples: Examples, trial: Trial, subset: str) -> Callable[[], L
 
 
 def _fit_trees(examples: Examples, fits: Sequence[_TreeFit], seed: int) -> Mapping[_TreeFit, TreeEnsemble]:
+    """Forests are fitted side by side, and beside them all boosted models."""
+    forests, boosted = ([fit for fit in fits if isinstance(fit[0], kind)] for kind in (Forest, Boosting))
+    of_boosting, *of_forests = in_parallel(
+        examples.rows.sparkSession,
+        partial(_fit_all_boosted, examples, boosted, seed),
+        *(partial(fit_forest, examples, subset, params, seed) for params, subset in reversed(forests)),
+    )
+    return of_boosting | dict(zip(reversed(forests), of_forests))
+
+
+def _fit_all_boosted(examples: Examples, fits: Sequence[_TreeFit], seed: int) -> dict[_TreeFit, TreeEnsemble]:
     if not fits:
         return {}
     positive = {_with_demand(name): subset & (F.col(examples.label) > 0) for name, subset in examples.subsets.items()}
     available = {**examples.subsets, **positive}
     examples = replace(examples, subsets={name: available[name] for _, name in fits})
-    summaries = summarize(examples)
-    forests, boosted = ([fit for fit in fits if isinstance(fit[0], kind)] for kind in (Forest, Boosting))
-    # In two halves, one keeps the cluster busy while the splits of the other are being chosen.
-    shifts = [(fit_forests, forests), (fit_boosted, boosted[::2]), (fit_boosted, boosted[1::2])]
-    jobs = (partial(fit, examples, summaries, own, seed) for fit, own in shifts if own)
-    fitted = chain.from_iterable(in_parallel(examples.rows.sparkSession, *jobs))
-    return dict(zip(chain.from_iterable(own for _, own in shifts), fitted))
+    return fit_boosted(examples, summarize(examples), fits, seed)

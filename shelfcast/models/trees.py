@@ -13,6 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfcast.errors import ModelError
+from shelfcast.settings import MAX_MODEL_NODES
+
 LEAF = -1
 _NODE_FIELDS = ("feature", "threshold", "left", "value")
 
@@ -49,18 +52,8 @@ class Tree:
         grown.left[nodes] = len(self) + 2 * np.arange(len(nodes))
         return grown
 
-    def graft(self, branches: Mapping[int, Tree]) -> Tree:
-        """A copy in which some leaves are replaced by whole trees."""
-        trunk = [array.copy() for array in self.arrays()]
-        parts = []
-        size = len(self)
-        for node, branch in sorted(branches.items()):
-            moved = replace(branch, left=branch.left + size - 1).arrays()
-            for target, source in zip(trunk, moved):
-                target[node] = source[0]
-            parts.append([array[1:] for array in moved])
-            size += len(branch) - 1
-        return Tree(*(np.concatenate(arrays) for arrays in zip(trunk, *parts)))
+    def with_values(self, values: np.ndarray) -> Tree:
+        return replace(self, value=values)
 
     def leaves(self, columns: np.ndarray) -> np.ndarray:
         """The leaf each row ends in, for inputs laid out as (feature, row)."""
@@ -116,6 +109,8 @@ class TreeEnsemble:
 
     @cached_property
     def _function(self):
+        if sum(map(len, self.trees)) > MAX_MODEL_NODES:
+            raise ModelError(f"a model of more than {MAX_MODEL_NODES} nodes is too large to send to every task")
         model = replace(self)
 
         @F.arrow_udf("double")

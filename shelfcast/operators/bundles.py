@@ -13,12 +13,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from shelfcast.functions import json_values
-from shelfcast.functions.logic import with_computed
-from shelfcast.models.trees import TreeEnsemble
+from shelfcast.functions.logic import all_matches, holds, with_computed
+from shelfcast.functions.numbers import is_finite
+from shelfcast.models.forecaster import Forecaster
+from shelfcast.session import materialize
 
 VERSION = "model_version"
 IDENTITY = (VERSION, "model_name", "data_kind")
 
+MAX_RECORDS = 10_000
+MAX_FEATURES = 200
 MAX_BROADCAST_NODES = 1_000_000
 ROWS_PER_SLICE = 100_000
 
@@ -29,6 +33,31 @@ def contracts(bundles: DataFrame) -> DataFrame:
     return bundles.select(*IDENTITY, "max_batch_size", "feature_specs", names)
 
 
+def contract_errors() -> Column:
+    """The sorted names of the rules that a bundle's identity and input contract break."""
+
+    def bad_bounds(spec: Column) -> Column:
+        low, high, is_text = spec["min_value"], spec["max_value"], spec["value_type"] == "string"
+        misplaced = (bound.isNotNull() & (is_text | ~is_finite(bound)) for bound in (low, high))
+        return F.greatest(*misplaced, low > high)
+
+    def bad_choices(spec: Column) -> Column:
+        return spec["choices"].isNotNull() & ~holds(spec["value_type"] == "string")
+
+    specs = F.col("feature_specs")
+    names = F.array_distinct(F.filter(specs["feature_name"], lambda name: name != ""))
+    rules = {
+        "bad_identity": ~F.least(*(holds(F.col(name) != "") for name in IDENTITY)),
+        "bad_batch_size": ~holds(F.col("max_batch_size").between(1, MAX_RECORDS)),
+        "bad_feature_count": ~holds(F.array_size(specs).between(1, MAX_FEATURES)),
+        "bad_name": F.array_size(names) < F.array_size(specs),
+        "bad_type": F.exists(specs, lambda spec: ~holds(spec["value_type"].isin("number", "integer", "string"))),
+        "bad_bounds": F.exists(specs, bad_bounds),
+        "bad_choices": F.exists(specs, bad_choices),
+    }
+    return F.sort_array(all_matches(rules))
+
+
 def in_production(bundles: DataFrame) -> DataFrame:
     """The bundles that batch forecasts use."""
     return bundles.where(F.col("stage") == "production")
@@ -50,15 +79,15 @@ def with_predictions(rows: DataFrame, bundles: DataFrame) -> DataFrame:
     Rows with inputs must name a known bundle. A registry of up to ``MAX_BROADCAST_NODES`` tree nodes
     is broadcast, and the rows are not shuffled. A larger one is joined to slices of the rows instead.
     """
-    models = bundles.select(VERSION, "base_score", F.col("feature_specs.feature_name").alias("names"), "tree_nodes")
-    nodes = models.agg(F.sum(F.size("tree_nodes") + F.size("names") + 1)).first()[0] or 0
+    models = bundles.select(VERSION, "base_score", "feature_specs", "tree_nodes", "stages_json")
+    nodes = models.agg(F.sum(F.size("tree_nodes") + F.size("feature_specs") + 1)).first()[0] or 0
     if nodes > MAX_BROADCAST_NODES:
-        return _predict_by_slices(rows, models).drop("inputs")
-    ensembles = _ensembles(models.toArrow())
+        return _predict_by_slices(materialize(rows), models).drop("inputs")
+    forecasters = _forecasters(models.toArrow())
 
     @F.arrow_udf("array<double>")
     def predict_bundles(versions: pa.Array, inputs: pa.Array) -> pa.Array:
-        return _predict(ensembles, versions, inputs)
+        return _predict(forecasters, versions, inputs)
 
     # Spark cannot hand a Python function an argument into which it has inlined nested lambdas.
     bound = with_computed(rows, inputs=F.col("inputs"))
@@ -73,21 +102,18 @@ def _predict_by_slices(rows: DataFrame, models: DataFrame) -> DataFrame:
     schema = StructType([*rows.schema, StructField("predictions", ArrayType(DoubleType()))])
 
     def predict_slice(part: pa.Table, model: pa.Table) -> pa.Table:
-        predictions = _predict(_ensembles(model), *(part[name].combine_chunks() for name in (VERSION, "inputs")))
+        predictions = _predict(_forecasters(model), *(part[name].combine_chunks() for name in (VERSION, "inputs")))
         return part.drop_columns("slice").append_column("predictions", [predictions]).cast(to_arrow_schema(schema))
 
     paired = sliced.groupBy(VERSION, "slice").cogroup(copies.groupBy(VERSION, "slice"))
     return paired.applyInArrow(predict_slice, schema)
 
 
-def _ensembles(models: pa.Table) -> dict[str, TreeEnsemble]:
-    return {
-        model[VERSION]: TreeEnsemble.from_nodes(model["tree_nodes"], model["names"], model["base_score"])
-        for model in models.to_pylist()
-    }
+def _forecasters(models: pa.Table) -> dict[str, Forecaster]:
+    return {model[VERSION]: Forecaster.from_bundle(model) for model in models.to_pylist()}
 
 
-def _predict(ensembles: Mapping[str, TreeEnsemble], versions: pa.Array, inputs: pa.Array) -> pa.Array:
+def _predict(forecasters: Mapping[str, Forecaster], versions: pa.Array, inputs: pa.Array) -> pa.Array:
     counts = pc.list_value_length(inputs).fill_null(0).to_numpy()
     records = inputs.flatten()
     owners = versions.take(np.arange(len(inputs)).repeat(counts))
@@ -95,6 +121,6 @@ def _predict(ensembles: Mapping[str, TreeEnsemble], versions: pa.Array, inputs:
     for version in owners.unique():
         own = pc.equal(owners, version).to_numpy(zero_copy_only=False)
         matrix = records.filter(own).flatten().to_numpy(zero_copy_only=False).reshape(own.sum(), -1)
-        predictions[own] = ensembles[version.as_py()].predict(np.ascontiguousarray(matrix.T))
+        predictions[own] = forecasters[version.as_py()].predict(np.ascontiguousarray(matrix.T))
     offsets = pa.array(np.append(0, counts.cumsum()), pa.int32())
-    return pa.ListArray.from_arrays(offsets, np.maximum(predictions, 0.0), mask=inputs.is_null())
+    return pa.ListArray.from_arrays(offsets, predictions, mask=inputs.is_null())

@@ -7,6 +7,7 @@ build the splits from the raw lines.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,6 +43,8 @@ __all__ = [
     "imputed_forest_bundle",
 ]
 
+_CALENDAR_RANGES = {"day_of_week": (0.0, 6.0), "month": (1.0, 12.0), "is_weekend": (0.0, 1.0)}
+
 
 def _baseline_scores(pretest: DataFrame, settings: Settings) -> DataFrame:
     baseline = last_week_baseline(settings.features.names, settings.horizon_days)
@@ -87,7 +90,7 @@ def _fit_and_save(
     return models, store.load("validation")
 
 
-def _family(trials: Sequence[Trial], family: str) -> list[Trial]:
+def of_family(trials: Sequence[Trial], family: str) -> list[Trial]:
     chosen = [trial for trial in trials if trial.family == family]
     if not chosen:
         raise SettingsError(f"the settings list no {family} trial")
@@ -111,7 +114,7 @@ def ridge_forecast(
     prepared_dir: str | None = None,
 ) -> DataFrame:
     """Forecast with ridge regression on standardised features, once for each penalty."""
-    trials = _family(settings.training.holdout_trials, "ridge")
+    trials = of_family(settings.training.holdout_trials, "ridge")
     models, rows = _fit_and_save(open_splits(spark, data_dir, settings, prepared_dir), trials, output_dir, settings)
     alphas = [int(trial.alpha) if trial.alpha == int(trial.alpha) else trial.alpha for trial in trials]
     forecasts = F.map_from_arrays(F.lit(alphas), F.array(*(model.prediction(rows) for model in models)))
@@ -127,7 +130,7 @@ def forest_forecast(
     prepared_dir: str | None = None,
 ) -> DataFrame:
     """Forecast with a random forest, which estimates mean demand."""
-    trial = _family(settings.training.holdout_trials, "forest")[0]
+    trial = of_family(settings.training.holdout_trials, "forest")[0]
     return _forecast(open_splits(spark, data_dir, settings, prepared_dir), trial, output_dir, settings)
 
 
@@ -163,7 +166,7 @@ def two_stage_forecast(
     prepared_dir: str | None = None,
 ) -> DataFrame:
     """Forecast intermittent demand in two stages, whether a SKU sells and then how much, at each threshold."""
-    trials = _family(settings.training.backtest_trials, "two_stage")
+    trials = of_family(settings.training.backtest_trials, "two_stage")
     models, rows = _fit_and_save(open_splits(spark, data_dir, settings, prepared_dir), trials, output_dir, settings)
     stages = {"probability": models[0].probability(rows), "positive_units": models[0].units(rows)}
     percents = F.lit([round(100 * trial.threshold) for trial in trials])
@@ -189,10 +192,8 @@ def median_imputation(
     return imputation.impute(rows, medians)
 
 
-def imputed_forest_bundle(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Train a forest that tolerates missing lags, export it with its medians, and score a holdout with the export."""
+def fit_imputed_forest(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[Forecaster, DataFrame]:
+    """A forest that fills missing lags with their training medians, and the holdout rows it has not seen."""
     features = [*LAGGED_FEATURES, "day_of_week"]
     train_end = settings.training.imputed_train_end
     labels = read_table(spark, data_dir, "history_targets")
@@ -203,8 +204,24 @@ def imputed_forest_bundle(
     medians = {name: median or 0.0 for name, median in imputation.fit_medians(train, LAGGED_FEATURES).items()}
     trial = Trial("imputed_forest", "forest", forest=settings.training.imputed_forest)
     (fitted,) = fit_on(imputation.impute(train, medians), features, [trial], settings)
+    limits = {name: {"min_value": 0.0} for name in LAGGED_FEATURES}
+    limits["day_of_week"] = whole_number_limits("day_of_week")
+    return replace(fitted, medians=medians, limits=limits), holdout
+
+
+def whole_number_limits(feature: str) -> dict:
+    """The input contract of a feature of the panel: a count, or a calendar field within its range."""
+    lowest, highest = _CALENDAR_RANGES.get(feature, (0.0, None))
+    return {"value_type": "integer", "min_value": lowest, "max_value": highest}
+
+
+def imputed_forest_bundle(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Train a forest that tolerates missing lags, export it with its medians, and score a holdout with the export."""
+    model, holdout = fit_imputed_forest(spark, data_dir, settings)
     with output_folder(spark, output_dir).publish() as edition:
-        Forecaster(features, fitted.regressor, medians=medians).save(edition / "bundle", trial=to_document(trial))
+        model.save(edition / "bundle", forest=to_document(settings.training.imputed_forest))
         scored = Forecaster.load(edition / "bundle").transform(holdout)
         imputed = F.greatest(*map(F.isnull, LAGGED_FEATURES)).alias("imputed")
         forecasts = edition.write_table("holdout", scored.select(*_actuals(), imputed, "prediction"))

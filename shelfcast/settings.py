@@ -91,26 +91,35 @@ FOLDS = (
 )
 
 
+# Every task that scores with a model holds all of it, at 32 bytes a node.
+MAX_MODEL_NODES = 1 << 24
+
+
 @dataclass(frozen=True)
 class Boosting:
-    """Boosted trees. ``trees_per_pass`` is how many trees each pass over the data adds."""
+    """Boosted trees, split at the edges of at most ``bins`` quantile bins per feature.
+
+    ``trees_per_round`` trees take their leaf values from the same residuals; with 1, every tree has fresh ones.
+    """
 
     loss: str = "absolute"
     trees: int = 120
     learning_rate: float = 0.05
     leaves: int = 31
     min_leaf_rows: int = 50
-    max_depth: int = 12
+    max_depth: int | None = None
     row_share: float = 1.0
     feature_share: float = 0.8
     l1_penalty: float = 0.0
     l2_penalty: float = 0.0
-    trees_per_pass: int = 8
+    bins: int = 64
+    trees_per_round: int = 8
 
     def __post_init__(self) -> None:
         _require(self.loss in ("absolute", "poisson"), f"unknown loss {self.loss!r}")
-        sizes = (self.trees, self.leaves, self.min_leaf_rows, self.max_depth, self.trees_per_pass)
-        _require(min(sizes) > 0, "boosting sizes must be positive")
+        sizes = (self.trees, self.leaves, self.min_leaf_rows, self.max_depth, self.trees_per_round)
+        _require(all(size is None or size > 0 for size in sizes), "boosting sizes must be positive")
+        _require(4 <= self.bins <= 256, "boosting takes 4 to 256 bins")
         shares = (self.learning_rate, self.row_share, self.feature_share)
         _require(all(0 < share <= 1 for share in shares), "boosting rate and shares must lie in (0, 1]")
 
@@ -123,10 +132,12 @@ class Forest:
     max_depth: int = 16
     min_leaf_rows: int = 20
     feature_share: float = 0.8
+    bins: int = 32
 
     def __post_init__(self) -> None:
         _require(min(self.trees, self.max_depth, self.min_leaf_rows) > 0, "forest sizes must be positive")
         _require(0 < self.feature_share <= 1, "the feature share must lie in (0, 1]")
+        _require(self.trees * 2 ** (self.max_depth + 1) <= MAX_MODEL_NODES, "the forest could outgrow one machine")
 
 
 _FAMILY_PARAMETERS = {

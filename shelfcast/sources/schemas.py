@@ -9,6 +9,9 @@ TREE_NODES = (
     "left_node:int,right_node:int,leaf_value:double>>"
 )
 
+# Columns that a stored table may lack. A bundle needs stages only if it is more than a sum of trees.
+OPTIONAL_COLUMNS = ("stages_json",)
+
 TABLES = {
     "invoice_lines": """
         invoice_id string, sku_id string, description string, quantity double, invoice_datetime timestamp_ntz,
@@ -26,7 +29,7 @@ TABLES = {
     "model_bundles": f"""
         model_version string, model_name string, data_kind string, stage string, champion_version string,
         trial_no bigint, max_batch_size int, base_score double,
-        feature_specs {FEATURE_SPECS}, tree_nodes {TREE_NODES}""",
+        feature_specs {FEATURE_SPECS}, tree_nodes {TREE_NODES}, stages_json string""",
     "predict_requests": """
         arrival_no bigint, request_id string, received_at timestamp, model_version string, body_json string""",
     "prediction_log": """

@@ -22,13 +22,12 @@ from shelfcast.functions.logic import with_computed
 from shelfcast.functions.text import strip
 from shelfcast.operators.ranking import with_rows_before
 from shelfcast.sources.folders import CSV_OPTIONS, Folder
-from shelfcast.sources.schemas import TABLES
+from shelfcast.sources.schemas import OPTIONAL_COLUMNS, TABLES
 
-# Tables whose rows cost far more to parse than to move.
-_COSTLY_TABLES = ("prediction_log", "predict_requests", "workbook_archives")
-_SMALL_FILE_BYTES = 128 << 20
 _POSITION = ["_file", "_block", "_row"]
 
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "enforceSchema": False, "multiLine": True}
+
 # What text files may call a column instead.
 _OTHER_NAMES = {"sale_date": "date", "logged_at": "timestamp"}
 
@@ -42,8 +41,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = F
             return small_table(spark, [], schema)
         raise DataQualityError(f"{data_dir} holds no table {name}")
     reader = _READERS[parts[0].name.removeprefix(name)]
-    table = reader(spark, [part.path for part in parts], schema)
-    return _spread(table, parts) if name in _COSTLY_TABLES else table
+    return reader(spark, [part.path for part in parts], schema)
 
 
 def find_table(spark: SparkSession, data_dir: str, name: str) -> list[Folder]:
@@ -64,6 +62,8 @@ def _in_any_format(folder: Folder, name: str) -> Folder | None:
 def read_parquet(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
     """Parquet, cast to the declared schema. A missing column is an error rather than a column of nulls."""
     stored = spark.read.parquet(*paths)
+    absent = (name for name in OPTIONAL_COLUMNS if name in schema.names and name not in stored.columns)
+    stored = stored.withColumns({name: F.lit(None) for name in absent})
     require_columns(stored.columns, schema.names, paths[0])
     if stored.schema.simpleString() == schema.simpleString():
         return stored
@@ -71,12 +71,17 @@ def read_parquet(spark: SparkSession, paths: list[str], schema: StructType) -> D
 
 
 def read_csv(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
-    """CSV with a header, plain or compressed. Columns are found by name; unreadable values become null."""
-    text = spark.read.options(**CSV_OPTIONS, enforceSchema=False).csv(paths)
+    """CSV with a header, plain or compressed. A quoted value may span lines, so a file is one task's work."""
+    text = spark.read.options(**CSV_READ_OPTIONS).csv(paths)
     if "line_no" in schema.names and "line_no" not in text.columns:
         text = _with_line_numbers(text)
+    return typed_csv(text, schema, paths[0])
+
+
+def typed_csv(text: DataFrame, schema: StructType, source: str) -> DataFrame:
+    """Columns are found by name; unreadable values become null. Works on streams too."""
     text = text.withColumnsRenamed({other: name for name, other in _OTHER_NAMES.items() if name not in text.columns})
-    require_columns(text.columns, schema.names, paths[0])
+    require_columns(text.columns, schema.names, source)
     return text.select(*(F.col(field.name).try_cast(field.dataType) for field in schema))
 
 
@@ -86,10 +91,13 @@ def read_json_lines(spark: SparkSession, paths: list[str], schema: StructType) -
     A nested value declared as a string keeps its JSON text. Log lines that carry no ``line_no`` are
     numbered in file order, and those without a ``log_name`` are live traffic.
     """
+    lines = spark.read.text(paths).where(strip(F.col("value")) != "")
+    return typed_json(_with_line_numbers(lines) if "line_no" in schema.names else lines, schema)
+
+
+def typed_json(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Parse the ``value`` of lines, whose own ``line_no`` stands in for an absent one. Works on streams too."""
     text, parsed = F.col("value"), F.col("parsed")
-    lines = spark.read.text(paths).where(strip(text) != "")
-    if "line_no" in schema.names:
-        lines = _with_line_numbers(lines)
     wider = StructType([*schema, *(StructField(other, StringType()) for other in _OTHER_NAMES.values())])
     fields = F.when(json_values.is_object(text), F.from_json(text, wider, json_values.STRICT_JSON))
     fallbacks = {name: parsed[other] for name, other in _OTHER_NAMES.items()}
@@ -134,12 +142,3 @@ def _with_line_numbers(lines: DataFrame) -> DataFrame:
     position = (F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
     ranked = with_rows_before(lines.withColumns(dict(zip(_POSITION, position))), [], _POSITION)
     return ranked.select(*(ranked[f"`{name}`"] for name in lines.columns), (F.col("rows_before") + 1).alias("line_no"))
-
-
-def _spread(table: DataFrame, parts: Sequence[Folder]) -> DataFrame:
-    """Deal a few small files out to all cores. Larger inputs already have enough splits."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    files = len(table.inputFiles())
-    if files < cores and sum(part.size_bytes() for part in parts) < files * _SMALL_FILE_BYTES:
-        return table.repartition(cores)
-    return table

@@ -1,3 +1,4 @@
+import json
 from dataclasses import replace
 
 import numpy as np
@@ -6,17 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.errors import DataQualityError, ModelError
-from shelfcast.models import blocks, boosting, forest
-from shelfcast.models.examples import Examples
-from shelfcast.models.external import External
+from shelfcast.models import boosting, losses
+from shelfcast.models.examples import Examples, summarize
 from shelfcast.models.forecaster import Forecaster
 from shelfcast.models.histograms import Bins, Tally, best_splits
 from shelfcast.models.linear import Linear
 from shelfcast.models.training import fit_trials
 from shelfcast.models.trees import LEAF, Tree, TreeEnsemble
+from shelfcast.plans import scoring
 from shelfcast.settings import DEFAULTS, Boosting, Forest, Trial
+from shelfcast.sources.exports import as_bundle
 from shelfcast.sources.folders import Folder
-from tests.support import by_key, frame
+from tests.support import by_key, frame, write_tables
+from tests.traffic import START
 
 FEATURES = ["busy", "noise", "constant"]
 QUICK = Boosting(trees=96, learning_rate=0.1, leaves=4, min_leaf_rows=400, feature_share=1.0)
@@ -85,17 +88,12 @@ def test_trees_keep_to_their_limits(table, models):
 
 
 def test_a_fit_ignores_layout_other_rows_and_lost_caches(spark, rows, models, monkeypatch):
-    """With many small blocks, sums merged in stages and lineage cuts, the very same models come out."""
-    monkeypatch.setattr(blocks, "BLOCK_ROWS", 512)
-    monkeypatch.setattr(blocks, "MAX_PARTIAL_SUMS", 4)
-    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 10)
-    total = blocks.BlockTable.total
-
-    def total_after_losing_the_cache(*arguments):
-        spark.catalog.clearCache()
-        return total(*arguments)
-
-    monkeypatch.setattr(blocks.BlockTable, "total", total_after_losing_the_cache)
+    """With small batches, slowly narrowing medians and lineage cuts, the very same models come out."""
+    monkeypatch.setattr(boosting, "BATCH_ROWS", 2048)
+    monkeypatch.setattr(losses, "LISTED_ROWS", 0)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 6)
+    run_round = boosting._run_round
+    monkeypatch.setattr(boosting, "_run_round", lambda *given: spark.catalog.clearCache() or run_round(*given))
     strangers = rows.withColumns({"id": -1 - F.col("id"), "noise": F.lit(1e6), "label": F.lit(1e9)})
     mixed = Examples(rows.union(strangers).repartition(5), FEATURES, "label", ["id"], {"own": F.col("id") >= 0})
 
@@ -103,9 +101,90 @@ def test_a_fit_ignores_layout_other_rows_and_lost_caches(spark, rows, models, mo
         assert np.array_equal(predictions(model, rows), predictions(models[trial_id], rows))
 
 
-def test_a_forest_too_large_for_single_tasks_recovers_a_step_function(rows, monkeypatch):
-    monkeypatch.setattr(forest, "BRANCH_ROWS", 600)
-    monkeypatch.setattr(forest, "NODES_PER_PASS", 12)
+def test_a_step_far_from_zero_is_learned_as_well_as_one_near_it(rows):
+    shifted = rows.withColumn("noise", F.expr("id div 2 % 40 + 1000 * busy"))
+    steps = shifted.withColumn("label", F.expr("noise % 1000 div 23 * 100"))
+    examples = Examples(steps, FEATURES, "label", ["id"], {"near": F.col("busy") == 0, "far": F.col("busy") == 1})
+    trials = [Trial("median", "boosted", boosting=replace(QUICK, trees=10, trees_per_round=10)), TRIALS[2]]
+    for name, models in fit_trials(examples, trials, DEFAULTS).items():
+        for model in models.values():
+            scored = model.transform(steps.where(examples.subsets[name]))
+            assert scored.agg(F.max(F.abs(F.col("prediction") - F.col("label")))).first()[0] < 1e-9
+
+
+def bumpy_rows(size, seed):
+    """Made-up data that played no part in choosing any setting: inputs as (feature, row), and labels."""
+    random = np.random.default_rng(seed)
+    x = random.random((5, size))
+    signal = 10 * np.sin(np.pi * x[0] * x[1]) + 20 * (x[2] - 0.5) ** 2 + 10 * x[3] + 5 * x[4]
+    return x, signal * random.lognormal(sigma=0.4, size=size)
+
+
+def as_examples(spark, columns, labels):
+    names = [f"x{index}" for index in range(len(columns))]
+    table = pa.table({"id": np.arange(len(labels)), **dict(zip(names, columns)), "label": labels})
+    return Examples(spark.createDataFrame(table), names, "label", ["id"], {"all": F.lit(True)})
+
+
+def test_leaf_values_are_the_exact_medians_of_fresh_residuals(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "BATCH_ROWS", 2048)
+    monkeypatch.setattr(losses, "LISTED_ROWS", 4)
+    columns, labels = bumpy_rows(6001, 0)
+    labels = np.where(columns[3] < 0.3, labels * 1e-9, np.where(columns[3] > 0.7, labels.round(), labels))
+    trial = Trial("t", "boosted", boosting=Boosting(trees=3, learning_rate=0.5, leaves=12, trees_per_round=1))
+    model = fit_trials(as_examples(spark, columns, labels), [trial], DEFAULTS)["all"]["t"].regressor
+
+    assert model.base_score == np.median(labels)
+    steps = np.zeros(len(labels))
+    for tree in model.trees:
+        leaves, residuals = tree.leaves(columns), labels - (model.base_score + steps)
+        assert all(tree.value[leaf] == 0.5 * np.median(residuals[leaves == leaf]) for leaf in set(leaves))
+        steps += tree.predict(columns)
+
+
+def boosted_one_by_one(columns, labels, cuts, params):
+    """Plain leaf-wise boosting in NumPy, every tree on fresh residuals and with its own draw of features."""
+    random, trees, scores = np.random.default_rng(0), [], np.full(len(labels), np.median(labels))
+    binned = [np.searchsorted(points, values) for points, values in zip(cuts, columns)]
+
+    def best_split(rows, signs, features):
+        found = [(0.0, 0, 0.0)]
+        for feature in features:
+            bins = len(cuts[feature]) + 1
+            n, total = (np.bincount(binned[feature][rows], w, bins).cumsum() for w in (None, signs[rows]))
+            allowed = np.flatnonzero(np.minimum(n, n[-1] - n) >= params.min_leaf_rows)
+            gains = total[allowed] ** 2 / n[allowed] + (total[-1] - total[allowed]) ** 2 / (n[-1] - n[allowed])
+            if len(allowed):
+                found.append((gains.max() - total[-1] ** 2 / n[-1], feature, cuts[feature][allowed[gains.argmax()]]))
+        return max(found)
+
+    for _ in range(params.trees):
+        drawn = round(params.feature_share * len(cuts))
+        signs, features = np.sign(labels - scores), random.permutation(len(cuts))[: drawn]
+        tree, members = Tree.leaf(), {0: np.arange(len(labels))}
+        offers = {0: best_split(members[0], signs, features)}
+        while len(members) < params.leaves and offers[node := max(offers, key=offers.get)][0] > 0:
+            (_, feature, cut), rows = offers.pop(node), members.pop(node)
+            for child, side in enumerate((columns[feature][rows] <= cut, columns[feature][rows] > cut), len(tree)):
+                members[child], offers[child] = rows[side], best_split(rows[side], signs, features)
+            tree = tree.split(np.array([node]), feature, cut)
+        for node, rows in members.items():
+            tree.value[node] = params.learning_rate * np.median((labels - scores)[rows])
+        trees.append(tree)
+        scores += tree.predict(columns)
+    return TreeEnsemble(np.median(labels), trees)
+
+
+def test_overlapping_rounds_are_within_two_percent_of_boosting_one_tree_at_a_time(spark):
+    (columns, labels), (unseen, actual) = bumpy_rows(20_000, 1), bumpy_rows(20_000, 2)
+    examples, params = as_examples(spark, columns, labels), Boosting()
+    overlapping = fit_trials(examples, [Trial("t", "boosted", boosting=params)], DEFAULTS)["all"]["t"].regressor
+    sequential = boosted_one_by_one(columns, labels, summarize(examples)["all"].bins(params.bins).cuts, params)
+    ours, theirs = (np.abs(model.predict(unseen) - actual).mean() for model in (overlapping, sequential))
+    assert theirs < 0.85 * np.abs(np.median(labels) - actual).mean() and ours < 1.02 * theirs
+
+
+def test_a_forest_recovers_a_step_function(rows):
     steps = rows.withColumn("noise", F.col("id") % 23).withColumn("label", F.expr("noise * noise + 50.0 * busy"))
     trial = Trial("forest", "forest", forest=Forest(trees=5, min_leaf_rows=5, feature_share=1.0))
     model = fit(steps.where("id < 5000"), trial)["forest"]
@@ -118,9 +197,9 @@ def test_the_best_split_equals_a_brute_force_search():
     columns = np.stack([random.integers(0, 6, 300), random.poisson(0.3, 300), random.poisson(3, 300)]).astype(float)
     labels, group = random.normal(size=300) + 2 * (columns[1] > 0) * (np.arange(300) % 3 == 0), np.arange(300) % 3
     bins = Bins([np.unique(values)[:-1] for values in columns])
-    tally = Tally(bins.encode(columns), bins)
+    tally = Tally(np.stack(bins.encode(columns)), bins)
     histogram = tally.sums(group, 2, labels, np.ones(300))
-    splits = best_splits(histogram, bins, np.ones((1, 3), bool), min_leaf_rows=10)
+    splits = best_splits(histogram, bins, np.ones(3, bool), min_leaf_rows=10)
 
     def squared_error(node, feature, cut):
         sides = [labels[(group == node) & side] for side in (columns[feature] <= cut, columns[feature] > cut)]
@@ -179,13 +258,22 @@ def test_a_model_floors_fills_gates_and_insists_on_its_feature_order(spark):
             model.transform(wrong)
 
 
-def test_a_model_fitted_elsewhere_gets_its_features_in_order(spark):
-    class Difference:
-        def predict(self, matrix):
-            return matrix[:, 0] - matrix[:, 1]
-
-    scored = Forecaster(["x", "y"], External(Difference)).transform(frame(spark, "x int, y int", [(5, 2), (1, 4)]))
-    assert by_key(scored, "x", "prediction") == {5: 3, 1: 0}
+def test_a_bundle_of_any_family_scores_requests_as_its_model_predicts(spark, models, data):
+    medians = {"busy": 1.0, "noise": 0.5}
+    bounded = {"busy": {"max_value": 1.0}}
+    imputing = {name: replace(model, medians=medians, limits=bounded) for name, model in models.items()}
+    records = [dict(zip(FEATURES, values)) for values in ((0, -1.0, 0.1), (1, None, 0.1), (None, 2.0, 0.1))]
+    bodies = [json.dumps({"records": some}) for some in (records, [records[0] | {"busy": 2}])]
+    queued = [(2 * n + k, "id", START, name, body) for n, name in enumerate(models) for k, body in enumerate(bodies)]
+    release = DEFAULTS.release
+    registry = [as_bundle(spark, model, name, release).toArrow().to_pylist()[0] for name, model in imputing.items()]
+    queue = write_tables(data, predict_requests=queued, model_bundles=registry)
+    served = scoring.score_requests(spark, queue).collect()
+
+    rows = frame(spark, "busy double, noise double, constant double", records)
+    for name, model in imputing.items():
+        offline = [row.prediction for row in model.transform(rows).collect()]
+        assert [row.prediction for row in sorted(served) if row.model_version == name] == pytest.approx(offline)
 
 
 @pytest.mark.parametrize(("column", "value"), [("label", 0.0), ("label", -1.0), ("noise", np.nan), ("busy", None)])
