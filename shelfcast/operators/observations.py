@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions import json_values
@@ -18,6 +18,7 @@ from shelfcast.functions.numbers import is_amount, is_close, is_finite
 from shelfcast.operators.bundles import IDENTITY, VERSION, contracts, model_inputs, with_predictions
 from shelfcast.operators.evaluation import TOLERANCES
 from shelfcast.operators.lookup import Lookup, salted_join
+from shelfcast.session import materialize
 
 KEY = ["request_id", "row_index"]
 DETAILS = ("log_name", "event_time", *IDENTITY, "features", "prediction")
@@ -43,7 +44,7 @@ def check_log(log: DataFrame) -> DataFrame:
         "bad_time": F.isnull("event_time"),
         "bad_features": ~json_values.is_filled_object(F.col("features")),
         "bad_prediction": ~is_finite(F.col("prediction")),
-        "bad_key": F.isnull("request_id") | F.isnull("row_index") | F.isnull(VERSION),
+        "bad_key": F.isnull("request_id") | F.isnull("row_index") | F.isnull(VERSION) | F.isnull("line_no"),
     }
     return with_computed(timed, fault=first_match(rules))
 
@@ -70,7 +71,7 @@ def check_labels(labels: DataFrame) -> DataFrame:
     """Add ``observed_time``, and the ``fault`` that a label has on its own, if any. Works on streams too."""
     timed = with_computed(labels, observed_time=parse_instant(F.col("observed_at")))
     rules = {
-        "bad_key": F.isnull("request_id") | F.isnull("row_index"),
+        "bad_key": F.isnull("request_id") | F.isnull("row_index") | F.isnull("line_no"),
         "bad_actual": ~is_amount(F.col("actual")),
         "bad_time": F.isnull("observed_time"),
     }
@@ -102,15 +103,10 @@ def with_labels(observations: DataFrame, labels: DataFrame, horizon_days: int) -
 def identities(observations: DataFrame, real_data_kinds: Sequence[str]) -> DataFrame:
     """Each combination of version, model name, data kind and ordered feature names that was logged."""
     names = F.array_join(json_values.key_names(F.col("features")), ",").alias("feature_names")
-    counted = observations.groupBy(*IDENTITY, names).agg(
-        F.count_if(is_reference()).alias("reference_rows"), F.count_if(is_live()).alias("live_rows")
-    )
-    return counted.withColumns(
-        {
-            "consistent": F.count("*").over(Window.partitionBy(VERSION)) == 1,
-            "real_data": F.col("data_kind").isin(*real_data_kinds),
-        }
-    )
+    counts = F.count_if(is_reference()).alias("reference_rows"), F.count_if(is_live()).alias("live_rows")
+    counted = materialize(observations.groupBy(*IDENTITY, names).agg(*counts))
+    consistent = counted.groupBy(VERSION).agg((F.count("*") == 1).alias("consistent"))
+    return counted.join(consistent, VERSION).withColumn("real_data", F.col("data_kind").isin(*real_data_kinds))
 
 
 def replay(observations: DataFrame, bundles: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ _SESSION_OPTIONS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-_MAX_PARALLEL_ACTIONS = 8
+_MAX_PARALLEL_ACTIONS = 12
 
 
 def create_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
@@ -28,11 +28,6 @@ def create_session(master: str | None = None, options: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all of Spark runs in one process on this machine."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def shared_dir(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, or under the warehouse where that is unset."""
     context = spark.sparkContext

@@ -4,5 +4,6 @@ Each job takes in the files that have arrived since it last ran with the same ``
 stops and returns the current result. State and progress live in that folder, so a job can be
 stopped at any point and run again without losing or doubling a row.
 
-There are no watermarks: repeats, late lines and late labels count however late they come.
+There are no watermarks: repeats, late lines and late labels count however late they come, and
+files may arrive in any order.
 """

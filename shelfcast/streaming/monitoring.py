@@ -1,113 +1,177 @@
-"""Monitoring as log lines and labels arrive. Files are expected in the order of their line numbers."""
+"""Monitoring as log lines and labels arrive.
+
+The only streaming state is one row per request and row: the line with the lowest number so far. It is
+a running aggregate, so repeats are reduced before the shuffle, and a lower number that arrives later
+revises its key. Everything else is derived from stored tables, and so is at all times what the batch
+jobs give for the files that have arrived.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfcast.functions.instants import MICROS_PER_DAY, micros_between
-from shelfcast.functions.metrics import error_metrics
-from shelfcast.operators import alerts, observations
+from shelfcast.operators import alerts, fingerprint, observations
 from shelfcast.operators.bundles import VERSION
-from shelfcast.operators.drift import BUCKET, WINDOW, WINDOW_FEATURE, Distributions
+from shelfcast.operators.drift import WINDOW, Distributions
 from shelfcast.operators.lookup import Lookup
-from shelfcast.operators.observations import DETAILS, KEY, LABEL_COLUMNS, faultless, is_reference
+from shelfcast.operators.observations import DETAILS, KEY, faultless, is_live, is_reference
 from shelfcast.plans.logs import read_observations, read_outcomes
 from shelfcast.session import materialize
-from shelfcast.settings import DEFAULTS, Settings
+from shelfcast.settings import DEFAULTS, MonitoringPolicy, Settings, to_document
 from shelfcast.sources.folders import Folder, output_folder
-from shelfcast.streaming.runtime import AppendTable, KeyedTable, catch_up, on_change, read_stream
+from shelfcast.streaming.runtime import AppendTable, KeyedTable, catch_up, current_table, on_change, read_stream
 
 __all__ = ["stream_unique_observations", "stream_label_join", "stream_feature_drift", "stream_retrain_trigger"]
 
-_BUCKETS_PER_CORE = 16
 _FORECAST = ("log_name", VERSION, "event_time", "prediction")
+_LABEL = {"actual": "double", "observed_time": "timestamp"}
 _SCORES = f"""{VERSION} string, window_no int, feature_name string, metric_name string, row_count bigint,
     score double, drifted boolean"""
 _TRIGGERS = f"""{VERSION} string, last_window int, last_mae double, degraded_windows int, streak int,
     retrain_trigger boolean"""
 
+Refresh = Callable[[DataFrame], object]
 
-def _earliest(lines: pa.Table, key: Sequence[str]) -> pa.Table:
-    firsts = lines.group_by(list(key)).aggregate([("line_no", "min")])["line_no_min"]
-    return lines.filter(pc.is_in(lines["line_no"], firsts))
 
+def follow_log(output: Folder, log: DataFrame, details: Sequence[str], refresh: Refresh | None = None) -> KeyedTable:
+    """Bring ``observations`` and ``quarantine`` up to date. ``refresh`` gets all observations after each batch."""
+    checked = observations.check_log(log)
+    firsts = _first_lines(faultless(checked).select(*KEY, F.struct("line_no", *details).alias("line")))
+    table = KeyedTable(output / "observations", KEY, firsts.schema)
+    _follow(output, checked, firsts, table, lambda changes: changes, refresh)
+    return table
 
-def _without_nearby_repeats(lines: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Thin out a much-repeated key where it is read, before it is shuffled to one task."""
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _earliest(pa.table(batch), key).to_batches()
+def follow_outcomes(
+    output: Folder,
+    log: DataFrame,
+    labels: DataFrame,
+    details: Sequence[str],
+    horizon_days: int,
+    max_delay_days: int | None = None,
+    refresh: Refresh | None = None,
+) -> KeyedTable:
+    """Bring ``outcomes`` up to date: one row per observation, with its label once it has one.
 
-    return lines.mapInArrow(thin, lines.schema)
+    Labels are first appended to ``labels``, each with any fault of its own. They take no state: a label only
+    marks its key as changed, and the changed observations are then matched with the stored labels.
+    """
+    stored_labels = AppendTable(output, "labels", observations.check_labels(labels))
+    catch_up(output.spark, stored_labels.writer)
+    checked = observations.check_log(log)
+    lines = faultless(checked).select(*KEY, F.struct("line_no", *details).alias("line"))
+    firsts = _first_lines(lines.unionByName(faultless(stored_labels.stream()).select(*KEY), allowMissingColumns=True))
+    unlabelled = firsts.withColumns({name: F.lit(None).cast(kind) for name, kind in _LABEL.items()})
+    table = KeyedTable(output / "outcomes", KEY, unlabelled.schema)
+
+    def with_labels(changes: DataFrame) -> DataFrame:
+        labelled = observations.with_labels(changes, faultless(stored_labels.read()), horizon_days)
+        if max_delay_days is not None:
+            in_time = micros_between("event_time", "observed_time") <= max_delay_days * MICROS_PER_DAY
+            labelled = labelled.withColumns({name: F.when(in_time, F.col(name)) for name in _LABEL})
+        return labelled.select(*unlabelled.columns)
+
+    _follow(output, checked, firsts, table, with_labels, refresh)
+    return table
+
+
+def _first_lines(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(*KEY).agg(F.min("line").alias("line")).dropna(subset="line").select(*KEY, "line.*")
+
+
+def _follow(
+    output: Folder,
+    checked: DataFrame,
+    firsts: DataFrame,
+    table: KeyedTable,
+    complete: Callable[[DataFrame], DataFrame],
+    refresh: Refresh | None,
+) -> None:
+    def store(changes: DataFrame) -> None:
+        table.upsert(complete(changes))
+        if refresh:
+            refresh(table.read())
+
+    quarantine = AppendTable(output, "quarantine", checked.dropna(subset="fault"))
+    catch_up(output.spark, on_change(firsts, output, "first_lines", store), quarantine.writer)
+
+
+def refresh_drift_scores(output: Folder, logged: DataFrame, known: DataFrame, policy: MonitoringPolicy) -> DataFrame:
+    """Publish the drift scores of all windows, against the reference and first windows of the ``known`` observations.
+
+    Each window is stored with a stamp of its line numbers, and only windows whose stamp has changed have
+    their features parsed again. ``unreferenced`` lists the live versions that cannot be scored.
+    """
+    usual = known.where(is_reference())
+    basis = {**fingerprint.digests({"reference": usual.select("line_no")}), "policy": to_document(policy)}
+    reference = (output / "reference").resume(basis, lambda edition: _store_distributions(edition, usual))
+    distributions = Distributions(reference.read_table("features"), reference.read_table("counts"))
+    live = alerts.live_windows(logged, alerts.window_anchors(known), policy)
 
+    previous = (output / "scores").latest()
+    with (output / "scores").publish() as edition:
+        edition.write_document("basis", basis)
+        stamp = F.struct(F.count("*").alias("rows"), F.bit_xor(F.xxhash64("line_no")).alias("lines")).alias("stamp")
+        stale = edition.write_table("stamps", live.groupBy(*WINDOW).agg(stamp))
+        kept = current_table(output / "scores", "scores", _SCORES).limit(0)
+        if previous and previous.read_document("basis") == basis:
+            unchanged = stale.intersect(previous.read_table("stamps"))
+            kept, stale = previous.read_table("scores").join(unchanged, WINDOW, "left_semi"), stale.subtract(unchanged)
+        counts = distributions.window_counts(Lookup(stale.select(*WINDOW), WINDOW).join(live))
+        scores = edition.write_table("scores", kept.unionByName(distributions.scores(materialize(counts), policy)))
+        edition.write_table("unreferenced", _unreferenced(logged, scores))
+    return scores
 
-def first_lines(lines: DataFrame) -> DataFrame:
-    """The lowest-numbered line of each request and row, emitted once.
 
-    ``dropDuplicates`` remembers keys across batches but keeps an arbitrary line within one, and a
-    stream allows no sort. So each batch, whose size is bounded, is first reduced in hash buckets.
-    """
-    buckets = _BUCKETS_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism
-    bucketed = _without_nearby_repeats(lines, KEY).withColumn("bucket", F.pmod(F.xxhash64(*KEY), F.lit(buckets)))
-    layout = to_arrow_schema(bucketed.schema)
-    reduced = bucketed.groupBy("bucket").applyInArrow(lambda part: _earliest(part, KEY).cast(layout), bucketed.schema)
-    return reduced.drop("bucket").dropDuplicates(KEY)
+def refresh_streaks(edition: Folder, outcomes: DataFrame, known: DataFrame, policy: MonitoringPolicy) -> DataFrame:
+    """Store the accuracy and streak of all ``windows``, and the ``unreferenced`` live versions that have none."""
+    windows = alerts.window_accuracy(alerts.live_windows(outcomes, alerts.window_anchors(known), policy), policy)
+    usual = alerts.reference_accuracy(known, policy)
+    streaks = edition.write_table("windows", alerts.with_streaks(windows, usual, policy))
+    edition.write_table("unreferenced", _unreferenced(outcomes, streaks))
+    return streaks
+
 
+def _store_distributions(edition: Folder, usual: DataFrame) -> None:
+    found = Distributions.of(usual)
+    edition.write_tables(features=found.features, counts=found.counts)
 
-def _checked_log(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return observations.check_log(read_stream(spark, data_dir, "prediction_log", settings.streams))
 
+def _unreferenced(logged: DataFrame, judged: DataFrame) -> DataFrame:
+    versions = logged.where(is_live()).groupBy(VERSION).agg(F.count("*").alias("live_rows"))
+    return versions.join(judged, VERSION, "left_anti")
 
-def _observations(checked: DataFrame, details: Sequence[str]) -> DataFrame:
-    return first_lines(faultless(checked).select(*KEY, "line_no", *details))
+
+def _fixed_history(output: Folder, read: Callable[[], DataFrame]) -> DataFrame:
+    return (output / "history").resume({}, lambda edition: edition.write_table("known", read())).read_table("known")
+
+
+def _log_and_labels(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    log = read_stream(spark, data_dir, "prediction_log", settings.streams)
+    return log, read_stream(spark, data_dir, "delayed_labels", settings.streams, optional=True)
 
 
 def stream_unique_observations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep the first valid line of each request and row as ``observations``, and faulty lines in ``quarantine``."""
-    output = output_folder(spark, output_dir)
-    checked = _checked_log(spark, data_dir, settings)
-    unique = AppendTable(output, "observations", _observations(checked, DETAILS))
-    catch_up(spark, unique.writer, AppendTable(output, "quarantine", checked.dropna(subset="fault")).writer)
+    log = read_stream(spark, data_dir, "prediction_log", settings.streams)
+    unique = follow_log(output_folder(spark, output_dir), log, DETAILS)
     return unique.read().select(*KEY, "line_no", VERSION, "event_time", "prediction")
 
 
-def _follow_outcomes(output: Folder, data_dir: str, settings: Settings, max_delay_days: int | None) -> AppendTable:
-    """Bring ``outcomes`` up to date: a row for each observation, and a second one once it has its label."""
-    spark = output.spark
-    unique = AppendTable(output, "observations", _observations(_checked_log(spark, data_dir, settings), _FORECAST))
-    catch_up(spark, unique.writer)
-    logged = unique.stream().drop("line_no")
-    labels = faultless(observations.check_labels(read_stream(spark, data_dir, "delayed_labels", settings.streams)))
-    labels = _without_nearby_repeats(labels.select("line_no", *LABEL_COLUMNS), [*KEY, "observed_time"])
-    labelled = first_lines(logged.join(labels, KEY).where(observations.is_mature(settings.horizon_days)))
-    if max_delay_days is not None:
-        labelled = labelled.where(micros_between("event_time", "observed_time") <= max_delay_days * MICROS_PER_DAY)
-    outcomes = AppendTable(output, "outcomes", logged.unionByName(labelled.drop("line_no"), allowMissingColumns=True))
-    catch_up(spark, outcomes.writer)
-    return outcomes
-
-
 def stream_label_join(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Match predictions with labels observed within the allowed delay, whichever of the two arrives first."""
-    output = output_folder(spark, output_dir)
-    outcomes = _follow_outcomes(output, data_dir, settings, settings.streams.max_label_delay_days).read()
-    label = (F.max(name).alias(name) for name in ("actual", "observed_time"))
-    return outcomes.groupBy(*KEY, VERSION, "event_time", "prediction").agg(*label)
-
-
-def _anchors(baseline: Folder) -> Lookup:
-    return Lookup(baseline.read_table("anchors"), [VERSION])
+    output, streams = output_folder(spark, output_dir), _log_and_labels(spark, data_dir, settings)
+    max_delay_days = settings.streams.max_label_delay_days
+    outcomes = follow_outcomes(output, *streams, _FORECAST, settings.horizon_days, max_delay_days)
+    return outcomes.read().drop("line_no", "log_name")
 
 
 def stream_feature_drift(
@@ -119,31 +183,18 @@ def stream_feature_drift(
 ) -> DataFrame:
     """Keep the weekly drift ``scores`` of every feature current, without waiting for labels.
 
-    The first run fixes each version's reference distributions and first window, from the log in
-    ``history_dir`` or else from the lines that have arrived by then.
+    Each version's reference and first window follow the lines that have arrived, unless the first run
+    fixes them from the log in ``history_dir``.
     """
     output = output_folder(spark, output_dir)
-    policy = settings.monitoring
-
-    def fix_baseline(edition: Folder) -> None:
-        logged = materialize(read_observations(spark, history_dir or data_dir))
-        found = Distributions.of(logged.where(is_reference()))
-        edition.write_tables(features=found.features, counts=found.counts, anchors=alerts.window_anchors(logged).table)
+    history = _fixed_history(output, lambda: read_observations(spark, history_dir)) if history_dir else None
 
-    baseline = (output / "baseline").resume({}, fix_baseline)
-    distributions = Distributions(baseline.read_table("features"), baseline.read_table("counts"))
-    arriving = _observations(_checked_log(spark, data_dir, settings), ("log_name", VERSION, "event_time", "features"))
-    totals = distributions.window_counts(alerts.live_windows(arriving, _anchors(baseline), policy))
-    counts = KeyedTable(output / "counts", [*WINDOW_FEATURE, *BUCKET], totals.schema)
-    scores = KeyedTable(output / "scores", WINDOW_FEATURE, _SCORES)
+    def refresh(logged: DataFrame) -> None:
+        refresh_drift_scores(output, logged, logged if history is None else history, settings.monitoring)
 
-    def rescore(changes: DataFrame) -> None:
-        counts.upsert(changes)
-        touched = materialize(counts.read().join(changes.select(*WINDOW).distinct(), WINDOW, "left_semi"))
-        scores.upsert(distributions.scores(touched, policy))
-
-    catch_up(spark, on_change(totals, output, "counts", rescore))
-    return scores.read()
+    log = read_stream(spark, data_dir, "prediction_log", settings.streams)
+    follow_log(output, log, ("log_name", VERSION, "event_time", "features"), refresh)
+    return current_table(output / "scores", "scores", _SCORES)
 
 
 def stream_retrain_trigger(
@@ -155,29 +206,17 @@ def stream_retrain_trigger(
 ) -> DataFrame:
     """Keep each version's run of degraded weeks and its retraining trigger current. A late label revises its week.
 
-    The first run fixes each version's reference accuracy and first window, from the tables in
-    ``history_dir`` or else from the lines that have arrived by then.
+    Each version's reference accuracy and first window follow the lines that have arrived, unless the
+    first run fixes them from the tables in ``history_dir``.
     """
-    output = output_folder(spark, output_dir)
-    policy = settings.monitoring
-
-    def fix_baseline(edition: Folder) -> None:
-        known = read_outcomes(spark, history_dir or data_dir, settings)
-        accuracy = alerts.reference_accuracy(known, policy)
-        edition.write_tables(accuracy=accuracy, anchors=alerts.window_anchors(known).table)
-
-    baseline = (output / "baseline").resume({}, fix_baseline)
-    live = alerts.live_windows(_follow_outcomes(output, data_dir, settings, None).stream(), _anchors(baseline), policy)
-    totals = live.groupBy(*WINDOW).agg(
-        F.count_if(F.isnull("actual")).alias("row_count"), *error_metrics(min_rows=policy.min_labelled_rows)
-    )
-    windows = KeyedTable(output / "windows", WINDOW, totals.schema)
-    triggers = KeyedTable(output / "triggers", [VERSION], _TRIGGERS)
-
-    def retrigger(changes: DataFrame) -> None:
-        windows.upsert(changes)
-        streaks = alerts.with_streaks(windows.read(), baseline.read_table("accuracy"), policy)
-        triggers.upsert(alerts.current_streaks(streaks, policy))
-
-    catch_up(spark, on_change(totals, output, "windows", retrigger))
-    return triggers.read()
+    output, policy = output_folder(spark, output_dir), settings.monitoring
+    history = _fixed_history(output, lambda: read_outcomes(spark, history_dir, settings)) if history_dir else None
+
+    def refresh(outcomes: DataFrame) -> None:
+        with (output / "triggers").publish() as edition:
+            streaks = refresh_streaks(edition, outcomes, outcomes if history is None else history, policy)
+            edition.write_table("triggers", alerts.current_streaks(streaks, policy))
+
+    streams = _log_and_labels(spark, data_dir, settings)
+    follow_outcomes(output, *streams, _FORECAST, settings.horizon_days, refresh=refresh)
+    return current_table(output / "triggers", "triggers", _TRIGGERS)

@@ -11,17 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from shelfcast.session import is_local, materialize
+from shelfcast.errors import DataQualityError
+from shelfcast.functions.text import strip
 from shelfcast.settings import StreamSettings
-from shelfcast.sources.folders import Folder
+from shelfcast.sources.folders import Folder, output_folder
 from shelfcast.sources.schemas import TABLES
-from shelfcast.sources.tables import small_table
+from shelfcast.sources.tables import CSV_READ_OPTIONS, find_table, small_table, typed_csv, typed_json
 
 BATCH_BYTES_PER_CORE = 128 << 20
 CHANGES_PER_SNAPSHOT = 16
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 # State grows with the keys seen, so unless the session says otherwise it is kept on disk rather than on the heap.
 _STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,32 +31,76 @@ _STATE_OPTIONS = {
 }
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, streams: StreamSettings) -> DataFrame:
-    """The Parquet files of a table, oldest first, in its declared schema and in batches of bounded size."""
-    reader = spark.readStream.schema(TABLES[name]).option("maxFileAge", "36500d")
+def read_stream(
+    spark: SparkSession, data_dir: str, name: str, streams: StreamSettings, optional: bool = False
+) -> DataFrame:
+    """The Parquet, JSON-lines or CSV files of a table, in its declared schema and in batches of bounded size.
+
+    An absent table is refused unless it is optional. A stream cannot number lines, so text files must
+    carry the ``line_no`` of tables that have one.
+    """
+    schema, root = StructType.fromDDL(TABLES[name]), str(data_dir).rstrip("/")
+    parts = find_table(spark, root, name)
+    if not parts and not optional:
+        raise DataQualityError(f"{root} holds no table {name}")
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if streams.max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", streams.max_files_per_batch)
     else:
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
-    # As a pattern, the path may name a single file as well as a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    paths = [part.path for part in parts] or [f"{root}/{name}.parquet"]
+    # As a pattern, the path may name single files as well as the folders of several editions.
+    pattern = f"{root}/{{{','.join(path.removeprefix(f'{root}/') for path in paths)}}}"
+    if paths[0].endswith(".parquet"):
+        return reader.schema(schema).parquet(pattern)
+    if paths[0].endswith(".jsonl"):
+        lines = reader.text(pattern).where(strip(F.col("value")) != "")
+        return typed_json(lines.withColumn("line_no", F.lit(None)), schema)
+    header = spark.read.options(**CSV_READ_OPTIONS).csv(paths).schema if any(map(Folder.size_bytes, parts)) else schema
+    return typed_csv(reader.schema(header).options(**CSV_READ_OPTIONS).csv(pattern), schema, paths[0])
+
+
+def current_table(folder: Folder, name: str, schema: str) -> DataFrame:
+    """A table of the folder's latest edition; empty before the first."""
+    edition = folder.latest()
+    return edition.read_table(name, schema) if edition else small_table(folder.spark, [], schema)
+
+
+class EditionSink:
+    """Publishes each batch of a stream as one edition, exactly once. Several sources may share the folder."""
+
+    def __init__(self, output: Folder, name: str, source: str) -> None:
+        self._output, self._folder, self._source = output, output / name, source
+
+    def editions(self) -> Iterator[Folder]:
+        """This source's editions, newest first."""
+        return (edition for edition in self._folder.editions() if (edition / f"{self._source}.json").exists())
+
+    def writer(self, rows: DataFrame, fill: Callable[[Folder, DataFrame], None]) -> DataStreamWriter:
+        def publish(batch: DataFrame, batch_id: int) -> None:
+            last = next(self.editions(), None)
+            if last is None or last.read_document(self._source)["batch"] != batch_id:
+                with self._folder.publish() as edition:
+                    fill(edition, batch)
+                    edition.write_document(self._source, {"batch": batch_id})
+
+        return _checkpointed(rows, self._output, self._source).foreachBatch(publish)
 
 
 class AppendTable:
     """A stream's rows in a folder, each exactly once."""
 
-    def __init__(self, output: Folder, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
+    def __init__(self, output: Folder, name: str, rows: DataFrame) -> None:
         self._rows = rows
-        self._format = file_format
         self._path = (output / name).path
-        self.writer = _checkpointed(rows, output, name).format(file_format).option("path", self._path)
+        self.writer = _checkpointed(rows, output, name).format("parquet").option("path", self._path)
 
     def read(self) -> DataFrame:
-        return self._rows.sparkSession.read.load(self._path, self._format, self._rows.schema)
+        return self._rows.sparkSession.read.load(self._path, "parquet", self._rows.schema)
 
     def stream(self) -> DataFrame:
         """The table as the input of a further stream."""
-        return self._rows.sparkSession.readStream.load(self._path, self._format, self._rows.schema)
+        return self._rows.sparkSession.readStream.load(self._path, "parquet", self._rows.schema, maxFileAge="36500d")
 
 
 class KeyedTable:
@@ -85,9 +128,14 @@ class KeyedTable:
     def _latest(self, parts: Sequence[DataFrame]) -> DataFrame:
         if len(parts) < 2:
             return parts[0] if parts else small_table(self._folder.spark, [], self._schema)
-        aged = reduce(DataFrame.unionByName, (part.withColumn("_age", F.lit(age)) for age, part in enumerate(parts)))
+        *newer, oldest = parts
+        aged = reduce(DataFrame.unionByName, (part.withColumn("_age", F.lit(age)) for age, part in enumerate(newer)))
         values = (F.min_by(name, "_age").alias(name) for name in self._schema.names if name not in self._key)
-        return aged.groupBy(*self._key).agg(*values).select(*self._schema.names)
+        changed = aged.groupBy(*self._key).agg(*values)
+        # The oldest part is the large one, and only has to lose the changed keys.
+        key = F.struct(*self._key).alias("_key")
+        unchanged = oldest.select("*", key).join(aged.select(key), "_key", "left_anti").drop("_key")
+        return unchanged.unionByName(changed)
 
     def read(self) -> DataFrame:
         return self._latest(self._stored())
@@ -105,7 +153,12 @@ class KeyedTable:
 def on_change(totals: DataFrame, output: Folder, name: str, action: Callable[[DataFrame], None]) -> DataStreamWriter:
     """Call ``action`` after each batch with the rows of a running aggregate that the batch changed."""
     writer = _checkpointed(totals, output, name).outputMode("update")
-    return writer.foreachBatch(lambda changes, _: action(materialize(changes)))
+
+    def hand_over(changes: DataFrame, batch_id: int) -> None:
+        # The stream's own session has adaptive execution off, so the action gets the rows in the caller's.
+        action(output_folder(output.spark, None).write_table("changes", changes))
+
+    return writer.foreachBatch(hand_over)
 
 
 def _checkpointed(rows: DataFrame, output: Folder, name: str) -> DataStreamWriter:
@@ -129,17 +182,10 @@ def catch_up(spark: SparkSession, *writers: DataStreamWriter) -> None:
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Adjust the session's options while queries start; each query keeps its own copy of them."""
     options = {name: value for name, value in _STATE_OPTIONS.items() if spark.conf.get(name, None) is None}
-    if is_local(spark):
-        # Each partition has state stores of its own, and one machine gains nothing from more than it has cores.
-        options[_PARTITIONS] = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
-    before = {name: spark.conf.get(name, None) for name in options}
     try:
         for name, value in options.items():
             spark.conf.set(name, value)
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        for name in options:
+            spark.conf.unset(name)

@@ -47,15 +47,12 @@ def test_unsound_settings_are_refused(changes):
 
 
 @pytest.mark.parametrize("configured", ["hdfs:///shared", None])
-def test_a_cluster_uses_its_shared_folder_and_never_a_local_one(configured):
-    cluster = Mock(**{"sparkContext.master": "yarn", "conf.get.return_value": configured})
-    cluster.sparkContext.getCheckpointDir.return_value = None
-    if configured:
-        shared_dir(cluster)
-        cluster.sparkContext.setCheckpointDir.assert_called_once_with(configured)
-    else:
-        with pytest.raises(SettingsError, match="spark.checkpoint.dir"):
-            shared_dir(cluster)
+def test_the_shared_folder_always_comes_from_the_session(configured):
+    options = {"spark.checkpoint.dir": configured, "spark.sql.warehouse.dir": "hdfs:///warehouse"}
+    session = Mock(**{"conf.get.side_effect": options.get, "sparkContext.getCheckpointDir.return_value": None})
+    shared_dir(session)
+    expected = configured or "hdfs:///warehouse/shelfcast-checkpoints"
+    session.sparkContext.setCheckpointDir.assert_called_once_with(expected)
 
 
 @pytest.fixture

@@ -1,19 +1,26 @@
 """Streams end up with the batch result however their input is cut, and across stops and restarts."""
 
+import json
 import os
 import shutil
+from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfcast.errors import DataQualityError
+from shelfcast.operators import bundles, lookup
+from shelfcast.plans import logs
+from shelfcast.plans import scoring as batch_scoring
 from shelfcast.settings import Settings, StreamSettings
 from shelfcast.sources.folders import Folder
 from shelfcast.sources.tables import read_table
 from shelfcast.streaming import monitoring, monitoring_sql, runtime, scoring, scoring_sql, totals, totals_sql
-from tests.support import assert_same_rows, by_key, frame, run_sql, write_tables
-from tests.traffic import Traffic
+from tests.support import arrow_table, assert_same_rows, by_key, frame, latest, run_sql, write_tables
+from tests.traffic import START, Traffic, bundle, spec
 
 FILE_BY_FILE = Settings(streams=StreamSettings(max_files_per_batch=1))
 
@@ -53,16 +60,80 @@ def test_totals_survive_a_stop_between_writing_and_committing(spark, tiny, data,
     assert_same_rows(job(spark, data, out, FILE_BY_FILE), run_sql(tiny, sql))
 
 
-def test_requests_are_answered_logged_and_rejected_once(spark, tiny, data, out):
+def test_requests_are_answered_once_after_a_stop_and_with_a_registry_too_large_to_broadcast(
+    spark, tiny, data, out, monkeypatch
+):
+    monkeypatch.setattr(bundles, "MAX_BROADCAST_NODES", 0)
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
     shutil.copy(Path(tiny) / "model_bundles.parquet", data)
-    for thirds in ([0], [1, 2]):
-        deliver(tiny, data, "predict_requests", *thirds)
-        responses = scoring.stream_score_requests(spark, data, out, FILE_BY_FILE)
+    write_bytes = Folder.write_bytes
+
+    def seal_then_stop(folder, name, content):
+        write_bytes(folder, name, content)
+        if name == "_SEALED":
+            raise RuntimeError("stopped")
+
+    deliver(tiny, data, "predict_requests", 0)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(Folder, "write_bytes", seal_then_stop)
+        scoring.stream_score_requests(spark, data, out)
+    deliver(tiny, data, "predict_requests", 1, 2)
+    responses = scoring.stream_score_requests(spark, data, out)
 
     assert_same_rows(responses, run_sql(tiny, scoring_sql.STREAM_SCORE_REQUESTS))
     answers = [row.predictions for row in responses.collect()]
     assert read_table(spark, out, "prediction_log").count() == sum(len(answer or []) for answer in answers)
-    assert spark.read.parquet(f"{out}/rejected").count() == answers.count(None)
+    assert Folder(spark, f"{out}/prediction_log").read_appended("rejected").count() == answers.count(None)
+
+
+def request(arrival_no, request_id, lags, hours=0, version="1"):
+    body = json.dumps({"records": [{"lag": lag} for lag in lags]})
+    return arrival_no, request_id, START + timedelta(hours=hours), version, body
+
+
+def test_monitoring_keeps_the_originals_of_retried_requests_in_the_log_that_scoring_wrote(spark, data, out):
+    queued = [request(number, f"r{number % 50}", [9 if number < 50 else 0]) for number in reversed(range(100))]
+    registry = [bundle("1", [spec("lag")])]
+    batch_scoring.score_requests(spark, write_tables(data, predict_requests=queued, model_bundles=registry), out)
+    for job in (monitoring.stream_unique_observations, logs.join_delayed_labels):
+        assert by_key(job(spark, out), "request_id", "prediction") == {f"r{number}": 12 for number in range(50)}
+    with pytest.raises(DataQualityError, match="no table prediction_log"):
+        monitoring.stream_unique_observations(spark, data)
+
+
+def test_scored_requests_are_traced_to_their_weeks_with_labels_from_csv(spark, data, out):
+    traffic = Traffic()
+    traffic.weeks("1", [0, 8])
+    traffic.line("torn", features='{"lag": ')
+    traffic.label("new", 999, actual=20.0)
+    queued = [
+        request(0, "1-1-0", [0, 9], 170),
+        request(1, "new", [9], 171),
+        request(2, "next week", [9], 400),
+        request(3, "unreferenced", [9], version="2"),
+        request(4, "wordy", ["high"]),
+        request(5, "new", [0], 900),
+    ]
+    write_tables(data, prediction_log=traffic.log, model_bundles=[bundle(name, [spec("lag")]) for name in "12"])
+    (data / "predict_requests.parquet").mkdir()
+    pq.write_table(arrow_table("predict_requests", queued[4:]), data / "predict_requests.parquet/late.parquet")
+    assert by_key(scoring.stream_score_and_monitor(spark, data, out), "arrival_no", "observed_rows") == {4: 0, 5: 1}
+
+    pq.write_table(arrow_table("predict_requests", queued[:4]), data / "predict_requests.parquet/early.parquet")
+    pyarrow.csv.write_csv(arrow_table("delayed_labels", traffic.labels), data / "delayed_labels.csv")
+    assert sorted(scoring.stream_score_and_monitor(spark, data, out).collect()) == [
+        (0, "accepted", 1, 0, 142, 141, [], "alert", 1),
+        (1, "accepted", 1, 0, 142, 141, [], "alert", 1),
+        (2, "accepted", 1, 1, 1, 0, [], "insufficient_data", 0),
+        (3, "accepted", 1, *[None] * 6),
+        (4, "invalid_records", 0, *[None] * 6),
+        (5, "accepted", 0, *[None] * 6),
+    ]
+    report = latest(spark, out / "monitoring/report")
+    assert report.read_table("unreferenced").collect() == [("2", 1)]
+    scores = latest(spark, out / "monitoring/scores").read_table("scores")
+    assert sorted(row.window_no for row in scores.collect()) == [0, 1]
+    assert by_key(spark.read.parquet(f"{out}/monitoring/quarantine"), "request_id", "fault") == {"torn": "bad_features"}
 
 
 @pytest.fixture
@@ -79,8 +150,9 @@ def unruly(tmp_path):
     return write_tables(tmp_path, **traffic.tables())
 
 
-def test_seen_keys_are_remembered_over_a_restart(spark, unruly, data, out):
-    for thirds in ([0], [1, 2]):
+@pytest.mark.parametrize("runs", [([0], [1, 2]), ([2], [1, 0])], ids=["in order", "out of order"])
+def test_the_lowest_line_wins_over_a_restart_whatever_the_order_of_files(spark, unruly, data, out, runs):
+    for thirds in runs:
         deliver(unruly, data, "prediction_log", *thirds)
         result = monitoring.stream_unique_observations(spark, data, out, FILE_BY_FILE)
 
@@ -92,12 +164,14 @@ def test_seen_keys_are_remembered_over_a_restart(spark, unruly, data, out):
 def test_labels_are_matched_whichever_side_comes_first(spark, unruly, data, out, early):
     (late,) = {"prediction_log", "delayed_labels"} - {early}
     deliver(unruly, data, early, 0, 1, 2)
-    for thirds in ([], [0], [1, 2]):
+    for thirds in ([], [2], [1, 0]):
         deliver(unruly, data, late, *thirds)
         result = monitoring.stream_label_join(spark, data, out)
 
     assert by_key(result, "request_id", "actual") == {"a": 168, "b": 720, "c": None, "d": None, "e": None, "old": 1}
     assert_same_rows(result, run_sql(unruly, monitoring_sql.STREAM_LABEL_JOIN))
+    stored = runtime.KeyedTable(Folder(spark, f"{out}/outcomes"), ["request_id", "row_index"], result.schema)
+    assert_same_rows(stored.read(), result)
 
 
 def test_drift_scores_are_revised_as_windows_fill(spark, tiny, data, out):
@@ -107,6 +181,21 @@ def test_drift_scores_are_revised_as_windows_fill(spark, tiny, data, out):
     assert_same_rows(result, run_sql(tiny, monitoring_sql.STREAM_FEATURE_DRIFT))
 
 
+def test_a_version_that_goes_live_after_the_first_run_is_monitored(spark, data, out):
+    traffic = Traffic()
+    traffic.week("1", 0)
+    for number in (1, 2):
+        traffic.week("1", number, 8, shift=100)
+    for part in (slice(0, 140), slice(140, None)):
+        for name, rows in traffic.tables().items():
+            (data / f"{name}.parquet").mkdir(exist_ok=True)
+            pq.write_table(arrow_table(name, rows[part]), data / f"{name}.parquet/{part.start}.parquet")
+        scores = monitoring.stream_feature_drift(spark, data, out / "drift")
+        triggers = monitoring.stream_retrain_trigger(spark, data, out / "trigger")
+    assert by_key(scores, "window_no", "score") == {0: 12.433856, 1: 12.433856}
+    assert triggers.collect() == [("1", 1, 8.0, 2, 2, True)]
+
+
 def test_late_labels_raise_the_trigger(spark, tmp_path, data, out):
     traffic = Traffic()
     traffic.weeks("1", [0, 8, 8])

@@ -56,7 +56,7 @@ class Traffic:
             lag = index % 10 + shift
             described = {"model_version": version, "log_name": "live" if number else "reference"}
             prediction = 12.0 if lag > 4 else 0.0
-            self.line(request_id, hours, {"lag": lag}, **{**described, "prediction": prediction, **changes})
+            self.line(request_id, hours, **{**described, "features": {"lag": lag}, "prediction": prediction, **changes})
             if error is not None:
                 self.label(request_id, hours + 192, prediction + error)
 
