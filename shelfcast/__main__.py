@@ -8,6 +8,7 @@ import json
 import sys
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 from shelfcast.errors import ShelfcastError
@@ -24,6 +25,8 @@ _OPTIONS = {
     "monitoring_dir": ("--monitoring", {"help": "output folder of daily_monitoring_run"}),
     "history_dir": ("--history", {"help": "data folder from which the first run fixes its baseline"}),
     "skus": ("--skus", {"nargs": "+", "help": "only these SKUs"}),
+    "origin": ("--origin", {"type": date.fromisoformat, "help": "the origin to check at"}),
+    "version": ("--version", {"help": "the registered version to check"}),
     "export_csv": ("--export-csv", {"action": "store_true", "help": "also write the panels as gzip CSV"}),
     "recorded_dir": ("--recorded", {"help": "fail unless the digests equal those published in this folder"}),
     "trial_no": ("--trial", {"type": int, "help": "fail unless this trial passes"}),

@@ -109,10 +109,19 @@ def to_text(token: Column) -> Column:
         .when(token.startswith("'"), quote(string(token)))
         .when(_is_nested(token), unmarked)
         .when(token.startswith('"'), F.btrim(token, F.lit('"')))
+        .when(token.contains("E"), _usual_spelling(token))
         .otherwise(token)
     )
 
 
+def _usual_spelling(token: Column) -> Column:
+    """A number that Java wrote with an exponent, as JSON writers spell it: plainly from 0.0001 up to 1e+16."""
+    digits, exponent = F.substring_index(token, "E", 1), F.substring_index(token, "E", -1).try_cast("int")
+    plain = F.regexp_replace(token.try_cast("decimal(38,21)").cast("string"), r"(\.\d+?)0*\z", "$1")
+    scientific = F.format_string("%se%+03d", F.regexp_replace(digits, r"\.0\z", ""), exponent)
+    return F.when(exponent.between(-4, 15), plain).otherwise(scientific)
+
+
 def object_text(entries: Column, names: Column) -> Column:
     """A token map as a JSON object with exactly the given keys, in their order."""
     members = F.transform(names, lambda name: F.concat(quote(name), F.lit(":"), to_text(entries[name])))

@@ -19,6 +19,7 @@ from shelfcast.plans import (
     retraining,
     scoring,
     service,
+    serving,
     validation,
 )
 from shelfcast.streaming import monitoring as monitoring_streams
@@ -35,6 +36,7 @@ MODULES = (
     evaluation,
     release,
     scoring,
+    serving,
     logs,
     monitoring,
     retraining,

@@ -105,6 +105,10 @@ class Distributions:
         buckets = _with_bucket(lookup.join(values.dropna(subset="token"))).groupBy(*FEATURE, *BUCKET)
         return cls(lookup, buckets.agg(F.sum("count").alias("count")))
 
+    def with_counts(self, counts: DataFrame) -> Distributions:
+        """The same distributions, reading their counts from a stored copy."""
+        return Distributions(self._lookup, counts)
+
     def _numeric(self) -> DataFrame:
         """Per numeric feature: ``reference_counts``, from the null bin to the highest."""
         bins = self.counts.dropna(subset="bin_no").groupBy(*FEATURE).agg(_bin_counts().alias("reference_counts"))

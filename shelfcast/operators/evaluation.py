@@ -155,11 +155,14 @@ def worst_skus(errors: DataFrame, group: Sequence[str] = (TRIAL, FOLD), count: i
     return worst.select(group[0], "rank_no", *totals.columns[1:])
 
 
-def experiment_comparison(board: DataFrame) -> DataFrame:
-    """All experiments of a ``leaderboard`` in one report. Of a single holdout, only each family's best is shown."""
+def experiment_comparison(board: DataFrame, trials: DataFrame) -> DataFrame:
+    """All experiments of a ``leaderboard`` in one report. Of a single holdout, only each family's best is shown.
+
+    Only the highest experiment in ``trials`` can name the final candidate, so there is none until it has scores.
+    """
     holdout = F.col("fold_count") == 1
     shown = board.where(~holdout | (F.col("family_rank") == 1))
-    latest = shown.agg(F.max("experiment")).scalar()
+    latest = trials.agg(F.max("experiment")).scalar()
     decision = first_match(
         {"historical_record": F.col("experiment") < latest, "final_candidate": F.col("is_candidate")},
         "reference_or_rejected",

@@ -97,7 +97,7 @@ def worst_skus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def experiment_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish all experiments as one CSV and JSON report, each against its own baseline, naming the final candidate."""
-    report = evaluation.experiment_comparison(materialize(_leaderboard(spark, data_dir))).orderBy(TRIAL)
+    report = evaluation.experiment_comparison(_leaderboard(spark, data_dir), _trials(spark, data_dir)).orderBy(TRIAL)
     with output_folder(spark, output_dir).publish() as edition:
         return edition.write_report("experiment_comparison", report)
 

@@ -93,7 +93,7 @@ EXPERIMENT_COMPARISON = f"""
 SELECT trial_no, experiment, trial_id, params_json,
        CASE WHEN fold_count = 1 THEN 'single_holdout' ELSE 'expanding_folds' END AS protocol,
        mae, CASE WHEN fold_count > 1 THEN mae_std END AS mae_std, rmse, wape, improvement_vs_baseline_pct,
-       CASE WHEN experiment < max(experiment) OVER () THEN 'historical_record'
+       CASE WHEN experiment < (SELECT max(experiment) FROM backtest_trials) THEN 'historical_record'
             WHEN is_candidate THEN 'final_candidate' ELSE 'reference_or_rejected' END AS decision
 FROM ({TRIAL_LEADERBOARD}) JOIN backtest_trials USING (trial_no, experiment, trial_id)
 WHERE fold_count > 1 OR trial_no IN (SELECT trial_no FROM ({BEST_PER_FAMILY}))"""

@@ -5,20 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.operators import cleaning, fingerprint, panel
 from shelfcast.operators.checks import require_empty
-from shelfcast.session import materialize
+from shelfcast.operators.lookup import Lookup
+from shelfcast.operators.panel import DAY, ORIGIN, SKU, TARGET, UNITS
+from shelfcast.plans import validation
+from shelfcast.plans.preparation import stored_panels, write_dense_panels
+from shelfcast.session import in_parallel, materialize
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources import workbooks
-from shelfcast.sources.folders import output_folder
+from shelfcast.sources.folders import Folder, output_folder
 from shelfcast.sources.tables import read_table
 
-__all__ = ["workbook_intake_audit", "ingest_workbook_archives"]
+__all__ = ["workbook_intake_audit", "ingest_workbook_archives", "restate_panel_from_deliveries"]
 
 
 def workbook_intake_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Tell for each delivered archive whether it can be loaded, and if not, why."""
     archives = read_table(spark, data_dir, "workbook_archives")
-    return workbooks.verdicts(workbooks.unpack(archives, settings.workbook_name))
+    return workbooks.verdicts(workbooks.unpack(archives, settings.workbook_name, with_lines=False))
 
 
 def ingest_workbook_archives(
@@ -38,3 +43,61 @@ def ingest_workbook_archives(
         edition.write_table("refused_archives", refused)
         lines = edition.write_table("invoice_lines.parquet", workbooks.invoice_lines(unpacked))
     return lines.drop(*workbooks.DESCRIPTIVE_COLUMNS)
+
+
+def restate_panel_from_deliveries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Fold the delivered workbooks into the stored demand panel, and list every day and label they add or revise.
+
+    The ``panels`` of the invoice lines are built once. Each ``restated`` edition adds all distinct
+    deliveries to those, never to an earlier restatement, so none can count twice. Its labels are
+    recomputed by another route before it is published.
+    """
+    output, archives = output_folder(spark, output_dir), read_table(spark, data_dir, "workbook_archives")
+    old, digests = in_parallel(
+        spark,
+        lambda: stored_panels(spark, data_dir, output, settings),
+        lambda: fingerprint.digests({"workbook_archives": archives}),
+    )
+
+    def restate(edition: Folder) -> None:
+        sold = old.read_table("daily_panel").where(F.col(UNITS) > 0)
+        both = sold.unionByName(panel.daily_sales(_delivered_lines(edition, archives, settings)).drop("line_count"))
+        daily = materialize(both.groupBy(SKU, DAY).agg(F.sum(UNITS).alias(UNITS)))
+        write_dense_panels(edition, daily, daily.agg(F.max(DAY)).first()[0], settings)
+        labelled = edition.read_table("labelled_panel")
+        validation.write_validation(edition, edition.read_table("daily_panel"), labelled, settings)
+        validation.require_passed(edition)
+        edition.write_table("changes", _changes(labelled, old.read_table("labelled_panel")))
+
+    inputs = {**old.read_document("inputs"), **digests, "workbook_name": settings.workbook_name}
+    return (output / "restated").resume(inputs, restate).read_table("changes")
+
+
+def _delivered_lines(edition: Folder, archives: DataFrame, settings: Settings) -> DataFrame:
+    """The cleaned lines of the distinct archives. Resent and refused archives and invalid lines are set aside."""
+    contents = materialize(archives.select("archive_id", F.sha2("zip_bytes", 256).alias("content")).dropna())
+    firsts = contents.groupBy("content").agg(F.min("archive_id").alias("archive_id"))
+    resent = contents.join(firsts, "archive_id", "left_anti").select("archive_id", F.lit("resent").alias("outcome"))
+    repeats = Lookup(resent, ["archive_id"])
+    distinct = repeats.join(archives, "left").where(F.isnull("outcome"))
+    unpacked = materialize(workbooks.unpack(distinct, settings.workbook_name))
+    refused = workbooks.verdicts(unpacked).where(F.col("outcome") != "accepted")
+    cleaned = cleaning.clean_lines(workbooks.invoice_lines(unpacked), settings.non_product_codes)
+    if settings.strict:
+        require_empty(refused, "some archives cannot be loaded")
+        require_empty(cleaning.invalid_lines(cleaned), "some delivered lines are invalid")
+    edition.write_tables(
+        refused_archives=refused.unionByName(repeats.table, allowMissingColumns=True),
+        quarantine=cleaning.invalid_lines(cleaned),
+    )
+    return cleaned
+
+
+def _changes(new: DataFrame, old: DataFrame) -> DataFrame:
+    before = old.select(SKU, ORIGIN, F.struct(UNITS, TARGET).alias("old"))
+    changed = new.join(before, [SKU, ORIGIN], "left").where(~F.struct(UNITS, TARGET).eqNullSafe(F.col("old")))
+    kind = F.when(F.isnull("old"), "added").otherwise("revised").alias("change_kind")
+    old_values = (F.col("old")[name].alias(f"old_{name}") for name in (UNITS, TARGET))
+    return changed.select(SKU, ORIGIN, kind, UNITS, TARGET, *old_values)

@@ -15,7 +15,7 @@ from shelfcast.operators.panel import ORIGIN, SKU, TARGET
 from shelfcast.plans.preparation import stored_daily_sales
 from shelfcast.session import in_parallel, materialize
 from shelfcast.settings import DEFAULTS, Settings
-from shelfcast.sources.folders import Folder, output_folder
+from shelfcast.sources.folders import Folder, output_folder, stored
 from shelfcast.sources.tables import read_table
 
 __all__ = [
@@ -57,8 +57,8 @@ def _refused(judged: DataFrame) -> DataFrame:
 
 def _unseen(rows: DataFrame, output: Folder, name: str) -> DataFrame:
     """The rows whose request and row no earlier run has added to the named table."""
-    stored = output.read_appended(name)
-    return rows if stored is None else rows.join(stored, KEY, "left_anti")
+    earlier = output.read_appended(name)
+    return rows if earlier is None else rows.join(earlier, KEY, "left_anti")
 
 
 def ingest_prediction_log(
@@ -69,16 +69,19 @@ def ingest_prediction_log(
     Appends the new ones to ``observations``, and publishes the refused lines as ``quarantine``.
     """
     output = output_folder(spark, output_dir)
-    checked = materialize(observations.check_log(read_table(spark, data_dir, "prediction_log")))
-    judged = materialize(observations.with_verdict(checked, KEY))
+    log = read_table(spark, data_dir, "prediction_log")
+    checked = stored(observations.check_log(log).select("line_no", *KEY, "event_time", "fault"))
+    verdicts = stored(observations.with_verdict(checked, KEY))
+    # Only the narrow verdicts are kept in between; each line's features are written once, where they end up.
+    judged = verdicts.join(log.drop(*KEY), "line_no")
     if settings.strict:
-        require_empty(_refused(judged), "the prediction log has unusable lines")
-        if judged.isEmpty():
+        require_empty(_refused(verdicts), "the prediction log has unusable lines")
+        if verdicts.isEmpty():
             raise DataQualityError("the prediction log is empty")
     added = _unseen(_accepted(judged).select(*OBSERVATION_COLUMNS), output, "observations")
     with output.publish() as edition:
         edition.write_tables(observations=added, quarantine=_refused(judged))
-    return judged.select("line_no", *KEY, "event_time", "verdict")
+    return verdicts
 
 
 def ingest_delayed_labels(
@@ -91,8 +94,8 @@ def ingest_delayed_labels(
     """
     output = output_folder(spark, output_dir)
     logged = read_observations(spark, data_dir)
-    matched = materialize(observations.match_labels(read_labels(spark, data_dir), logged, settings.horizon_days))
-    judged = materialize(observations.with_verdict(matched, ["observation_no"]).drop("observation_no"))
+    matched = stored(observations.match_labels(read_labels(spark, data_dir), logged, settings.horizon_days))
+    judged = observations.with_verdict(matched, ["observation_no"]).drop("observation_no")
     if settings.strict:
         require_empty(_refused(judged), "some labels are unusable")
     added = _unseen(_accepted(judged).select(*LABEL_COLUMNS), output, "labels")

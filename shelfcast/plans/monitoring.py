@@ -17,7 +17,7 @@ from shelfcast.operators.ranking import exact_quantiles
 from shelfcast.plans.logs import read_labels, read_observations, read_outcomes
 from shelfcast.session import in_parallel, materialize
 from shelfcast.settings import DEFAULTS, Settings, to_document
-from shelfcast.sources.folders import Folder, output_folder
+from shelfcast.sources.folders import Folder, output_folder, stored
 from shelfcast.sources.tables import read_table
 
 __all__ = [
@@ -51,12 +51,12 @@ class Traffic:
         labels = read_labels(spark, data_dir)
         logged, digests = in_parallel(
             spark,
-            lambda: materialize(observations.first_observations(observations.check_log(log))),
+            lambda: stored(observations.first_observations(observations.check_log(log)), ["log_name"]),
             lambda: fingerprint.digests({"prediction_log": log, "delayed_labels": labels}),
         )
         labelled, identities = in_parallel(
             spark,
-            lambda: materialize(observations.with_labels(logged.drop("features"), labels, settings.horizon_days)),
+            lambda: stored(observations.with_labels(logged.drop("features"), labels, settings.horizon_days)),
             lambda: materialize(observations.identities(logged, settings.monitoring.real_data_kinds)),
         )
         return cls(logged, labelled, identities, digests)
@@ -83,14 +83,14 @@ class DriftReference:
         distributions = Distributions.of(traffic.observations.where(is_reference()))
         with output.publish() as edition:
             edition.write_document("evidence", traffic.evidence(settings))
-            stored = edition.write_tables(
+            tables = edition.write_tables(
                 accuracy=accuracy,
                 identities=identities,
                 features=distributions.features,
                 counts=distributions.counts,
                 problems=alerts.reference_problems(accuracy, identities),
             )
-        return cls(stored["accuracy"], stored["identities"], Distributions(stored["features"], stored["counts"]))
+        return cls(tables["accuracy"], tables["identities"], distributions.with_counts(tables["counts"]))
 
     @classmethod
     def load(cls, output: Folder) -> DriftReference:
@@ -128,7 +128,8 @@ def approx_drift_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _window_counts(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[Distributions, DataFrame]:
-    logged = materialize(read_observations(spark, data_dir).select(VERSION, "log_name", "event_time", "features"))
+    needed = read_observations(spark, data_dir).select(VERSION, "log_name", "event_time", "features")
+    logged = stored(needed, ["log_name"])
     distributions, live = in_parallel(
         spark, lambda: Distributions.of(logged.where(is_reference())), lambda: _windowed(logged, settings)
     )

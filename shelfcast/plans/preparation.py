@@ -118,9 +118,15 @@ def _write_panels(edition: Folder, cleaned: DataFrame, settings: Settings, expor
     if not summary["labelled_rows"]:
         raise DataQualityError(f"the sales span less than the horizon of {settings.horizon_days} days")
     edition.write_document("preparation_summary", summary)
+    write_dense_panels(edition, cleaning.sales(totals), summary["last_sale_date"], settings, export_csv)
 
+
+def write_dense_panels(
+    edition: Folder, daily: DataFrame, last_day: date, settings: Settings, export_csv: bool = False
+) -> None:
+    """Write the ``daily_panel`` and ``labelled_panel`` of daily sales, in SKU and date order."""
     # Ordering the SKUs while the table is still sparse orders the files without shuffling a dense row.
-    dense = panel.densify(cleaning.sales(totals).repartitionByRange(SKU), F.lit(summary["last_sale_date"]))
+    dense = panel.densify(daily.repartitionByRange(SKU), F.lit(last_day))
     panels = {
         "daily_panel": dense.select(SKU, DAY, UNITS).sortWithinPartitions(SKU, DAY),
         "labelled_panel": panel.with_labels(dense, settings.horizon_days).sortWithinPartitions(SKU, ORIGIN),
@@ -151,14 +157,19 @@ def write_validated_splits(
     return SplitStore.write(edition, rows, settings.features.names, {**sources, **digests}, panel_counts)
 
 
-def run_preparation(spark: SparkSession, data_dir: str, output: Folder, settings: Settings) -> SplitStore:
-    """Panels, their validation and the splits, in turn. A stage whose inputs are unchanged is not run again."""
+def stored_panels(spark: SparkSession, data_dir: str, output: Folder, settings: Settings) -> Folder:
+    """The output folder's edition of the panels of these very lines and settings, built now if there is none."""
     lines = read_table(spark, data_dir, "invoice_lines")
     inputs = fingerprint.digests({"invoice_lines": lines})
     inputs["settings"] = settings.digest("strict", *validation.PREPARATION_SECTIONS)
     cleaned = cleaning.clean_lines(lines, settings.non_product_codes)
+    return (output / "panels").resume(inputs, lambda edition: _write_panels(edition, cleaned, settings))
 
-    panels = (output / "panels").resume(inputs, lambda edition: _write_panels(edition, cleaned, settings))
+
+def run_preparation(spark: SparkSession, data_dir: str, output: Folder, settings: Settings) -> SplitStore:
+    """Panels, their validation and the splits, in turn. A stage whose inputs are unchanged is not run again."""
+    panels = stored_panels(spark, data_dir, output, settings)
+    inputs = panels.read_document("inputs")
     daily = panels.read_table("daily_panel", DAILY_PANEL)
     labelled = panels.read_table("labelled_panel", LABELLED_PANEL)
     checked = (output / "validation").resume(

@@ -26,13 +26,22 @@ from shelfcast.settings import DEFAULTS, Settings, to_document
 from shelfcast.sources.folders import Folder, output_folder
 from shelfcast.sources.tables import find_table, read_table, small_table
 
-__all__ = ["embargo_split", "retrain_challenger", "daily_monitoring_run"]
+__all__ = ["mature_retrain_trigger", "embargo_split", "retrain_challenger", "daily_monitoring_run"]
 
 RUN_STATUS = f"""{VERSION} string, live_rows bigint, run_status string, window_count int, alert_windows int,
     last_streak int, retrain_trigger boolean"""
 _COMPARISON = f"{VERSION} string, fit_mae double, champion_mae double, challenger_mae double, challenger_wins boolean"
 
 
+def mature_retrain_trigger(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Judge each version's retraining trigger at its newest week with enough labels, which later weeks do not clear."""
+    policy, traffic = settings.monitoring, Traffic.read(spark, data_dir, settings)
+    reference = materialize(alerts.reference_accuracy(traffic.labelled, policy))
+    live = alerts.live_windows(traffic.labelled, alerts.window_anchors(traffic.labelled), policy)
+    streaks = alerts.with_streaks(alerts.window_accuracy(live, policy), reference, policy)
+    return alerts.mature_triggers(traffic.identities, reference, streaks, policy)
+
+
 def embargo_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Split labelled live observations into training and holdout rows, with a horizon's embargo between them."""
     outcomes = materialize(read_outcomes(spark, data_dir, settings))
@@ -136,14 +145,14 @@ def daily_monitoring_run(
 
     Publishes a ``report``, with ``alerts.jsonl`` only if there are any, and ``challengers`` for the
     triggered versions. Until there is a log and a drift reference, it only notes in ``pending`` what it awaits.
+    Without a service log, or without the registry that retraining needs, the report itself is ``pending``.
     """
     output = output_folder(spark, output_dir)
     awaited = [] if find_table(spark, data_dir, "prediction_log") else ["prediction_log"]
     if reference_dir and output_folder(spark, reference_dir).latest() is None:
         awaited.append("drift_reference")
     if awaited:
-        with (output / "pending").publish() as edition:
-            edition.write_document("summary", {"status": "pending", "awaited": awaited})
+        (output / "pending").publish_document("summary", {"status": "pending", "awaited": awaited})
         return small_table(spark, [], RUN_STATUS)
 
     previous = (output / "report").latest()
@@ -162,11 +171,18 @@ def daily_monitoring_run(
         alert_count, due_count = in_parallel(spark, raised.count, due.count)
         if alert_count:
             edition.write_json_lines("alerts", raised)
-        if due_count:
-            bundles = read_table(spark, data_dir, "model_bundles", optional=True)
+        needed = ["service_log", "model_bundles"] if due_count else ["service_log"]
+        awaited = [name for name in needed if not find_table(spark, data_dir, name)]
+        if due_count and "model_bundles" not in awaited:
             with (output / "challengers").publish() as challengers:
-                _train_challengers(challengers, traffic, due, bundles, settings)
-        summary = {"status": "checked", **label_counts, "alerts": alert_count, "triggered_versions": due_count}
+                _train_challengers(challengers, traffic, due, read_table(spark, data_dir, "model_bundles"), settings)
+        summary = {
+            "status": "pending" if awaited else "checked",
+            "awaited": awaited,
+            **label_counts,
+            "alerts": alert_count,
+            "triggered_versions": due_count,
+        }
         edition.write_document("summary", summary)
     return status
 

@@ -1,7 +1,7 @@
 """The fixed results of ``plans.retraining`` under default settings, restated in DuckDB SQL."""
 
 from shelfcast.plans.logs_sql import LABELLED_OBSERVATIONS, OBSERVATION_IDENTITY, REPLAYED_OBSERVATIONS
-from shelfcast.plans.monitoring_sql import DRIFT_CHECK
+from shelfcast.plans.monitoring_sql import DRIFT_CHECK, WINDOW_ACCURACY, WINDOW_STREAKS
 from shelfcast.plans.scoring_sql import FIELDS_OF_RECORDS
 
 SPLIT_OBSERVATIONS = f"""
@@ -39,6 +39,21 @@ SELECT model_version, live_rows,
        coalesce(last_streak >= 2, false) AS retrain_trigger
 FROM versions LEFT JOIN findings USING (model_version) WHERE live_rows > 0"""
 
+MATURE_RETRAIN_TRIGGER = f"""
+WITH status AS (SELECT model_version, run_status FROM ({DAILY_MONITORING_RUN})),
+windows AS (
+    SELECT *, max(window_no) FILTER (labelled_rows >= 30) OVER (PARTITION BY model_version) AS judged
+    FROM ({WINDOW_STREAKS}) JOIN status USING (model_version) WHERE run_status = 'checked'
+),
+findings AS (
+    SELECT model_version, max(usual.mae) AS reference_mae, max(judged) AS judged_window,
+           max(windows.mae) FILTER (windows.window_no = judged) AS judged_mae,
+           (count(*) FILTER (windows.window_no > coalesce(judged, -1)))::INT AS pending_windows,
+           coalesce(max(streak) FILTER (windows.window_no = judged), 0) AS streak
+    FROM windows JOIN ({WINDOW_ACCURACY}) usual USING (model_version) WHERE usual.window_no = -1 GROUP BY model_version
+)
+SELECT *, coalesce(streak >= 2, false) AS retrain_trigger FROM status LEFT JOIN findings USING (model_version)"""
+
 # The columns of a retraining that do not depend on the fitted challenger.
 RETRAINING_OUTCOMES = f"""
 WITH split AS ({SPLIT_OBSERVATIONS}),

@@ -1,4 +1,4 @@
-"""Invoice lines from deliveries of zipped workbooks, or from sheets exported as tables.
+"""Invoice lines from deliveries of zipped workbooks.
 
 Spark spreads the archives over tasks. Python only unpacks cells; typing and cleaning are Spark
 expressions. An archive is the unit of work, because a compressed sheet cannot be split.
@@ -12,7 +12,7 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from decimal import Decimal
-from functools import partial, reduce
+from functools import partial
 from itertools import islice
 from xml.etree.ElementTree import ParseError
 from zipfile import BadZipFile, ZipFile
@@ -27,7 +27,6 @@ from shelfcast.functions.numbers import plain_decimal
 from shelfcast.functions.text import normalize_sku, strip
 from shelfcast.operators.cleaning import REQUIRED_COLUMNS
 from shelfcast.sources import xlsx
-from shelfcast.sources.tables import require_columns
 
 # Header spellings, lower-cased and reduced to letters and digits, and the columns they stand for.
 HEADER_ALIASES = {
@@ -85,13 +84,16 @@ def match_headers(headers: Iterable[tuple[int | str, object]]) -> dict[str, int
     return places
 
 
-def unpack(archives: DataFrame, workbook_name: str | None) -> DataFrame:
+def unpack(archives: DataFrame, workbook_name: str | None, with_lines: bool = True) -> DataFrame:
     """Open every archive once. ``verdicts`` and ``invoice_lines`` pick their rows from the result.
 
-    Without a ``workbook_name``, each delivery is taken to be a bare workbook.
+    Without a ``workbook_name``, each delivery is taken to be a bare workbook. An archive costs far more
+    to parse than to move, so archives are dealt out evenly however they were stored.
     """
-    unpack_batches = partial(_unpack_batches, workbook_name=workbook_name and workbook_name.lower())
-    return archives.select("archive_id", "zip_bytes").mapInArrow(unpack_batches, from_arrow_schema(_UNPACKED))
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = archives.select("archive_id", "zip_bytes").repartition(tasks, "archive_id")
+    unpack_batches = partial(_unpack_batches, workbook_name and workbook_name.lower(), with_lines)
+    return dealt.mapInArrow(unpack_batches, from_arrow_schema(_UNPACKED))
 
 
 def verdicts(unpacked: DataFrame) -> DataFrame:
@@ -104,19 +106,6 @@ def invoice_lines(unpacked: DataFrame) -> DataFrame:
     return _typed(unpacked.where(F.isnull("outcome"))).select("archive_id", "source_sheet", "sheet_row", *LINE_COLUMNS)
 
 
-def union_sheets(sheets: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack sheets that are already tables, whatever their headers' spelling and order, as typed lines."""
-
-    def aligned(name: str, sheet: DataFrame) -> DataFrame:
-        places = match_headers(zip(sheet.columns, sheet.columns))
-        require_columns(places, REQUIRED_COLUMNS, f"sheet {name!r}")
-        cells = {column: sheet[f"`{places[column]}`"] if column in places else F.lit(None) for column in LINE_COLUMNS}
-        texts = (cell.cast("string").alias(column) for column, cell in cells.items())
-        return sheet.select(F.lit(name).alias("source_sheet"), *texts, F.lit(None).cast("double").alias("date_serial"))
-
-    return _typed(reduce(DataFrame.unionByName, (aligned(*sheet) for sheet in sheets.items())))
-
-
 def _typed(cells: DataFrame) -> DataFrame:
     text = {column: strip(F.col(column)) for column in LINE_COLUMNS}
     typed = {
@@ -131,15 +120,17 @@ def _typed(cells: DataFrame) -> DataFrame:
     return cells.withColumns(typed).drop("date_serial")
 
 
-def _unpack_batches(batches: Iterator[pa.RecordBatch], workbook_name: str | None) -> Iterator[pa.RecordBatch]:
+def _unpack_batches(
+    workbook_name: str | None, with_lines: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for archive_id, content in zip(batch["archive_id"].to_pylist(), batch["zip_bytes"]):
-            verdict, lines = _open_archive(archive_id, content.as_py() or b"", workbook_name)
+            verdict, lines = _open_archive(archive_id, content.as_py() or b"", workbook_name, with_lines)
             yield pa.RecordBatch.from_pylist([{"archive_id": archive_id, "absent_columns": [], **verdict}], _UNPACKED)
             yield from lines
 
 
-def _open_archive(archive_id: int, content: bytes, workbook_name: str | None) -> _Opened:
+def _open_archive(archive_id: int, content: bytes, workbook_name: str | None, with_lines: bool) -> _Opened:
     try:
         if workbook_name:
             archive = ZipFile(io.BytesIO(content))
@@ -150,12 +141,12 @@ def _open_archive(archive_id: int, content: bytes, workbook_name: str | None) ->
     except _DAMAGE:
         return {"outcome": "unreadable_archive"}, []
     try:
-        return _open_workbook(archive_id, ZipFile(io.BytesIO(content)))
+        return _open_workbook(archive_id, ZipFile(io.BytesIO(content)), with_lines)
     except _DAMAGE:
         return {"outcome": "unreadable_workbook"}, []
 
 
-def _open_workbook(archive_id: int, workbook: ZipFile) -> _Opened:
+def _open_workbook(archive_id: int, workbook: ZipFile, with_lines: bool) -> _Opened:
     """Lines are held back until the last sheet has passed, because one bad sheet refuses them all."""
     sheet_count = 0
     absent = set()
@@ -165,7 +156,7 @@ def _open_workbook(archive_id: int, workbook: ZipFile) -> _Opened:
         number, cells = next(rows, (None, {}))
         places = match_headers(sorted(cells.items())) if number == 1 else {}
         absent.update(set(REQUIRED_COLUMNS) - set(places))
-        lines = ({"archive_id": archive_id, "source_sheet": name, **_line(*row, places)} for row in rows)
+        lines = ({"archive_id": archive_id, "source_sheet": name, **_line(*row, places)} for row in rows if with_lines)
         while chunk := list(islice(lines, _BATCH_ROWS)):
             batches.append(pa.RecordBatch.from_pylist(chunk, _UNPACKED))
     if not sheet_count:

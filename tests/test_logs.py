@@ -66,6 +66,11 @@ def test_json_lines_and_csv_are_numbered_in_file_order(spark, data):
     assert by_key(logs.join_delayed_labels(spark, data), "prediction", "actual") == {1: 5}
 
 
+def test_a_quoted_line_break_does_not_tear_a_csv_row(spark, data):
+    (data / "delayed_labels.csv").write_text('request_id,row_index,actual,observed_at\n"a\nb",0,5,soon\nc,1,6,late\n')
+    assert by_key(logs.read_labels(spark, data), "line_no", "request_id", "actual") == {1: ("a\nb", 5), 2: ("c", 6)}
+
+
 def test_the_first_mature_label_stays_and_late_ones_are_added(spark, data, out):
     traffic = Traffic()
     traffic.line("a")

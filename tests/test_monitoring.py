@@ -17,6 +17,7 @@ def scenario(tmp_path_factory):
     traffic.weeks("degrading", [0, 0, 0, 15, 15], per_day=40)
     traffic.weeks("unlike its bundle", [0, 8, 8, 8])
     traffic.weeks("little data", [0, 8, 8], per_day=5)
+    traffic.weeks("wordy", [0, 8, 8, 8], features='{"lag": "high"}')
     traffic.weeks("labels pending", [0, 8, 8, None])
     traffic.weeks("slightly worse", [1, 2.9, 2.9])
     traffic.weeks("demo", [0, 8, 8], data_kind="synthetic_demo_only")
@@ -47,6 +48,7 @@ def test_only_an_ongoing_streak_of_a_checked_version_triggers(spark, monitored):
         "degrading": ("checked", 2, True),
         "unlike its bundle": ("checked", 3, True),
         "little data": ("checked", 2, True),
+        "wordy": ("checked", 3, True),
         "labels pending": ("checked", 0, False),
         "slightly worse": ("checked", 0, False),
         "paused": ("checked", 1, False),
@@ -65,6 +67,14 @@ def test_the_trigger_can_look_past_windows_that_await_their_labels(spark, monito
         assert alerts.degraded_runs(streaks, policy).first().calls_for_retraining == mature_only
 
 
+def test_the_mature_trigger_is_judged_at_the_newest_labelled_week(spark, scenario):
+    result = retraining.mature_retrain_trigger(spark, scenario)
+    found = by_key(result, *result.columns)
+    assert found["labels pending"] == ("checked", 0, 1, 8, 1, 2, True)
+    assert found["paused"] == ("checked", 0, 2, 8, 0, 1, False)
+    assert found["demo"] == ("not_real_data", None, None, None, None, None, False)
+
+
 def test_alerts_tell_data_drift_from_concept_drift(spark, scenario, monitored):
     report = latest(spark, monitored / "report")
     windows = report.read_table("windows")
@@ -97,6 +107,7 @@ def test_a_challenger_learns_the_new_demand_and_is_saved_for_review(spark, scena
         "degrading": ("trained", 600, 240),
         "unlike its bundle": ("replay_mismatch", 180, 100),
         "little data": ("too_few_rows", 20, 15),
+        "wordy": ("non_numeric_features", 180, 100),
     }
     (name,) = (name for name in challengers.names() if name.startswith("challenger-"))
     review = (challengers / name).read_document("review")
@@ -138,6 +149,15 @@ def test_the_daily_run_waits_for_its_inputs_and_then_counts_new_labels(spark, da
     report = latest(spark, out / "report")
     assert report.read_document("summary").items() >= {"labels": 280, "new_labels": 80, "alerts": 0}.items()
     assert not (report / "alerts.jsonl").exists() and not (out / "challengers").exists()
+    assert report.read_document("summary").items() >= {"status": "pending", "awaited": ["service_log"]}.items()
+
+
+def test_retraining_is_pending_without_a_registry(spark, data, out):
+    traffic = Traffic()
+    traffic.weeks("1", [0, 8, 8])
+    retraining.daily_monitoring_run(spark, write_tables(data, **traffic.tables(), service_log=[]), out)
+    summary = latest(spark, out / "report").read_document("summary")
+    assert (summary["status"], summary["awaited"], summary["triggered_versions"]) == ("pending", ["model_bundles"], 1)
 
 
 @pytest.fixture

@@ -5,6 +5,11 @@ import re
 import pytest
 
 from shelfcast.jobs import JOBS
+from shelfcast.operators import receipts
+from shelfcast.plans import monitoring
+from shelfcast.settings import DEFAULTS
+from shelfcast.sources import workbooks
+from shelfcast.sources.tables import read_table
 from tests.support import final_plan
 
 
@@ -29,6 +34,23 @@ def test_log_lines_are_parsed_once_and_reduced_before_the_shuffle(spark, tiny):
     assert plan.count("from_json") == 1 and "partial_min_by" in plan
 
 
+def test_the_log_is_cut_to_the_expected_requests_before_its_features_are_shuffled(spark, tiny):
+    expected = receipts.receipt_rows(read_table(spark, tiny, "client_receipts"))
+    plan = final_plan(receipts.reconcile(expected, read_table(spark, tiny, "prediction_log")))
+    assert "Exchange" not in plan[plan.rindex("BroadcastHashJoin") : plan.index("prediction_log.parquet")]
+
+
+def test_monitoring_steps_read_only_their_columns_and_their_part_of_the_log(spark, tiny):
+    logged = monitoring.Traffic.read(spark, tiny, DEFAULTS).observations
+    plan = final_plan(logged.where("log_name = 'reference'").select("model_version"))
+    assert "PartitionFilters: [isnotnull(log_name" in plan and "ReadSchema: struct<model_version:string>" in plan
+
+
+def test_the_workbook_audit_hands_spark_nothing_but_verdicts(spark, tiny):
+    archives = read_table(spark, tiny, "workbook_archives")
+    assert workbooks.unpack(archives, DEFAULTS.workbook_name, with_lines=False).count() == archives.count()
+
+
 @pytest.mark.parametrize(
     ("name", "operator"),
     [

@@ -8,8 +8,7 @@ import pytest
 from shelfcast.errors import DataQualityError
 from shelfcast.plans import intake, preparation
 from shelfcast.settings import Settings
-from shelfcast.sources import workbooks
-from tests.support import by_key, day, frame, latest, write_tables
+from tests.support import by_key, day, latest, write_tables
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -137,12 +136,27 @@ def test_delivered_files_go_straight_on_to_preparation(spark, data, out, workboo
     assert preparation.dense_daily_panel(spark, out).collect() == [("1001", day("2011-01-01"), 6)]
 
 
-def test_exported_sheets_are_stacked_by_header(spark):
-    schema = "`Invoice No.` string, StockCode double, quantity int, `Invoice Date` string, `Customer ID` int"
-    sheet = frame(spark, schema, [(" 1", 10.0, 2, "2011-01-02 03:04:05", 77)])
-    stacked = workbooks.union_sheets({"a": sheet, "b": sheet.select(*(f"`{name}`" for name in sheet.columns[::-1]))})
+def test_deliveries_revise_and_extend_the_panel_once_however_often_they_are_sent(spark, data, out):
+    def archive(*lines):
+        return zipped({"ledger.xlsx": workbook({"sales": dict(enumerate([HEADER, *lines], 1))})})
 
-    line = ("1", "10", 2.0, datetime(2011, 1, 2, 3, 4, 5), None, None, "77", None)
-    assert sorted(stacked.collect()) == [("a", *line), ("b", *line)]
-    with pytest.raises(DataQualityError, match="sku_id"):
-        workbooks.union_sheets({"a": sheet.drop("StockCode")})
+    delivery = archive(["9", "A", 4, "2020-01-03 10:00:00"], ["9", "N", 1, "2020-01-11 10:00:00"], ["9", "A", "many"])
+    archives = [(1, "first.zip", delivery), (2, "resent.zip", delivery), (3, "lost.zip", None)]
+    archives.append((4, "earlier.zip", archive(["8", "A", 2, "2019-12-31 10:00:00"])))
+    lines = [("1", "A", None, 1.0, datetime(2020, 1, number)) for number in (1, 10)]
+    write_tables(data, invoice_lines=lines, workbook_archives=archives)
+
+    for _ in range(2):
+        changes = intake.restate_panel_from_deliveries(spark, data, out)
+
+    assert {row.forecast_origin_date.day: row[2:] for row in changes.collect()} == {
+        31: ("added", 2, 5, None, None),
+        1: ("revised", 1, 4, 1, 0),
+        2: ("revised", 0, 4, 0, 0),
+        3: ("revised", 4, 1, 0, 1),
+        4: ("added", 0, 1, None, None),
+    }
+    restated = latest(spark, out / "restated")
+    refused = by_key(restated.read_table("refused_archives"), "archive_id", "outcome")
+    assert refused == {2: "resent", 3: "unreadable_archive"}
+    assert restated.read_table("quarantine").count() == 1 and len(list((out / "restated").iterdir())) == 1
