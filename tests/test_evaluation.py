@@ -5,9 +5,10 @@ import numpy as np
 import pytest
 
 from shelfcast.errors import DataQualityError, ModelError
+from shelfcast.operators import gates
 from shelfcast.plans import evaluation, evaluation_sql, service, service_sql
 from shelfcast.settings import DEFAULTS, Settings
-from tests.support import assert_same_rows, by_key, day, latest, run_sql, write_tables
+from tests.support import assert_same_rows, by_key, day, frame, latest, run_sql, write_tables
 
 # Fold errors by trial number; trial 1 is the baseline.
 FOLD_ERRORS = {
@@ -90,6 +91,17 @@ def test_promotion_needs_both_gates_and_no_loss_to_a_ready_champion(spark, backt
     assert decisions == {name: decision for name, (*_, decision) in cases.items()}
 
 
+def test_a_backtest_on_other_rows_cannot_unseat_the_champion(spark):
+    versions = [("old", None, None, 1), ("new", "old", None, 2)]
+    registry = frame(spark, "model_version string, champion_version string, stage string, trial_no long", versions)
+    schema = "trial_no long, fold string, row_count long, mae double, first_origin date, last_origin date"
+    folds = frame(spark, schema, [(1, "f", 10, 5.0), (2, "f", 9, 1.0)])
+    quality = registry.selectExpr("trial_no", "true AS passed")
+    benchmarks = registry.selectExpr("model_version", "true AS passed", "0 AS finished_at", "0 AS load_test_id")
+    review = gates.promotion_review(registry, folds, quality, benchmarks, DEFAULTS.gates)
+    assert by_key(review, "model_version", "decision") == {"old": "eligible", "new": "different_folds"}
+
+
 @pytest.mark.parametrize("name", ["trial_leaderboard", "fold_wins", "prediction_parity", "backtest_reproducibility"])
 def test_ties_and_missing_folds_give_the_rows_of_the_sql(spark, backtests, name):
     expected = run_sql(backtests, getattr(evaluation_sql, name.upper()))
