@@ -16,20 +16,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     the links never grow in number, and they are grouped by their larger end only, so a root's many
     links never meet in one task.
     """
-    edges = _oriented(links, *map(F.col, links.columns), moved=F.lit(True))
-    while not edges.where("moved").isEmpty():
+    edges = _oriented(links, *map(F.col, links.columns))
+    while not _are_stars(edges):
         parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
         joined = edges.join(parents, "node").join(parents.toDF("root", "beyond"), "root", "left")
-        leads_to_parent = F.col("root") == F.col("parent")
-        edges = _oriented(
-            joined,
-            F.when(leads_to_parent, F.col("node")).otherwise(F.col("parent")),
-            F.coalesce("beyond", "root"),
-            moved=~leads_to_parent | F.col("beyond").isNotNull(),
-        )
-    return edges.drop("moved")
+        near_end = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
+        edges = _oriented(joined, near_end, F.coalesce("beyond", "root"))
+    return edges
 
 
-def _oriented(rows: DataFrame, one: Column, other: Column, moved: Column) -> DataFrame:
+def _oriented(rows: DataFrame, one: Column, other: Column) -> DataFrame:
     ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
-    return stored(rows.where(one != other).groupBy(*ends).agg(F.max(moved).alias("moved")))
+    return stored(rows.where(one != other).select(*ends).distinct())
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether the larger end of every link is in no other link."""
+    ends = edges.select(F.posexplode(F.array("root", "node")).alias("larger", "end"))
+    tangled = (F.count("*") > 1) & (F.max("larger") == 1)
+    return ends.groupBy("end").agg(tangled.alias("tangled")).where("tangled").isEmpty()

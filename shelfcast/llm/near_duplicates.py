@@ -24,10 +24,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.errors import SettingsError
-from shelfcast.llm.arrays import dense_codes, list_array, slices
+from shelfcast.llm.arrays import list_array, slices
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.frames import column, fingerprint, row_fingerprint, spare_name, text_bytes, with_text_columns
-from shelfcast.llm.probminhash import ROUNDING, fold_hashes, signatures, spanning_links, weighted_shingles
+from shelfcast.llm.probminhash import ROUNDING, fold_hashes, merge_similar, signatures, weighted_shingles
 from shelfcast.operators.lookup import Lookup
 from shelfcast.sources.folders import stored
 
@@ -110,10 +110,9 @@ def _find_copies(documents: DataFrame, similarity: Similarity, doc_id: str, text
 
     roots = connected_components(_verify(_seats_by_leader(candidates, similarity), texts, similarity))
     unsettled = _drop_hopeless(_unsettled_buckets(candidates, roots), texts, similarity)
-    late_links = stored(_verify(_seats_by_block_pair(unsettled, similarity), texts, similarity))
-    if not late_links.isEmpty():
-        roots = connected_components(roots.union(late_links))
-    return sketches, _name_classes(sketches, roots)
+    late = connected_components(_verify(_seats_by_block_pair(unsettled, similarity), texts, similarity))
+    moved = roots.join(late.toDF("root", "beyond"), "root", "left").select("node", F.coalesce("beyond", "root"))
+    return sketches, _name_classes(sketches, late.union(moved))
 
 
 def _sketch(similarity: Similarity, texts: pa.Array) -> list[pa.Array]:
@@ -202,7 +201,7 @@ def _seats_by_block_pair(members: DataFrame, similarity: Similarity) -> DataFram
 
 
 def _verify(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between the roots of texts that sit in one group and are near copies."""
+    """Links from each root to the smallest that near copies within one group connect it with."""
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
@@ -213,9 +212,9 @@ def _verify(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, bytes]]:
         for _, group in groupby(shingled(batches), itemgetter(0)):
             _, roots, pivots, shingles = zip(*group)
-            classes = dense_codes(pa.array(roots))
-            for one, other in spanning_links(shingles, classes, np.flatnonzero(pivots), similarity.threshold):
-                yield roots[one], roots[other]
+            names, before = np.unique(np.array(roots, object), return_inverse=True)
+            after = merge_similar(shingles, before, np.flatnonzero(pivots), similarity.threshold)
+            yield from set(zip(names[before[before != after]], names[after[before != after]]))
 
     def link_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in batched(links(batches), 10_000):

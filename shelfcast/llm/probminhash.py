@@ -6,7 +6,7 @@ Index of Probability Distributions" (2018).
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -91,13 +91,11 @@ def probability_jaccard(one: Shingles, other: Shingles) -> float:
     return float(np.sum(1 / ((1 - x.sum() + np.cumsum(x)) / x + (1 - np.cumsum(y)) / y)))
 
 
-def spanning_links(
-    texts: Sequence[Shingles], classes: np.ndarray, pivots: Sequence[int], threshold: float
-) -> Iterator[tuple[int, int]]:
-    """Verified links that join every pivot's class with that of each text as similar to it as ``threshold``.
+def merge_similar(texts: Sequence[Shingles], classes: np.ndarray, pivots: np.ndarray, threshold: float) -> np.ndarray:
+    """The texts' classes after merging every pivot's with that of each text as similar to it as ``threshold``.
 
-    Texts already in one class are not compared, so there are fewer links than texts. If the shingles
-    that two texts share weigh a in one and b in the other, their similarity is at most
+    Merged classes take the smaller number, and texts already in one class are not compared. If the
+    shingles that two texts share weigh a in one and b in the other, their similarity is at most
     ab / (a + b - ab); that bound is computed for a pivot against all texts at once.
     """
     classes = classes.copy()
@@ -119,5 +117,6 @@ def spanning_links(
         a, b = (np.bincount(rows, part, len(texts)) for part in (met, weights * (met > 0)))
         for other in np.flatnonzero((a * b > least * (a + b - a * b)) & (classes != classes[pivot])):
             if classes[other] != classes[pivot] and probability_jaccard(texts[pivot], texts[other]) >= least:
-                classes[classes == classes[other]] = classes[pivot]
-                yield pivot, other
+                smaller, larger = sorted(classes[[pivot, other]])
+                classes[classes == larger] = smaller
+    return classes
