@@ -91,7 +91,7 @@ class Encoder:
         self._special_pattern = re.compile("({})".format("|".join(map(re.escape, longest_first)) or "(?!)"))
         self._undecided_chars = max(map(len, self._special), default=0) + 2
         # Classes that stop at U+FFFF are matched by table lookup, which is several times faster.
-        self._patterns = _word_pattern(classes, "￿"), _word_pattern(classes, "\U0010ffff")
+        self._patterns = _word_pattern(classes, "\uffff"), _word_pattern(classes, "\U0010ffff")
         self._cache: dict[str, bytes] = {}
 
     def encode(self, pieces: Iterable[str]) -> Iterator[bytes]:

@@ -13,7 +13,9 @@ PAGE_URL_RULES = """
 WITH rules(host, path) AS (
     VALUES ('com', '/'), ('example.com', '/en/'), ('www.example.com', '/en/'), ('net', '/es/'), ('net', '/fr/')
 ),
-parts AS (SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS url FROM pages),
+parts AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS url FROM pages
+),
 located AS (
     SELECT page_id, translate(url.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host, url.path
     FROM parts
@@ -32,11 +34,15 @@ split AS MATERIALIZED (
            [line FOR line IN string_split(text, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM texts
 ),
-windows AS (SELECT row_no, unnest([{'start': i, 'words': words[i : i + 4]} FOR i IN range(1, len(words) - 3)], max_depth := 2)
-            FROM split),
+windows AS (
+    SELECT row_no, unnest([{'start': i, 'words': words[i : i + 4]} FOR i IN range(1, len(words) - 3)], max_depth := 2)
+    FROM split
+),
 repeated AS (SELECT row_no, start FROM windows QUALIFY count(*) OVER (PARTITION BY row_no, words) > 1),
-covered AS (SELECT row_no, count(DISTINCT place) AS n FROM (SELECT row_no, unnest(range(start, start + 5)) AS place
-            FROM repeated) GROUP BY row_no)
+covered AS (
+    SELECT row_no, count(DISTINCT place) AS n
+    FROM (SELECT row_no, unnest(range(start, start + 5)) AS place FROM repeated) GROUP BY row_no
+)
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
        len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
        coalesce(n, 0) AS n_repeat_words, len(words) < 10 OR 100 * coalesce(n, 0) > 20 * len(words) AS base_failed

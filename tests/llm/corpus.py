@@ -14,9 +14,9 @@ AWKWARD_TEXTS = [
     " ",
     " \t\n\r\x0b\x0c ",
     "it's they'll 'tis  'd ''s !'s\n's we'r",
-    "a  b   \n\n c \xa0 d　　e \x1c\x85 f ",
+    "a  b   \n\n c \xa0 d\u3000\u3000e \x1c\x85 f ",
     "x<|endoftext|>y  <|endoftext|><|endoftext|> <|endof <s> </s><unk>",
-    "née 日本語のテキスト ไทย Привет, мир. 😀𠀀 ﬁ ١٢٣ ½ a՘b \x00 ▁▁x",
+    "née 日本語のテキスト ไทย Привет, мир. 😀𠀀 ﬁ ١٢٣ ½ a\u0558b \x00 ▁▁x",
     "a" * 1501,
     "=" * 900 + "'s",
     " " * 777 + "end",

@@ -92,4 +92,5 @@ def test_the_query_agrees_with_the_library(spark, tiny, library):
         ids = library.encode(row["text"]).ids
         digests = (hashlib.sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), row["text"]))
         expected[row["doc_id"]] = (len(ids), *digests)
-    assert by_key(document_bpe_round_trip(spark, tiny), "doc_id", "n_tokens", "ids_sha256", "decoded_sha256") == expected
+    result = document_bpe_round_trip(spark, tiny)
+    assert by_key(result, "doc_id", "n_tokens", "ids_sha256", "decoded_sha256") == expected

@@ -34,10 +34,10 @@ def test_no_text_or_role_can_forge_a_turn(spark):
     def noise():
         return "".join(generator.choices(atoms, k=generator.randint(0, 6)))
 
-    talks = {
-        number: [(generator.choice(["user", "assistant", "assistant", noise()]), noise()) for _ in range(number % 7 + 1)]
-        for number in range(300)
-    }
+    def any_turn():
+        return generator.choice(["user", "assistant", "assistant", noise()]), noise()
+
+    talks = {number: [any_turn() for _ in range(number % 7 + 1)] for number in range(300)}
     rows = [(number, turn, *said) for number, talk in talks.items() for turn, said in enumerate(talk)]
     formatted = format_conversations(frame(spark, TURNS, rows[::-1]), turns_per_part=3)
     assert read_back(formatted) == {

@@ -60,7 +60,8 @@ def test_the_similarity_is_probability_jaccard():
     generator = random.Random(0)
     for _ in range(50):
         one, other = (" ".join(generator.choices("ab", k=generator.randint(1, 80))) for _ in range(2))
-        assert probability_jaccard(*shingles_of(one, other)) == pytest.approx(by_definition(*map(weights_of, (one, other))))
+        expected = by_definition(*map(weights_of, (one, other)))
+        assert probability_jaccard(*shingles_of(one, other)) == pytest.approx(expected)
 
 
 def test_signatures_agree_as_often_as_the_weights_are_similar():
@@ -122,9 +123,8 @@ def test_odd_rows_and_clashing_columns(spark):
     ]
     table = frame(spark, "doc_id long, text string, node string, class string", rows)
     found = Counter(map(tuple, near_duplicate_classes(table).collect()))
-    assert found == Counter(
-        [(1, 1, 3), (2, 1, 3), (3, 1, 3), *[(4, 4, 4)] * 3, (None, 4, 4), (4, 4, 1), (None, None, 1), (8, 7, 2), (7, 7, 2)]
-    )
+    wordless, short = [(1, 1, 3), (2, 1, 3), (3, 1, 3)], [*[(4, 4, 4)] * 3, (None, 4, 4)]
+    assert found == Counter([*wordless, *short, (4, 4, 1), (None, None, 1), (8, 7, 2), (7, 7, 2)])
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns
     assert Counter((row.doc_id, row.text) for row in kept.collect()) == Counter(rows[n][:2] for n in (0, 3, 7, 8, 10))

@@ -20,7 +20,8 @@ def cosines_of(vectors):
 
 def test_the_query_reaches_its_recall_with_exact_scores(spark, data_root):
     folder = str(data_root / "sf0.1")
-    cosines = cosines_of(np.array(pq.read_table(f"{folder}/embeddings.parquet").sort_by("vec_id")["embedding"].to_pylist()))
+    table = pq.read_table(f"{folder}/embeddings.parquet").sort_by("vec_id")
+    cosines = cosines_of(np.array(table["embedding"].to_pylist()))
     true = {(query, row) for query in range(0, len(cosines), 50) for row in np.argsort(-cosines[query])[:5]}
     rows = embedding_neighbours(spark, folder).orderBy("query_id", "rank").collect()
     assert [row.rank for row in rows] == [1, 2, 3, 4, 5] * (len(true) // 5)
@@ -52,7 +53,7 @@ def test_the_ascent_stops_early_where_neighbours_are_close():
 
 def test_odd_vectors_ties_repeats_and_empty_tables(spark):
     useless = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
-    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (9, [1e300, 0.0]), (7, [1e-300, 0.0]), (7, [1e-300, 0.0]), (3, [-1.0, 0.0])]
+    rows = [(0, [1.0, 0.0]), (7, [1e-300, 0.0])] * 2 + [(9, [1e300, 0.0]), (3, [-1.0, 0.0])]
     rows += [(None, [1.0, 0.0]), (4, [1.0, 0.0, 0.0]), *enumerate(useless, 20)]
     table = frame(spark, f"{VECTORS}, id string, score string, shard string", rows)
     found = nearest_neighbours(table, table.where("vec_id in (0, 4) or vec_id >= 20 or vec_id is null"), 5)

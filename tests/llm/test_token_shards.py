@@ -16,6 +16,8 @@ from shelfcast.sources.folders import Folder
 from tests.llm.corpus import AWKWARD_TEXTS, documents, prose
 from tests.support import by_key, frame, latest
 
+ATOMS = [*"as'.,1 \n\té語\xa0\u2003", "<|endoftext|>"]
+
 
 @pytest.fixture(scope="module")
 def cached():
@@ -48,7 +50,7 @@ def test_the_more_frequent_of_overlapping_pairs_is_replaced_and_repeats_nest():
 
 
 @settings(deadline=None, max_examples=300, database=None)
-@given(st.lists(st.lists(st.sampled_from([*"as'.,1 \n\té語\xa0 ", "<|endoftext|>"]), max_size=12), min_size=1, max_size=4))
+@given(st.lists(st.lists(st.sampled_from(ATOMS), max_size=12), min_size=1, max_size=4))
 def test_remembering_words_does_not_change_any_ids(cached, library, texts):
     assert_encodes_as_the_library(cached, library, list(map("".join, texts)))
 

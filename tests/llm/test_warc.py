@@ -56,7 +56,8 @@ def test_records_pass_through_files_and_archives_byte_for_byte(spark, tmp_path):
     (tmp_path / "files" / "plain.warc").write_bytes(foreign)
     archive_records(read_warc_files(spark, tmp_path / "files"), tmp_path / "second")
     write_warc_files(read_archive(spark, tmp_path / "second"), tmp_path / "again")
-    again = Counter(row.header + row.payload + b"\r\n\r\n" for row in read_warc_files(spark, tmp_path / "again").collect())
+    parsed = read_warc_files(spark, tmp_path / "again").collect()
+    again = Counter(row.header + row.payload + b"\r\n\r\n" for row in parsed)
     assert again == Counter([row.record for row in records.collect()] + [foreign] * 3)
 
 
