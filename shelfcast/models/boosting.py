@@ -39,7 +39,7 @@ PARTITION_ROWS = 2_000_000
 ROUNDS_PER_RESCORE = 3
 ROUNDS_PER_CHECKPOINT = 18
 
-_MAX_TEAMS = 8
+_MAX_TEAMS = 4
 _LEVELS_PER_ROUND = 2
 _LINES = pa.schema(
     {"fit": pa.int32(), "tree": pa.int32(), "node": pa.int32(), "cell": pa.int64(), "rows": pa.int64()}

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.models.examples import Examples, count_usable
@@ -24,34 +25,45 @@ TREES_PER_GROUP = 10
 
 # The share of distinct rows in a bootstrap sample. Drawn without repeats, a leaf's least size counts real rows.
 _ROW_SHARE = 0.632
-_HISTOGRAM_MB = 64
+_HISTOGRAM_MB = 32
 
+Fit = tuple[Forest, str]
 
-def fit_forest(examples: Examples, subset: str, params: Forest, seed: int) -> TreeEnsemble:
-    """Fit on the rows of one subset. They are dealt and ordered by their keys, so their layout has no effect."""
+
+def fit_forests(examples: Examples, fits: Sequence[Fit], seed: int) -> dict[Fit, TreeEnsemble]:
+    """Fit each (parameters, subset name) pair. All groups share one queue, which bounds the growing trees held."""
+    spark, subsets = examples.rows.sparkSession, list(dict.fromkeys(subset for _, subset in fits))
+    vectors = dict(zip(subsets, in_parallel(spark, *(partial(_as_vectors, examples, name) for name in subsets))))
+    groups = [(fit, first) for fit in reversed(fits) for first in range(0, fit[0].trees, TREES_PER_GROUP)]
+    jobs = (partial(_fit_group, vectors[subset], params, first, seed) for (params, subset), first in groups)
+    trees: dict[Fit, list[Tree]] = {fit: [] for fit in fits}
+    for (fit, _), grown in zip(groups, in_parallel(spark, *jobs)):
+        trees[fit] += grown
+    return {fit: TreeEnsemble(0.0, grown) for fit, grown in trees.items()}
+
+
+def _as_vectors(examples: Examples, subset: str) -> DataFrame:
+    """The rows of a subset, dealt and ordered by their keys so that their stored layout has no effect."""
     rows = examples.rows.where(examples.subsets[subset])
     partitions = math.ceil(count_usable(examples, subset) / PARTITION_ROWS)
-    inputs = F.array(*(F.col(name).cast("double") for name in examples.features))
+    inputs = array_to_vector(F.array(*(F.col(name).cast("double") for name in examples.features)))
     ordered = rows.repartition(partitions, *examples.keys).sortWithinPartitions(*examples.keys)
-    label = F.col(examples.label).alias("label")
-    vectors = materialize(ordered.select(array_to_vector(inputs).alias("features"), label))
-
-    def fit_group(first_tree: int) -> list[Tree]:
-        forest = RandomForestRegressor(
-            numTrees=min(TREES_PER_GROUP, params.trees - first_tree),
-            maxDepth=params.max_depth,
-            minInstancesPerNode=params.min_leaf_rows,
-            featureSubsetStrategy=str(float(params.feature_share)),
-            bootstrap=False,
-            subsamplingRate=_ROW_SHARE,
-            maxBins=params.bins,
-            maxMemoryInMB=_HISTOGRAM_MB,
-            seed=seed + (first_tree << 32),
-        )
-        return _trees_of(rows.sparkSession, forest.fit(vectors), share=1 / params.trees)
-
-    groups = (partial(fit_group, first_tree) for first_tree in range(0, params.trees, TREES_PER_GROUP))
-    return TreeEnsemble(0.0, [tree for group in in_parallel(rows.sparkSession, *groups) for tree in group])
+    return materialize(ordered.select(inputs.alias("features"), F.col(examples.label).alias("label")))
+
+
+def _fit_group(vectors: DataFrame, params: Forest, first_tree: int, seed: int) -> list[Tree]:
+    forest = RandomForestRegressor(
+        numTrees=min(TREES_PER_GROUP, params.trees - first_tree),
+        maxDepth=params.max_depth,
+        minInstancesPerNode=params.min_leaf_rows,
+        featureSubsetStrategy=str(float(params.feature_share)),
+        bootstrap=False,
+        subsamplingRate=_ROW_SHARE,
+        maxBins=params.bins,
+        maxMemoryInMB=_HISTOGRAM_MB,
+        seed=seed + (first_tree << 32),
+    )
+    return _trees_of(vectors.sparkSession, forest.fit(vectors), share=1 / params.trees)
 
 
 def _trees_of(spark: SparkSession, forest: RandomForestRegressionModel, share: float) -> list[Tree]:

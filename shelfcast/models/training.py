@@ -12,7 +12,7 @@ from shelfcast.errors import SettingsError
 from shelfcast.models.boosting import fit_boosted
 from shelfcast.models.examples import Examples, summarize
 from shelfcast.models.forecaster import Forecaster
-from shelfcast.models.forest import fit_forest
+from shelfcast.models.forest import fit_forests
 from shelfcast.models.linear import Linear, fit_demand_odds, fit_ridge
 from shelfcast.models.trees import TreeEnsemble
 from shelfcast.session import in_parallel
@@ -78,12 +78,9 @@ def _linear_job(examples: Examples, trial: Trial, subset: str) -> Callable[[], L
 def _fit_trees(examples: Examples, fits: Sequence[_TreeFit], seed: int) -> Mapping[_TreeFit, TreeEnsemble]:
     """Forests are fitted side by side, and beside them all boosted models."""
     forests, boosted = ([fit for fit in fits if isinstance(fit[0], kind)] for kind in (Forest, Boosting))
-    of_boosting, *of_forests = in_parallel(
-        examples.rows.sparkSession,
-        partial(_fit_all_boosted, examples, boosted, seed),
-        *(partial(fit_forest, examples, subset, params, seed) for params, subset in reversed(forests)),
-    )
-    return of_boosting | dict(zip(reversed(forests), of_forests))
+    jobs = partial(fit_forests, examples, forests, seed), partial(_fit_all_boosted, examples, boosted, seed)
+    of_forests, of_boosting = in_parallel(examples.rows.sparkSession, *jobs)
+    return of_forests | of_boosting
 
 
 def _fit_all_boosted(examples: Examples, fits: Sequence[_TreeFit], seed: int) -> dict[_TreeFit, TreeEnsemble]:
