@@ -48,11 +48,11 @@ def test_blocks_documents_and_counts_describe_the_same_words(spark):
     assert all(row.taken == by_document[row.doc_id] for row in taken)
     assert {row.source: row.target for row in taken} == {"a": 105, "b": 704, None: 352}
     assert [sum(row.taken for row in taken if row.source == source) for source in sizes] == [105, 704, 352]
-    for source, repeats in (("a", {3}), ("b", {1, 2}), (None, {0, 1})):
+    for source, repeats in (("a", {3}), ("b", {2, 3}), (None, {0, 1})):
         assert {in_blocks[word] for _, name, text in rows if name == source for word in text.split()} == repeats
 
     assert sorted(block.shard * 10 + block.slot for block in blocks) == list(range(len(blocks)))
-    assert max(block.n_words for block in blocks) == 16 and sum(block.n_words < 16 for block in blocks) <= 3 + 2 + 1
+    assert max(block.n_words for block in blocks) == 16 and sum(block.n_words < 16 for block in blocks) == 3 + 3 + 0
     reordered = frame(spark, ROWS, rows[::-1]).repartition(5)
     assert_same_rows(Mix(reordered, cycled_weights, settings).pieces, mix.pieces)
 
