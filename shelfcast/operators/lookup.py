@@ -47,7 +47,7 @@ def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 class Lookup:
     """A summary of groups, computed once and measured, for joining back to the groups' rows.
 
-    Up to ``MAX_BROADCAST_BYTES`` it is broadcast and the rows are not shuffled at all. Beyond that it
+    Up to ``MAX_BROADCAST_BYTES`` it ``is_broadcast`` and the rows are not shuffled at all. Beyond that it
     takes a ``salted_join``.
     """
 
@@ -55,10 +55,10 @@ class Lookup:
         self.table = materialize(table)
         self.keys = list(keys)
         size = self.table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-        self._small = (size or 0) <= MAX_BROADCAST_BYTES
+        self.is_broadcast = (size or 0) <= MAX_BROADCAST_BYTES
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows``, as the left side, to this table."""
-        if self._small:
+        if self.is_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
         return salted_join(rows, self.table.hint("merge"), self.keys, how)
