@@ -20,9 +20,12 @@ from pyspark.sql import functions as F
 from shelfcast.errors import SettingsError
 from shelfcast.functions.logic import bind, with_computed
 from shelfcast.operators.lookup import Lookup
+from shelfcast.operators.ranking import with_rows_before
+from shelfcast.sources.folders import stored
 
 TURNS_PER_PART = 1024
 
+_PIECE_CHARS = 1024
 _MESSAGES = "array<struct<role:string,texts:array<string>>>"
 _SPANS = "array<struct<start:int,length:int>>"
 
@@ -69,20 +72,17 @@ def format_parts(
 ) -> DataFrame:
     """Format rows of ``conv_id, turn, role, text`` as ``conv_id, part, formatted, loss_spans``.
 
-    A part holds ``turns_per_part`` consecutive turn numbers, so an endless conversation spreads over
-    many tasks and rows. Each part begins a new message. ``loss_spans`` has a start (from 0) and a length,
-    in code points of ``formatted``, for every text of a loss role; markers are never under the mask.
+    A part holds at most ``turns_per_part`` turns, however they are numbered, so an endless conversation
+    spreads over many tasks and rows. The parts, from 0 and end to end, are the text of the whole
+    conversation. ``loss_spans`` has a start (from 0) and a length, in code points of the part's
+    ``formatted``, for every text of a loss role; markers are never under the mask.
 
-    A null role or text is empty. Turns without a number come last, in a part of null; turns that share a
-    number are ordered by role and text, and repeated rows stay. Rows without a ``conv_id`` form one
-    conversation. Other columns are ignored, and an empty table gives an empty table.
+    A null role or text is empty. Turns without a number come last; turns that share a number are ordered
+    by role and text, and repeated rows stay. Rows without a ``conv_id`` form one conversation. Other
+    columns are ignored, and an empty table gives an empty table.
     """
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    parts = turns.groupBy("conv_id", _part(turns_per_part).alias("part")).agg(
-        F.sort_array(F.collect_list(F.struct("turn", role, text))).alias("turns")
-    )
-    segments = F.flatten(F.transform(_messages(F.col("turns")), lambda message: _segments(message, template)))
-    return with_computed(parts, segments=segments).select("conv_id", "part", *_concatenated(F.col("segments")))
+    whole, parts = _format(turns, template, turns_per_part)
+    return whole.union(parts)
 
 
 def format_conversations(
@@ -90,17 +90,13 @@ def format_conversations(
 ) -> DataFrame:
     """As ``format_parts``, but one row of ``conv_id, formatted, loss_spans`` for each whole conversation.
 
-    Only conversations of several parts are shuffled a second time. Each must fit in one row; where
-    one may not, store the parts.
+    ``turns_per_part`` has no effect on the result. Only conversations of several parts are shuffled again.
+    Each must fit in one row; where one may not, store the parts.
     """
-    key = F.struct("conv_id").alias("key")
-    beyond_first = turns.where(~_part(turns_per_part).eqNullSafe(0)).select(key, F.lit(True).alias("long"))
-    parts = format_parts(turns, template, turns_per_part).select("*", key)
-    parts = Lookup(beyond_first.distinct(), ["key"]).join(parts, "left")
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", "formatted", "loss_spans")))
-    joined = parts.where("long").groupBy("conv_id").agg(in_order.alias("segments"))
-    whole = parts.where(F.isnull("long")).select("conv_id", "formatted", "loss_spans")
-    return whole.union(joined.select("conv_id", *_concatenated(F.col("segments"))))
+    whole, parts = _format(turns, template, turns_per_part)
+    in_order = F.sort_array(F.collect_list(F.struct("part", "formatted", "loss_spans")))
+    joined = parts.groupBy("conv_id").agg(in_order.alias("segments"))
+    return whole.drop("part").union(joined.select("conv_id", *_concatenated(F.col("segments"))))
 
 
 def read_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
@@ -120,12 +116,67 @@ def read_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Co
 
 def loss_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, unescaped, with nothing between the spans."""
-    texts = F.transform(loss_spans, lambda span: F.substring(formatted, span["start"] + 1, span["length"]))
-    return ChatTemplate.unescape(F.array_join(texts, ""))
 
+    def masked(pieces: Column) -> Column:
+        def text_of(span: Column) -> Column:
+            first, skipped = F.floor(span["start"] / _PIECE_CHARS), span["start"] % _PIECE_CHARS
+            count = F.ceil((skipped + span["length"]) / _PIECE_CHARS)
+            around = F.array_join(F.slice(pieces, first.cast("int") + 1, count.cast("int")), "")
+            return F.substring(around, skipped + 1, span["length"])
+
+        return F.array_join(F.transform(loss_spans, text_of), "")
+
+    # A substring is found by walking from the start of its text, so the text is first cut into short pieces.
+    pieces = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_PIECE_CHARS}}}"), 0)
+    return ChatTemplate.unescape(bind(pieces, masked))
 
-def _part(turns_per_part: int) -> Column:
-    return F.call_function("div", F.col("turn").cast("long"), F.lit(turns_per_part))
+
+def _format(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> tuple[DataFrame, DataFrame]:
+    """The formatted conversations that fit in one part, and the formatted parts of all others."""
+    if turns_per_part < 1:
+        raise SettingsError("turns_per_part must be positive")
+    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
+    said = F.struct(F.isnull("turn").alias("unnumbered"), "turn", role, text).alias("said")
+    rows = turns.select(F.struct("conv_id").alias("key"), "conv_id", said)
+    long = Lookup(rows.groupBy("key").count().where(F.col("count") > turns_per_part), ["key"])
+    in_order = F.sort_array(F.collect_list("said")).alias("turns")
+
+    no_role = F.lit(None).cast("string")
+    whole = long.join(rows, "left").where(F.isnull("count")).groupBy("conv_id").agg(in_order)
+    whole = whole.withColumns({"part": F.lit(0).cast("long"), "role_before": no_role, "role_after": no_role})
+    neighbours = (F.max(name).alias(name) for name in ("role_before", "role_after"))
+    parts = _dealt_into_parts(long.join(rows), turns_per_part).groupBy("conv_id", "part").agg(in_order, *neighbours)
+    return _rendered(whole, template), _rendered(parts, template)
+
+
+def _dealt_into_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each turn with its ``part``, and further rows that tell a part its ``role_before`` and ``role_after``."""
+    # Equal turns can take each other's places, so the last key lets a flood of them span several tasks.
+    spread = rows.select("conv_id", "said", F.spark_partition_id().alias("origin"))
+    ranked = stored(with_rows_before(spread, ["conv_id"], ["said", "origin"]))
+    place, role = F.col("rows_before"), F.col("said.role")
+    part = F.call_function("div", place, F.lit(turns_per_part))
+    lasts = ranked.where(((place + 1) % turns_per_part == 0) & (place + 1 < F.col("group_rows")))
+    firsts = ranked.where((place % turns_per_part == 0) & (place > 0))
+    before = lasts.select("conv_id", (part + 1).alias("part"), role.alias("role_before"))
+    after = firsts.select("conv_id", (part - 1).alias("part"), role.alias("role_after"))
+    own = ranked.select("conv_id", part.alias("part"), "said")
+    return own.unionByName(before, allowMissingColumns=True).unionByName(after, allowMissingColumns=True)
+
+
+def _rendered(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    """A message that runs across the edge of a part is opened in its first part and closed in its last."""
+
+    def segments_of(messages: Column) -> Column:
+        def of_message(message: Column, index: Column) -> Column:
+            resumes = (index == 0) & message["role"].eqNullSafe(F.col("role_before"))
+            goes_on = (index == F.size(messages) - 1) & message["role"].eqNullSafe(F.col("role_after"))
+            return _segments(message, template, resumes, goes_on)
+
+        return F.flatten(F.transform(messages, of_message))
+
+    segments = bind(_messages(F.col("turns")), segments_of)
+    return with_computed(parts, segments=segments).select("conv_id", "part", *_concatenated(F.col("segments")))
 
 
 def _messages(turns: Column) -> Column:
@@ -141,13 +192,13 @@ def _messages(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast(_MESSAGES), add)
 
 
-def _segments(message: Column, template: ChatTemplate) -> Column:
+def _segments(message: Column, template: ChatTemplate, resumes: Column, goes_on: Column) -> Column:
     """For each text of a message: the text with its markers, and its loss span within them."""
     opening = F.concat(F.lit(template.role_mark), template.escape(message["role"]), F.lit(template.text_mark))
 
     def segment(text: Column, index: Column) -> Column:
-        before = F.when(index == 0, opening).otherwise(template.more_mark)
-        after = F.when(index == F.size(message["texts"]) - 1, template.end_mark).otherwise("")
+        before = F.when((index == 0) & ~resumes, opening).otherwise(template.more_mark)
+        after = F.when((index == F.size(message["texts"]) - 1) & ~goes_on, template.end_mark).otherwise("")
         span = F.struct(F.length(before).alias("start"), F.length(text).alias("length"))
         spans = F.when(message["role"].isin(*template.loss_roles), F.array(span)).otherwise(F.array().cast(_SPANS))
         return F.struct(F.concat(before, text, after).alias("formatted"), spans.alias("loss_spans"))

@@ -74,6 +74,22 @@ def test_an_endless_conversation_is_formatted_in_bounded_parts(spark):
     assert read_back(format_conversations(table)) == {7: (talk, answers)}
 
 
+def test_neither_the_size_of_parts_nor_gaps_between_turn_numbers_change_the_text(spark):
+    roles = ["user"] * 5 + ["assistant", "user", "assistant", "assistant", "assistant"]
+    dense = frame(spark, TURNS, [(size, turn, roles[turn], f"t{turn}") for size in range(11) for turn in range(size)])
+    sparse = dense.withColumn("turn", F.col("turn") * 10**9)
+    expected = sorted(format_conversations(dense).collect())
+    assert expected[-1].formatted.count("<|role|>") == 4
+    assert sorted(format_conversations(sparse, turns_per_part=2).collect()) == expected
+
+
+def test_a_flood_of_turns_with_one_number_is_cut_into_parts_too(spark):
+    flood = spark.range(60_000).selectExpr("cast(null as long) conv_id", "0 turn", "'assistant' role", "'é😀' text")
+    sizes = by_key(format_parts(flood).withColumn("turns", F.size("loss_spans")), "part", "turns")
+    assert sizes == {**dict.fromkeys(range(58), 1024), 58: 608}
+    assert read_back(format_conversations(flood)) == {None: ([("assistant", "é😀")] * 60_000, "é😀" * 60_000)}
+
+
 def test_templates_can_be_changed_but_not_made_ambiguous(spark):
     template = ChatTemplate("{who}", "{says}", "{and}", "{.}", reserved=(), loss_roles=("bot",))
     table = frame(spark, TURNS, [(1, 0, "bot", "{.}{who}")])
