@@ -88,13 +88,20 @@ def warc_field(record: Column, name: str) -> Column:
 
 
 def _publish(headers: DataFrame, payloads: DataFrame, archive_dir: str) -> None:
-    """Only payloads that several records share are shuffled, and those are compared byte for byte."""
+    """Payloads of one digest are compared byte for byte, and none is shuffled more than once.
+
+    While the digests that several records share can be broadcast, all other payloads skip the shuffle.
+    """
     with Folder(headers.sparkSession, str(archive_dir)).publish() as edition:
         uses = edition.write_table("headers", headers).groupBy("digest").count()
         addressed = payloads.select(_digest(F.col("payload")).alias("digest"), "payload")
-        marked = Lookup(uses.where("count > 1"), ["digest"]).join(addressed, "left")
-        once = marked.where(F.isnull("count")).union(marked.where(F.isnotnull("count")).distinct())
-        once.drop("count").write.options(**_PAYLOAD_OPTIONS).parquet((edition / "payloads").path)
+        shared = Lookup(uses.where("count > 1"), ["digest"])
+        if shared.is_broadcast:
+            marked = shared.join(addressed, "left")
+            once = marked.where(F.isnull("count")).union(marked.where(F.isnotnull("count")).distinct()).drop("count")
+        else:
+            once = addressed.distinct()
+        once.write.options(**_PAYLOAD_OPTIONS).parquet((edition / "payloads").path)
 
         kept = edition.read_table("payloads").groupBy("digest").agg(F.count("*").alias("kept"))
         if not uses.join(kept, "digest", "left").where(~F.col("kept").eqNullSafe(1)).isEmpty():
