@@ -80,16 +80,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each of the ``near_duplicate_classes``, with its columns unchanged.
 
-    It is the row with the smallest id; among several, the same one on every run.
+    It is the row with the smallest id; among several, the same one on every run. Texts that several rows
+    hold under that id are rare and have a lookup of their own, so the others are joined only once.
     """
     _, copies = _find_copies(documents, similarity, doc_id, text)
     node, class_id, head_rows, place = (spare_name(documents, name) for name in ("node", "class", "heads", "place"))
-    lookup = Lookup(copies.select("node", "class_id", "head_rows").toDF(node, class_id, head_rows), [node])
-    rows = lookup.join(documents.withColumn(node, fingerprint(text_bytes(text))), "left")
+    classes = Lookup(copies.select("node", "class_id", "head_rows").toDF(node, class_id, head_rows), [node])
+    ties = Lookup(classes.table.where(F.col(head_rows) > 1), [node])
+    rows = documents.withColumn(node, fingerprint(text_bytes(text)))
     is_head = column(doc_id).eqNullSafe(F.col(class_id))
-    alone = rows.where(F.isnull(head_rows) | (is_head & (F.col(head_rows) == 1)))
+    alone = classes.join(rows, "left").where(F.isnull(head_rows) | (is_head & (F.col(head_rows) == 1)))
     order = Window.partitionBy(node).orderBy(row_fingerprint(documents, text))
-    tied = rows.where(is_head & (F.col(head_rows) > 1)).withColumn(place, F.row_number().over(order))
+    tied = ties.join(rows).where(is_head).withColumn(place, F.row_number().over(order))
     return alone.union(tied.where(F.col(place) == 1).drop(place)).drop(node, class_id, head_rows)
 
 

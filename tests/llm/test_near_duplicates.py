@@ -13,6 +13,7 @@ from shelfcast.llm.components import connected_components
 from shelfcast.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from shelfcast.llm.probminhash import Shingles, probability_jaccard, signatures, weighted_shingles
 from shelfcast.llm.queries import document_duplicate_classes
+from shelfcast.operators import lookup
 from tests.llm.corpus import documents, prose, words
 from tests.support import by_key, frame
 
@@ -130,6 +131,14 @@ def test_odd_rows_and_clashing_columns(spark):
     assert Counter((row.doc_id, row.text) for row in kept.collect()) == Counter(rows[n][:2] for n in (0, 3, 7, 8, 10))
 
 
+def test_one_row_of_each_class_stays_when_the_copies_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    flood, repeated, single = (prose(60, seed) for seed in range(3))
+    rows = [*((number, flood) for number in range(10, 400)), (9, f"{flood} more"), *[(1, repeated)] * 3, (2, single)]
+    kept = drop_near_duplicates(frame(spark, "doc_id long, text string", rows))
+    assert sorted(map(tuple, kept.collect())) == [(1, repeated), (2, single), (9, f"{flood} more")]
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
 
