@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pyarrow.compute as pc
 
 from shelfcast.llm.arrays import GOLDEN_GAMMA, starts_of
 
@@ -55,57 +56,70 @@ def compress(ids: np.ndarray) -> Grammar:
     """Replace frequent pairs of neighbours by new symbols until a round saves less than a hundredth.
 
     A round handles all frequent pairs at once. Where two of them overlap the more frequent is replaced,
-    as it would be if they were taken one at a time.
+    as it would be if they were taken one at a time. A pair never becomes more frequent, so one that was
+    found rare is not counted again.
     """
     sequence = ids.astype(np.uint32)
     first_rule = int(sequence.max(initial=0)) + 1
     rules, lengths = [np.empty((0, 2), np.uint32)], np.ones(first_rule, np.int64)
+    candidates = np.arange(len(sequence) - 1)
     while len(sequence) >= 2 * MIN_USES:
-        places, rule_numbers, pairs = _choose_pairs(sequence)
+        table, cells, counts = _count_pairs(sequence, candidates)
+        frequent = np.flatnonzero(counts >= MIN_USES)
+        frequent_places = candidates.take(frequent)
+        chosen = frequent.take(_without_overlaps(frequent_places, counts.take(frequent)))
+        places, rule_numbers, pairs = _make_rules(table, cells.take(chosen), candidates.take(chosen))
         sequence[places] = rule_numbers + len(lengths)
-        kept = np.ones(len(sequence), bool)
-        kept[places + 1] = False
-        sequence = sequence.take(np.flatnonzero(kept))
         rules.append(pairs)
         lengths = np.append(lengths, lengths[pairs[:, 0]] + lengths[pairs[:, 1]])
-        if len(places) <= _LEAST_GAIN * len(kept):
+
+        is_kept, is_candidate = np.ones(len(sequence), bool), np.zeros(len(sequence), bool)
+        is_kept[places + 1] = False
+        for undecided in (frequent_places, candidates[counts == 0], places - 1):
+            is_candidate[undecided] = True
+        kept = np.flatnonzero(is_kept)
+        sequence, candidates = sequence.take(kept), np.flatnonzero(is_candidate.take(kept[:-1]))
+        if len(places) <= _LEAST_GAIN * len(is_kept):
             break
     return Grammar(first_rule, np.concatenate(rules), lengths[first_rule:], sequence)
 
 
-def _choose_pairs(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places of pairs that do not overlap, the new rule for each, and the new rules."""
-    table, codes, counts = _count_pairs(sequence)
-    # Even places win ties, so a run of one symbol is replaced pair by pair.
-    priority = 2 * counts
-    priority[::2] += 1
-    beats_next = priority[:-1] > priority[1:]
-    chosen = counts >= MIN_USES
-    chosen[:-1] &= beats_next
-    chosen[1:] &= ~beats_next
-
-    places = np.flatnonzero(chosen)
-    codes = codes.take(places)
-    pays = np.bincount(codes) >= MIN_USES
-    replaced = np.flatnonzero(pays.take(codes))
-    pairs = table[np.flatnonzero(pays)]
-    new_rules = np.stack([pairs >> 32, pairs & 0xFFFFFFFF], axis=1).astype(np.uint32)
-    return places.take(replaced), (np.cumsum(pays, dtype=np.int32) - 1).take(codes.take(replaced)), new_rules
-
-
-def _count_pairs(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A hash table of pairs, and for each place its pair's cell and exact count.
+def _count_pairs(sequence: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash table of the pairs at these places, and for each place its pair's cell and exact count.
 
     A pair that loses its cell to another counts 0 and waits for the next round, which hashes anew.
     """
-    pairs = sequence[:-1].astype(np.uint64) << 32 | sequence[1:]
+    pairs = np.left_shift(sequence.take(places), 32, dtype=np.uint64)
+    pairs |= sequence[1:].take(places)
     bits = max(len(pairs).bit_length(), 16)
-    cells = (pairs * (GOLDEN_GAMMA ^ np.uint64(len(pairs) << 16)) >> (64 - bits)).view(np.int64)
+    hashes = pairs * (GOLDEN_GAMMA ^ np.uint64(len(sequence) << 16))
+    hashes >>= 64 - bits
+    cells = hashes.view(np.int64)
     table = np.empty(1 << bits, np.uint64)
     table[cells] = pairs
-    lost = np.flatnonzero(table.take(cells) != pairs)
-    totals = np.bincount(cells).astype(np.int32)
-    np.subtract.at(totals, cells[lost], np.int32(1))
-    counts = totals.take(cells)
-    counts[lost] = 0
-    return table, cells, counts
+    owns_cell = (table.take(cells) == pairs).astype(np.int32)
+    totals = np.zeros(1 << bits, np.int32)
+    np.add.at(totals, cells, owns_cell)
+    return table, cells, totals.take(cells) * owns_cell
+
+
+def _without_overlaps(places: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Which of the ascending places hold a pair that is more frequent than those it overlaps."""
+    # Even places win ties, so a run of one symbol is replaced pair by pair.
+    priority = 2 * counts - (places.astype(np.int8) & 1)
+    beats_next, apart = priority[:-1] > priority[1:], np.diff(places) > 1
+    chosen = np.ones(len(places), bool)
+    chosen[:-1] &= apart | beats_next
+    chosen[1:] &= apart | ~beats_next
+    return np.flatnonzero(chosen)
+
+
+def _make_rules(table: np.ndarray, cells: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places whose pair is chosen often enough to pay for a rule, the rule of each, and the new rules."""
+    used = pc.dictionary_encode(cells)
+    codes = used.indices.to_numpy()
+    pays = np.bincount(codes) >= MIN_USES
+    replaced = np.flatnonzero(pays.take(codes))
+    pairs = table.take(used.dictionary.to_numpy()[pays])
+    new_rules = np.stack([pairs >> 32, pairs & 0xFFFFFFFF], axis=1).astype(np.uint32)
+    return places.take(replaced), (np.cumsum(pays, dtype=np.int32) - 1).take(codes.take(replaced)), new_rules

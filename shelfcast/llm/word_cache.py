@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import batched
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -66,19 +66,27 @@ class WordCachedTokenizer:
         new = coded.dictionary.filter(numbers < 0)
         numbers[numbers < 0] = len(self._words) + np.arange(len(new))
 
-        ids: list[int] = []
-        for some in batched(new.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
-            ids += self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids
-        new_ids = np.array(ids, np.uint32)
-        word_ends = np.cumsum(pc.binary_length(new).to_numpy())
-        id_ends = np.searchsorted(np.cumsum(self._token_bytes[new_ids]), word_ends, "right")
-
+        new_ids, new_counts = self._encode_words(new)
         self._words, self._ids = pa.concat_arrays([self._words, new]), np.append(self._ids, new_ids)
-        self._counts = np.append(self._counts, np.diff(id_ends, prepend=0).astype(np.int32))
+        self._counts = np.append(self._counts, new_counts)
         self._uses = np.pad(self._uses, (0, len(new)))
         self._uses[numbers] += 1
         return numbers.take(coded.indices.to_numpy())
 
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids end to end, and how many each has. Words that the library is sure to part share a call."""
+        bounds = np.append(0, np.cumsum(pc.binary_length(words).to_numpy()))
+        content = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "")[0].as_buffer().to_pybytes()
+        data, inner = np.frombuffer(content, np.uint8), bounds[1:-1]
+        is_call = np.ones(len(bounds), bool)
+        is_call[1:-1] = ~self._cuts[data[inner - 1].astype(np.uint16) << 8 | data[inner]]
+        is_call[::_WORDS_PER_CALL] = True
+        found: list[int] = []
+        for start, stop in pairwise(bounds[is_call].tolist()):
+            found += self._tokenizer.encode_batch_fast([content[start:stop].decode()], add_special_tokens=False)[0].ids
+        ids = np.array(found, np.uint32)
+        return ids, np.diff(np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, "right")).astype(np.int32)
+
     def _forget_rare_words(self) -> None:
         """Keep the words that the most batches used, up to two thirds of the allowed size."""
         order = np.argsort(-self._uses, kind="stable")
