@@ -1,7 +1,7 @@
 """Quality rules: word and repetition counts, and bands on how well a text compresses.
 
-Prose compresses within a narrow band that depends on its length. Templates, lists and loops fall
-below it; encoded blobs and noise lie above it.
+Prose compresses within a narrow band that depends on its length and language. Templates, lists and loops
+fall below it; encoded blobs and noise lie above it. The bands are fitted to the corpus itself.
 """
 
 from __future__ import annotations
@@ -13,13 +13,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.errors import SettingsError
 from shelfcast.functions.logic import first_match
 from shelfcast.llm.arrays import as_strings, dense_codes, split_words
-from shelfcast.llm.frames import column, spare_name, with_text_columns
+from shelfcast.llm.frames import column, fingerprint, spare_name, text_bytes, with_text_columns
+from shelfcast.operators.lookup import Lookup
+from shelfcast.sources.folders import stored
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW_WORDS = 5
@@ -27,19 +29,33 @@ WINDOW_WORDS = 5
 # What a zstandard frame costs before its content: the frame header and one block header.
 _FRAME_BYTES = 9
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
+_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+# ``low`` and ``high`` are the logarithms of a compression ratio over its outer floor and over its outer ceiling.
+_SIDES = ("low", "high")
 _MEASURES = (
-    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "compression_ratio double, band long, n_chunks long, n_low_chunks long, n_high_chunks long"
+    "".join(f"{name} long, " for name in _COUNTS)
+    + "n_bytes long, compression_ratio double, low double, high double, "
+    + "chunk_lows array<double>, chunk_highs array<double>"
 )
+_CLASSES_PER_DOUBLING = 2
+# Up to about this length zstandard codes some texts and stores others raw, so their ratios have no one centre.
+_RAW_BYTES = 128
+# Makes a median absolute deviation comparable to a standard deviation.
+_SPREAD_PER_DEVIATION = 1.4826
 
 
 @dataclass(frozen=True)
 class QualityRules:
     """The limits of ``assess_quality``.
 
-    Each band is a length in bytes, a floor and a ceiling; between them the limits follow the logarithm
-    of the length. The floor is in compressed bytes per character and the ceiling in compressed bytes
-    per byte, so that scripts with long UTF-8 sequences look neither repetitive nor incompressible.
+    ``bands`` are the outer limits, which hold in any corpus. Each is a length in bytes, a floor and a
+    ceiling; between them the limits follow the logarithm of the length. The floor is in compressed bytes
+    per character and the ceiling in compressed bytes per byte, so that scripts with long UTF-8 sequences
+    look neither repetitive nor incompressible.
+
+    Within them, a fitted band reaches ``floor_spreads`` below the median of the log ratios and
+    ``ceiling_spreads`` above it, where names, numbers and quotations give sound prose a long tail. A spread
+    is a robust standard deviation, and at least ``min_spread``. A fit takes ``min_texts`` different texts.
     """
 
     min_words: int = 10
@@ -57,15 +73,27 @@ class QualityRules:
         (65_536, 0.22, 0.68),
         (1_048_576, 0.18, 0.66),
     )
+    floor_spreads: float = 3.5
+    ceiling_spreads: float = 8.0
+    min_spread: float = 0.02
+    min_texts: int = 30
 
     def __post_init__(self) -> None:
         lengths = [length for length, _, _ in self.bands]
         if not lengths or lengths[0] < 1 or lengths != sorted(set(lengths)) or self.chunk_bytes < 1:
             raise SettingsError("bands need positive, rising lengths, and chunks a positive size")
+        if min(self.floor_spreads, self.ceiling_spreads, self.min_spread, self.min_texts) <= 0:
+            raise SettingsError("spreads and min_texts must be positive")
 
 
-def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules(), text: str = "text") -> DataFrame:
-    """Add the measures of each whole text and the verdict on it, in one pass without a shuffle.
+def assess_quality(
+    documents: DataFrame,
+    rules: QualityRules = QualityRules(),
+    text: str = "text",
+    lang: str = "lang",
+    source: str = "source",
+) -> DataFrame:
+    """Add the measures of each whole text and the verdict on it. The texts are read twice: to fit, and to judge.
 
     ``word_chars`` counts the code points in words, ``n_symbols`` the characters of ``SYMBOLS``,
     ``n_dup_lines`` the lines with a word that equal an earlier line, and ``n_repeat_words`` the words in
@@ -75,12 +103,52 @@ def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules(), t
     chunk is also judged chunk by chunk, since a blob and a loop can average out. ``reason`` names the
     first rule that rejects the text; ``kept`` says that there is none.
 
-    Null and empty texts have counts of 0 and too few words. Rows are judged alone, so repeated rows get
-    equal verdicts and an empty table gives an empty table.
+    Each language has a band per length class; a class of too few or too short texts borrows from the nearest.
+    It is widened for a source whose texts mostly compress differently, as manuals do. A language with too
+    few texts has only the outer limits. A null language or source is one of its own, and a table without
+    such a column has one for all rows.
+
+    Null and empty texts have counts of 0 and too few words. Repeated rows count once in the fit and get
+    equal verdicts, and an empty table gives an empty table.
     """
-    measured = with_text_columns(documents, text, _MEASURES, partial(_measure, rules))
+    judged = _judge(documents, rules, text, lang, source)
+    added = judged.drop("row").columns
+    given = (F.col("row")[name].alias(name) for name in documents.columns if name.lower() not in added)
+    return judged.select(*given, *added)
+
+
+def drop_low_quality(
+    documents: DataFrame,
+    rules: QualityRules = QualityRules(),
+    text: str = "text",
+    lang: str = "lang",
+    source: str = "source",
+) -> DataFrame:
+    """The rows that ``assess_quality`` keeps, with their columns unchanged."""
+    return _judge(documents, rules, text, lang, source).where("kept").select("row.*")
+
+
+def _judge(documents: DataFrame, rules: QualityRules, text: str, lang: str, source: str) -> DataFrame:
+    """Each document as one ``row``, beside its measures and verdict."""
+
+    def group(name: str) -> Column:
+        return F.xxhash64(column(name)) if name.lower() in map(str.lower, documents.columns) else F.lit(0)
+
+    groups = group(lang).alias("lang"), group(source).alias("source")
+    packed = documents.select(F.struct("*").alias("row"), column(text).alias("text"), *groups)
+    measured = with_text_columns(packed, "text", _MEASURES, partial(_measure, rules))
+    measured = measured.withColumn("length_class", _length_class(F.col("n_bytes")))
     too_short = F.col("n_words") < rules.min_words
     repeated = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    limited = _with_bands(measured.drop("text"), measured.where(~too_short & ~repeated), rules)
+    banded = limited.withColumns(
+        {
+            "band": F.expr("CASE WHEN low < whole.low THEN -1L WHEN high > whole.high THEN 1L ELSE 0L END"),
+            "n_chunks": F.size("chunk_lows").cast("long"),
+            "n_low_chunks": F.size(F.filter("chunk_lows", lambda low: low < F.col("chunk.low"))).cast("long"),
+            "n_high_chunks": F.size(F.filter("chunk_highs", lambda high: high > F.col("chunk.high"))).cast("long"),
+        }
+    )
     reason = first_match(
         {
             "too_few_words": too_short,
@@ -90,17 +158,74 @@ def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules(), t
             "odd_chunks": F.expr("n_low_chunks + n_high_chunks") > rules.max_odd_chunk_share * F.col("n_chunks"),
         }
     )
-    return measured.withColumns({"base_failed": too_short | repeated, "kept": reason.isNull(), "reason": reason})
+    shown = banded.select("row", *_COUNTS, "compression_ratio", "band", "n_chunks", "n_low_chunks", "n_high_chunks")
+    return shown.withColumns({"base_failed": too_short | repeated, "kept": reason.isNull(), "reason": reason})
 
 
-def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules(), text: str = "text") -> DataFrame:
-    """The rows that ``assess_quality`` keeps, with their columns unchanged."""
-    row = spare_name(documents, "row")
-    packed = documents.select(F.struct("*").alias(row), column(text).alias("text"))
-    return assess_quality(packed, rules).where("kept").select(f"{row}.*")
+def _length_class(n_bytes: Column) -> Column:
+    return F.round(_CLASSES_PER_DOUBLING * F.log2(n_bytes)).cast("int")
+
+
+def _with_bands(measured: DataFrame, sound: DataFrame, rules: QualityRules) -> DataFrame:
+    """Add the least ``low`` and greatest ``high`` of a ``whole`` text and of a ``chunk``, fitted to the sound texts."""
+    digest = fingerprint(text_bytes("text")).alias("digest")
+    texts = sound.where("low >= 0 and high <= 0").select("lang", "source", "length_class", *_SIDES, digest)
+    texts = stored(texts.where(F.col("length_class") > _length_class(F.lit(_RAW_BYTES))).distinct())
+    classes = _norms(texts.drop("source").distinct(), ["lang", "length_class"], rules.min_spread, rules)
+    norms = F.collect_list(F.struct("length_class", *_SIDES)).alias("classes")
+    languages = Lookup(classes.groupBy("lang").agg(norms), ["lang"])
+    if languages.table.isEmpty():
+        outer = F.struct(*(F.lit(0.0).alias(side) for side in _SIDES))
+        return measured.withColumns({"whole": outer, "chunk": outer})
+
+    # Measured in spreads from their own classes, all texts of a source can be pooled.
+    placed = languages.join(texts).withColumn("norm", _nearest_class(F.col("length_class")))
+    distances = placed.withColumns({s: F.expr(f"({s} - norm.{s}.median) / norm.{s}.spread") for s in _SIDES})
+    shifts = _norms(distances, ["source"], 1.0, rules).select("source", F.struct(*_SIDES).alias("shift"))
+    banded = Lookup(shifts, ["source"]).join(languages.join(measured, "left"), "left")
+
+    def limit(side: str, spreads: float) -> Column:
+        wider = F.least if spreads < 0 else F.greatest
+        distance = wider(F.lit(spreads), F.col(f"shift.{side}.median") + spreads * F.col(f"shift.{side}.spread"))
+        return F.col(f"norm.{side}.median") + distance * F.col(f"norm.{side}.spread")
+
+    for name, length_class in (("whole", F.col("length_class")), ("chunk", _length_class(F.lit(rules.chunk_bytes)))):
+        # Shorter texts compress worse, so they cannot borrow the ceiling of a longer class.
+        ceiling = F.when(F.col("norm.length_class") <= length_class, limit("high", rules.ceiling_spreads))
+        floor = limit("low", -rules.floor_spreads)
+        band = F.struct(F.greatest(floor, F.lit(0.0)).alias("low"), F.least(ceiling, F.lit(0.0)).alias("high"))
+        banded = banded.withColumn("norm", _nearest_class(length_class)).withColumn(name, band)
+    return banded
+
+
+def _norms(texts: DataFrame, keys: list[str], min_spread: float, rules: QualityRules) -> DataFrame:
+    """The ``median`` and ``spread`` of each side, for every group with enough texts.
+
+    Values are counted in steps of a twentieth of the least spread, so a group's state does not grow with its size.
+    """
+    step, levels = min_spread / 20, [level / 100 for level in range(101)]
+
+    def norm(percentiles: Column) -> Column:
+        median = percentiles[50]
+        deviation = F.array_sort(F.transform(percentiles, lambda value: F.abs(value - median)))[50]
+        spread = F.greatest(_SPREAD_PER_DEVIATION * deviation, F.lit(min_spread))
+        return F.struct(median.alias("median"), spread.alias("spread"))
+
+    percentiles = (F.percentile(F.rint(F.col(side) / step) * step, levels).alias(side) for side in _SIDES)
+    groups = texts.groupBy(*keys).agg(F.count("*").alias("n_texts"), *percentiles)
+    return groups.where(F.col("n_texts") >= rules.min_texts).select(*keys, *(norm(F.col(s)).alias(s) for s in _SIDES))
+
+
+def _nearest_class(length_class: Column) -> Column:
+    """The fitted class nearest to this one; of two, the shorter."""
+
+    def by_distance(norm: Column) -> Column:
+        return F.struct(F.abs(norm["length_class"] - length_class).alias("distance"), norm.alias("norm"))
+
+    return F.array_min(F.transform("classes", by_distance))["norm"]
 
 
-def _measure(rules: QualityRules, texts: pa.Array) -> list[np.ndarray]:
+def _measure(rules: QualityRules, texts: pa.Array) -> list[np.ndarray | pa.Array]:
     strings, contents = as_strings(texts), texts.to_pylist()
     words, rows = split_words(strings)
 
@@ -116,7 +241,8 @@ def _measure(rules: QualityRules, texts: pa.Array) -> list[np.ndarray]:
         for start in range(0, len(content), size)
     ]
     chunk_rows = np.array([row for row, _ in places], np.int64)
-    _, chunk_bands = _compress([contents[row][start : start + size] for row, start in places], rules)
+    chunk_offsets = np.searchsorted(chunk_rows, np.arange(len(texts) + 1)).astype(np.int32)
+    _, _, *chunk_sides = _compress([contents[row][start : start + size] for row, start in places], rules)
     return [
         per_text(rows),
         per_text(rows, pc.utf8_length(words).to_numpy()),
@@ -124,9 +250,7 @@ def _measure(rules: QualityRules, texts: pa.Array) -> list[np.ndarray]:
         per_text(_rows_of_duplicate_lines(strings)),
         per_text(rows[_in_repeated_window(words, rows)]),
         *_compress(contents, rules),
-        per_text(chunk_rows),
-        per_text(chunk_rows[chunk_bands < 0]),
-        per_text(chunk_rows[chunk_bands > 0]),
+        *(pa.ListArray.from_arrays(chunk_offsets, side) for side in chunk_sides),
     ]
 
 
@@ -154,12 +278,14 @@ def _in_repeated_window(words: pa.Array, rows: np.ndarray) -> np.ndarray:
     return covered
 
 
-def _compress(contents: list[bytes], rules: QualityRules) -> tuple[np.ndarray, np.ndarray]:
-    """Compressed bytes per byte, and whether each content lies below (-1), within (0) or above (1) its band."""
+def _compress(contents: list[bytes], rules: QualityRules) -> tuple[np.ndarray, ...]:
+    """Each content's bytes, its compressed bytes per byte, and its ``low`` and ``high``."""
     compressor = zstandard.ZstdCompressor(rules.level, write_content_size=False)
     packed = np.array([len(compressor.compress(content)) - _FRAME_BYTES for content in contents])
     n_chars = np.array([len(content.translate(None, _CONTINUATION_BYTES)) for content in contents])
     n_bytes = np.maximum([len(content) for content in contents], 1)
     lengths, floors, ceilings = np.array(rules.bands).T
     floor, ceiling = (np.interp(np.log(n_bytes), np.log(lengths), limits) for limits in (floors, ceilings))
-    return packed / n_bytes, np.select([packed < floor * n_chars, packed > ceiling * n_bytes], [-1, 1], 0)
+    least = np.maximum(packed, 1)
+    low, high = np.log(least / (floor * np.maximum(n_chars, 1))), np.log(least / (ceiling * n_bytes))
+    return n_bytes, packed / n_bytes, low, high

@@ -5,8 +5,8 @@ from collections import Counter
 from shelfcast.llm.quality import assess_quality, drop_low_quality
 from shelfcast.llm.queries import document_quality
 from shelfcast.llm.queries_sql import DOCUMENT_WORD_MEASURES
-from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, words
-from tests.support import assert_same_rows, by_key, final_plan
+from tests.llm.corpus import AWKWARD_TEXTS, DOCUMENTS, documents, prose, words
+from tests.support import assert_same_rows, by_key, final_plan, frame
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -53,6 +53,34 @@ def test_bands_reject_templates_blobs_and_their_mixture_in_any_script(spark):
     assert found == {number: (reason, reason is None) for number, (_, reason) in enumerate(cases)}
 
 
+def test_bands_follow_language_and_source_and_ignore_copies(spark):
+    # Made up for the test: words stuffed with symbols, and noise. Both lie within the outer limits.
+    def stuffed(seed, count=400):
+        return " ".join(f"{word}##" for word in words(count, seed))
+
+    generator = random.Random(0)
+    noise = " ".join("".join(generator.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=5)) for _ in range(500))
+    kept = [(prose(300 + 5 * seed, seed), "en", "web") for seed in range(120)]
+    kept += [(stuffed(seed), "en", "manuals") for seed in range(200, 230)]
+    kept += [(stuffed(seed), None, "web") for seed in range(300, 330)] + [(stuffed(0), "rare", "web")]
+    kept += [(prose(450 + seed % 100, seed), "en", None) for seed in range(400, 500)]
+    cases = [(row, None) for row in kept] + [((stuffed(0), "en", "web"), "repetitive")] * 300
+    cases += [((noise, "en", "web"), "incompressible"), ((stuffed(1, 700), "en", "small"), "repetitive")]
+    table = frame(spark, DOCUMENTS, [(number, *row) for number, (row, _) in enumerate(cases)])
+    assessed = assess_quality(table)
+    found = by_key(assessed, "doc_id", "reason")
+    assert found == {number: reason for number, (_, reason) in enumerate(cases)}
+    assert "Exchange hashpartitioning" not in final_plan(assessed)
+
+
+def test_most_labelled_junk_is_rejected_and_clean_documents_are_kept(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    labelled = document_quality(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    counts = Counter(map(tuple, labelled.where("not base_failed").select("quality", "kept").collect()))
+    assert counts[0, False] > 2 * counts[0, True]
+    assert counts[1, False] < 0.001 * counts[1, True]
+
+
 def test_filtering_keeps_rows_and_columns_as_they_are_in_one_pass(spark):
     table = documents(spark, [prose(50, 0), "", None], kept="mine", row="mine", N_WORDS="mine")
     kept = drop_low_quality(table.union(table))
