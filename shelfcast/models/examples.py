@@ -53,13 +53,6 @@ class SubsetSummary:
         return Bins([values[:-1] for values in tops])
 
 
-def count_usable(examples: Examples, subset: str) -> int:
-    """The size of a subset. An empty one, or one with an unusable row, is refused."""
-    count, valid = examples.rows.where(examples.subsets[subset]).agg(F.count("*"), _all_usable(examples)).first()
-    _require_usable(subset, count, valid)
-    return count
-
-
 def summarize(examples: Examples) -> dict[str, SubsetSummary]:
     """Size, label mean and median, and feature quantiles of each subset. Unusable rows are refused."""
     label = F.col(examples.label).cast("double")

@@ -1,18 +1,20 @@
-"""Random forests under squared error, fitted on all rows by Spark ML."""
+"""Random forests under squared error, fitted on all rows by Spark ML, on features binned at exact quantiles."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.models.examples import Examples, count_usable
+from shelfcast.models.examples import Examples, SubsetSummary
+from shelfcast.models.histograms import Bins
 from shelfcast.models.trees import LEAF, Tree, TreeEnsemble
 from shelfcast.session import in_parallel, materialize
 from shelfcast.settings import Forest
@@ -26,32 +28,52 @@ TREES_PER_GROUP = 10
 # The share of distinct rows in a bootstrap sample. Drawn without repeats, a leaf's least size counts real rows.
 _ROW_SHARE = 0.632
 _HISTOGRAM_MB = 32
+# Spark ML squares ``maxBins`` as a 32-bit integer.
+_LARGEST_MAX_BINS = math.isqrt(2**31 - 1)
 
 Fit = tuple[Forest, str]
 
 
-def fit_forests(examples: Examples, fits: Sequence[Fit], seed: int) -> dict[Fit, TreeEnsemble]:
+def fit_forests(
+    examples: Examples, summaries: Mapping[str, SubsetSummary], fits: Sequence[Fit], seed: int
+) -> dict[Fit, TreeEnsemble]:
     """Fit each (parameters, subset name) pair. All groups share one queue, which bounds the growing trees held."""
-    spark, subsets = examples.rows.sparkSession, list(dict.fromkeys(subset for _, subset in fits))
-    vectors = dict(zip(subsets, in_parallel(spark, *(partial(_as_vectors, examples, name) for name in subsets))))
+    spark = examples.rows.sparkSession
+    bins = {(subset, params.bins): summaries[subset].bins(params.bins) for params, subset in fits}
+    binning = (partial(_as_vectors, examples, name, summaries[name].row_count, bins[name, n]) for name, n in bins)
+    vectors = dict(zip(bins, in_parallel(spark, *binning)))
+
+    def grow(params: Forest, subset: str, first: int) -> list[Tree]:
+        grown = _fit_group(vectors[subset, params.bins], summaries[subset].row_count, params, first, seed)
+        return [bins[subset, params.bins].decode(tree) for tree in grown]
+
     groups = [(fit, first) for fit in reversed(fits) for first in range(0, fit[0].trees, TREES_PER_GROUP)]
-    jobs = (partial(_fit_group, vectors[subset], params, first, seed) for (params, subset), first in groups)
+    jobs = (partial(grow, *fit, first) for fit, first in groups)
     trees: dict[Fit, list[Tree]] = {fit: [] for fit in fits}
     for (fit, _), grown in zip(groups, in_parallel(spark, *jobs)):
         trees[fit] += grown
     return {fit: TreeEnsemble(0.0, grown) for fit, grown in trees.items()}
 
 
-def _as_vectors(examples: Examples, subset: str) -> DataFrame:
-    """The rows of a subset, dealt and ordered by their keys so that their stored layout has no effect."""
+def _as_vectors(examples: Examples, subset: str, row_count: int, bins: Bins) -> DataFrame:
+    """The binned rows of a subset, dealt and ordered by their keys so that their stored layout has no effect."""
+
+    @F.arrow_udf("array<double>")
+    def binned(*inputs: pa.Array) -> pa.Array:
+        codes = np.column_stack(bins.encode([values.to_numpy() for values in inputs])).astype(float).ravel()
+        return pa.ListArray.from_arrays(np.arange(0, len(codes) + 1, len(inputs), dtype=np.int32), codes)
+
     rows = examples.rows.where(examples.subsets[subset])
-    partitions = math.ceil(count_usable(examples, subset) / PARTITION_ROWS)
-    inputs = array_to_vector(F.array(*(F.col(name).cast("double") for name in examples.features)))
+    partitions = math.ceil(row_count / PARTITION_ROWS)
+    inputs = array_to_vector(binned(*(F.col(name).cast("double") for name in examples.features)))
     ordered = rows.repartition(partitions, *examples.keys).sortWithinPartitions(*examples.keys)
     return materialize(ordered.select(inputs.alias("features"), F.col(examples.label).alias("label")))
 
 
-def _fit_group(vectors: DataFrame, params: Forest, first_tree: int, seed: int) -> list[Tree]:
+def _fit_group(vectors: DataFrame, row_count: int, params: Forest, first_tree: int, seed: int) -> list[Tree]:
+    # Spark ML looks for splits in a sample of ``maxBins`` squared rows, and would merge the rare bins that it
+    # misses, so the sample is made to hold every row. Its histograms have only the bins that it finds.
+    max_bins = min(max(params.bins, math.isqrt(row_count) + 1), _LARGEST_MAX_BINS)
     forest = RandomForestRegressor(
         numTrees=min(TREES_PER_GROUP, params.trees - first_tree),
         maxDepth=params.max_depth,
@@ -59,7 +81,7 @@ def _fit_group(vectors: DataFrame, params: Forest, first_tree: int, seed: int) -
         featureSubsetStrategy=str(float(params.feature_share)),
         bootstrap=False,
         subsamplingRate=_ROW_SHARE,
-        maxBins=params.bins,
+        maxBins=max_bins,
         maxMemoryInMB=_HISTOGRAM_MB,
         seed=seed + (first_tree << 32),
     )

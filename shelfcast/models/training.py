@@ -77,16 +77,18 @@ def _linear_job(examples: Examples, trial: Trial, subset: str) -> Callable[[], L
 
 def _fit_trees(examples: Examples, fits: Sequence[_TreeFit], seed: int) -> Mapping[_TreeFit, TreeEnsemble]:
     """Forests are fitted side by side, and beside them all boosted models."""
-    forests, boosted = ([fit for fit in fits if isinstance(fit[0], kind)] for kind in (Forest, Boosting))
-    jobs = partial(fit_forests, examples, forests, seed), partial(_fit_all_boosted, examples, boosted, seed)
-    of_forests, of_boosting = in_parallel(examples.rows.sparkSession, *jobs)
-    return of_forests | of_boosting
-
-
-def _fit_all_boosted(examples: Examples, fits: Sequence[_TreeFit], seed: int) -> dict[_TreeFit, TreeEnsemble]:
     if not fits:
         return {}
     positive = {_with_demand(name): subset & (F.col(examples.label) > 0) for name, subset in examples.subsets.items()}
     available = {**examples.subsets, **positive}
     examples = replace(examples, subsets={name: available[name] for _, name in fits})
-    return fit_boosted(examples, summarize(examples), fits, seed)
+    summaries = summarize(examples)
+
+    def fit_kind(kind: type, fit_all: Callable) -> dict[_TreeFit, TreeEnsemble]:
+        chosen = [fit for fit in fits if isinstance(fit[0], kind)]
+        own = replace(examples, subsets={name: available[name] for _, name in chosen})
+        return fit_all(own, {name: summaries[name] for name in own.subsets}, chosen, seed) if chosen else {}
+
+    jobs = partial(fit_kind, Forest, fit_forests), partial(fit_kind, Boosting, fit_boosted)
+    of_forests, of_boosting = in_parallel(examples.rows.sparkSession, *jobs)
+    return of_forests | of_boosting

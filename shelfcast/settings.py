@@ -132,10 +132,11 @@ class Forest:
     max_depth: int = 16
     min_leaf_rows: int = 20
     feature_share: float = 0.8
-    bins: int = 32
+    bins: int = 64
 
     def __post_init__(self) -> None:
         _require(min(self.trees, self.max_depth, self.min_leaf_rows) > 0, "forest sizes must be positive")
+        _require(4 <= self.bins <= 256, "a forest takes 4 to 256 bins")
         _require(0 < self.feature_share <= 1, "the feature share must lie in (0, 1]")
         _require(self.trees * 2 ** (self.max_depth + 1) <= MAX_MODEL_NODES, "the forest could outgrow one machine")
 

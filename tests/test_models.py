@@ -192,6 +192,14 @@ def test_a_forest_recovers_a_step_function(rows):
     assert held_out.agg(F.max(F.abs(F.col("prediction") - F.col("label")))).first()[0] < 1e-9
 
 
+def test_a_forest_tells_the_few_largest_sellers_apart(spark):
+    sales = F.expr("CASE WHEN id < 160 THEN 200.0D * (1 + id % 20) ELSE id % 40 END")
+    sellers = spark.range(200_000).withColumns({"busy": sales, "noise": F.lit(0), "constant": F.lit(0), "label": sales})
+    trial = Trial("forest", "forest", forest=Forest(trees=2, max_depth=8, min_leaf_rows=1, feature_share=1.0))
+    largest = fit(sellers, trial)["forest"].transform(sellers.where("id < 160"))
+    assert largest.agg(F.max(F.abs(F.col("prediction") - F.col("label")))).first()[0] < 1e-6
+
+
 def test_the_best_split_equals_a_brute_force_search():
     random = np.random.default_rng(2)
     columns = np.stack([random.integers(0, 6, 300), random.poisson(0.3, 300), random.poisson(3, 300)]).astype(float)
