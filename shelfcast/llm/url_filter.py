@@ -30,8 +30,10 @@ class Propagation:
     """A seed starts with a score of 1, keeps ``1 - damping`` of what it gets, and passes the rest on.
 
     A host is blocked if its distrust is at least ``min_distrust`` and above its trust. Scores are final
-    once they grow by less than ``tolerance`` per seed. A host is a seed if rules give one verdict to more
-    than ``seed_share`` of its pages. A host's edges are dealt into lanes of ``lane_edges``.
+    once no host can still gain ``tolerance`` times ``min_distrust``. A host's edges are dealt into lanes of
+    ``lane_edges``.
+
+    A host is a seed if rules give one verdict to more than ``seed_share`` of its pages.
     """
 
     damping: float = 0.85
@@ -41,7 +43,8 @@ class Propagation:
     lane_edges: int = 100_000
 
     def __post_init__(self) -> None:
-        if not (0 <= self.damping < 1 and self.tolerance > 0 and 0.5 <= self.seed_share < 1 and self.lane_edges > 0):
+        positive = min(self.tolerance, self.min_distrust, self.lane_edges) > 0
+        if not (0 <= self.damping < 1 and 0.5 <= self.seed_share < 1 and positive):
             raise SettingsError("damping must be in [0, 1), seed_share in [0.5, 1), and the rest positive")
 
 
@@ -119,15 +122,17 @@ def host_scores(links: DataFrame, seeds: DataFrame, propagation: Propagation = P
     def totals(scores: DataFrame) -> dict[bool, float]:
         return dict(scores.groupBy("trusted").sum("score").collect())
 
-    # Scores only grow, so the growth of their total is the whole change.
+    # Scores only grow, and each step passes on at most ``damping`` of the last one's growth. That bounds what
+    # one host can still gain, even if growth that is now spread thinly over many hosts all meets there.
+    fading = propagation.damping**_STEPS_PER_CHECK
+    allowed = propagation.tolerance * propagation.min_distrust
     scores, total = restart, totals(restart)
-    allowed = {kind: propagation.tolerance * mass / (1 - propagation.damping) for kind, mass in total.items()}
     while True:
         for _ in range(_STEPS_PER_CHECK):
             scores = step(scores)
         scores, before = stored(scores), total
         total = totals(scores)
-        if all(total[kind] - before[kind] < allowed[kind] for kind in total):
+        if all((total[kind] - before[kind]) * fading / (1 - fading) < allowed for kind in total):
             break
     score, trusted = F.col("score"), F.col("trusted")
     return scores.groupBy("host").agg(

@@ -62,6 +62,13 @@ def test_scores_are_the_personalised_pageranks_of_a_graph_with_a_hub(spark):
         assert [found.get(str(host), (0, 0))[place] for host in range(40)] == pytest.approx(expected, abs=1e-4)
 
 
+def test_unrelated_seeds_do_not_shorten_the_search(spark):
+    links = frame(spark, "source string, target string", [(str(hop + 1), str(hop)) for hop in range(18)])
+    seeds = frame(spark, "host string, trusted boolean", [("0", False), *((f"lone{n}", False) for n in range(500))])
+    found = by_key(host_scores(links, seeds), "host", "distrust")
+    assert [found.get(str(hop), 0) for hop in range(19)] == pytest.approx([0.15 * 0.85**hop for hop in range(19)])
+
+
 def test_hosts_that_lead_to_blocked_ones_are_blocked_unless_trusted(spark):
     pages = [
         (0, "http://spam.org/", linking("victim.org")),
