@@ -27,13 +27,15 @@ _STEPS_PER_CHECK = 4
 
 @dataclass(frozen=True)
 class Propagation:
-    """A seed starts with a score of 1, keeps ``1 - damping`` of what it gets, and passes the rest on.
+    """A seed starts with its weight, keeps ``1 - damping`` of what it gets, and passes the rest on.
 
     A host is blocked if its distrust is at least ``min_distrust`` and above its trust. Scores are final
     once no host can still gain ``tolerance`` times ``min_distrust``. A host's edges are dealt into lanes of
     ``lane_edges``.
 
-    A host is a seed if rules give one verdict to more than ``seed_share`` of its pages.
+    A host seeds trust and distrust by the shares of its pages that rules allow and block. What it keeps of
+    that counts in its own scores only for a share above ``seed_share``, so a rule on one section does not
+    by itself decide the rest of the site.
     """
 
     damping: float = 0.85
@@ -44,8 +46,8 @@ class Propagation:
 
     def __post_init__(self) -> None:
         positive = min(self.tolerance, self.min_distrust, self.lane_edges) > 0
-        if not (0 <= self.damping < 1 and 0.5 <= self.seed_share < 1 and positive):
-            raise SettingsError("damping must be in [0, 1), seed_share in [0.5, 1), and the rest positive")
+        if not (0 <= self.damping < 1 and 0 <= self.seed_share < 1 and positive):
+            raise SettingsError("damping and seed_share must be in [0, 1), and the rest positive")
 
 
 def judge_urls(
@@ -69,13 +71,17 @@ def judge_urls(
     host, path = split_url(column(url))
     located = pages.select(column(page_id).alias("page_id"), host.alias("host"), path.alias("path"))
     ruled = stored(_apply_rules(located, rules))
-    verdicts = ruled.groupBy("host").agg(
-        F.count("*").alias("pages"), *(F.count_if(F.col("verdict") == kind).alias(kind) for kind in (ALLOW, BLOCK))
-    )
-    seeds = verdicts.where(F.greatest(ALLOW, BLOCK) > propagation.seed_share * F.col("pages"))
-    seeds = seeds.select("host", (F.col(ALLOW) > F.col(BLOCK)).alias("trusted"))
-    scores = host_scores(host_links(pages, url, html), seeds, propagation)
+    weights = {kind: F.count_if(F.col("verdict") == kind) / F.count("*") for kind in (ALLOW, BLOCK)}
+    shares = stored(ruled.groupBy("host").agg(*(weight.alias(kind) for kind, weight in weights.items())))
+    kinds = (F.struct(F.lit(kind == ALLOW).alias("trusted"), F.col(kind).alias("weight")) for kind in weights)
+    seeds = shares.select("host", F.inline(F.array(*kinds))).where("weight > 0")
+    reached = host_scores(host_links(pages, url, html), seeds, propagation).join(shares, "host", "left")
+
+    def without_own_sections(score: str, kind: str) -> Column:
+        own = F.when(F.col(kind) <= propagation.seed_share, (1 - propagation.damping) * F.col(kind)).otherwise(0.0)
+        return (F.col(score) - own).alias(score)
 
+    scores = reached.select("host", without_own_sections("trust", ALLOW), without_own_sections("distrust", BLOCK))
     scored = Lookup(scores, ["host"]).join(ruled, "left").fillna(0.0, ["trust", "distrust"])
     suspect = (F.col("distrust") >= propagation.min_distrust) & (F.col("distrust") > F.col("trust"))
     verdict = F.coalesce("verdict", F.when(suspect, BLOCK).otherwise(ALLOW)).alias("verdict")
@@ -98,8 +104,9 @@ def host_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
 def host_scores(links: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation()) -> DataFrame:
     """``host, trust, distrust`` of every host that a seed reaches: two personalised PageRanks in the same joins.
 
-    ``links`` has distinct ``source, target`` and ``seeds`` has ``host, trusted``. What reaches a host without
-    onward edges goes no further, so scores mean the same in graphs of any size.
+    ``links`` has distinct ``source, target`` and ``seeds`` has ``host, trusted`` and perhaps a ``weight``, which
+    is 1 otherwise. What reaches a host without onward edges goes no further, so scores mean the same in
+    graphs of any size.
     """
     node = ["host", "trusted"]
     both_ways = F.array(
@@ -110,7 +117,8 @@ def host_scores(links: DataFrame, seeds: DataFrame, propagation: Propagation = P
     n_lanes = F.ceil(F.col("count") / propagation.lane_edges)
     degrees = Lookup(directed.groupBy(*node).count(), node)
     edges = stored(degrees.join(directed).select(*node, F.pmod(F.xxhash64("next"), n_lanes).alias("lane"), "next"))
-    restart = stored(seeds.select(*node, F.lit(1 - propagation.damping).alias("score")).distinct())
+    weight = F.col("weight") if "weight" in seeds.columns else F.lit(1.0)
+    restart = stored(seeds.groupBy(*node).agg(((1 - propagation.damping) * F.max(weight)).alias("score")))
 
     def step(scores: DataFrame) -> DataFrame:
         share = (propagation.damping * F.col("score") / F.col("count")).alias("score")

@@ -83,6 +83,15 @@ def test_hosts_that_lead_to_blocked_ones_are_blocked_unless_trusted(spark):
     assert [verdicts[page] for page in range(6)] == ["block"] * 3 + ["allow"] * 3
 
 
+def test_a_blocked_section_passes_on_distrust_by_its_share_of_the_host(spark):
+    pages = [(n, f"http://mixed.org/{section}/", "") for n, section in enumerate(("bad", "a", "b", "c"))]
+    pages.append((4, "http://feeder.org/", linking("mixed.org")))
+    judged = judge_urls(frame(spark, PAGES, pages), frame(spark, RULES, [("block", "mixed.org", "/bad/")]))
+    found = by_key(judged, "page_id", "verdict", "distrust")
+    assert [found[page][0] for page in range(5)] == ["block", "allow", "allow", "allow", "block"]
+    assert found[4][1] == pytest.approx(0.25 * 0.15 * 0.85)
+
+
 def test_empty_tables_and_broken_rules(spark):
     assert judge_urls(frame(spark, PAGES, []), frame(spark, RULES, [])).collect() == []
     with pytest.raises(SettingsError):
