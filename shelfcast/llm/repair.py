@@ -12,7 +12,6 @@ from shelfcast.llm.arrays import GOLDEN_GAMMA, starts_of
 
 # A rule takes three numbers to store and saves one at each use.
 MIN_USES = 4
-_LEAST_GAIN = 0.01
 
 
 @dataclass
@@ -53,62 +52,73 @@ class Grammar:
 
 
 def compress(ids: np.ndarray) -> Grammar:
-    """Replace frequent pairs of neighbours by new symbols until a round saves less than a hundredth.
+    """Replace frequent pairs of neighbours by new symbols until no pair has ``MIN_USES`` uses left.
 
     A round handles all frequent pairs at once. Where two of them overlap the more frequent is replaced,
-    as it would be if they were taken one at a time. A pair never becomes more frequent, so one that was
-    found rare is not counted again.
+    as it would be if they were taken one at a time. The pair across a boundary never becomes more frequent,
+    so one that was found rare is not counted again, and a round costs only what is still open.
     """
     sequence = ids.astype(np.uint32)
     first_rule = int(sequence.max(initial=0)) + 1
     rules, lengths = [np.empty((0, 2), np.uint32)], np.ones(first_rule, np.int64)
-    candidates = np.arange(len(sequence) - 1)
-    while len(sequence) >= 2 * MIN_USES:
-        table, cells, counts = _count_pairs(sequence, candidates)
-        frequent = np.flatnonzero(counts >= MIN_USES)
-        frequent_places = candidates.take(frequent)
-        chosen = frequent.take(_without_overlaps(frequent_places, counts.take(frequent)))
-        places, rule_numbers, pairs = _make_rules(table, cells.take(chosen), candidates.take(chosen))
-        sequence[places] = rule_numbers + len(lengths)
-        rules.append(pairs)
-        lengths = np.append(lengths, lengths[pairs[:, 0]] + lengths[pairs[:, 1]])
-
-        is_kept, is_candidate = np.ones(len(sequence), bool), np.zeros(len(sequence), bool)
-        is_kept[places + 1] = False
-        for undecided in (frequent_places, candidates[counts == 0], places - 1):
-            is_candidate[undecided] = True
-        kept = np.flatnonzero(is_kept)
-        sequence, candidates = sequence.take(kept), np.flatnonzero(is_candidate.take(kept[:-1]))
-        if len(places) <= _LEAST_GAIN * len(is_kept):
-            break
-    return Grammar(first_rule, np.concatenate(rules), lengths[first_rule:], sequence)
-
-
-def _count_pairs(sequence: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A hash table of the pairs at these places, and for each place its pair's cell and exact count.
+    is_kept = np.ones(len(sequence), bool)
+    # The places of the two symbols of each open pair. A new symbol takes the place of its left part.
+    lefts, rights = np.arange(len(sequence) - 1), np.arange(1, len(sequence))
+    while len(lefts):
+        pairs = np.left_shift(sequence.take(lefts), 32, dtype=np.uint64)
+        pairs |= sequence.take(rights)
+        overlaps_next = np.append(rights[:-1] == lefts[1:], False)
+        is_use = _uses(pairs, overlaps_next)
+        table, cells, counts = _count_pairs(pairs, is_use)
+        is_frequent = counts >= MIN_USES
+        # Ties go by cell, the same way at every place, so the first pair in this order is always replaced.
+        priority = (np.left_shift(counts, 32, dtype=np.int64) | cells) * (is_frequent & is_use)
+        chosen = _without_overlaps(priority, overlaps_next)
+        replaced, rule_numbers, new_rules = _make_rules(table, cells.take(chosen), chosen)
+        sequence[lefts.take(replaced)] = rule_numbers + len(lengths)
+        is_kept[rights.take(replaced)] = False
+        rules.append(new_rules)
+        lengths = np.append(lengths, lengths[new_rules[:, 0]] + lengths[new_rules[:, 1]])
+
+        followed = replaced[overlaps_next.take(replaced)]
+        lefts[followed + 1] = lefts.take(followed)
+        is_open = is_frequent | (counts == 0)
+        is_open[replaced] = False
+        still_open = np.flatnonzero(is_open)
+        lefts, rights = lefts.take(still_open), rights.take(still_open)
+    return Grammar(first_rule, np.concatenate(rules), lengths[first_rule:], sequence[is_kept])
+
+
+def _uses(pairs: np.ndarray, overlaps_next: np.ndarray) -> np.ndarray:
+    """Which pairs count as a use: in a run of one symbol every second pair, and elsewhere all."""
+    is_use = np.ones(len(pairs), bool)
+    repeats = np.flatnonzero((pairs[:-1] == pairs[1:]) & overlaps_next[:-1]) + 1
+    first_repeats = np.maximum.accumulate(repeats * (np.diff(repeats, prepend=-1) > 1))
+    is_use[repeats] = (repeats - first_repeats) & 1
+    return is_use
+
+
+def _count_pairs(pairs: np.ndarray, is_use: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash table of the pairs, and for each of them its cell and its exact number of uses.
 
     A pair that loses its cell to another counts 0 and waits for the next round, which hashes anew.
     """
-    pairs = np.left_shift(sequence.take(places), 32, dtype=np.uint64)
-    pairs |= sequence[1:].take(places)
     bits = max(len(pairs).bit_length(), 16)
-    hashes = pairs * (GOLDEN_GAMMA ^ np.uint64(len(sequence) << 16))
+    hashes = pairs * (GOLDEN_GAMMA ^ np.uint64(len(pairs) << 16))
     hashes >>= 64 - bits
     cells = hashes.view(np.int64)
     table = np.empty(1 << bits, np.uint64)
     table[cells] = pairs
-    owns_cell = (table.take(cells) == pairs).astype(np.int32)
+    owns_cell = table.take(cells) == pairs
     totals = np.zeros(1 << bits, np.int32)
-    np.add.at(totals, cells, owns_cell)
+    np.add.at(totals, cells, (owns_cell & is_use).astype(np.int32))
     return table, cells, totals.take(cells) * owns_cell
 
 
-def _without_overlaps(places: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Which of the ascending places hold a pair that is more frequent than those it overlaps."""
-    # Even places win ties, so a run of one symbol is replaced pair by pair.
-    priority = 2 * counts - (places.astype(np.int8) & 1)
-    beats_next, apart = priority[:-1] > priority[1:], np.diff(places) > 1
-    chosen = np.ones(len(places), bool)
+def _without_overlaps(priority: np.ndarray, overlaps_next: np.ndarray) -> np.ndarray:
+    """Which pairs have a positive priority that is higher than that of the pairs they overlap."""
+    beats_next, apart = priority[:-1] > priority[1:], ~overlaps_next[:-1]
+    chosen = priority > 0
     chosen[:-1] &= apart | beats_next
     chosen[1:] &= apart | ~beats_next
     return np.flatnonzero(chosen)

@@ -1,4 +1,6 @@
 import zlib
+from collections import Counter
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +11,7 @@ from hypothesis import strategies as st
 
 from shelfcast.llm import word_cache
 from shelfcast.llm.queries import BYTE_TOKENIZER, token_shard_round_trip
-from shelfcast.llm.repair import compress
+from shelfcast.llm.repair import MIN_USES, compress
 from shelfcast.llm.token_shards import read_token_documents, read_token_range, write_token_shards
 from shelfcast.llm.tokenizer_files import read_tokenizer_file
 from shelfcast.sources.folders import Folder
@@ -49,6 +51,20 @@ def test_the_more_frequent_of_overlapping_pairs_is_replaced_and_repeats_nest():
         assert len(grammar.sequence) + grammar.rules.size < 0.03 * len(ids)
 
 
+@pytest.mark.parametrize("vocabulary", [2, 300, 50_000])
+def test_no_frequent_pair_is_left_even_if_repeats_are_a_small_share(vocabulary):
+    random = np.random.default_rng(0)
+    passage = random.integers(0, vocabulary, 200)
+    ids = np.concatenate([part for n in range(4) for part in (passage, random.integers(0, vocabulary, 50_000 + n))])
+    grammar = compress(ids)
+    runs = [(symbol, len(list(run))) for symbol, run in groupby(grammar.sequence.tolist())]
+    uses = Counter(pairwise(symbol for symbol, _ in runs))
+    for symbol, length in runs:
+        uses[symbol, symbol] += length // 2
+    assert max(uses.values()) < MIN_USES
+    assert np.array_equal(grammar.extract(0, len(ids)), ids)
+
+
 @settings(deadline=None, max_examples=300, database=None)
 @given(st.lists(st.lists(st.sampled_from(ATOMS), max_size=12), min_size=1, max_size=4))
 def test_remembering_words_does_not_change_any_ids(cached, library, texts):
