@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from itertools import cycle, islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.logic import with_computed
 from shelfcast.llm.bpe import encode_and_decode
+from shelfcast.llm.chat import format_conversations, loss_text, read_turns
 from shelfcast.llm.frames import text_bytes
+from shelfcast.llm.jaccard_join import JaccardJoin
 from shelfcast.llm.mixing import Mix
 from shelfcast.llm.near_duplicates import near_duplicate_classes
 from shelfcast.llm.neighbours import nearest_neighbours
@@ -17,6 +20,8 @@ from shelfcast.llm.token_counts import count_tokens
 from shelfcast.llm.token_shards import read_token_documents, write_token_shards
 from shelfcast.llm.url_filter import ALLOW, BLOCK, judge_urls
 from shelfcast.llm.warc import archive_pages, read_archive, warc_field
+from shelfcast.llm.whitening import Whitening, distinct_vectors
+from shelfcast.session import in_parallel
 from shelfcast.sources.folders import output_folder
 from shelfcast.sources.tables import small_table
 
@@ -25,6 +30,7 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 4096
 QUERY_ID_STEP = 50
 NEIGHBOURS = 5
+WHITENED_COMPONENTS = 16
 SOURCE_WEIGHT_CYCLE = (5, 2, 1)
 URL_RULES = (
     {"verdict": ALLOW, "host": "com", "path": "/"},
@@ -52,6 +58,21 @@ def document_token_counts(spark: SparkSession, data_dir: str, model_path: str =
     return count_tokens(sized, model_path).withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS).drop("text")
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Per conversation, digests of the turns and of the loss-masked text that its formatted text holds."""
+    formatted, text = format_conversations(turns), F.col("formatted")
+    read_back = with_computed(formatted, turns=read_turns(text), loss=loss_text(text, F.col("loss_spans")))
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length(text).cast("long").alias("formatted_chars"),
+    )
+
+
 def document_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of exact and near copies."""
     return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
@@ -111,3 +132,41 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     assessed = assess_quality(read_corpus_table(spark, data_dir, "documents"))
     return assessed.select("doc_id", *counts, "base_failed", "kept", "reason", "compression_ratio")
+
+
+def whitened_components(embeddings: DataFrame, n_components: int = WHITENED_COMPONENTS) -> DataFrame:
+    """A row per usable whole-number embedding and component, under a whitening fitted on the ``n`` distinct ones.
+
+    ``deviation`` is the vector's squared distance from the mean times n squared, exactly; null beyond 64 bits.
+    """
+    distinct = distinct_vectors(embeddings)
+    whitening = Whitening.fit(distinct, n_components)
+    entries = distinct.where(F.size("embedding") == len(whitening.mean)).select(F.posexplode("embedding"))
+    error, sums = in_parallel(
+        embeddings.sparkSession,
+        lambda: whitening.identity_error(distinct),
+        lambda: [total for _, total in sorted(entries.groupBy("pos").agg(F.try_sum("col")).collect())],
+    )
+    count = F.lit(whitening.count).cast("long")
+
+    def squared_offset(entry: Column, total: Column) -> Column:
+        offset = F.try_subtract(F.try_multiply(count, entry), total)
+        return F.try_multiply(offset, offset)
+
+    squares = F.zip_with("embedding", F.lit(sums).cast("array<long>"), squared_offset)
+    whitened = whitening.transform(embeddings.select("vec_id", "embedding"))
+    measured = with_computed(whitened, deviation=F.aggregate(squares, F.lit(0).cast("long"), F.try_add))
+    return measured.select("vec_id", "deviation", F.posexplode("whitened").alias("position", "whitened")).select(
+        "vec_id",
+        (F.col("position") + 1).alias("component"),
+        count.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(whitening.explained.tolist()).cast("array<double>"), F.col("position")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def document_jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of three-word shingles, and the documents that a similarity of 0.9 chains it to."""
+    return JaccardJoin(read_corpus_table(spark, data_dir, "documents")).components()
