@@ -1,24 +1,19 @@
 """Gradient-boosted trees under absolute or Poisson loss, fitted on all rows.
 
-The fits of a team (trials times folds, say) read one table of binned columns, with a flag per subset
-and a running score per fit. In a *pass*, tasks turn their rows into lines of sums, and a ``groupBy`` merges
-those. Only the merged lines, whose number the model settings bound, are collected.
-
-Growing one tree after another would cost a pass per level, some 2,000 for the main model, so trees
-overlap. A *round* starts ``trees_per_round`` trees, deepens each tree under way by two levels, and
-gives the leaves of those that are complete their exact values. Every decision uses the residuals of all
-trees finished in earlier rounds.
+The fits of a team (trials times folds, say) read one table, which holds each subset's rows once: their own bins,
+at one byte per feature, and a running score per fit. As in Spark ML's solvers, the rows are stacked in blocks,
+because handing them to a task one by one would cost more than all the counting. In a *pass*, every task sums what
+each tree under way needs to know. Spark merges those sums by tree until a few are left, and only these, whose
+size the model settings bound, are collected.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from copy import copy
-from dataclasses import dataclass
 from functools import partial
-from itertools import batched, count
-from operator import itemgetter
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -26,195 +21,99 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfcast.functions.logic import holds
+from shelfcast.models.booster import Booster
 from shelfcast.models.examples import Examples, SubsetSummary
-from shelfcast.models.histograms import Tally, best_splits, draw_features, node_groups
-from shelfcast.models.losses import LOSSES, MERGES, LeafMedians, LeafRates, Lines
-from shelfcast.models.trees import Tree, TreeEnsemble
+from shelfcast.models.histograms import Bins
+from shelfcast.models.routing import BinnedRows
+from shelfcast.models.trees import TreeEnsemble
 from shelfcast.session import in_parallel, materialize
 from shelfcast.settings import Boosting
 
-BATCH_ROWS = 131_072
+BATCH_ROWS = 262_144
 PARTITION_ROWS = 2_000_000
+MERGE_FAN_IN = 16
 ROUNDS_PER_RESCORE = 3
 ROUNDS_PER_CHECKPOINT = 18
 
-_MAX_TEAMS = 4
+# One team keeps the cluster busy while the other's splits are being chosen.
+_TEAMS = 2
 _LEVELS_PER_ROUND = 2
-_LINES = pa.schema(
-    {"fit": pa.int32(), "tree": pa.int32(), "node": pa.int32(), "cell": pa.int64(), "rows": pa.int64()}
-    | dict.fromkeys(("gradient", "weight", "low", "high"), pa.float64())
-)
-_LINE_KEY = [name for name in _LINES.names if name not in MERGES]
+_BLOCK = pa.schema({"pool": pa.int32(), "labels": pa.binary(), "draws": pa.binary(), "bins": pa.binary()})
+_SUMS = pa.schema({"pool": pa.int32(), "fit": pa.int32(), "tree": pa.int32(), "sums": pa.list_(pa.float64())})
 
 Fit = tuple[Boosting, str]
-
-
-@dataclass
-class _Sapling:
-    """A tree under way, with its own draw of rows and features. Once no node is open, its leaves are searched."""
-
-    tree: Tree
-    open_nodes: np.ndarray
-    allowed: np.ndarray
-    row_draw: int
-    depth: int = 0
-    search: LeafMedians | LeafRates | None = None
-
-
-class _Booster:
-    """One fit. ``measure`` runs in tasks; everything else turns the merged lines into trees."""
-
-    def __init__(self, params: Boosting, summary: SubsetSummary, member: str, seed: int) -> None:
-        self.params, self.member, self.bins = params, member, summary.bins(params.bins)
-        self.loss = LOSSES[params.loss]
-        self.base_score = self.loss.base_score(summary)
-        self.random = np.random.default_rng(seed)
-        # Trees of one round share their residuals; at a joint rate of at most 1 they cannot overshoot.
-        self.per_round = min(params.trees_per_round, int(1 / params.learning_rate))
-        self.unplanted = params.trees
-        self.saplings: list[_Sapling] = []
-        self.scored: list[Tree] = []
-        self.unscored: list[Tree] = []
-
-    def begin_round(self) -> None:
-        for sapling in [sapling for sapling in self.saplings if not len(sapling.open_nodes)][: self.per_round]:
-            sapling.search = self.loss.leaf_search(sapling.tree)
-        if self.unplanted:
-            self.saplings.append(self._seedling(feature_share=1.0))
-
-    def end_round(self) -> None:
-        for sapling in (sapling for sapling in self.saplings if sapling.search):
-            self.unscored.append(sapling.tree.with_values(self.params.learning_rate * sapling.search.values))
-        self.saplings = [sapling for sapling in self.saplings if not sapling.search]
-
-    def due(self, grow: bool) -> dict[int, _Sapling]:
-        """The saplings that a pass measures, by their place."""
-        return {
-            place: sapling
-            for place, sapling in enumerate(self.saplings)
-            if (not sapling.search.settled if sapling.search else grow and len(sapling.open_nodes))
-        }
-
-    def for_tasks(self) -> _Booster:
-        """A copy without the trees that the stored scores already hold."""
-        light = copy(self)
-        light.scored = []
-        return light
-
-    def scores(self, stored: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        return sum((tree.predict(columns) for tree in self.unscored), stored)
-
-    def measure(self, rows: _Rows, stored: np.ndarray, grow: bool) -> Iterator[Lines]:
-        """Per sapling that is due: the histogram of its open nodes, or the lines of its leaves."""
-        loss = self.loss(rows.labels, self.base_score + self.scores(stored, rows.columns))
-        for place, sapling in self.due(grow).items():
-            leaves, groups = sapling.tree.leaves(rows.columns), len(sapling.open_nodes)
-            if sapling.search:
-                yield {"tree": place, **loss.leaf_lines(leaves, sapling.search)}
-                continue
-            group = node_groups(sapling.open_nodes, len(sapling.tree)).take(leaves)
-            if self.params.row_share < 1:
-                left_out = rows.draws * np.uint32(sapling.row_draw | 1) >= int(self.params.row_share * 2**32)
-                group += np.int32(groups) * left_out
-            histogram = loss.histogram(rows.tally(), group, groups, sapling.allowed)
-            node, cell = np.nonzero((histogram[0] > 0) & np.append(True, sapling.allowed[self.bins.cell_feature]))
-            yield {"tree": place, "node": node, "cell": cell, **dict(zip(MERGES, histogram[:, node, cell]))}
-
-    def advance(self, measured: Mapping[int, Lines]) -> None:
-        """Take in the merged lines of one pass."""
-        for place, lines in measured.items():
-            sapling = self.saplings[place]
-            if sapling.search:
-                sapling.search.update(lines)
-                continue
-            histogram = np.zeros((3, len(sapling.open_nodes), self.bins.cell_count))
-            histogram[:, lines["node"], lines["cell"]] = lines["rows"], lines["gradient"], lines["weight"]
-            growing = [sapling]
-            if not sapling.depth:
-                # The root, always the last sapling, was measured once for all the trees that start now.
-                planted = min(self.per_round, self.unplanted)
-                self.unplanted -= planted
-                self.saplings[place:] = growing = [self._seedling(self.params.feature_share) for _ in range(planted)]
-            for each in growing:
-                self._deepen(each, histogram)
-
-    def _seedling(self, feature_share: float) -> _Sapling:
-        allowed = draw_features(self.random, len(self.bins.cuts), feature_share)
-        return _Sapling(Tree.leaf(), np.array([0]), allowed, int(self.random.integers(2**32)))
-
-    def _deepen(self, sapling: _Sapling, histogram: np.ndarray) -> None:
-        """Split the open nodes with the highest gains, as far as the tree has leaves to spare."""
-        params, tree = self.params, sapling.tree
-        spare_leaves = params.leaves - (len(tree) + 1) // 2
-        penalties = params.l1_penalty, params.l2_penalty
-        splits = best_splits(histogram, self.bins, sapling.allowed, params.min_leaf_rows, *penalties, spare_leaves)
-        sapling.depth += 1
-        may_grow = len(splits.line) < spare_leaves and sapling.depth != params.max_depth
-        sapling.tree = tree.split(sapling.open_nodes[splits.line], splits.feature, splits.last_left_bin)
-        sapling.open_nodes = len(tree) + np.flatnonzero(may_grow & (splits.child_rows >= 2 * params.min_leaf_rows))
-
-    def model(self) -> TreeEnsemble:
-        trees = [self.bins.decode(tree) for tree in (*self.scored, *self.unscored)]
-        return TreeEnsemble(self.base_score, trees, self.loss.log_link)
-
-
-class _Rows:
-    """The rows of a batch that belong to a fit's subset, with the shared bins mapped to the fit's own."""
-
-    def __init__(self, batch: pa.RecordBatch, booster: _Booster, cuts: Sequence[np.ndarray]) -> None:
-        self.places = np.flatnonzero(batch[booster.member].to_numpy(zero_copy_only=False))
-        self.labels = batch["label"].to_numpy().take(self.places)
-        self.draws = batch["draw"].to_numpy().view(np.uint32).take(self.places)
-        own_bins = booster.bins.encode([np.append(points, np.inf) for points in cuts])
-        shared_bins = (batch[f"bin_{index}"].to_numpy().take(self.places) for index in range(len(cuts)))
-        self.columns = np.stack([own.take(shared) for own, shared in zip(own_bins, shared_bins)])
-        self._bins, self._tally = booster.bins, None
-
-    def tally(self) -> Tally:
-        self._tally = self._tally or Tally(self.columns, self._bins)
-        return self._tally
+# A subset and a number of bins: the fits that agree in both share their rows.
+_Pool = tuple[str, int]
+# By the number of a pool in its team, and of a fit in that pool.
+_Boosters = Mapping[tuple[int, int], Booster]
+_Sums = dict[tuple[int, int, int], np.ndarray]
 
 
 def fit_boosted(
     examples: Examples, summaries: Mapping[str, SubsetSummary], fits: Sequence[Fit], seed: int
 ) -> dict[Fit, TreeEnsemble]:
-    """Fit each (parameters, subset name) pair. How fits are teamed and rows are dealt has no effect on the trees.
-
-    Teams run side by side: two, so that one keeps the cluster busy while the other's splits are being
-    chosen, and more where the rows alone would leave cores idle.
-    """
+    """Fit each (parameters, subset name) pair. How fits are teamed and rows are dealt has no effect on the trees."""
     spark = examples.rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    boosters = {(params, subset): Booster(params, summaries[subset], seed) for params, subset in fits}
+    pools: dict[_Pool, list[Booster]] = defaultdict(list)
+    for (params, subset), booster in boosters.items():
+        pools[subset, params.bins].append(booster)
+    sizes = {pool: summaries[pool[0]].row_count for pool in pools}
+    teams: list[list[_Pool]] = [[] for _ in range(min(_TEAMS, len(pools)))]
+    for pool in sorted(pools, key=sizes.get, reverse=True):
+        min(teams, key=lambda team: sum(map(sizes.get, team))).append(pool)
+
+    def fit_team(team: Sequence[_Pool]) -> None:
+        per_core = sum(map(sizes.get, team)) / spark.sparkContext.defaultParallelism
+        partition_rows = min(max(per_core, BATCH_ROWS / 8), PARTITION_ROWS)
+        partitions = [max(round(sizes[pool] / partition_rows), 1) for pool in team]
+        table = _blocks(examples, [(pool[0], pools[pool][0].bins) for pool in team], partitions)
+        own = {(number, fit): booster for number, pool in enumerate(team) for fit, booster in enumerate(pools[pool])}
+        _boost(table.withColumns({f"scores_{fit}": F.lit(b"") for _, fit in own}), own, max(partitions))
+
+    in_parallel(spark, *(partial(fit_team, team) for team in teams))
+    return {fit: booster.model() for fit, booster in boosters.items()}
+
+
+def _blocks(examples: Examples, pools: Sequence[tuple[str, Bins]], partitions: Sequence[int]) -> DataFrame:
+    """The rows of each pool in partitions of its own, with a hash of their keys for repeatable sampling.
+
+    A block's ``labels``, ``draws`` and ``bins`` are plain arrays of doubles, 32-bit integers and bytes.
+    """
+    memberships = (F.when(examples.subsets[subset], number) for number, (subset, _) in enumerate(pools))
+    rows = examples.rows.select(
+        F.explode(F.array_compact(F.array(*memberships))).alias("pool"),
+        F.col(examples.label).cast("double").alias("label"),
+        F.hash(*examples.keys).alias("draw"),
+        *(F.col(name).cast("double").alias(f"input_{index}") for index, name in enumerate(examples.features)),
+    )
 
-    def partitions_for(team: Sequence[Fit]) -> int:
-        rows = max(summaries[subset].row_count for _, subset in team)
-        return max(min(cores, math.ceil(rows / BATCH_ROWS)), math.ceil(rows / PARTITION_ROWS))
+    def stack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            parts = [first]
+            while sum(map(len, parts)) < BATCH_ROWS and (part := next(batches, None)) is not None:
+                parts.append(part)
+            numbers, labels, draws, *inputs = (values.to_numpy() for values in pa.concat_batches(parts).columns)
+            arrays = labels, draws, np.stack(pools[numbers[0]][1].encode(inputs))
+            yield pa.record_batch([numbers[:1], *([values.tobytes()] for values in arrays)], _BLOCK)
 
-    n_teams = min(max(2, math.ceil(2 * cores / partitions_for(fits))), _MAX_TEAMS)
-    teams = list(batched(sorted(fits, key=itemgetter(1)), math.ceil(len(fits) / n_teams)))
-    jobs = (partial(_fit_team, examples, summaries, team, partitions_for(team), seed) for team in teams)
-    return {fit: model for team, models in zip(teams, in_parallel(spark, *jobs)) for fit, model in zip(team, models)}
+    first, own = (F.get(F.lit(values), F.col("pool")) for values in ([0, *accumulate(partitions)], partitions))
+    dealt = rows.repartitionById(sum(partitions), first + F.pmod("draw", own))
+    return materialize(dealt.mapInArrow(stack, from_arrow_schema(_BLOCK)))
 
 
-def _fit_team(
-    examples: Examples, summaries: Mapping[str, SubsetSummary], fits: Sequence[Fit], partitions: int, seed: int
-) -> list[TreeEnsemble]:
-    members = {name: f"member_{index}" for index, name in enumerate(dict.fromkeys(subset for _, subset in fits))}
-    boosters = [_Booster(params, summaries[subset], members[subset], seed) for params, subset in fits]
-    cuts = [np.unique(np.concatenate(points)) for points in zip(*(booster.bins.cuts for booster in boosters))]
-    table = _binned_table(examples, members, cuts, len(fits), partitions)
+def _boost(table: DataFrame, boosters: _Boosters, partitions: int) -> None:
     cached = [table.persist()]
     try:
         for round_no in count(1):
-            active = {fit: booster for fit, booster in enumerate(boosters) if booster.unplanted or booster.saplings}
+            active = {key: booster for key, booster in boosters.items() if not booster.is_done}
             if not active:
-                return [booster.model() for booster in boosters]
+                return
             if round_no % ROUNDS_PER_RESCORE == 0 and any(booster.unscored for booster in active.values()):
-                table = _rescored(table, active, cuts)
+                table = _rescored(table, active)
                 table = materialize(table) if round_no % ROUNDS_PER_CHECKPOINT == 0 else table
                 cached.append(table.persist())
-            _run_round(table, active, cuts)
+            _run_round(table, active, partitions)
             while len(cached) > 1:
                 cached.pop(0).unpersist()
     finally:
@@ -222,102 +121,93 @@ def _fit_team(
             frame.unpersist()
 
 
-def _binned_table(
-    examples: Examples, members: Mapping[str, str], cuts: Sequence[np.ndarray], fits: int, partitions: int
-) -> DataFrame:
-    """Each row once, binned by the cuts of all fits together, with a hash of its keys for repeatable sampling."""
-    rows = examples.rows.select(
-        F.col(examples.label).cast("double").alias("label"),
-        F.hash(*examples.keys).alias("draw"),
-        *(holds(examples.subsets[name]).alias(flag) for name, flag in members.items()),
-        *(F.col(name).cast("double").alias(f"bin_{index}") for index, name in enumerate(examples.features)),
-    ).where(" or ".join(members.values()))
-    names = rows.columns[-len(cuts) :]
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            binned = (np.searchsorted(points, batch[name]).astype(np.int16) for name, points in zip(names, cuts))
-            yield pa.record_batch([*batch.columns[: -len(names)], *binned], batch.schema.names)
-
-    schema = rows.withColumns({name: F.col(name).cast("short") for name in names}).schema
-    binned = materialize(rows.mapInArrow(encode, schema).repartition(partitions, "draw"))
-    return binned.withColumns({f"score_{fit}": F.lit(0.0) for fit in range(fits)})
-
-
-def _run_round(table: DataFrame, active: Mapping[int, _Booster], cuts: Sequence[np.ndarray]) -> None:
+def _run_round(table: DataFrame, active: _Boosters, partitions: int) -> None:
     """Passes beyond the growing ones only narrow medians, so how many those need has no effect on the trees."""
     for booster in active.values():
         booster.begin_round()
     for pass_no in count():
         grow = pass_no < _LEVELS_PER_ROUND
-        due = {fit: booster.for_tasks() for fit, booster in active.items() if booster.due(grow)}
+        due = {key: booster.for_tasks() for key, booster in active.items() if booster.due(grow)}
         if not due:
             break
-        lines = table.mapInArrow(partial(_measure, due, cuts, grow), from_arrow_schema(_LINES))
-        for fit, measured in _merge(lines).items():
-            active[fit].advance(measured)
+        merged = _collect(table.mapInArrow(partial(_measure, due, grow), from_arrow_schema(_SUMS)), due, partitions)
+        for key in due:
+            active[key].advance({tree[2]: sums for tree, sums in merged.items() if tree[:2] == key})
     for booster in active.values():
         booster.end_round()
 
 
-def _merge(lines: DataFrame) -> dict[int, dict[int, Lines]]:
-    """The lines of all tasks, merged by Spark, by fit and sapling."""
-    merges = (F.expr(f"{how}(`{name}`) AS `{name}`") for name, how in MERGES.items())
-    merged = lines.groupBy(*_LINE_KEY).agg(*merges).toArrow()
-    order = np.lexsort([merged[name].to_numpy() for name in reversed(_LINE_KEY)])
-    columns = {name: merged[name].to_numpy().take(order) for name in merged.column_names}
-    firsts = np.flatnonzero(np.diff(columns["fit"], prepend=-1) | np.diff(columns["tree"], prepend=-1))
-    found: dict[int, dict[int, Lines]] = {}
-    for first, stop in zip(firsts, [*firsts[1:], None]):
-        own = {name: values[first:stop] for name, values in columns.items()}
-        found.setdefault(int(own["fit"][0]), {})[int(own["tree"][0])] = own
-    return found
-
-
-def _fits_of_batches(
-    boosters: Mapping[int, _Booster], cuts: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[pa.RecordBatch, dict[int, _Rows]]]:
-    """Batches joined to at least ``BATCH_ROWS``, each with the rows of every fit. Fits on one subset share theirs."""
-    kinds = {fit: (booster.member, booster.params.bins) for fit, booster in boosters.items()}
-    examples = {kind: boosters[fit] for fit, kind in kinds.items()}
-    for first in batches:
-        parts = [first]
-        while sum(map(len, parts)) < BATCH_ROWS and (part := next(batches, None)) is not None:
-            parts.append(part)
-        batch = pa.concat_batches(parts)
-        rows = {kind: _Rows(batch, booster, cuts) for kind, booster in examples.items()}
-        yield batch, {fit: rows[kind] for fit, kind in kinds.items() if len(rows[kind].places)}
-
-
-def _measure(
-    boosters: Mapping[int, _Booster], cuts: Sequence[np.ndarray], grow: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch, fits in _fits_of_batches(boosters, cuts, batches):
-        for fit, rows in fits.items():
-            stored = batch[f"score_{fit}"].to_numpy().take(rows.places)
-            parts = [{"fit": fit, **lines} for lines in boosters[fit].measure(rows, stored, grow)]
-            columns = (
-                np.concatenate([np.broadcast_to(lines.get(name, 0), len(lines["node"])) for lines in parts])
-                for name in _LINES.names
-            )
-            yield pa.record_batch(list(columns), _LINES)
-
-
-def _rescored(table: DataFrame, active: Mapping[int, _Booster], cuts: Sequence[np.ndarray]) -> DataFrame:
-    """Fold the finished trees into the stored scores, so that later passes need not apply them again.
+def _collect(sums: DataFrame, boosters: _Boosters, parts: int) -> _Sums:
+    """Merge each tree's ``parts``, one from every task of its pool, no more than ``MERGE_FAN_IN`` at a time."""
+
+    def merge_group(key: tuple, group: pa.Table) -> pa.Table:
+        return pa.table(_as_batch(_merged(boosters, group))).append_column("part", [pa.repeat(key[-1], 1)])
+
+    if parts > MERGE_FAN_IN:
+        sums = sums.withColumn("part", F.spark_partition_id().cast("long"))
+    while parts > MERGE_FAN_IN:
+        wider = sums.withColumn("part", F.expr(f"part div {MERGE_FAN_IN}"))
+        sums = wider.groupBy("pool", "fit", "tree", "part").applyInArrow(merge_group, wider.schema)
+        parts = math.ceil(parts / MERGE_FAN_IN)
+    return _merged(boosters, sums.toArrow())
+
+
+def _merged(boosters: _Boosters, sums: pa.Table) -> _Sums:
+    parts = defaultdict(list)
+    for tree, values in zip(zip(*(sums[name].to_pylist() for name in _SUMS.names[:3])), sums["sums"]):
+        parts[tree].append(values.values.to_numpy())
+    return {tree: boosters[tree[:2]].merge(tree[2], found) for tree, found in parts.items()}
+
+
+def _as_batch(sums: _Sums) -> pa.RecordBatch:
+    offsets = np.cumulative_sum([len(values) for values in sums.values()], dtype=np.int32, include_initial=True)
+    return pa.record_batch([*zip(*sums), pa.ListArray.from_arrays(offsets, np.concatenate([*sums.values()]))], _SUMS)
+
+
+class _Block:
+    """One row of the table of blocks, inside a task."""
+
+    def __init__(self, batch: pa.RecordBatch, row: int, boosters: _Boosters) -> None:
+        self._fields = {name: batch[name][row] for name in batch.schema.names}
+        self.pool = self._fields["pool"].as_py()
+        self.boosters = {fit: booster for (pool, fit), booster in boosters.items() if pool == self.pool}
+        self.labels, self.draws = self._array("labels", np.float64), self._array("draws", np.uint32)
+        self.rows = BinnedRows(self._array("bins", np.uint8).reshape(-1, len(self.labels)))
+
+    def _array(self, name: str, kind: type) -> np.ndarray:
+        return np.frombuffer(self._fields[name].as_buffer(), kind)
+
+    def scores(self, fit: int) -> np.ndarray:
+        """A fit's stored scores, which are empty until its first trees have been folded in."""
+        name = f"scores_{fit}"
+        return self._array(name, np.float64) if self._fields[name].as_buffer().size else np.zeros(len(self.labels))
+
+
+def _measure(boosters: _Boosters, grow: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals: _Sums = {}
+    for block in (_Block(batch, row, boosters) for batch in batches for row in range(len(batch))):
+        for fit, booster in block.boosters.items():
+            for place, sums in booster.measure(block.rows, block.labels, block.draws, block.scores(fit), grow):
+                tree = block.pool, fit, place
+                totals[tree] = booster.merge(place, [totals[tree], sums]) if tree in totals else sums
+    if totals:
+        yield _as_batch(totals)
+
+
+def _rescored(table: DataFrame, active: _Boosters) -> DataFrame:
+    """Fold finished trees into the stored scores, so that later passes need not apply them again.
 
     A lost executor's share is rebuilt from the last checkpoint and the trees, with the same result.
     """
-    boosters = {fit: booster.for_tasks() for fit, booster in active.items()}
+    boosters = {key: booster.for_tasks() for key, booster in active.items()}
 
     def rescore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, fits in _fits_of_batches(boosters, cuts, batches):
-            columns = dict(zip(batch.schema.names, batch.columns))
-            for fit, rows in fits.items():
-                scores = columns[f"score_{fit}"] = batch[f"score_{fit}"].to_numpy().copy()
-                scores[rows.places] = boosters[fit].scores(scores[rows.places], rows.columns)
+        for batch, row in ((batch, row) for batch in batches for row in range(len(batch))):
+            block, columns = _Block(batch, row, boosters), dict(zip(batch.schema.names, batch.slice(row, 1).columns))
+            for fit, booster in block.boosters.items():
+                columns[f"scores_{fit}"] = [booster.fold_in(block.rows, block.scores(fit)).tobytes()]
             yield pa.record_batch(columns)
 
     for booster in active.values():
-        booster.scored, booster.unscored = booster.scored + booster.unscored, []
+        booster.mark_scored()
     return table.mapInArrow(rescore, table.schema)

@@ -28,6 +28,8 @@ class Bins:
         self.offsets = np.cumsum(sizes) - sizes
         self.cell_feature = np.repeat(np.arange(len(cuts)), sizes)
         self.cell_end = (self.offsets + sizes)[self.cell_feature]
+        cell_bin = np.arange(1, self.cell_count) - self.offsets[self.cell_feature]
+        self.cell_place = np.append(0, self.cell_feature * self.width + cell_bin)
 
     def encode(self, columns: Sequence[np.ndarray]) -> list[np.ndarray]:
         """The bins of each feature's values."""
@@ -41,64 +43,31 @@ class Bins:
 
 
 class Tally:
-    """The cells that a batch of rows falls in, ready to be summed under any grouping of the rows.
-
-    A feature that is mostly in its lowest bin, as sales are, is listed only for the other rows.
-    At least one feature is counted in full, which gives the totals.
-    """
-
-    def __init__(self, columns: np.ndarray, bins: Bins) -> None:
-        filled = np.count_nonzero(columns, axis=1)
-        dense = (2 * filled > columns.shape[1]) | (np.arange(len(columns)) == filled.argmax())
-        sparse = (columns[~dense] + bins.offsets[~dense, None].astype(np.int32)).ravel()
-        listed = np.flatnonzero(columns[~dense] > 0)
-        self._dense_bins = columns[dense].astype(np.intp)
-        self._sparse_cells = sparse[listed].astype(np.intp)
-        self._sparse_rows = listed % columns.shape[1]
-        self._dense_features = np.flatnonzero(dense)
-        self._bins = bins
-        self._index = np.empty(columns.shape[1], np.intp)
+    """The ``chosen`` rows of a batch of bins, or all, ready to be summed by cell under any grouping of them."""
+
+    def __init__(self, columns: np.ndarray, bins: Bins, chosen: np.ndarray | None = None) -> None:
+        self.chosen = np.arange(columns.shape[1]) if chosen is None else chosen
+        self._columns, self._bins = columns, bins
 
     def sums(
         self, group: np.ndarray, groups: int, *weights: np.ndarray, wanted: np.ndarray | None = None
     ) -> np.ndarray:
         """Row counts, then the sum of each weight, per group and cell. Higher group numbers are ignored.
 
-        Features that are not ``wanted`` may be left empty.
+        Features that are not ``wanted`` are left empty.
         """
-        planes = self._sparse_sums(group, groups, weights)
-        width = self._bins.width
-        start = np.multiply(group, width, dtype=np.intp)
-        size = groups * width
-        for feature, binned in zip(self._dense_features, self._dense_bins):
-            gives_totals = feature == self._dense_features[0]
-            if not (gives_totals or wanted is None or wanted[feature]):
-                continue
-            index = np.add(binned, start, out=self._index)
-            first = self._bins.offsets[feature] + 1
-            cuts = len(self._bins.cuts[feature])
-            for plane, weight in zip(planes, (None, *weights)):
-                counted = np.bincount(index, weight, size)[:size].reshape(groups, width)
-                plane[:, first : first + cuts] = counted[:, 1 : cuts + 1]
-                if gives_totals:
-                    plane[:, 0] = counted.sum(axis=1)
+        bins, size = self._bins, groups * self._bins.width
+        features = np.arange(len(bins.cuts)) if wanted is None else np.flatnonzero(wanted)
+        by_bin = np.zeros((1 + len(weights), groups, len(bins.cuts), bins.width))
+        start, index = np.multiply(group, bins.width, dtype=np.intp), np.empty(len(group), np.intp)
+        for feature in features:
+            np.add(start, self._columns[feature].take(self.chosen), out=index)
+            for plane, weight in zip(by_bin, (None, *weights)):
+                plane[:, feature] = np.bincount(index, weight, size)[:size].reshape(groups, -1)
+        planes = by_bin.reshape(len(by_bin), groups, -1).take(bins.cell_place, axis=2)
+        planes[:, :, 0] = by_bin[:, :, features[0]].sum(axis=2)
         return planes
 
-    def _sparse_sums(self, group: np.ndarray, groups: int, weights: Sequence[np.ndarray]) -> np.ndarray:
-        width = self._bins.cell_count
-        size = groups * width
-        index = self._sparse_cells + np.multiply(group, width, dtype=np.intp).take(self._sparse_rows)
-        listed = (None, *(weight.take(self._sparse_rows) for weight in weights))
-        planes = np.stack([np.bincount(index, weight, size)[:size] for weight in listed])
-        return planes.astype(float if weights else int, copy=False).reshape(-1, groups, width)
-
-
-def node_groups(nodes: np.ndarray, tree_size: int) -> np.ndarray:
-    """For each node of a tree, its position among ``nodes``; one past the last for all others."""
-    groups = np.full(tree_size, len(nodes), np.int32)
-    groups[nodes] = np.arange(len(nodes))
-    return groups
-
 
 def draw_features(random: np.random.Generator, features: int, share: float) -> np.ndarray:
     """A mask that allows ``share`` of the features."""

@@ -1,12 +1,12 @@
 """What boosting measures on a batch of rows, and what it makes of the sums, for each loss.
 
-A loss is built in a task. Its measurements are lines of a ``node``, a ``cell`` and some of the columns
-in ``MERGES``; Spark merges the lines of all tasks by node and cell.
+A loss is built in a task. Its measurements are flat arrays, which the search that asked for them can merge.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from functools import cached_property
 
 import numpy as np
@@ -15,23 +15,19 @@ from shelfcast.models.examples import SubsetSummary
 from shelfcast.models.histograms import Tally
 from shelfcast.models.trees import LEAF, Tree
 
-MERGES = {"rows": "sum", "gradient": "sum", "weight": "sum", "low": "min", "high": "max"}
-
 # A leaf's residuals are listed one by one once no more than this many can be its median.
 LISTED_ROWS = 4096
 
 _FIRST_SHIFT = 48
 _BITS_PER_PASS = 10
 
-Lines = dict[str, np.ndarray]
-
 
 class LeafMedians:
     """The exact median residual of every leaf, by narrowing a range of values pass after pass.
 
     Each pass counts the residuals in the range by their leading bits, and the cell that holds the middle
     rank is the next range. Two passes settle a leaf of some 100,000 rows, and each further one a thousand
-    times as many.
+    times as many. A *line* is a leaf, the number of its rows in a cell, and the least and greatest value there.
     """
 
     def __init__(self, tree: Tree) -> None:
@@ -45,24 +41,38 @@ class LeafMedians:
     def settled(self) -> bool:
         return bool((self.low == np.inf).all())
 
-    def update(self, lines: Lines) -> None:
-        """Take in merged lines, sorted by node and cell."""
-        nodes, firsts = np.unique(lines["node"], return_index=True)
-        rows, low, high = lines["rows"], lines["low"], lines["high"]
+    def merge(self, parts: Sequence[np.ndarray]) -> np.ndarray:
+        """One line per leaf and cell, in that order."""
+        lines = np.concatenate(parts).reshape(-1, 4)
+        lines = lines.take(np.argsort(lines[:, 2]), axis=0)
+        by_leaf = np.argsort(lines[:, 0].astype(np.min_scalar_type(len(self.values))), kind="stable")
+        node, rows, low, high = np.ascontiguousarray(lines.take(by_leaf, axis=0).T)
+        cell = _ordered_bits(low) >> self.shift.take(node.astype(np.intp))
+        firsts = np.flatnonzero((np.diff(node, prepend=-1) != 0) | (np.diff(cell, prepend=0) != 0))
+        merged = np.add.reduceat(rows, firsts), low[firsts], np.maximum.reduceat(high, firsts)
+        return np.column_stack([node[firsts], *merged]).ravel()
+
+    def update(self, lines: np.ndarray) -> None:
+        """Take in merged lines. Those of the first pass bound a cell's values over all leaves together."""
+        node, rows, low, high = np.ascontiguousarray(lines.reshape(-1, 4).T)
+        firsts = np.flatnonzero(np.diff(node, prepend=-1))
+        nodes, own_bounds = node[firsts].astype(np.intp), self._ranks is not None
         if self._ranks is None:
-            sizes = np.bincount(lines["node"], rows, len(self.values)).astype(np.int64)
+            sizes = np.bincount(node.astype(np.intp), rows, len(self.values))
             self._ranks = np.stack([(sizes - 1) // 2, sizes // 2])
         ends = np.cumsum(rows)
-        ranks = self._ranks[:, nodes] + (ends - rows)[firsts]
-        cells = np.searchsorted(ends, ranks, "right")
-        self._ranks[:, nodes] = within = ranks - (ends - rows)[cells]
+        starts = ends - rows
+        ranks = self._ranks[:, nodes] + starts[firsts]
+        lower, upper = cells = np.searchsorted(ends, ranks, "right")
+        within, self._ranks[:, nodes] = ranks - starts[cells], ranks - starts[lower]
 
-        known = ((within == 0) | (within == rows[cells] - 1) | (low[cells] == high[cells])).all(axis=0)
+        at_a_bound = own_bounds & ((within == 0) | (within == rows[cells] - 1))
+        known = (at_a_bound | (low[cells] == high[cells])).all(axis=0)
         self.values[nodes] = np.where(within == 0, low[cells], high[cells]).mean(axis=0)
-        cell = cells[0]
-        self.low[nodes], self.high[nodes] = np.where(known, np.inf, low[cell]), high[cell]
-        range_bits = np.frexp(_ordered_bits(high[cell]) - _ordered_bits(low[cell]))[1]
-        self.shift[nodes] = np.maximum(range_bits - _BITS_PER_PASS, 0) * (rows[cell] > LISTED_ROWS)
+        self.low[nodes], self.high[nodes] = np.where(known, np.inf, low[lower]), high[upper]
+        span = (_ordered_bits(high[upper]) - _ordered_bits(low[lower])).view(np.uint64)
+        too_many = ends[upper] - starts[lower] > LISTED_ROWS
+        self.shift[nodes] = np.maximum(np.frexp(span)[1] - _BITS_PER_PASS, 0) * too_many
 
 
 class AbsoluteLoss:
@@ -70,10 +80,11 @@ class AbsoluteLoss:
 
     log_link = False
     leaf_search = LeafMedians
+    keeps_most_gradients = True
 
     def __init__(self, labels: np.ndarray, scores: np.ndarray) -> None:
         self._residuals = labels - scores + 0.0
-        self._signs = np.sign(self._residuals).astype(np.int32) + 1
+        self.gradients = (self._residuals > 0).view(np.int8) - (self._residuals < 0).view(np.int8)
 
     @staticmethod
     def base_score(summary: SubsetSummary) -> float:
@@ -81,35 +92,30 @@ class AbsoluteLoss:
 
     def histogram(self, tally: Tally, group: np.ndarray, groups: int, features: np.ndarray) -> np.ndarray:
         """Every row weighs the same, so the row count doubles as the weight."""
-        by_sign = tally.sums(3 * group + self._signs, 3 * groups, wanted=features)[0].reshape(groups, 3, -1)
+        signed_group = 3 * group + (self.gradients.take(tally.chosen) + 1)
+        by_sign = tally.sums(signed_group, 3 * groups, wanted=features)[0].reshape(groups, 3, -1)
         rows = by_sign.sum(axis=1)
         return np.stack([rows, by_sign[:, 2] - by_sign[:, 0], rows])
 
     @cached_property
-    def _ascending(self) -> tuple[np.ndarray, np.ndarray]:
-        order = np.argsort(self._residuals)
-        return order, self._residuals.take(order)
-
-    def leaf_lines(self, leaves: np.ndarray, search: LeafMedians) -> Lines:
+    def _first_cells(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each row's cell, among those that have rows, and their bounds. The trees of a round share them."""
+        leading = (_ordered_bits(self._residuals) >> _FIRST_SHIFT) + (1 << 63 - _FIRST_SHIFT)
+        numbers = np.cumsum(np.bincount(leading) > 0) - 1
+        cells, low, high = numbers.take(leading), np.full(numbers[-1] + 1, np.inf), np.full(numbers[-1] + 1, -np.inf)
+        np.minimum.at(low, cells, self._residuals)
+        np.maximum.at(high, cells, self._residuals)
+        return cells, low, high
+
+    def leaf_lines(self, leaves: np.ndarray, search: LeafMedians) -> np.ndarray:
         if (search.low == -np.inf).any():
-            rows, values = self._ascending
-        else:
-            leaves, residuals = leaves.astype(np.intp), self._residuals
-            rows = np.flatnonzero((residuals >= search.low.take(leaves)) & (residuals <= search.high.take(leaves)))
-            rows = rows[np.argsort(residuals[rows])]
-            values = residuals[rows]
-        nodes = leaves.take(rows)
-        sizes = np.bincount(nodes, minlength=len(search.shift))
-        values = values.take(np.argsort(nodes, kind="stable"))
-        cells = _ordered_bits(values) >> np.repeat(search.shift, sizes)
-        is_bound = np.zeros(len(values) + 1, bool)
-        is_bound[1:-1] = cells[1:] != cells[:-1]
-        is_bound[0] = is_bound[np.cumsum(sizes)] = True
-        bounds = np.flatnonzero(is_bound)
-        firsts, lasts = bounds[:-1], bounds[1:] - 1
-        node = np.searchsorted(np.cumsum(sizes), firsts, "right")
-        counts = np.diff(bounds)
-        return {"node": node, "cell": cells[firsts], "rows": counts, "low": values[firsts], "high": values[lasts]}
+            cells, low, high = self._first_cells
+            counts = np.bincount(leaves * len(low) + cells)
+            node, cell = np.divmod(filled := np.flatnonzero(counts), len(low))
+            return np.column_stack([node, counts[filled], low[cell], high[cell]])
+        residuals = self._residuals
+        rows = np.flatnonzero((residuals >= search.low.take(leaves)) & (residuals <= search.high.take(leaves)))
+        return search.merge([np.column_stack([leaves[rows], np.ones(len(rows)), residuals[rows], residuals[rows]])])
 
 
 class LeafRates:
@@ -119,8 +125,11 @@ class LeafRates:
         self.values = np.zeros(len(tree))
         self.settled = False
 
-    def update(self, lines: Lines) -> None:
-        self.values[lines["node"]] = np.log1p(lines["gradient"]) - np.log1p(lines["weight"])
+    merge = staticmethod(sum)
+
+    def update(self, lines: np.ndarray) -> None:
+        actual, expected = lines.reshape(2, -1)
+        self.values = np.log1p(actual) - np.log1p(expected)
         self.settled = True
 
 
@@ -129,22 +138,23 @@ class PoissonLoss:
 
     log_link = True
     leaf_search = LeafRates
+    keeps_most_gradients = False
 
     def __init__(self, labels: np.ndarray, scores: np.ndarray) -> None:
         self._labels = labels
         self._expected = np.exp(scores)
-        self._weights = labels - self._expected, self._expected
+        self.gradients = labels - self._expected
 
     @staticmethod
     def base_score(summary: SubsetSummary) -> float:
         return math.log(max(summary.mean, 1e-9))
 
     def histogram(self, tally: Tally, group: np.ndarray, groups: int, features: np.ndarray) -> np.ndarray:
-        return tally.sums(group, groups, *self._weights, wanted=features)
+        weights = (values.take(tally.chosen) for values in (self.gradients, self._expected))
+        return tally.sums(group, groups, *weights, wanted=features)
 
-    def leaf_lines(self, leaves: np.ndarray, search: LeafRates) -> Lines:
-        actual, expected = (np.bincount(leaves, units) for units in (self._labels, self._expected))
-        return {"node": np.arange(len(actual)), "gradient": actual, "weight": expected}
+    def leaf_lines(self, leaves: np.ndarray, search: LeafRates) -> np.ndarray:
+        return np.stack([np.bincount(leaves, units, len(search.values)) for units in (self._labels, self._expected)])
 
 
 def _ordered_bits(values: np.ndarray) -> np.ndarray:

@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.errors import DataQualityError, ModelError
-from shelfcast.models import boosting, losses
+from shelfcast.models import booster, boosting, losses
 from shelfcast.models.examples import Examples, summarize
 from shelfcast.models.forecaster import Forecaster
 from shelfcast.models.histograms import Bins, Tally, best_splits
 from shelfcast.models.linear import Linear
+from shelfcast.models.routing import BinnedRows
 from shelfcast.models.training import fit_trials
 from shelfcast.models.trees import LEAF, Tree, TreeEnsemble
 from shelfcast.plans import scoring
@@ -128,6 +129,7 @@ def as_examples(spark, columns, labels):
 
 def test_leaf_values_are_the_exact_medians_of_fresh_residuals(spark, monkeypatch):
     monkeypatch.setattr(boosting, "BATCH_ROWS", 2048)
+    monkeypatch.setattr(boosting, "MERGE_FAN_IN", 3)
     monkeypatch.setattr(losses, "LISTED_ROWS", 4)
     columns, labels = bumpy_rows(6001, 0)
     labels = np.where(columns[3] < 0.3, labels * 1e-9, np.where(columns[3] > 0.7, labels.round(), labels))
@@ -142,6 +144,29 @@ def test_leaf_values_are_the_exact_medians_of_fresh_residuals(spark, monkeypatch
         steps += tree.predict(columns)
 
 
+@pytest.mark.parametrize(("loss", "most_rows"), [("absolute", 0.65), ("poisson", 0.85)])
+def test_subtracting_siblings_counts_fewer_rows_and_grows_the_same_trees(spark, monkeypatch, loss, most_rows):
+    columns, labels = bumpy_rows(8000, 3)
+    summary, params = summarize(as_examples(spark, columns, labels))["all"], Boosting(loss, trees=96, row_share=0.8)
+    draws, counted, listed = np.random.default_rng(0).integers(2**32, size=8000, dtype=np.uint32), [], booster.listed
+    monkeypatch.setattr(booster, "listed", lambda sets: counted.append(np.bitwise_count(sets).sum()) or listed(sets))
+
+    def grown(subtract):
+        monkeypatch.setattr(booster, "SUBTRACT_SIBLINGS", subtract)
+        counted.clear()
+        fitting = booster.Booster(params, summary, 42)
+        rows = BinnedRows(np.stack(fitting.bins.encode(columns)))
+        while not fitting.is_done:
+            fitting.begin_round()
+            for grow in (True, True, False):
+                fitting.advance(dict(fitting.for_tasks().measure(rows, labels, draws, np.zeros(8000), grow)))
+            fitting.end_round()
+        return fitting.model().to_table(), sum(counted)
+
+    (subtracted, fewer), (plain, every) = grown(True), grown(False)
+    assert subtracted == plain and len(plain) == 96 and fewer < most_rows * every
+
+
 def boosted_one_by_one(columns, labels, cuts, params):
     """Plain leaf-wise boosting in NumPy, every tree on fresh residuals and with its own draw of features."""
     random, trees, scores = np.random.default_rng(0), [], np.full(len(labels), np.median(labels))
@@ -233,6 +258,8 @@ def test_small_and_large_trees_route_like_a_plain_walk(splits):
             return tree.value[node]
         return walk(row, tree.left[node] + (row[tree.feature[node]] > tree.threshold[node]))
 
+    bins = np.nan_to_num(columns).astype(np.uint8)
+    assert np.array_equal(BinnedRows(bins).leaves(tree), tree.leaves(columns))
     as_bundle = TreeEnsemble.from_nodes(TreeEnsemble(0.0, [tree]).to_nodes(FEATURES), FEATURES, 0.0)
     assert tree.predict(columns).tolist() == as_bundle.predict(columns).tolist() == list(map(walk, columns.T))
 
