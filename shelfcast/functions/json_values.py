@@ -15,6 +15,8 @@ anything else   compact JSON text
 ==============  =======================================================
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 _MAY_HOLD_STRING_VALUE = r':\s*+["\[]'
 _REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
 _UP_TO_STRING_VALUE = rf'(?s)\G((?:[^"]++|"{_REST_OF_STRING}(?=\s*+:))*+")'
+# In compact JSON: a string, with its colon if it is a key; a number; or whatever lies between those.
+_LEXEME = rf'(?s)"{_REST_OF_STRING}:?|[-0-9][-+.0-9eE]*+|[^"\-0-9]++'
 
 
 def is_object(text: Column) -> Column:
@@ -114,6 +118,28 @@ def to_text(token: Column) -> Column:
     )
 
 
+def canonical_text(token: Column) -> Column:
+    """``to_text``, but equal nested values read alike too: keys are sorted, and numbers spelled as at the top."""
+    return F.when(_is_nested(token), _canonical_nested(token)).otherwise(to_text(token))
+
+
+def _canonical_nested(token: Column) -> Column:
+    """A variant sorts the keys. Numbers pass through it as strings marked with #, or 1.0 would come out as 1."""
+
+    def rewritten(text: Column, rewrite: Callable[[Column], Column]) -> Column:
+        return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_LEXEME), 0), rewrite), "")
+
+    def hide_number(lexeme: Column) -> Column:
+        spelled = F.when(lexeme.contains("E"), _usual_spelling(lexeme)).otherwise(lexeme)
+        return F.when(lexeme.rlike(r"\A[-0-9]"), F.format_string('"#%s"', spelled)).otherwise(lexeme)
+
+    def unmark(lexeme: Column) -> Column:
+        return F.regexp_replace(lexeme, r"""(?s)\A(?:"#(.*)"|(")'(.*"))\z""", "$1$2$3")
+
+    in_order = bind(rewritten(token, hide_number), lambda text: F.coalesce(F.to_json(F.try_parse_json(text)), text))
+    return rewritten(in_order, unmark)
+
+
 def _usual_spelling(token: Column) -> Column:
     """A number that Java wrote with an exponent, as JSON writers spell it: plainly from 0.0001 up to 1e+16."""
     digits, exponent = F.substring_index(token, "E", 1), F.substring_index(token, "E", -1).try_cast("int")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from shelfcast.errors import ModelError
 from shelfcast.functions import json_values
 from shelfcast.functions.logic import all_matches, holds, with_computed
 from shelfcast.functions.numbers import is_finite
 from shelfcast.models.forecaster import Forecaster
+from shelfcast.operators.measured import Measured
 from shelfcast.session import materialize
 
 VERSION = "model_version"
@@ -23,7 +25,7 @@ IDENTITY = (VERSION, "model_name", "data_kind")
 
 MAX_RECORDS = 10_000
 MAX_FEATURES = 200
-MAX_BROADCAST_NODES = 1_000_000
+MAX_REGISTRY_BYTES = 64 << 20
 ROWS_PER_SLICE = 100_000
 
 
@@ -76,14 +78,14 @@ def model_inputs(record: Column, feature_order: Column) -> Column:
 def with_predictions(rows: DataFrame, bundles: DataFrame) -> DataFrame:
     """Replace ``inputs``, a list of ``model_inputs`` per row, by the list of their ``predictions``.
 
-    Rows with inputs must name a known bundle. A registry of up to ``MAX_BROADCAST_NODES`` tree nodes
-    is broadcast, and the rows are not shuffled. A larger one is joined to slices of the rows instead.
+    Rows with inputs must name a known bundle, and only the bundles that they name are built, so a broken one
+    that none names stops nothing. A registry of up to ``MAX_REGISTRY_BYTES`` is broadcast, and the rows are not
+    shuffled. A larger one is joined to slices of the rows instead.
     """
-    models = bundles.select(VERSION, "base_score", "feature_specs", "tree_nodes", "stages_json")
-    nodes = models.agg(F.sum(F.size("tree_nodes") + F.size("feature_specs") + 1)).first()[0] or 0
-    if nodes > MAX_BROADCAST_NODES:
-        return _predict_by_slices(materialize(rows), models).drop("inputs")
-    forecasters = _forecasters(models.toArrow())
+    models = Measured.of(bundles.select(VERSION, "base_score", "feature_specs", "tree_nodes", "stages_json"))
+    if models.size_bytes > MAX_REGISTRY_BYTES:
+        return _predict_by_slices(materialize(rows), models.table).drop("inputs")
+    forecasters = _Forecasters(models.table.toArrow())
 
     @F.arrow_udf("array<double>")
     def predict_bundles(versions: pa.Array, inputs: pa.Array) -> pa.Array:
@@ -102,18 +104,29 @@ def _predict_by_slices(rows: DataFrame, models: DataFrame) -> DataFrame:
     schema = StructType([*rows.schema, StructField("predictions", ArrayType(DoubleType()))])
 
     def predict_slice(part: pa.Table, model: pa.Table) -> pa.Table:
-        predictions = _predict(_forecasters(model), *(part[name].combine_chunks() for name in (VERSION, "inputs")))
+        predictions = _predict(_Forecasters(model), *(part[name].combine_chunks() for name in (VERSION, "inputs")))
         return part.drop_columns("slice").append_column("predictions", [predictions]).cast(to_arrow_schema(schema))
 
     paired = sliced.groupBy(VERSION, "slice").cogroup(copies.groupBy(VERSION, "slice"))
     return paired.applyInArrow(predict_slice, schema)
 
 
-def _forecasters(models: pa.Table) -> dict[str, Forecaster]:
-    return {model[VERSION]: Forecaster.from_bundle(model) for model in models.to_pylist()}
+class _Forecasters(dict):
+    """The models of some bundles by version, each built when it is first asked for."""
 
+    def __init__(self, models: pa.Table) -> None:
+        super().__init__()
+        self._models = models
 
-def _predict(forecasters: Mapping[str, Forecaster], versions: pa.Array, inputs: pa.Array) -> pa.Array:
+    def __missing__(self, version: str) -> Forecaster:
+        try:
+            (bundle,) = self._models.filter(pc.equal(self._models[VERSION], version)).to_pylist()
+            return self.setdefault(version, Forecaster.from_bundle(bundle))
+        except (LookupError, TypeError, ValueError) as error:
+            raise ModelError(f"version {version} has no bundle that can be loaded: {error}") from error
+
+
+def _predict(forecasters: _Forecasters, versions: pa.Array, inputs: pa.Array) -> pa.Array:
     counts = pc.list_value_length(inputs).fill_null(0).to_numpy()
     records = inputs.flatten()
     owners = versions.take(np.arange(len(inputs)).repeat(counts))

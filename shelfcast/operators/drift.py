@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from shelfcast.functions import json_values
 from shelfcast.operators.bundles import VERSION
 from shelfcast.operators.lookup import Lookup
+from shelfcast.operators.measured import Measured, Store
 from shelfcast.operators.ranking import approximate_quantiles, exact_quantiles
-from shelfcast.session import materialize
 from shelfcast.settings import MonitoringPolicy
+from shelfcast.sources.folders import stored
 
 FEATURE = [VERSION, "feature_name"]
 WINDOW = [VERSION, "window_no"]
@@ -32,6 +33,13 @@ def _feature_values(observations: DataFrame) -> DataFrame:
     return observations.select(VERSION, F.explode(json_values.tokens(F.col("features"))).alias("feature_name", "token"))
 
 
+def _values_and_rows(observations: DataFrame, *carried: Column | str) -> DataFrame:
+    """As ``_feature_values``, and a row without a ``feature_name`` for the observation itself."""
+    entries = F.map_entries(json_values.tokens(F.col("features")))
+    itself = F.lit(None).cast("struct<key:string,value:string>")
+    return observations.select(*carried, F.inline(F.array_append(entries, itself)).alias("feature_name", "token"))
+
+
 def _with_number(values: DataFrame) -> DataFrame:
     return values.withColumn("number", json_values.finite_number(F.col("token")))
 
@@ -50,7 +58,7 @@ def _with_bucket(values: DataFrame) -> DataFrame:
     edges_passed = F.expr(" + ".join(f"if(get(edges, {index}) <= number, 1, 0)" for index in range(len(DECILES))))
     buckets = {
         "bin_no": F.when(numeric & number.isNotNull(), edges_passed),
-        "category_json": F.when(categorical & F.isnotnull("token"), json_values.to_text(F.col("token"))),
+        "category_json": F.when(categorical & F.isnotnull("token"), json_values.canonical_text(F.col("token"))),
     }
     return _with_number(values).withColumns(buckets)
 
@@ -77,14 +85,17 @@ class Distributions:
 
     def __init__(self, features: DataFrame | Lookup, counts: DataFrame) -> None:
         self._lookup = features if isinstance(features, Lookup) else Lookup(features, FEATURE)
-        self.features = self._lookup.table
+        self.features = self._lookup.measured.compact
         self.counts = counts
 
     @classmethod
-    def of(cls, observations: DataFrame) -> Distributions:
+    def of(cls, observations: DataFrame, store_features: Store = stored) -> Distributions:
         """Measure reference observations. Their JSON is parsed once, into counts of distinct values."""
-        values = materialize(_feature_values(observations).groupBy(*FEATURE, "token").count())
+        measured = Measured.of(_values_and_rows(observations, VERSION).groupBy(*FEATURE, "token").count(), stored)
+        values = measured.compact.dropna(subset="feature_name")
+        sizes = measured.compact.where(F.isnull("feature_name")).select(VERSION, F.col("count").alias("reference_rows"))
         numbers = _with_number(values)
+        deciles = exact_quantiles(numbers, FEATURE, "number", DECILES, "count", measured.fits_one_task)
         kinds = numbers.groupBy(*FEATURE).agg(
             _is_numeric().alias("numeric"),
             F.sum(F.when(F.isnotnull("token"), F.col("count")).otherwise(0)).alias("filled_rows"),
@@ -92,8 +103,8 @@ class Distributions:
         # Rounding keeps a last-bit difference in an edge from moving a run of equal values to another bin.
         edges = F.array_distinct(F.array(*(F.bround(name, _EDGE_DECIMALS) for name in DECILES)))
         features = (
-            kinds.join(exact_quantiles(numbers, FEATURE, "number", DECILES, "count"), FEATURE, "left")
-            .join(observations.groupBy(VERSION).agg(F.count("*").alias("reference_rows")), VERSION)
+            kinds.join(deciles, FEATURE, "left")
+            .join(sizes, VERSION)
             .select(
                 *FEATURE,
                 "reference_rows",
@@ -101,8 +112,9 @@ class Distributions:
                 F.when(F.col("numeric"), edges).alias("edges"),
             )
         )
-        lookup = Lookup(features, FEATURE)
-        buckets = _with_bucket(lookup.join(values.dropna(subset="token"))).groupBy(*FEATURE, *BUCKET)
+        lookup = Lookup(features, FEATURE, store_features)
+        described = values.join(lookup.measured.compact, FEATURE) if measured.fits_one_task else lookup.join(values)
+        buckets = _with_bucket(described.dropna(subset="token")).groupBy(*FEATURE, *BUCKET)
         return cls(lookup, buckets.agg(F.sum("count").alias("count")))
 
     def with_counts(self, counts: DataFrame) -> Distributions:
@@ -112,7 +124,7 @@ class Distributions:
     def _numeric(self) -> DataFrame:
         """Per numeric feature: ``reference_counts``, from the null bin to the highest."""
         bins = self.counts.dropna(subset="bin_no").groupBy(*FEATURE).agg(_bin_counts().alias("reference_counts"))
-        numeric = self.features.join(bins, FEATURE)
+        numeric = self.features.dropna(subset="edges").join(bins, FEATURE, "left")
         return numeric.withColumn("reference_counts", _all_bins("reference_counts", "reference_rows"))
 
     def bins(self) -> DataFrame:
@@ -140,21 +152,19 @@ class Distributions:
             (F.col("count") / F.col("reference_rows")).alias("row_share"),
         )
 
-    def window_counts(self, live: DataFrame) -> DataFrame:
-        """Count windowed observations per bin or category. Works on streams too.
+    def window_counts(self, live: DataFrame, sign: str | None = None) -> DataFrame:
+        """Count windowed observations per bin or category, each as 1 or as its value in the column ``sign``.
 
         The row without a ``feature_name`` counts the window's observations.
         """
-        entries = F.map_entries(json_values.tokens(F.col("features")))
-        itself = F.lit(None).cast("struct<key:string,value:string>")
-        values = live.select(*WINDOW, F.inline(F.array_append(entries, itself)).alias("feature_name", "token"))
-        known = self._lookup.join(values, "left")
-        return _with_bucket(known).groupBy(*WINDOW_FEATURE, *BUCKET).count()
+        values = _values_and_rows(live, *WINDOW, (F.col(sign) if sign else F.lit(1)).alias("count"))
+        buckets = _with_bucket(self._lookup.join(values, "left")).groupBy(*WINDOW_FEATURE, *BUCKET)
+        return buckets.agg(F.sum("count").alias("count"))
 
     def psi(self, counts: DataFrame, policy: MonitoringPolicy) -> DataFrame:
         """The population stability index of each numeric feature in each window of ``window_counts``."""
         live = counts.dropna(subset="bin_no").groupBy(*WINDOW_FEATURE).agg(_bin_counts().alias("live_counts"))
-        paired = _window_sizes(counts).join(self._numeric(), VERSION).join(live, WINDOW_FEATURE, "left")
+        paired = _in_every_window(self._numeric(), counts).join(live, WINDOW_FEATURE, "left")
 
         def term(reference_count: Column, live_count: Column) -> Column:
             before = F.greatest(reference_count / F.col("reference_rows"), F.lit(_MIN_SHARE))
@@ -172,19 +182,20 @@ class Distributions:
         repeated per window. The overlap is summed in whole numbers, which keeps rounding ties exact.
         """
         categorical = self.features.where(F.isnull("edges")).drop("edges")
-        grid = Lookup(_window_sizes(counts).join(categorical, VERSION), WINDOW_FEATURE)
+        grid = _in_every_window(categorical, counts)
         reference_rows, live_rows = (F.col(name).cast("decimal(16,0)") for name in ("reference_rows", "row_count"))
 
         def overlap(reference_count: Column, live_count: Column) -> Column:
             return F.least(F.coalesce(reference_count, F.lit(0)) * live_rows, live_count * reference_rows)
 
         before = self.counts.select(*FEATURE, "category_json", F.col("count").alias("reference_count"))
-        live = grid.join(counts.dropna(subset="category_json")).join(before, [*FEATURE, "category_json"], "left")
-        shared = live.groupBy(*WINDOW_FEATURE).agg(
-            F.sum("count").alias("filled_rows"),
-            F.sum(overlap(F.col("reference_count"), F.col("count"))).alias("overlap"),
-        )
-        paired = grid.table.join(shared, WINDOW_FEATURE, "left").fillna(0, ["filled_rows", "overlap"])
+        live = counts.dropna(subset="category_json").join(before, [*FEATURE, "category_json"], "left")
+        # However many categories a feature has, they have few different counts, so no feature is a hot key.
+        alike = live.groupBy(*WINDOW_FEATURE, "reference_count", "count").agg(F.count("*").alias("categories"))
+        of_all = (F.col(name) * F.col("categories") for name in ("reference_count", "count"))
+        totals = F.sum(F.expr("count * categories")).alias("filled_rows"), F.sum(overlap(*of_all)).alias("overlap")
+        shared = grid.join(alike, WINDOW_FEATURE, "left").groupBy(*grid.columns).agg(*totals)
+        paired = shared.fillna(0, ["filled_rows", "overlap"])
         whole = reference_rows * live_rows
         apart = whole - F.col("overlap") - overlap(F.col("null_rows"), F.col("row_count") - F.col("filled_rows"))
         return _scored(paired, "tvd", apart.cast("double") / whole.cast("double"), policy.tvd_alert)
@@ -194,8 +205,11 @@ class Distributions:
         return self.psi(counts, policy).unionByName(self.tvd(counts, policy))
 
 
-def _window_sizes(counts: DataFrame) -> DataFrame:
-    return counts.where(F.isnull("feature_name")).select(*WINDOW, F.col("count").alias("row_count"))
+def _in_every_window(features: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each feature with the ``window_no`` and ``row_count`` of each of its version's weeks."""
+    window = F.struct("window_no", F.col("count").alias("row_count"))
+    weeks = counts.where(F.isnull("feature_name")).groupBy(VERSION).agg(F.collect_list(window).alias("weeks"))
+    return features.join(weeks, VERSION, "left").select(*features.columns, F.inline(F.sort_array("weeks")))
 
 
 def _scored(rows: DataFrame, metric_name: str, score: Column, alert_level: float) -> DataFrame:

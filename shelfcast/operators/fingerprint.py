@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import StaleInputError
 
+TERMS = tuple(f"term_{number}" for number in range(9))
+
 
 def row_hashes(columns: Sequence[str]) -> list[Column]:
     """``hash_0`` and ``hash_1``: 128 bits that depend on every value, and on where the nulls are."""
@@ -17,15 +19,24 @@ def row_hashes(columns: Sequence[str]) -> list[Column]:
     return [F.expr(f"xxhash64({seed}, {parts})").alias(f"hash_{seed}") for seed in (0, 1)]
 
 
-def fingerprint(table: DataFrame) -> DataFrame:
-    """One row with ``row_count`` and ``digest``.
+def row_terms(columns: Sequence[str]) -> dict[str, Column]:
+    """What a row adds to each of the ``TERMS`` of a digest: 1, and its hashes in 16-bit slices.
 
-    Row hashes are added up, so order does not matter while repeats do. They are added in 16-bit
-    slices, which cannot overflow below 2^47 rows.
+    Terms are added up, so order does not matter while repeats do, and they cannot overflow below 2^47 rows.
     """
-    sums = [f"sum(shiftright(hash_{seed}, {shift}) & 65535)" for seed in (0, 1) for shift in (0, 16, 32, 48)]
-    digest = F.sha2(F.expr(f"concat_ws(':', count(*), {', '.join(sums)})"), 256)
-    return table.select(*row_hashes(table.columns)).agg(F.count("*").alias("row_count"), digest.alias("digest"))
+    slices = (F.shiftright(bits, shift).bitwiseAND(65535) for bits in row_hashes(columns) for shift in (0, 16, 32, 48))
+    return dict(zip(TERMS, (F.lit(1), *slices)))
+
+
+def digest_of(terms: Iterable[Column | str]) -> Column:
+    """Aggregate: the digest of ``row_terms``, or of partial sums of them."""
+    count, *sums = map(F.sum, terms)
+    return F.sha2(F.concat_ws(":", F.coalesce(count, F.lit(0)), *sums), 256)
+
+
+def fingerprint(table: DataFrame) -> DataFrame:
+    """One row with ``row_count`` and ``digest``."""
+    return table.agg(F.count("*").alias("row_count"), digest_of(row_terms(table.columns).values()).alias("digest"))
 
 
 def fingerprints(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators.measured import Measured, Store
 from shelfcast.session import materialize
 
 MAX_BROADCAST_BYTES = 32 << 20
@@ -16,13 +18,22 @@ MAX_BROADCAST_BYTES = 32 << 20
 _WATCHED_KEYS = 100
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join that spreads each hot key of ``rows`` over as many tasks as its size deserves.
+def key_sketch(keys: Sequence[str]) -> Column:
+    """Aggregate: the number of rows, and the hashes and counts of the most frequent keys, as JSON."""
+    most_frequent = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(_WATCHED_KEYS), F.lit(2 * _WATCHED_KEYS))
+    return F.to_json(F.struct(F.count("*").alias("rows"), most_frequent.alias("frequent")))
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", sketch: str | None = None
+) -> DataFrame:
+    """A join that spreads each hot key of ``rows`` over as many tasks as its size deserves.
 
-    Only the hot keys' rows of ``table`` are copied. They are found by a sketch, whose errors can
-    affect the balance of the join but never its result.
+    Only the hot keys' rows of ``table`` are copied; in a right join, a copy without a match comes out too. The
+    keys are found by a ``key_sketch``, taken now unless one was observed when the rows were written. Its errors
+    can affect the balance of the join but never its result.
     """
-    salts = _salts_of_hot_keys(rows, keys)
+    salts = _salts_of_hot_keys(rows, keys, sketch)
     if not salts:
         return rows.join(table, list(keys), how)
     hashes = F.lit(list(salts)).cast("array<bigint>")
@@ -34,31 +45,39 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """By key hash: how many tasks' worth of rows the key has, if more than one. One pass, without a shuffle."""
+def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str], sketch: str | None) -> dict[int, int]:
+    """By key hash: how many tasks' worth of rows the key has, if more than one."""
     if rows.isStreaming:
         return {}
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    most_frequent = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(_WATCHED_KEYS), F.lit(2 * _WATCHED_KEYS))
-    total, frequent = rows.agg(F.count("*"), most_frequent).first()
-    return {key: math.ceil(count * tasks / total) for key, count in frequent if count * tasks > total}
+    found = json.loads(sketch or rows.agg(key_sketch(keys)).first()[0])
+    salts = {key["item"]: math.ceil(key["count"] * tasks / found["rows"]) for key in found["frequent"]}
+    return {key: count for key, count in salts.items() if count > 1}
 
 
 class Lookup:
-    """A summary of groups, computed once and measured, for joining back to the groups' rows.
+    """A summary of groups, computed once and measured as it is stored, for joining back to the groups' rows.
 
     Up to ``MAX_BROADCAST_BYTES`` it ``is_broadcast`` and the rows are not shuffled at all. Beyond that it
     takes a ``salted_join``.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
-        self.table = materialize(table)
-        self.keys = list(keys)
-        size = self.table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-        self.is_broadcast = (size or 0) <= MAX_BROADCAST_BYTES
+    def __init__(self, table: DataFrame, keys: Sequence[str], store: Store = materialize) -> None:
+        self.measured = Measured.of(table, store)
+        self.table, self.keys = self.measured.table, list(keys)
+        self.is_broadcast = self.measured.size_bytes <= MAX_BROADCAST_BYTES
+        self.is_empty = not self.measured.size_bytes
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows``, as the left side, to this table."""
         if self.is_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
         return salted_join(rows, self.table.hint("merge"), self.keys, how)
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in this table. If it is empty, they are not even read."""
+        return rows.limit(0) if self.is_empty else self.join(rows, "left_semi").select(*rows.columns)
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not in this table."""
+        return rows if self.is_empty else self.join(rows, "left_anti").select(*rows.columns)

@@ -1,7 +1,7 @@
 """From the raw prediction log and its delayed labels to clean, labelled observations.
 
 Any key may be repeated without limit. Repeats are reduced by aggregates that combine before the
-shuffle, verdicts are joined back on the unique line number, and the one join on the key is salted.
+shuffle, verdicts are joined back on key and line number, and the one join on the key alone is salted.
 """
 
 from __future__ import annotations
@@ -15,10 +15,11 @@ from shelfcast.functions import json_values
 from shelfcast.functions.instants import MICROS_PER_DAY, micros_between, parse_instant
 from shelfcast.functions.logic import first_match, with_computed
 from shelfcast.functions.numbers import is_amount, is_close, is_finite
+from shelfcast.operators import fingerprint
 from shelfcast.operators.bundles import IDENTITY, VERSION, contracts, model_inputs, with_predictions
 from shelfcast.operators.evaluation import TOLERANCES
-from shelfcast.operators.lookup import Lookup, salted_join
-from shelfcast.session import materialize
+from shelfcast.operators.lookup import Lookup, key_sketch, salted_join
+from shelfcast.sources.folders import summary
 
 KEY = ["request_id", "row_index"]
 DETAILS = ("log_name", "event_time", *IDENTITY, "features", "prediction")
@@ -54,16 +55,26 @@ def faultless(checked: DataFrame) -> DataFrame:
     return checked.where(F.isnull("fault"))
 
 
+def _first_line() -> list[Column]:
+    return [F.min("line_no").alias("line_no"), *(F.min_by(name, "line_no").alias(name) for name in DETAILS)]
+
+
 def first_observations(checked: DataFrame) -> DataFrame:
     """The earliest faultless line of each request and row: the observations that monitoring uses."""
-    details = (F.min_by(name, "line_no").alias(name) for name in DETAILS)
-    return faultless(checked).groupBy(*KEY).agg(F.min("line_no").alias("line_no"), *details)
+    return faultless(checked).groupBy(*KEY).agg(*_first_line())
+
 
+def first_observations_with_terms(log: DataFrame) -> DataFrame:
+    """``first_observations``, each with the digest terms of all its lines. A row without a key has the faulty ones."""
+    checked = check_log(log).withColumns(fingerprint.row_terms(log.columns))
+    key = (F.when(F.isnull("fault"), F.col(name)).alias(name) for name in KEY)
+    return checked.groupBy(*key).agg(*_first_line(), *(F.sum(term).alias(term) for term in fingerprint.TERMS))
 
-def with_verdict(checked: DataFrame, key: Sequence[str]) -> DataFrame:
+
+def with_verdict(checked: DataFrame) -> DataFrame:
     """Add each line's ``verdict``: its fault, else ``accepted`` for the first of its key and ``duplicate`` after."""
-    firsts = faultless(checked).groupBy(*key).agg(F.min("line_no").alias("line_no"))
-    marked = checked.join(firsts.select("line_no", F.lit("accepted").alias("first")), "line_no", "left")
+    firsts = faultless(checked).groupBy(*KEY).agg(F.min("line_no").alias("line_no"))
+    marked = checked.join(firsts.withColumn("first", F.lit("accepted")), ["line_no", *KEY], "left")
     return marked.withColumn("verdict", F.coalesce("fault", "first", F.lit("duplicate"))).drop("fault", "first")
 
 
@@ -84,29 +95,44 @@ def is_mature(horizon_days: int) -> Column:
 
 
 def match_labels(labels: DataFrame, observations: DataFrame, horizon_days: int) -> DataFrame:
-    """``check_labels``, with each label's ``observation_no`` and the faults ``orphan`` and ``premature``."""
-    logged = observations.select(*KEY, F.col("line_no").alias("observation_no"), "event_time")
-    checked = check_labels(salted_join(labels, logged, KEY, "left"))
-    timing = first_match({"orphan": F.isnull("observation_no"), "premature": ~is_mature(horizon_days)})
+    """``check_labels``, with the further faults ``orphan`` and ``premature``."""
+    checked = check_labels(salted_join(labels, observations.select(*KEY, "event_time"), KEY, "left"))
+    timing = first_match({"orphan": F.isnull("event_time"), "premature": ~is_mature(horizon_days)})
     return checked.withColumn("fault", F.coalesce("fault", timing)).drop("event_time")
 
 
+def usable_labels(labels: DataFrame) -> DataFrame:
+    """The label lines that have no fault of their own, with their time parsed."""
+    return faultless(check_labels(labels)).select("line_no", *LABEL_COLUMNS)
+
+
 def with_labels(observations: DataFrame, labels: DataFrame, horizon_days: int) -> DataFrame:
-    """Add ``actual`` and ``observed_time`` of each observation's first mature label, if it has one."""
-    mature = faultless(match_labels(labels, observations, horizon_days))
-    firsts = mature.groupBy("observation_no").agg(
-        *(F.min_by(name, "line_no").alias(name) for name in ("actual", "observed_time"))
-    )
-    return observations.join(firsts.withColumnRenamed("observation_no", "line_no"), "line_no", "left")
+    """Add ``actual`` and ``observed_time`` of each observation's first mature label line, if it has one."""
+    return with_usable_labels(observations, usable_labels(labels), horizon_days, labels.agg(key_sketch(KEY)).first()[0])
+
+
+def with_usable_labels(observations: DataFrame, labels: DataFrame, horizon_days: int, sketch: str | None) -> DataFrame:
+    """``with_labels`` for ``usable_labels``. The join and the choice among its matches share one shuffle."""
+    details = [name for name in observations.columns if name not in KEY]
+    offered = labels.select(*LABEL_COLUMNS, F.col("line_no").alias("label_no"))
+    matched = salted_join(offered, observations, KEY, "right", sketch).groupBy(*KEY)
+    rank = F.when(is_mature(horizon_days), F.col("label_no"))
+    label = (F.min_by(name, rank).alias(name) for name in ("actual", "observed_time"))
+    return matched.agg(*(F.first(name).alias(name) for name in details), *label)
 
 
 def identities(observations: DataFrame, real_data_kinds: Sequence[str]) -> DataFrame:
-    """Each combination of version, model name, data kind and ordered feature names that was logged."""
+    """Each combination of version, model name, data kind and ordered feature names that was logged.
+
+    Each comes with its earliest live instant, as ``anchor``.
+    """
     names = F.array_join(json_values.key_names(F.col("features")), ",").alias("feature_names")
     counts = F.count_if(is_reference()).alias("reference_rows"), F.count_if(is_live()).alias("live_rows")
-    counted = materialize(observations.groupBy(*IDENTITY, names).agg(*counts))
+    anchor = F.min(F.when(is_live(), F.col("event_time"))).alias("anchor")
+    counted = summary(observations.groupBy(*IDENTITY, names).agg(*counts, anchor))
     consistent = counted.groupBy(VERSION).agg((F.count("*") == 1).alias("consistent"))
-    return counted.join(consistent, VERSION).withColumn("real_data", F.col("data_kind").isin(*real_data_kinds))
+    judged = counted.join(consistent, VERSION, "left")
+    return judged.withColumn("real_data", F.col("data_kind").isin(*real_data_kinds))
 
 
 def replay(observations: DataFrame, bundles: DataFrame) -> DataFrame:

@@ -36,19 +36,30 @@ def with_rows_before(
 
 
 def exact_quantiles(
-    rows: DataFrame, group: Sequence[str], value: str, levels: Mapping[str, float], weight: str | None = None
+    rows: DataFrame,
+    group: Sequence[str],
+    value: str,
+    levels: Mapping[str, float],
+    weight: str | None = None,
+    fits_one_task: bool = False,
 ) -> DataFrame:
     """Per group with values: ``value_count``, ``max_value`` and a linearly interpolated quantile per level.
 
     Spark's ``percentile`` gathers all distinct values of a group in one task's memory. This counts
     equal values before the shuffle, ranks them in ranges, and keeps the two around each position.
+    A table whose measured size ``fits_one_task`` needs no ranges.
     """
     counts = (
         rows.where(F.col(value).isNotNull())
         .groupBy(*group, value)
         .agg(F.sum(weight if weight else F.lit(1)).alias("_count"))
     )
-    ranked = with_rows_before(counts, group, [value], "_count")
+    if fits_one_task:
+        whole, size = Window.partitionBy(*group), F.sum("_count")
+        places = {"rows_before": size.over(whole.orderBy(value)) - F.col("_count"), "group_rows": size.over(whole)}
+        ranked = counts.withColumns(places)
+    else:
+        ranked = with_rows_before(counts, group, [value], "_count")
     first = F.col("rows_before")
     last = F.expr("rows_before + _count - 1")
     number = F.col(value).cast("double")

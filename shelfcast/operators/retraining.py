@@ -11,7 +11,7 @@ from shelfcast.functions.logic import first_match, holds, with_computed
 from shelfcast.functions.metrics import error_metrics
 from shelfcast.operators.bundles import VERSION, contracts
 from shelfcast.operators.lookup import Lookup
-from shelfcast.operators.observations import is_live, replay
+from shelfcast.operators.observations import KEY, is_live, replay
 from shelfcast.settings import MonitoringPolicy
 
 ROLE = "split_role"
@@ -37,7 +37,7 @@ def embargo_split(labelled: DataFrame, policy: MonitoringPolicy, horizon_days: i
 def triggered_rows(status: DataFrame, split: DataFrame, observations: DataFrame) -> DataFrame:
     """The split rows of versions due for retraining, with their ``features`` parsed as ``names`` and ``values``."""
     due = Lookup(status.where("retrain_trigger").select(VERSION), [VERSION])
-    rows = due.join(split).join(due.join(observations).select("line_no", "features"), "line_no")
+    rows = due.join(split).join(due.join(observations).select(*KEY, "features"), KEY)
     parsed = with_computed(rows, record=json_values.tokens(F.col("features")))
     values = F.transform(F.map_values("record"), json_values.finite_number)
     return parsed.withColumns({"names": F.map_keys("record"), "values": values}).drop("record")

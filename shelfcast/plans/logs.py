@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import DataQualityError
-from shelfcast.operators import features, observations, panel, receipts
+from shelfcast.operators import features, observations, panel, receipts, traffic_audit
 from shelfcast.operators.bundles import VERSION
 from shelfcast.operators.checks import count_by, require_empty
 from shelfcast.operators.lookup import Lookup
@@ -28,6 +28,7 @@ __all__ = [
     "attach_row_keys",
     "features_for_requested_keys",
     "backfill_mature_labels",
+    "audit_traffic_against_sales",
 ]
 
 
@@ -55,6 +56,11 @@ def _refused(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("verdict") != "accepted")
 
 
+def _with_line_key(lines: DataFrame) -> DataFrame:
+    """The records of one scored request share their line number. As a struct, a key with nulls still matches itself."""
+    return lines.withColumn("line", F.struct("line_no", *KEY))
+
+
 def _unseen(rows: DataFrame, output: Folder, name: str) -> DataFrame:
     """The rows whose request and row no earlier run has added to the named table."""
     earlier = output.read_appended(name)
@@ -71,9 +77,9 @@ def ingest_prediction_log(
     output = output_folder(spark, output_dir)
     log = read_table(spark, data_dir, "prediction_log")
     checked = stored(observations.check_log(log).select("line_no", *KEY, "event_time", "fault"))
-    verdicts = stored(observations.with_verdict(checked, KEY))
+    verdicts = stored(observations.with_verdict(checked))
     # Only the narrow verdicts are kept in between; each line's features are written once, where they end up.
-    judged = verdicts.join(log.drop(*KEY), "line_no")
+    judged = _with_line_key(verdicts).join(_with_line_key(log).drop("line_no", *KEY), "line").drop("line")
     if settings.strict:
         require_empty(_refused(verdicts), "the prediction log has unusable lines")
         if verdicts.isEmpty():
@@ -95,7 +101,7 @@ def ingest_delayed_labels(
     output = output_folder(spark, output_dir)
     logged = read_observations(spark, data_dir)
     matched = stored(observations.match_labels(read_labels(spark, data_dir), logged, settings.horizon_days))
-    judged = observations.with_verdict(matched, ["observation_no"]).drop("observation_no")
+    judged = observations.with_verdict(matched)
     if settings.strict:
         require_empty(_refused(judged), "some labels are unusable")
     added = _unseen(_accepted(judged).select(*LABEL_COLUMNS), output, "labels")
@@ -113,7 +119,8 @@ def join_delayed_labels(spark: SparkSession, data_dir: str, settings: Settings =
 
 def observation_identity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the versions whose observations mix model names, data kinds or feature orders."""
-    return observations.identities(read_observations(spark, data_dir), settings.monitoring.real_data_kinds)
+    logged = read_observations(spark, data_dir)
+    return observations.identities(logged, settings.monitoring.real_data_kinds).drop("anchor")
 
 
 def replay_logged_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,3 +184,30 @@ def backfill_mature_labels(
     with output.publish() as edition:
         edition.write_table("labels", added)
     return derived
+
+
+def audit_traffic_against_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Check the features that callers sent and the labels they reported against the recorded sales.
+
+    Returns a finding for every observation that receipts map to a SKU and origin, and publishes them with a
+    ``report`` of counts per version. No observation or label is changed.
+    """
+    client_receipts = read_table(spark, data_dir, "client_receipts")
+    logged = read_observations(spark, data_dir).select(*KEY, VERSION, "event_time", "features")
+    labelled = observations.with_labels(logged, read_labels(spark, data_dir), settings.horizon_days)
+
+    def rebuild() -> Lookup:
+        keys = materialize(receipts.row_keys(client_receipts).select(SKU, ORIGIN).distinct())
+        daily = stored_daily_sales(spark, data_dir, settings)
+        labels = panel.labels_at(keys, daily, settings.horizon_days).hint("merge")
+        rebuilt = features.features_at(keys, daily, settings.features).join(labels, [SKU, ORIGIN], "left")
+        return Lookup(rebuilt, [SKU, ORIGIN])
+
+    keyed, recorded = in_parallel(spark, lambda: stored(receipts.with_row_keys(labelled, client_receipts)), rebuild)
+    compared = recorded.join(keyed.where(F.col("key_status") == "mapped"))
+    with output_folder(spark, output_dir).publish() as edition:
+        findings = edition.write_table("findings", traffic_audit.findings(compared, settings))
+        edition.write_report("report", traffic_audit.report(keyed, findings))
+    return findings

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +11,15 @@ from pyspark.sql import functions as F
 from shelfcast.operators import alerts, drift, evaluation, fingerprint, observations, receipts
 from shelfcast.operators.bundles import VERSION
 from shelfcast.operators.drift import Distributions
-from shelfcast.operators.lookup import Lookup
-from shelfcast.operators.observations import IDENTITY_COLUMNS, is_live, is_reference
+from shelfcast.operators.lookup import Lookup, key_sketch
+from shelfcast.operators.measured import store_observing
+from shelfcast.operators.observations import IDENTITY_COLUMNS, KEY, is_live, is_reference
 from shelfcast.operators.panel import SKU
 from shelfcast.operators.ranking import exact_quantiles
 from shelfcast.plans.logs import read_labels, read_observations, read_outcomes
 from shelfcast.session import in_parallel, materialize
 from shelfcast.settings import DEFAULTS, Settings, to_document
-from shelfcast.sources.folders import Folder, output_folder, stored
+from shelfcast.sources.folders import Folder, output_folder, stored, summary
 from shelfcast.sources.tables import read_table
 
 __all__ = [
@@ -47,18 +49,18 @@ class Traffic:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, settings: Settings) -> Traffic:
         """Validate and digest the log and the labels of a data folder."""
-        log = read_table(spark, data_dir, "prediction_log")
-        labels = read_labels(spark, data_dir)
-        logged, digests = in_parallel(
+        (logged, of_log), (labels, of_labels) = in_parallel(
             spark,
-            lambda: stored(observations.first_observations(observations.check_log(log)), ["log_name"]),
-            lambda: fingerprint.digests({"prediction_log": log, "delayed_labels": labels}),
+            lambda: _store_observations(read_table(spark, data_dir, "prediction_log")),
+            lambda: _store_labels(read_labels(spark, data_dir)),
         )
+        narrow, horizon = logged.drop("features"), settings.horizon_days
         labelled, identities = in_parallel(
             spark,
-            lambda: stored(observations.with_labels(logged.drop("features"), labels, settings.horizon_days)),
-            lambda: materialize(observations.identities(logged, settings.monitoring.real_data_kinds)),
+            lambda: stored(observations.with_usable_labels(narrow, labels, horizon, of_labels["keys"])),
+            lambda: observations.identities(logged, settings.monitoring.real_data_kinds),
         )
+        digests = {"prediction_log": of_log["digest"], "delayed_labels": of_labels["digest"]}
         return cls(logged, labelled, identities, digests)
 
     def evidence(self, settings: Settings) -> dict:
@@ -67,6 +69,19 @@ class Traffic:
         return {"policy": policy, "digests": self.digests}
 
 
+def _store_observations(log: DataFrame) -> tuple[DataFrame, dict]:
+    def store(firsts: DataFrame) -> DataFrame:
+        return stored(firsts.dropna(subset=KEY).drop(*fingerprint.TERMS), ["log_name"])
+
+    digest = fingerprint.digest_of(fingerprint.TERMS)
+    return store_observing(observations.first_observations_with_terms(log), store, digest=digest)
+
+
+def _store_labels(labels: DataFrame) -> tuple[DataFrame, dict]:
+    metrics = {"digest": fingerprint.digest_of(fingerprint.row_terms(labels.columns).values()), "keys": key_sketch(KEY)}
+    return store_observing(labels, lambda lines: stored(observations.usable_labels(lines)), **metrics)
+
+
 @dataclass(frozen=True)
 class DriftReference:
     """Each version's accuracy, identities and feature distributions during its reference period."""
@@ -79,18 +94,20 @@ class DriftReference:
     def publish(cls, output: Folder, traffic: Traffic, settings: Settings) -> DriftReference:
         """Compute and store it. ``problems`` lists versions with too few labels or mixed identity."""
         identities = traffic.identities.where(F.col("reference_rows") > 0).select(*IDENTITY_COLUMNS)
-        accuracy = alerts.reference_accuracy(traffic.labelled, settings.monitoring)
-        distributions = Distributions.of(traffic.observations.where(is_reference()))
+
+        def write_accuracy(edition: Folder) -> DataFrame:
+            usual = edition.write_summary("accuracy", alerts.reference_accuracy(traffic.labelled, settings.monitoring))
+            edition.write_tables(identities=identities, problems=alerts.reference_problems(usual, identities))
+            return usual
+
         with output.publish() as edition:
             edition.write_document("evidence", traffic.evidence(settings))
-            tables = edition.write_tables(
-                accuracy=accuracy,
-                identities=identities,
-                features=distributions.features,
-                counts=distributions.counts,
-                problems=alerts.reference_problems(accuracy, identities),
+            accuracy, distributions = in_parallel(
+                output.spark,
+                lambda: write_accuracy(edition),
+                lambda: write_distributions(edition, traffic.observations.where(is_reference())),
             )
-        return cls(tables["accuracy"], tables["identities"], distributions.with_counts(tables["counts"]))
+        return cls(accuracy, identities, distributions)
 
     @classmethod
     def load(cls, output: Folder) -> DriftReference:
@@ -99,6 +116,12 @@ class DriftReference:
         return cls(read("accuracy"), read("identities"), Distributions(read("features"), read("counts")))
 
 
+def write_distributions(edition: Folder, usual: DataFrame) -> Distributions:
+    """Store the ``features`` and ``counts`` of reference observations."""
+    found = Distributions.of(usual, partial(edition.write_table, "features"))
+    return found.with_counts(edition.write_summary("counts", found.counts))
+
+
 def _windowed(logged: DataFrame, settings: Settings) -> DataFrame:
     return alerts.live_windows(logged, alerts.window_anchors(logged), settings.monitoring)
 
@@ -133,7 +156,7 @@ def _window_counts(spark: SparkSession, data_dir: str, settings: Settings) -> tu
     distributions, live = in_parallel(
         spark, lambda: Distributions.of(logged.where(is_reference())), lambda: _windowed(logged, settings)
     )
-    return distributions, materialize(distributions.window_counts(live))
+    return distributions, summary(distributions.window_counts(live))
 
 
 def psi_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -200,15 +223,15 @@ def open_reference(output: Folder, traffic: Traffic, settings: Settings, referen
 def write_window_report(edition: Folder, traffic: Traffic, reference: DriftReference, settings: Settings) -> DataFrame:
     """Store and return the alerts per window, with the scores behind them and any identity that changed."""
     policy = settings.monitoring
-    anchors = alerts.window_anchors(traffic.labelled)
+    anchors = Lookup(traffic.identities.groupBy(VERSION).agg(F.min("anchor").alias("anchor")), [VERSION])
 
     def write_scores() -> DataFrame:
         counts = reference.distributions.window_counts(alerts.live_windows(traffic.observations, anchors, policy))
-        return edition.write_table("scores", reference.distributions.scores(materialize(counts), policy))
+        return edition.write_summary("scores", reference.distributions.scores(summary(counts), policy))
 
     def write_accuracy() -> DataFrame:
         windows = alerts.window_accuracy(alerts.live_windows(traffic.labelled, anchors, policy), policy)
-        return edition.write_table("accuracy", alerts.with_streaks(windows, reference.accuracy, policy))
+        return edition.write_summary("accuracy", alerts.with_streaks(summary(windows), reference.accuracy, policy))
 
     changes = alerts.unfamiliar_identities(traffic.identities, reference.identities)
     scores, streaks, _ = in_parallel(

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import DataQualityError
 from shelfcast.functions.numbers import is_finite
+from shelfcast.operators.measured import Measured
 from shelfcast.session import in_parallel, materialize, shared_dir
 
 UTC_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -53,6 +54,11 @@ class Folder:
         file_system, path = self._locate()
         return file_system.exists(path)
 
+    def full_path(self) -> str:
+        """The path with its file system, and absolute."""
+        file_system, path = self._locate()
+        return file_system.makeQualified(path).toString()
+
     def size_bytes(self) -> int:
         file_system, path = self._locate()
         return file_system.getContentSummary(path).getLength()
@@ -93,6 +99,10 @@ class Folder:
         frame.write.partitionBy(*partition_by).parquet((self / name).path)
         return self.spark.read.schema(frame.schema).parquet((self / name).path).select(*frame.columns)
 
+    def write_summary(self, name: str, frame: DataFrame) -> DataFrame:
+        """``write_table`` for a table that is usually tiny. If it proves so, further steps need not shuffle it."""
+        return Measured.of(frame, partial(self.write_table, name)).compact
+
     def write_tables(self, **frames: DataFrame) -> dict[str, DataFrame]:
         """Write several tables side by side."""
         writes = (partial(self.write_table, name, frame) for name, frame in frames.items())
@@ -176,6 +186,11 @@ def stored(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return output_folder(frame.sparkSession, None).write_table("table", frame, partition_by)
 
 
+def summary(frame: DataFrame) -> DataFrame:
+    """``stored`` for a table that is usually tiny but has no bound; see ``Folder.write_summary``."""
+    return output_folder(frame.sparkSession, None).write_summary("table", frame)
+
+
 def _json_number(name: str) -> Column:
     value = F.col(name)
     refusal = F.raise_error(F.lit(f"{name} is not finite and has no JSON form"))

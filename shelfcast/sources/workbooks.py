@@ -1,7 +1,8 @@
 """Invoice lines from deliveries of zipped workbooks.
 
 Spark spreads the archives over tasks. Python only unpacks cells; typing and cleaning are Spark
-expressions. An archive is the unit of work, because a compressed sheet cannot be split.
+expressions. An archive is the unit of work, because a compressed sheet cannot be split. Its rows leave
+the task batch by batch, and count only if the verdict that follows them accepts the archive.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ import io
 import posixpath
 import re
 import zlib
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Generator, Iterable, Iterator, Mapping
 from decimal import Decimal
 from functools import partial
 from itertools import islice
@@ -26,6 +27,7 @@ from shelfcast.functions.instants import from_date_serial, parse_shop_time
 from shelfcast.functions.numbers import plain_decimal
 from shelfcast.functions.text import normalize_sku, strip
 from shelfcast.operators.cleaning import REQUIRED_COLUMNS
+from shelfcast.operators.lookup import Lookup
 from shelfcast.sources import xlsx
 
 # Header spellings, lower-cased and reduced to letters and digits, and the columns they stand for.
@@ -56,7 +58,8 @@ _UNPACKED = pa.schema(
         "date_serial": pa.float64(),
     }
 )
-_Opened = tuple[dict, list[pa.RecordBatch]]
+# Yields an archive's lines, and returns its verdict.
+_Opened = Generator[pa.RecordBatch, None, dict]
 _BATCH_ROWS = 10_000
 _MAX_DOUBLE_EXPONENT = 330
 
@@ -103,7 +106,9 @@ def verdicts(unpacked: DataFrame) -> DataFrame:
 
 def invoice_lines(unpacked: DataFrame) -> DataFrame:
     """The typed rows of all sheets of the accepted archives."""
-    return _typed(unpacked.where(F.isnull("outcome"))).select("archive_id", "source_sheet", "sheet_row", *LINE_COLUMNS)
+    refused = verdicts(unpacked).where(F.col("outcome") != "accepted").select("archive_id", "outcome")
+    rows = Lookup(refused, ["archive_id"]).join(unpacked.where(F.isnull("outcome")).drop("outcome"), "left")
+    return _typed(rows.where(F.isnull("outcome"))).select("archive_id", "source_sheet", "sheet_row", *LINE_COLUMNS)
 
 
 def _typed(cells: DataFrame) -> DataFrame:
@@ -125,9 +130,8 @@ def _unpack_batches(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for archive_id, content in zip(batch["archive_id"].to_pylist(), batch["zip_bytes"]):
-            verdict, lines = _open_archive(archive_id, content.as_py() or b"", workbook_name, with_lines)
+            verdict = yield from _open_archive(archive_id, content.as_py() or b"", workbook_name, with_lines)
             yield pa.RecordBatch.from_pylist([{"archive_id": archive_id, "absent_columns": [], **verdict}], _UNPACKED)
-            yield from lines
 
 
 def _open_archive(archive_id: int, content: bytes, workbook_name: str | None, with_lines: bool) -> _Opened:
@@ -136,21 +140,19 @@ def _open_archive(archive_id: int, content: bytes, workbook_name: str | None, wi
             archive = ZipFile(io.BytesIO(content))
             members = [name for name in archive.namelist() if posixpath.basename(name).lower() == workbook_name]
             if len(members) != 1:
-                return {"outcome": "several_workbooks" if members else "no_workbook"}, []
+                return {"outcome": "several_workbooks" if members else "no_workbook"}
             content = archive.read(members[0])
     except _DAMAGE:
-        return {"outcome": "unreadable_archive"}, []
+        return {"outcome": "unreadable_archive"}
     try:
-        return _open_workbook(archive_id, ZipFile(io.BytesIO(content)), with_lines)
+        return (yield from _open_workbook(archive_id, ZipFile(io.BytesIO(content)), with_lines))
     except _DAMAGE:
-        return {"outcome": "unreadable_workbook"}, []
+        return {"outcome": "unreadable_workbook"}
 
 
 def _open_workbook(archive_id: int, workbook: ZipFile, with_lines: bool) -> _Opened:
-    """Lines are held back until the last sheet has passed, because one bad sheet refuses them all."""
     sheet_count = 0
     absent = set()
-    batches = []
     for name, rows in xlsx.sheets(workbook):
         sheet_count += 1
         number, cells = next(rows, (None, {}))
@@ -158,12 +160,12 @@ def _open_workbook(archive_id: int, workbook: ZipFile, with_lines: bool) -> _Ope
         absent.update(set(REQUIRED_COLUMNS) - set(places))
         lines = ({"archive_id": archive_id, "source_sheet": name, **_line(*row, places)} for row in rows if with_lines)
         while chunk := list(islice(lines, _BATCH_ROWS)):
-            batches.append(pa.RecordBatch.from_pylist(chunk, _UNPACKED))
+            yield pa.RecordBatch.from_pylist(chunk, _UNPACKED)
     if not sheet_count:
-        return {"outcome": "unreadable_workbook"}, []
+        return {"outcome": "unreadable_workbook"}
     if absent:
-        return {"outcome": "missing_columns", "sheet_count": sheet_count, "absent_columns": sorted(absent)}, []
-    return {"outcome": "accepted", "sheet_count": sheet_count}, batches
+        return {"outcome": "missing_columns", "sheet_count": sheet_count, "absent_columns": sorted(absent)}
+    return {"outcome": "accepted", "sheet_count": sheet_count}
 
 
 def _line(number: int, cells: dict[int, xlsx.Cell], places: Mapping[str, int]) -> dict:

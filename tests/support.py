@@ -2,8 +2,10 @@
 
 import math
 import re
+from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -65,6 +67,22 @@ def final_plan(result):
     return "\n".join(plan)
 
 
+@contextmanager
+def work_of(spark):
+    """After the block: how many Spark ``jobs`` it ran, and its ``read_rows`` and ``shuffled_rows``."""
+    context, work = spark.sparkContext._jsc.sc(), SimpleNamespace()
+    first = context.dagScheduler().numTotalJobs()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first, context.dagScheduler().numTotalJobs())
+    numbers = {stage for job in jobs for stage in spark.sparkContext.statusTracker().getJobInfo(job).stageIds}
+    ran = (number for number in numbers if spark.sparkContext.statusTracker().getStageInfo(number))
+    stages = [context.statusStore().lastStageAttempt(number) for number in ran]
+    work.jobs = len(jobs)
+    work.read_rows = sum(stage.inputRecords() for stage in stages)
+    work.shuffled_rows = sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 def run_sql(data_dir, sql):
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")

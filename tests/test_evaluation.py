@@ -151,3 +151,41 @@ def test_latency_sketches_stay_within_their_error(spark, small):
         assert (row.request_count, row.max_ms) == (len(values), values.max())
         for level, estimate in ((0.5, row.p50_ms), (0.95, row.p95_ms)):
             assert np.mean(values < estimate) - 0.001 <= level <= np.mean(values <= estimate) + 0.001
+
+
+def test_a_load_test_worked_out_by_hand(spark, data):
+    measured = {"load_test_id": 1, "test_kind": "slo", "is_warmup": False, "record_count": 1}
+    timings = [(10, 10, 200), (30, 20, 200), (60, 30, 200), (160, 100, 200), (500, 300, 500)]
+    log = [
+        request(end, logged_at=DEFAULTS.run_time + timedelta(milliseconds=end), latency_ms=latency, status_code=status)
+        | measured
+        for end, latency, status in timings
+    ]
+    warm_up = request(0, latency_ms=9000.0) | measured | {"is_warmup": True}
+    (result,) = service.load_test_slo(spark, write_tables(data, service_log=[warm_up, *log])).collect()
+
+    figures = [result[name] for name in ("p50_ms", "p95_ms", "mean_ms", "all_p95_ms", "throughput_rps", "error_pct")]
+    assert figures == pytest.approx([25, 89.5, 40, 260, 8, 20]) and result.failed_checks == ["throughput", "errors"]
+
+
+def test_each_way_in_which_a_rerun_can_differ_has_its_own_flag(spark, data):
+    original = [("A", 0, 3.0), ("A", 2, 3.0)]
+    runs = {
+        1: original,
+        2: [(sku, origin, prediction + 1e-10) for sku, origin, prediction in original],
+        3: original,
+        4: [*original, ("B", 1, 3.0)],
+        5: [("A", 0, 3.0), ("A", 3, 3.0)],
+        6: [("A", 0, 3.0), ("A", 2, 3.001)],
+    }
+    trials = [{"trial_no": n, "rerun_of": 1 if n > 1 else None, "params_json": str(n == 3)} for n in runs]
+    scores = [(n, "fold_1", sku, day("2020-01-01", at), 100.0, value) for n in runs for sku, at, value in runs[n]]
+    write_tables(data, backtest_trials=trials, backtest_scores=scores)
+    flags = ("same_params", "same_rows", "same_bounds", "same_metrics", "reproduced")
+    assert by_key(evaluation.backtest_reproducibility(spark, data), "trial_no", *flags) == {
+        2: (True, True, True, True, True),
+        3: (False, True, True, True, False),
+        4: (True, False, True, True, False),
+        5: (True, True, False, True, False),
+        6: (True, True, True, False, False),
+    }

@@ -1,3 +1,5 @@
+import json
+
 import numpy as np
 import pytest
 
@@ -186,6 +188,33 @@ def test_total_variation_counts_null_as_a_category(spark, odd_features):
     assert distances == {"shelf": 0.5, "code": 0.5, "void": 0.5, "flag": 0.5}
 
 
+def test_nested_values_are_one_category_whatever_their_key_order_and_spelling(spark, data):
+    traffic = Traffic()
+    written = r"""{"v": {"b": [0.0001, 1.0, 1, -2.5e20, "#1"], "#a": {"y": null, "'x": "'é\":1"}}}"""
+    respelled = r"""{"v": {"#a": {"'x": "'\u00e9\":1", "y": null}, "b": [1e-4, 1.00, 1, -25e19, "#1"]}}"""
+    traffic.line("then", features=written, log_name="reference")
+    traffic.line("now", features=respelled)
+    write_tables(data, **traffic.tables())
+
+    (category,) = monitoring.categorical_reference_shares(spark, data).collect()
+    canonical = json.dumps(json.loads(written)["v"], sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    assert category.category_json == canonical and monitoring.tvd_drift(spark, data).first().tvd == 0
+
+
+def test_tied_decile_edges_merge_and_a_value_on_an_edge_goes_above_it(spark, data):
+    traffic = Traffic()
+    for number, units in enumerate([0, 0, 0, 0, 0, 0, 0, 1, 1, 4, 9, None]):
+        traffic.line(str(number), features={"units": units}, log_name="reference")
+    bins = monitoring.numeric_reference_bins(spark, write_tables(data, **traffic.tables()))
+    assert by_key(bins, "bin_no", "lower_edge", "upper_edge", "row_count", "row_share") == {
+        -1: (None, None, 1, 1 / 12),
+        0: (None, 0, 0, 0),
+        1: (0, 1, 7, 7 / 12),
+        2: (1, 4, 2, 2 / 12),
+        3: (4, None, 2, 2 / 12),
+    }
+
+
 def test_sketched_edges_stay_within_their_error(spark, small):
     sql = f"""WITH records AS (SELECT line_no AS id, model_version, features AS record
                                FROM ({logs_sql.OBSERVATIONS}) WHERE log_name = 'reference')

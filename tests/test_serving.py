@@ -63,6 +63,27 @@ def test_an_export_is_reused_and_refused_once_altered_or_unsound(spark, out):
             load_bundle(exports / problem)
 
 
+def test_every_outcome_of_an_export(spark, data, out):
+    sold = (("2011-06-03", 1.0), ("2011-07-01", 5.0), ("2011-07-09", 1.0))
+    lines = [("1", "A", None, units, datetime.fromisoformat(date)) for date, units in sold]
+    sound = {"experiment": 1, "baseline_no": 1, "feature_order": ["a"], "test_set_used": False}
+    scores = [(trial, f"fold_{fold}", "A", ORIGIN, 2.0, float(trial)) for trial in (1, 2) for fold in range(1, 5)]
+    registry = [
+        bundle("exported", PANEL_SPECS, trial_no=2),
+        bundle("bad_contract", PANEL_SPECS, trial_no=2, feature_specs=[spec("")]),
+        bundle("gate_failed", PANEL_SPECS, trial_no=1),
+        bundle("feature_mismatch", PANEL_SPECS[::-1], trial_no=2),
+        bundle("invalid_records", [each | {"max_value": 28.0} for each in PANEL_SPECS], trial_no=2),
+    ]
+    evidence = {"backtest_trials": [sound | {"trial_no": trial} for trial in (1, 2)], "backtest_scores": scores}
+    write_tables(data, invoice_lines=lines, model_bundles=registry, **evidence)
+    report = serving.export_registered_bundles(spark, data, out)
+
+    expected = {row["model_version"]: (row["model_version"], None, None) for row in registry}
+    found = by_key(report, "model_version", "outcome", "scored_rows", "mean_prediction")
+    assert found == expected | {"exported": ("exported", 2, 6)}
+
+
 def test_every_outcome_of_a_requested_parity_check(spark, shop, out):
     cases = {
         "passed": ("1", ["A", "slow", "A"]),

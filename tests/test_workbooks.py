@@ -8,7 +8,8 @@ import pytest
 from shelfcast.errors import DataQualityError
 from shelfcast.plans import intake, preparation
 from shelfcast.settings import Settings
-from tests.support import by_key, day, latest, write_tables
+from shelfcast.sources import workbooks
+from tests.support import by_key, day, frame, latest, write_tables
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -160,3 +161,12 @@ def test_deliveries_revise_and_extend_the_panel_once_however_often_they_are_sent
     refused = by_key(restated.read_table("refused_archives"), "archive_id", "outcome")
     assert refused == {2: "resent", 3: "unreadable_archive"}
     assert restated.read_table("quarantine").count() == 1 and len(list((out / "restated").iterdir())) == 1
+
+
+def test_rows_leave_the_task_before_their_verdict_and_a_later_bad_sheet_withdraws_them(spark):
+    deliveries = [(1, "", workbook(SHEETS)), (2, "", workbook(SHEETS | {"Last": {1: HEADER[:2]}}))]
+    unpacked = workbooks.unpack(frame(spark, "workbook_archives", deliveries), None)
+    outcomes = [row.outcome for row in unpacked.where("archive_id = 2").collect()]
+
+    assert outcomes == [None] * len(LINES) + ["missing_columns"]
+    assert [row.archive_id for row in workbooks.invoice_lines(unpacked).collect()] == [1] * len(LINES)
