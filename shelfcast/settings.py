@@ -323,10 +323,17 @@ class ReleaseSettings:
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """How streams cut their input. Without a file limit, a batch takes as many bytes as suit the cluster."""
+    """How streams cut their input. Without a file limit, a batch takes as many bytes as suit the cluster.
+
+    The first run files its history in ``buckets`` by request id, by default one for each core.
+    """
 
     max_files_per_batch: int | None = None
     max_label_delay_days: int = 30
+    buckets: int | None = None
+
+    def __post_init__(self) -> None:
+        _require(self.buckets is None or self.buckets > 0, "a stream needs at least one bucket")
 
 
 @dataclass(frozen=True)

@@ -1,153 +1,37 @@
 """Monitoring as log lines and labels arrive.
 
-The only streaming state is one row per request and row: the line with the lowest number so far. It is
-a running aggregate, so repeats are reduced before the shuffle, and a lower number that arrives later
-revises its key. Everything else is derived from stored tables, and so is at all times what the batch
-jobs give for the files that have arrived.
+Every job follows a ledger of signed changes, so a batch costs what its own lines cost, and the result is at all
+times what the batch jobs give for the files that have arrived.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.instants import MICROS_PER_DAY, micros_between
-from shelfcast.operators import alerts, fingerprint, observations
+from shelfcast.operators import alerts
 from shelfcast.operators.bundles import VERSION
-from shelfcast.operators.drift import WINDOW, Distributions
-from shelfcast.operators.lookup import Lookup
-from shelfcast.operators.observations import DETAILS, KEY, faultless, is_live, is_reference
+from shelfcast.operators.observations import DETAILS, KEY
 from shelfcast.plans.logs import read_observations, read_outcomes
-from shelfcast.session import materialize
-from shelfcast.settings import DEFAULTS, MonitoringPolicy, Settings, to_document
+from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.folders import Folder, output_folder
-from shelfcast.streaming.runtime import AppendTable, KeyedTable, catch_up, current_table, on_change, read_stream
+from shelfcast.streaming.drift_counts import DriftCounts
+from shelfcast.streaming.ledger import FORECAST, Ledger
+from shelfcast.streaming.runtime import read_stream
+from shelfcast.streaming.window_totals import WindowTotals
 
 __all__ = ["stream_unique_observations", "stream_label_join", "stream_feature_drift", "stream_retrain_trigger"]
 
-_FORECAST = ("log_name", VERSION, "event_time", "prediction")
-_LABEL = {"actual": "double", "observed_time": "timestamp"}
-_SCORES = f"""{VERSION} string, window_no int, feature_name string, metric_name string, row_count bigint,
-    score double, drifted boolean"""
-_TRIGGERS = f"""{VERSION} string, last_window int, last_mae double, degraded_windows int, streak int,
-    retrain_trigger boolean"""
-
-Refresh = Callable[[DataFrame], object]
-
-
-def follow_log(output: Folder, log: DataFrame, details: Sequence[str], refresh: Refresh | None = None) -> KeyedTable:
-    """Bring ``observations`` and ``quarantine`` up to date. ``refresh`` gets all observations after each batch."""
-    checked = observations.check_log(log)
-    firsts = _first_lines(faultless(checked).select(*KEY, F.struct("line_no", *details).alias("line")))
-    table = KeyedTable(output / "observations", KEY, firsts.schema)
-    _follow(output, checked, firsts, table, lambda changes: changes, refresh)
-    return table
-
-
-def follow_outcomes(
-    output: Folder,
-    log: DataFrame,
-    labels: DataFrame,
-    details: Sequence[str],
-    horizon_days: int,
-    max_delay_days: int | None = None,
-    refresh: Refresh | None = None,
-) -> KeyedTable:
-    """Bring ``outcomes`` up to date: one row per observation, with its label once it has one.
-
-    Labels are first appended to ``labels``, each with any fault of its own. They take no state: a label only
-    marks its key as changed, and the changed observations are then matched with the stored labels.
-    """
-    stored_labels = AppendTable(output, "labels", observations.check_labels(labels))
-    catch_up(output.spark, stored_labels.writer)
-    checked = observations.check_log(log)
-    lines = faultless(checked).select(*KEY, F.struct("line_no", *details).alias("line"))
-    firsts = _first_lines(lines.unionByName(faultless(stored_labels.stream()).select(*KEY), allowMissingColumns=True))
-    unlabelled = firsts.withColumns({name: F.lit(None).cast(kind) for name, kind in _LABEL.items()})
-    table = KeyedTable(output / "outcomes", KEY, unlabelled.schema)
-
-    def with_labels(changes: DataFrame) -> DataFrame:
-        labelled = observations.with_labels(changes, faultless(stored_labels.read()), horizon_days)
-        if max_delay_days is not None:
-            in_time = micros_between("event_time", "observed_time") <= max_delay_days * MICROS_PER_DAY
-            labelled = labelled.withColumns({name: F.when(in_time, F.col(name)) for name in _LABEL})
-        return labelled.select(*unlabelled.columns)
-
-    _follow(output, checked, firsts, table, with_labels, refresh)
-    return table
-
-
-def _first_lines(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(*KEY).agg(F.min("line").alias("line")).dropna(subset="line").select(*KEY, "line.*")
-
-
-def _follow(
-    output: Folder,
-    checked: DataFrame,
-    firsts: DataFrame,
-    table: KeyedTable,
-    complete: Callable[[DataFrame], DataFrame],
-    refresh: Refresh | None,
-) -> None:
-    def store(changes: DataFrame) -> None:
-        table.upsert(complete(changes))
-        if refresh:
-            refresh(table.read())
-
-    quarantine = AppendTable(output, "quarantine", checked.dropna(subset="fault"))
-    catch_up(output.spark, on_change(firsts, output, "first_lines", store), quarantine.writer)
-
-
-def refresh_drift_scores(output: Folder, logged: DataFrame, known: DataFrame, policy: MonitoringPolicy) -> DataFrame:
-    """Publish the drift scores of all windows, against the reference and first windows of the ``known`` observations.
-
-    Each window is stored with a stamp of its line numbers, and only windows whose stamp has changed have
-    their features parsed again. ``unreferenced`` lists the live versions that cannot be scored.
-    """
-    usual = known.where(is_reference())
-    basis = {**fingerprint.digests({"reference": usual.select("line_no")}), "policy": to_document(policy)}
-    reference = (output / "reference").resume(basis, lambda edition: _store_distributions(edition, usual))
-    distributions = Distributions(reference.read_table("features"), reference.read_table("counts"))
-    live = alerts.live_windows(logged, alerts.window_anchors(known), policy)
-
-    previous = (output / "scores").latest()
-    with (output / "scores").publish() as edition:
-        edition.write_document("basis", basis)
-        stamp = F.struct(F.count("*").alias("rows"), F.bit_xor(F.xxhash64("line_no")).alias("lines")).alias("stamp")
-        stale = edition.write_table("stamps", live.groupBy(*WINDOW).agg(stamp))
-        kept = current_table(output / "scores", "scores", _SCORES).limit(0)
-        if previous and previous.read_document("basis") == basis:
-            unchanged = stale.intersect(previous.read_table("stamps"))
-            kept, stale = previous.read_table("scores").join(unchanged, WINDOW, "left_semi"), stale.subtract(unchanged)
-        counts = distributions.window_counts(Lookup(stale.select(*WINDOW), WINDOW).join(live))
-        scores = edition.write_table("scores", kept.unionByName(distributions.scores(materialize(counts), policy)))
-        edition.write_table("unreferenced", _unreferenced(logged, scores))
-    return scores
-
-
-def refresh_streaks(edition: Folder, outcomes: DataFrame, known: DataFrame, policy: MonitoringPolicy) -> DataFrame:
-    """Store the accuracy and streak of all ``windows``, and the ``unreferenced`` live versions that have none."""
-    windows = alerts.window_accuracy(alerts.live_windows(outcomes, alerts.window_anchors(known), policy), policy)
-    usual = alerts.reference_accuracy(known, policy)
-    streaks = edition.write_table("windows", alerts.with_streaks(windows, usual, policy))
-    edition.write_table("unreferenced", _unreferenced(outcomes, streaks))
-    return streaks
-
-
-def _store_distributions(edition: Folder, usual: DataFrame) -> None:
-    found = Distributions.of(usual)
-    edition.write_tables(features=found.features, counts=found.counts)
-
 
-def _unreferenced(logged: DataFrame, judged: DataFrame) -> DataFrame:
-    versions = logged.where(is_live()).groupBy(VERSION).agg(F.count("*").alias("live_rows"))
-    return versions.join(judged, VERSION, "left_anti")
-
-
-def _fixed_history(output: Folder, read: Callable[[], DataFrame]) -> DataFrame:
-    return (output / "history").resume({}, lambda edition: edition.write_table("known", read())).read_table("known")
+def _fixed_history(output: Folder, read: Callable[[], DataFrame] | None) -> DataFrame | None:
+    """The history that the first run was given, if any. Later runs keep to it whatever they are given."""
+    if read and not (output / "ledger").latest():
+        (output / "history").resume({}, lambda edition: edition.write_table("known", read()))
+    fixed = (output / "history").latest()
+    return fixed and fixed.read_table("known")
 
 
 def _log_and_labels(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, DataFrame]:
@@ -160,18 +44,20 @@ def stream_unique_observations(
 ) -> DataFrame:
     """Keep the first valid line of each request and row as ``observations``, and faulty lines in ``quarantine``."""
     log = read_stream(spark, data_dir, "prediction_log", settings.streams)
-    unique = follow_log(output_folder(spark, output_dir), log, DETAILS)
-    return unique.read().select(*KEY, "line_no", VERSION, "event_time", "prediction")
+    ledger = Ledger(output_folder(spark, output_dir), log, None, DETAILS, settings)
+    ledger.catch_up()
+    return ledger.observations().select(*KEY, "line_no", VERSION, "event_time", "prediction")
 
 
 def stream_label_join(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Match predictions with labels observed within the allowed delay, whichever of the two arrives first."""
-    output, streams = output_folder(spark, output_dir), _log_and_labels(spark, data_dir, settings)
-    max_delay_days = settings.streams.max_label_delay_days
-    outcomes = follow_outcomes(output, *streams, _FORECAST, settings.horizon_days, max_delay_days)
-    return outcomes.read().drop("line_no", "log_name")
+    ledger = Ledger(output_folder(spark, output_dir), *_log_and_labels(spark, data_dir, settings), FORECAST, settings)
+    ledger.catch_up()
+    in_time = micros_between("event_time", "observed_time") <= settings.streams.max_label_delay_days * MICROS_PER_DAY
+    label = (F.when(in_time, F.col(name)).alias(name) for name in ("actual", "observed_time"))
+    return ledger.outcomes().select(*KEY, VERSION, "event_time", "prediction", *label)
 
 
 def stream_feature_drift(
@@ -186,15 +72,12 @@ def stream_feature_drift(
     Each version's reference and first window follow the lines that have arrived, unless the first run
     fixes them from the log in ``history_dir``.
     """
-    output = output_folder(spark, output_dir)
-    history = _fixed_history(output, lambda: read_observations(spark, history_dir)) if history_dir else None
-
-    def refresh(logged: DataFrame) -> None:
-        refresh_drift_scores(output, logged, logged if history is None else history, settings.monitoring)
-
-    log = read_stream(spark, data_dir, "prediction_log", settings.streams)
-    follow_log(output, log, ("log_name", VERSION, "event_time", "features"), refresh)
-    return current_table(output / "scores", "scores", _SCORES)
+    output, log = output_folder(spark, output_dir), read_stream(spark, data_dir, "prediction_log", settings.streams)
+    history = _fixed_history(output, history_dir and (lambda: read_observations(spark, history_dir)))
+    ledger = Ledger(output, log, None, (*FORECAST, "features"), settings)
+    counts = DriftCounts(settings.monitoring, history)
+    ledger.catch_up(counts)
+    return counts.scores(ledger)
 
 
 def stream_retrain_trigger(
@@ -210,13 +93,11 @@ def stream_retrain_trigger(
     first run fixes them from the tables in ``history_dir``.
     """
     output, policy = output_folder(spark, output_dir), settings.monitoring
-    history = _fixed_history(output, lambda: read_outcomes(spark, history_dir, settings)) if history_dir else None
-
-    def refresh(outcomes: DataFrame) -> None:
-        with (output / "triggers").publish() as edition:
-            streaks = refresh_streaks(edition, outcomes, outcomes if history is None else history, policy)
-            edition.write_table("triggers", alerts.current_streaks(streaks, policy))
-
-    streams = _log_and_labels(spark, data_dir, settings)
-    follow_outcomes(output, *streams, _FORECAST, settings.horizon_days, refresh=refresh)
-    return current_table(output / "triggers", "triggers", _TRIGGERS)
+    history = _fixed_history(output, history_dir and (lambda: read_outcomes(spark, history_dir, settings)))
+    ledger = Ledger(output, *_log_and_labels(spark, data_dir, settings), FORECAST, settings)
+    totals = WindowTotals(policy, history)
+    ledger.catch_up(totals)
+    streaks, unreferenced = totals.catch_up(ledger)
+    with (output / "triggers").publish() as edition:
+        triggers = alerts.current_streaks(streaks, policy)
+        return edition.write_tables(windows=streaks, unreferenced=unreferenced, triggers=triggers)["triggers"]

@@ -60,12 +60,6 @@ def read_stream(
     return typed_csv(reader.schema(header).options(**CSV_READ_OPTIONS).csv(pattern), schema, paths[0])
 
 
-def current_table(folder: Folder, name: str, schema: str) -> DataFrame:
-    """A table of the folder's latest edition; empty before the first."""
-    edition = folder.latest()
-    return edition.read_table(name, schema) if edition else small_table(folder.spark, [], schema)
-
-
 class EditionSink:
     """Publishes each batch of a stream as one edition, exactly once. Several sources may share the folder."""
 
@@ -91,16 +85,7 @@ class AppendTable:
     """A stream's rows in a folder, each exactly once."""
 
     def __init__(self, output: Folder, name: str, rows: DataFrame) -> None:
-        self._rows = rows
-        self._path = (output / name).path
-        self.writer = _checkpointed(rows, output, name).format("parquet").option("path", self._path)
-
-    def read(self) -> DataFrame:
-        return self._rows.sparkSession.read.load(self._path, "parquet", self._rows.schema)
-
-    def stream(self) -> DataFrame:
-        """The table as the input of a further stream."""
-        return self._rows.sparkSession.readStream.load(self._path, "parquet", self._rows.schema, maxFileAge="36500d")
+        self.writer = _checkpointed(rows, output, name).format("parquet").option("path", (output / name).path)
 
 
 class KeyedTable:

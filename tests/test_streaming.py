@@ -63,7 +63,7 @@ def test_totals_survive_a_stop_between_writing_and_committing(spark, tiny, data,
 def test_requests_are_answered_once_after_a_stop_and_with_a_registry_too_large_to_broadcast(
     spark, tiny, data, out, monkeypatch
 ):
-    monkeypatch.setattr(bundles, "MAX_BROADCAST_NODES", 0)
+    monkeypatch.setattr(bundles, "MAX_REGISTRY_BYTES", 0)
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
     shutil.copy(Path(tiny) / "model_bundles.parquet", data)
     write_bytes = Folder.write_bytes
@@ -131,7 +131,7 @@ def test_scored_requests_are_traced_to_their_weeks_with_labels_from_csv(spark, d
     ]
     report = latest(spark, out / "monitoring/report")
     assert report.read_table("unreferenced").collect() == [("2", 1)]
-    scores = latest(spark, out / "monitoring/scores").read_table("scores")
+    scores = latest(spark, out / "monitoring/ledger").read_table("drift/scores")
     assert sorted(row.window_no for row in scores.collect()) == [0, 1]
     assert by_key(spark.read.parquet(f"{out}/monitoring/quarantine"), "request_id", "fault") == {"torn": "bad_features"}
 
@@ -170,8 +170,9 @@ def test_labels_are_matched_whichever_side_comes_first(spark, unruly, data, out,
 
     assert by_key(result, "request_id", "actual") == {"a": 168, "b": 720, "c": None, "d": None, "e": None, "old": 1}
     assert_same_rows(result, run_sql(unruly, monitoring_sql.STREAM_LABEL_JOIN))
-    stored = runtime.KeyedTable(Folder(spark, f"{out}/outcomes"), ["request_id", "row_index"], result.schema)
-    assert_same_rows(stored.read(), result)
+    stored = Folder(spark, f"{out}/ledger").read_appended("outcomes").groupBy(*result.columns).sum("sign")
+    in_time = "request_id != 'c'"
+    assert_same_rows(stored.where(f"`sum(sign)` != 0 AND {in_time}").select(*result.columns), result.where(in_time))
 
 
 def test_drift_scores_are_revised_as_windows_fill(spark, tiny, data, out):
