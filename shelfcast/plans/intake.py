@@ -1,23 +1,28 @@
-"""Taking in the workbooks that branches deliver."""
+"""Taking in the workbooks and CSV exports that branches deliver."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from shelfcast.errors import DataQualityError
 from shelfcast.operators import cleaning, fingerprint, panel
 from shelfcast.operators.checks import require_empty
 from shelfcast.operators.lookup import Lookup
+from shelfcast.operators.measured import store_observing
 from shelfcast.operators.panel import DAY, ORIGIN, SKU, TARGET, UNITS
 from shelfcast.plans import validation
 from shelfcast.plans.preparation import stored_panels, write_dense_panels
 from shelfcast.session import in_parallel, materialize
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources import workbooks
+from shelfcast.sources.csv_tables import read_checked_csv
 from shelfcast.sources.folders import Folder, output_folder
+from shelfcast.sources.schemas import TABLES
 from shelfcast.sources.tables import read_table
 
-__all__ = ["workbook_intake_audit", "ingest_workbook_archives", "restate_panel_from_deliveries"]
+__all__ = ["workbook_intake_audit", "ingest_workbook_archives", "ingest_invoice_csv", "restate_panel_from_deliveries"]
 
 
 def workbook_intake_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -45,6 +50,41 @@ def ingest_workbook_archives(
     return lines.drop(*workbooks.DESCRIPTIVE_COLUMNS)
 
 
+def ingest_csv(output: Folder, paths: list[str], name: str, schema: str, strict: bool = False) -> DataFrame:
+    """Publish delivered CSV files, plain or gzip, as the typed table ``name``. A large plain file is read in parts.
+
+    Malformed records go to ``quarantine`` with their place and fault; if ``strict``, nothing is published.
+    """
+    checked = read_checked_csv(output.spark, paths, StructType.fromDDL(schema))
+    with output.publish() as edition:
+
+        def write(records: DataFrame) -> DataFrame:
+            return edition.write_table(f"{name}.parquet", records.where(F.isnull("fault")).select("row.*"))
+
+        table, counts = store_observing(checked, write, records=F.count("*"), malformed=F.count("fault"))
+        malformed = checked.dropna(subset="fault").drop("row")
+        quarantine = edition.write_table("quarantine", malformed if counts["malformed"] else malformed.limit(0))
+        edition.write_document("counts", counts)
+        if strict:
+            require_empty(quarantine, "some records are malformed")
+    return table
+
+
+def ingest_invoice_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Read the folder's CSV export of the invoice lines, whose fields may hold quotes and line breaks, without loss.
+
+    Nothing is cleaned. Publishes ``invoice_lines``, so the output folder can be the data folder of later jobs.
+    """
+    exports = (Folder(spark, str(data_dir)) / f"invoice_lines{suffix}" for suffix in (".csv", ".csv.gz"))
+    paths = [export.path for export in exports if export.exists()]
+    if not paths:
+        raise DataQualityError(f"{data_dir} holds no invoice_lines.csv or invoice_lines.csv.gz")
+    output = output_folder(spark, output_dir)
+    return ingest_csv(output, paths, "invoice_lines", TABLES["invoice_lines"], settings.strict)
+
+
 def restate_panel_from_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -21,6 +21,8 @@ from shelfcast.functions import json_values
 from shelfcast.functions.logic import with_computed
 from shelfcast.functions.text import strip
 from shelfcast.operators.ranking import with_rows_before
+from shelfcast.sources.csv_records import POSITION
+from shelfcast.sources.csv_tables import read_checked_csv
 from shelfcast.sources.folders import CSV_OPTIONS, Folder
 from shelfcast.sources.schemas import OPTIONAL_COLUMNS, TABLES
 
@@ -71,15 +73,16 @@ def read_parquet(spark: SparkSession, paths: list[str], schema: StructType) -> D
 
 
 def read_csv(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
-    """CSV with a header, plain or compressed. A quoted value may span lines, so a file is one task's work."""
-    text = spark.read.options(**CSV_READ_OPTIONS).csv(paths)
-    if "line_no" in schema.names and "line_no" not in text.columns:
-        text = _with_line_numbers(text)
-    return typed_csv(text, schema, paths[0])
+    """CSV with a header, plain or gzip. Unreadable values become null; lines without a ``line_no`` are numbered."""
+    checked = read_checked_csv(spark, paths, schema, _OTHER_NAMES, optional=["line_no"])
+    if "line_no" not in schema.names:
+        return checked.select("row.*")
+    numbered = with_rows_before(checked.select(*POSITION, "row"), [], POSITION).select("row.*", "rows_before")
+    return numbered.withColumn("line_no", F.coalesce("line_no", F.col("rows_before") + 1)).drop("rows_before")
 
 
 def typed_csv(text: DataFrame, schema: StructType, source: str) -> DataFrame:
-    """Columns are found by name; unreadable values become null. Works on streams too."""
+    """A stream of CSV fields in its schema. Columns are found by name; unreadable values become null."""
     text = text.withColumnsRenamed({other: name for name, other in _OTHER_NAMES.items() if name not in text.columns})
     require_columns(text.columns, schema.names, source)
     return text.select(*(F.col(field.name).try_cast(field.dataType) for field in schema))
