@@ -20,6 +20,7 @@ from shelfcast.plans import (
     scoring,
     service,
     serving,
+    supplied,
     validation,
 )
 from shelfcast.streaming import monitoring as monitoring_streams
@@ -37,6 +38,7 @@ MODULES = (
     release,
     scoring,
     serving,
+    supplied,
     logs,
     monitoring,
     retraining,

@@ -56,7 +56,11 @@ class Forecaster:
 
     def units(self, rows: DataFrame) -> Column:
         """The regressor's output, floored at zero."""
-        return clip_prediction(self.regressor.column(self._inputs(rows)))
+        return clip_prediction(self.raw_output(rows))
+
+    def raw_output(self, rows: DataFrame) -> Column:
+        """The regressor's output as it is."""
+        return self.regressor.column(self._inputs(rows))
 
     def probability(self, rows: DataFrame) -> Column:
         """The first stage's probability of any demand."""

@@ -1,4 +1,4 @@
-"""Ridge and logistic regression on standardised features, fitted by Spark ML."""
+"""Linear models of standardised features: ridge and logistic ones by Spark ML, least squares by one aggregate."""
 
 from __future__ import annotations
 
@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import DataQualityError
 
+# Below this share of the largest, the variance along a mix of features is taken to be rounding.
+_COLLINEAR = 1e-11
+
 
 @dataclass(frozen=True)
 class Linear:
@@ -78,6 +81,22 @@ def fit_ridge(rows: DataFrame, features: Sequence[str], label: str, alpha: float
     return data.model(fitted.intercept, fitted.coefficients.toArray().tolist())
 
 
+def fit_least_squares(rows: DataFrame, features: Sequence[str], label: str) -> Linear:
+    """Minimise the sum of squared errors. Of tied fits it takes the smallest, so a constant feature weighs 0."""
+    columns = [F.col(name).cast("double") for name in (*features, label)]
+    means, spreads = rows.agg(F.array(*map(F.avg, columns)), F.array(*map(F.stddev_pop, columns))).first()
+    if means[-1] is None:
+        raise DataQualityError("there are no training rows")
+    scales = [spread or 1.0 for spread in spreads]
+    described = zip(columns, means, spreads)
+    standard = ((value - mean) / spread if spread else F.lit(0.0) for value, mean, spread in described)
+    entries = rows.select(F.array(*standard).alias("row")).select("row", F.posexplode("row"))
+    products = F.array(*(F.avg(F.col("col") * F.col("row")[index]) for index in range(len(columns))))
+    correlations = np.nan_to_num([line for _, line in sorted(entries.groupBy("pos").agg(products).collect())])
+    weights = np.linalg.lstsq(correlations[:-1, :-1], correlations[:-1, -1] * scales[-1], rcond=_COLLINEAR)[0]
+    return Linear(means[-1], weights.tolist(), means[:-1], scales[:-1])
+
+
 def fit_demand_odds(rows: DataFrame, features: Sequence[str], label: str) -> Linear:
     """The log odds that the label is above 0, with a unit ridge penalty on the standardised weights."""
     data = _Standardized(rows, features, (F.col(label) > 0).cast("double"))
