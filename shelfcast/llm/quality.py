@@ -1,7 +1,8 @@
 """Quality rules: word and repetition counts, and bands on how well a text compresses.
 
 Prose compresses within a narrow band that depends on its length and language. Templates, lists and loops
-fall below it; encoded blobs and noise lie above it. The bands are fitted to the corpus itself.
+fall below it; encoded blobs and noise lie above it. The bands start from those of typical
+prose and move towards the corpus's own as its texts add up.
 """
 
 from __future__ import annotations
@@ -12,14 +13,16 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.errors import SettingsError
-from shelfcast.functions.logic import first_match
-from shelfcast.llm.arrays import as_strings, dense_codes, split_words
-from shelfcast.llm.frames import column, fingerprint, spare_name, text_bytes, with_text_columns
+from shelfcast.functions.logic import first_match, with_computed
+from shelfcast.llm.arrays import GOLDEN_GAMMA, as_strings, dense_codes, list_array, split_words
+from shelfcast.llm.frames import column, text_bytes, with_text_columns
+from shelfcast.llm.probminhash import fold_hashes
 from shelfcast.operators.lookup import Lookup
 from shelfcast.sources.folders import stored
 
@@ -35,9 +38,12 @@ _SIDES = ("low", "high")
 _MEASURES = (
     "".join(f"{name} long, " for name in _COUNTS)
     + "n_bytes long, compression_ratio double, low double, high double, "
-    + "chunk_lows array<double>, chunk_highs array<double>"
+    + "chunk_lows array<double>, chunk_highs array<double>, marks array<long>"
 )
 _CLASSES_PER_DOUBLING = 2
+_LONGEST_CLASS = 31 * _CLASSES_PER_DOUBLING
+# A text's marks are its least windows under so many hashes. A near copy of it almost surely shares one.
+_MARKS = 4
 # Up to about this length zstandard codes some texts and stores others raw, so their ratios have no one centre.
 _RAW_BYTES = 128
 # Makes a median absolute deviation comparable to a standard deviation.
@@ -48,14 +54,16 @@ _SPREAD_PER_DEVIATION = 1.4826
 class QualityRules:
     """The limits of ``assess_quality``.
 
-    ``bands`` are the outer limits, which hold in any corpus. Each is a length in bytes, a floor and a
-    ceiling; between them the limits follow the logarithm of the length. The floor is in compressed bytes
-    per character and the ceiling in compressed bytes per byte, so that scripts with long UTF-8 sequences
-    look neither repetitive nor incompressible.
+    Each of ``bands`` is a length in bytes, an outer floor, the ratio of typical prose and an outer ceiling; between
+    them the values follow the logarithm of the length. The outer limits hold in any corpus. The floor is in
+    compressed bytes per character and the ceiling in compressed bytes per byte, so that scripts with long UTF-8
+    sequences look neither repetitive nor incompressible.
 
-    Within them, a fitted band reaches ``floor_spreads`` below the median of the log ratios and
-    ``ceiling_spreads`` above it, where names, numbers and quotations give sound prose a long tail. A spread
-    is a robust standard deviation, and at least ``min_spread``. A fit takes ``min_texts`` different texts.
+    Within them, a band reaches ``floor_spreads`` below the median of the log ratios and ``ceiling_spreads`` above
+    it, where names, numbers and quotations give sound prose a long tail. A spread is a robust standard deviation,
+    and at least ``min_spread``. An unseen language may differ from typical prose by ``language_spread``. What its
+    language leads one to expect of a length class weighs as much as ``prior_texts`` texts of that class. A source
+    can widen a band by less than ``max_widening`` on either side, and by nothing with one text.
     """
 
     min_words: int = 10
@@ -63,27 +71,29 @@ class QualityRules:
     level: int = 3
     chunk_bytes: int = 4096
     max_odd_chunk_share: float = 0.34
-    bands: tuple[tuple[int, float, float], ...] = (
-        (64, 0.50, 1.00),
-        (256, 0.46, 1.00),
-        (512, 0.43, 0.86),
-        (1024, 0.39, 0.79),
-        (4096, 0.32, 0.72),
-        (16_384, 0.26, 0.70),
-        (65_536, 0.22, 0.68),
-        (1_048_576, 0.18, 0.66),
+    bands: tuple[tuple[int, float, float, float], ...] = (
+        (64, 0.50, 0.80, 1.00),
+        (256, 0.46, 0.63, 1.00),
+        (512, 0.43, 0.58, 0.86),
+        (1024, 0.39, 0.52, 0.79),
+        (4096, 0.32, 0.46, 0.72),
+        (16_384, 0.26, 0.42, 0.70),
+        (65_536, 0.22, 0.39, 0.68),
+        (1_048_576, 0.18, 0.36, 0.66),
     )
     floor_spreads: float = 3.5
     ceiling_spreads: float = 8.0
     min_spread: float = 0.02
-    min_texts: int = 30
+    language_spread: float = 0.1
+    prior_texts: float = 10.0
+    max_widening: float = 0.2
 
     def __post_init__(self) -> None:
-        lengths = [length for length, _, _ in self.bands]
+        lengths = [length for length, *_ in self.bands]
         if not lengths or lengths[0] < 1 or lengths != sorted(set(lengths)) or self.chunk_bytes < 1:
             raise SettingsError("bands need positive, rising lengths, and chunks a positive size")
-        if min(self.floor_spreads, self.ceiling_spreads, self.min_spread, self.min_texts) <= 0:
-            raise SettingsError("spreads and min_texts must be positive")
+        if min(self.floor_spreads, self.ceiling_spreads, self.min_spread, self.prior_texts) <= 0:
+            raise SettingsError("spreads and prior_texts must be positive")
 
 
 def assess_quality(
@@ -92,8 +102,11 @@ def assess_quality(
     text: str = "text",
     lang: str = "lang",
     source: str = "source",
+    keep_text: bool = True,
 ) -> DataFrame:
-    """Add the measures of each whole text and the verdict on it. The texts are read twice: to fit, and to judge.
+    """Add the measures of each whole text, however long, and the verdict on it, in place of columns of their names.
+
+    Every text is measured once. The rows are stored with their measures, without the text unless ``keep_text``.
 
     ``word_chars`` counts the code points in words, ``n_symbols`` the characters of ``SYMBOLS``,
     ``n_dup_lines`` the lines with a word that equal an earlier line, and ``n_repeat_words`` the words in
@@ -103,18 +116,17 @@ def assess_quality(
     chunk is also judged chunk by chunk, since a blob and a loop can average out. ``reason`` names the
     first rule that rejects the text; ``kept`` says that there is none.
 
-    Each language has a band per length class; a class of too few or too short texts borrows from the nearest.
-    It is widened for a source whose texts mostly compress differently, as manuals do. A language with too
-    few texts has only the outer limits. A null language or source is one of its own, and a table without
-    such a column has one for all rows.
+    Each language has a band per length class, by one rule at every size of table. It is widened for a source whose
+    texts mostly compress differently, as manuals do. A null language or source is one of its own, and a table
+    without such a column has one for all rows.
 
-    Null and empty texts have counts of 0 and too few words. Repeated rows count once in the fit and get
-    equal verdicts, and an empty table gives an empty table.
+    Null and empty texts have counts of 0 and too few words. Copies and near copies count once in the fit, so a flood
+    of them moves no band; repeated rows get equal verdicts. An empty table gives an empty table.
     """
-    judged = _judge(documents, rules, text, lang, source)
+    carried = [name for name in documents.columns if keep_text or name != text]
+    judged = _judge(documents, carried, rules, text, lang, source)
     added = judged.drop("row").columns
-    given = (F.col("row")[name].alias(name) for name in documents.columns if name.lower() not in added)
-    return judged.select(*given, *added)
+    return judged.select(*(F.col("row")[name].alias(name) for name in carried if name.lower() not in added), *added)
 
 
 def drop_low_quality(
@@ -125,22 +137,26 @@ def drop_low_quality(
     source: str = "source",
 ) -> DataFrame:
     """The rows that ``assess_quality`` keeps, with their columns unchanged."""
-    return _judge(documents, rules, text, lang, source).where("kept").select("row.*")
+    return _judge(documents, documents.columns, rules, text, lang, source).where("kept").select("row.*")
 
 
-def _judge(documents: DataFrame, rules: QualityRules, text: str, lang: str, source: str) -> DataFrame:
-    """Each document as one ``row``, beside its measures and verdict."""
+def _judge(
+    documents: DataFrame, carried: list[str], rules: QualityRules, text: str, lang: str, source: str
+) -> DataFrame:
+    """The ``carried`` columns of each document as one ``row``, beside its measures and verdict."""
 
     def group(name: str) -> Column:
         return F.xxhash64(column(name)) if name.lower() in map(str.lower, documents.columns) else F.lit(0)
 
     groups = group(lang).alias("lang"), group(source).alias("source")
-    packed = documents.select(F.struct("*").alias("row"), column(text).alias("text"), *groups)
+    row = F.struct(*map(column, carried)) if carried else F.lit(0)
+    packed = documents.select(row.alias("row"), column(text).alias("text"), *groups)
     measured = with_text_columns(packed, "text", _MEASURES, partial(_measure, rules))
-    measured = measured.withColumn("length_class", _length_class(F.col("n_bytes")))
+    derived = {"length_class": _length_class(F.col("n_bytes")), "digest": F.xxhash64(text_bytes("text"))}
+    measured = stored(measured.withColumns(derived).drop("text"))
     too_short = F.col("n_words") < rules.min_words
     repeated = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    limited = _with_bands(measured.drop("text"), measured.where(~too_short & ~repeated), rules)
+    limited = _with_bands(measured, measured.where(~too_short & ~repeated), rules)
     banded = limited.withColumns(
         {
             "band": F.expr("CASE WHEN low < whole.low THEN -1L WHEN high > whole.high THEN 1L ELSE 0L END"),
@@ -168,38 +184,45 @@ def _length_class(n_bytes: Column) -> Column:
 
 def _with_bands(measured: DataFrame, sound: DataFrame, rules: QualityRules) -> DataFrame:
     """Add the least ``low`` and greatest ``high`` of a ``whole`` text and of a ``chunk``, fitted to the sound texts."""
-    digest = fingerprint(text_bytes("text")).alias("digest")
-    texts = sound.where("low >= 0 and high <= 0").select("lang", "source", "length_class", *_SIDES, digest)
-    texts = stored(texts.where(F.col("length_class") > _length_class(F.lit(_RAW_BYTES))).distinct())
-    classes = _norms(texts.drop("source").distinct(), ["lang", "length_class"], rules.min_spread, rules)
-    norms = F.collect_list(F.struct("length_class", *_SIDES)).alias("classes")
-    languages = Lookup(classes.groupBy("lang").agg(norms), ["lang"])
-    if languages.table.isEmpty():
-        outer = F.struct(*(F.lit(0.0).alias(side) for side in _SIDES))
-        return measured.withColumns({"whole": outer, "chunk": outer})
+    inside = sound.where("low >= 0 and high <= 0").where(F.col("length_class") > _length_class(F.lit(_RAW_BYTES)))
+    texts = stored(_one_of_each_kind(inside))
+    residuals = texts.withColumns({side: F.col(side) - _typical(side, F.col("length_class"), rules) for side in _SIDES})
+    classes = _norms(texts.drop("source").distinct(), ["lang", "length_class"], rules.min_spread)
+    by_class = F.map_from_entries(F.collect_list(F.struct("length_class", "norm"))).alias("classes")
+    pooled = _norms(residuals.drop("source").distinct(), ["lang"], rules.min_spread).toDF("lang", "language")
+    languages = Lookup(classes.groupBy("lang").agg(by_class).join(pooled, "lang"), ["lang"])
 
     # Measured in spreads from their own classes, all texts of a source can be pooled.
-    placed = languages.join(texts).withColumn("norm", _nearest_class(F.col("length_class")))
+    placed = with_computed(languages.join(texts), norm=_blended_norm(F.col("length_class"), rules))
     distances = placed.withColumns({s: F.expr(f"({s} - norm.{s}.median) / norm.{s}.spread") for s in _SIDES})
-    shifts = _norms(distances, ["source"], 1.0, rules).select("source", F.struct(*_SIDES).alias("shift"))
-    banded = Lookup(shifts, ["source"]).join(languages.join(measured, "left"), "left")
+    shifts = Lookup(_norms(distances, ["source"], 1.0).toDF("source", "shift"), ["source"])
+    banded = shifts.join(languages.join(measured, "left"), "left")
 
-    def limit(side: str, spreads: float) -> Column:
-        wider = F.least if spreads < 0 else F.greatest
-        distance = wider(F.lit(spreads), F.col(f"shift.{side}.median") + spreads * F.col(f"shift.{side}.spread"))
-        return F.col(f"norm.{side}.median") + distance * F.col(f"norm.{side}.spread")
+    def limit(side: str, direction: int, spreads: float) -> Column:
+        norm, shift, others = F.col("norm")[side], F.col("shift")[side], F.coalesce("shift.n_texts", F.lit(1)) - 1
+        # A source is granted its own spread less about two standard errors, so that chance widens nothing.
+        assured = shift["spread"] * (1 - 2 / F.sqrt(others + 1))
+        asked = (direction * shift["median"] + spreads * (assured - 1)) * norm["spread"]
+        widening = F.least(F.greatest(asked, F.lit(0.0)), rules.max_widening * others / (others + rules.prior_texts))
+        return norm["median"] + direction * (spreads * norm["spread"] + widening)
 
     for name, length_class in (("whole", F.col("length_class")), ("chunk", _length_class(F.lit(rules.chunk_bytes)))):
-        # Shorter texts compress worse, so they cannot borrow the ceiling of a longer class.
-        ceiling = F.when(F.col("norm.length_class") <= length_class, limit("high", rules.ceiling_spreads))
-        floor = limit("low", -rules.floor_spreads)
+        ceiling = F.when(length_class > _length_class(F.lit(_RAW_BYTES)), limit("high", 1, rules.ceiling_spreads))
+        floor = limit("low", -1, rules.floor_spreads)
         band = F.struct(F.greatest(floor, F.lit(0.0)).alias("low"), F.least(ceiling, F.lit(0.0)).alias("high"))
-        banded = banded.withColumn("norm", _nearest_class(length_class)).withColumn(name, band)
+        banded = with_computed(banded, norm=_blended_norm(length_class, rules)).withColumn(name, band)
     return banded
 
 
-def _norms(texts: DataFrame, keys: list[str], min_spread: float, rules: QualityRules) -> DataFrame:
-    """The ``median`` and ``spread`` of each side, for every group with enough texts.
+def _one_of_each_kind(texts: DataFrame) -> DataFrame:
+    """The texts that, by their digests, come first among the holders of each of their marks."""
+    firsts = texts.select("digest", F.posexplode("marks")).groupBy("pos", "col").agg(F.min("digest").alias("digest"))
+    leaders = firsts.groupBy("digest").count().where(F.col("count") == _MARKS)
+    return texts.select("digest", "lang", "source", "length_class", *_SIDES).distinct().join(leaders, "digest", "semi")
+
+
+def _norms(texts: DataFrame, keys: list[str], min_spread: float) -> DataFrame:
+    """Per group, a ``norm``: its ``n_texts``, and the ``median`` and ``spread`` of each side.
 
     Values are counted in steps of a twentieth of the least spread, so a group's state does not grow with its size.
     """
@@ -213,21 +236,40 @@ def _norms(texts: DataFrame, keys: list[str], min_spread: float, rules: QualityR
 
     percentiles = (F.percentile(F.rint(F.col(side) / step) * step, levels).alias(side) for side in _SIDES)
     groups = texts.groupBy(*keys).agg(F.count("*").alias("n_texts"), *percentiles)
-    return groups.where(F.col("n_texts") >= rules.min_texts).select(*keys, *(norm(F.col(s)).alias(s) for s in _SIDES))
+    return groups.select(*keys, F.struct("n_texts", *(norm(F.col(side)).alias(side) for side in _SIDES)).alias("norm"))
+
 
+def _typical(side: str, length_class: Column, rules: QualityRules) -> Column:
+    """The ``low`` or ``high`` of typical prose in a length class."""
+    floor, typical, ceiling = _limits_at(2 ** (np.arange(_LONGEST_CLASS + 1) / _CLASSES_PER_DOUBLING), rules)
+    return F.get(F.lit(np.log(typical / (floor if side == "low" else ceiling))), length_class)
 
-def _nearest_class(length_class: Column) -> Column:
-    """The fitted class nearest to this one; of two, the shorter."""
 
-    def by_distance(norm: Column) -> Column:
-        return F.struct(F.abs(norm["length_class"] - length_class).alias("distance"), norm.alias("norm"))
+def _blended_norm(length_class: Column, rules: QualityRules) -> Column:
+    """A class's own norm and what its language leads one to expect, each weighted by the texts behind it."""
+    own, language = F.col("classes")[length_class], F.col("language")
+    n_own, n_language = (F.coalesce(norm["n_texts"], F.lit(0)) for norm in (own, language))
+    trust = n_own / (n_own + rules.prior_texts)
+    # The ratio of a text of few sentences varies like a mean over its characters.
+    shortness = F.greatest(F.pow(2.0, (_length_class(F.lit(512)) - length_class) / 4), F.lit(1.0))
 
-    return F.array_min(F.transform("classes", by_distance))["norm"]
+    def blend(side: str) -> Column:
+        offset = F.coalesce(language[side]["median"], F.lit(0.0)) * n_language / (n_language + 1)
+        pooled = F.coalesce(language[side]["spread"], F.lit(rules.min_spread)) * shortness
+        median = _typical(side, length_class, rules) + offset
+        spread = F.hypot(pooled, rules.language_spread / (n_language + 1))
+        return F.struct(
+            (median + trust * F.zeroifnull(own[side]["median"] - median)).alias("median"),
+            (spread * F.exp(trust * F.zeroifnull(F.log(own[side]["spread"] / spread)))).alias("spread"),
+        )
+
+    return F.struct(*(blend(side).alias(side) for side in _SIDES))
 
 
 def _measure(rules: QualityRules, texts: pa.Array) -> list[np.ndarray | pa.Array]:
     strings, contents = as_strings(texts), texts.to_pylist()
     words, rows = split_words(strings)
+    coded = words.view(pa.binary()).dictionary_encode()
 
     def per_text(of_rows: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(of_rows, weights, len(texts)).astype(np.int64)
@@ -248,9 +290,10 @@ def _measure(rules: QualityRules, texts: pa.Array) -> list[np.ndarray | pa.Array
         per_text(rows, pc.utf8_length(words).to_numpy()),
         np.array([len(content) - len(content.translate(None, SYMBOLS)) for content in contents]),
         per_text(_rows_of_duplicate_lines(strings)),
-        per_text(rows[_in_repeated_window(words, rows)]),
+        per_text(rows[_in_repeated_window(coded, rows)]),
         *_compress(contents, rules),
         *(pa.ListArray.from_arrays(chunk_offsets, side) for side in chunk_sides),
+        list_array(_marks(coded, rows, len(texts)).view(np.int64).ravel(), [_MARKS] * len(texts)),
     ]
 
 
@@ -262,12 +305,12 @@ def _rows_of_duplicate_lines(texts: pa.Array) -> np.ndarray:
     return lines[1:][lines[1:] == lines[:-1]] >> 32
 
 
-def _in_repeated_window(words: pa.Array, rows: np.ndarray) -> np.ndarray:
+def _in_repeated_window(words: pa.DictionaryArray, rows: np.ndarray) -> np.ndarray:
     """Windows are numbered exactly, from the numbers of two shorter windows, so no hash can collide."""
     covered = np.zeros(len(rows), bool)
     if len(rows) <= WINDOW_WORDS:
         return covered
-    windows, width = dense_codes(rows << 32 | dense_codes(words)), 1
+    windows, width = dense_codes(rows << 32 | words.indices.to_numpy()), 1
     while width < WINDOW_WORDS:
         step = min(width, WINDOW_WORDS - width)
         windows, width = dense_codes(windows[:-step] << 32 | windows[step:]), width + step
@@ -278,14 +321,31 @@ def _in_repeated_window(words: pa.Array, rows: np.ndarray) -> np.ndarray:
     return covered
 
 
+def _marks(words: pa.DictionaryArray, rows: np.ndarray, n_texts: int) -> np.ndarray:
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
+    padded = np.pad(hashes[words.indices.to_numpy()], (0, WINDOW_WORDS))
+    starts = np.flatnonzero(rows[: 1 - WINDOW_WORDS] == rows[WINDOW_WORDS - 1 :])
+    windows = fold_hashes(np.lib.stride_tricks.sliding_window_view(padded, WINDOW_WORDS))[starts]
+    firsts, marks = np.flatnonzero(np.diff(rows[starts], prepend=-1)), np.zeros((n_texts, _MARKS), np.uint64)
+    for mark in range(_MARKS):
+        windows *= GOLDEN_GAMMA
+        marks[rows[starts[firsts]], mark] = np.minimum.reduceat(windows, firsts)
+    return marks
+
+
+def _limits_at(n_bytes: np.ndarray, rules: QualityRules) -> list[np.ndarray]:
+    """The outer floor, the typical ratio and the outer ceiling at each length."""
+    lengths, *limits = np.array(rules.bands).T
+    return [np.interp(np.log(n_bytes), np.log(lengths), values) for values in limits]
+
+
 def _compress(contents: list[bytes], rules: QualityRules) -> tuple[np.ndarray, ...]:
     """Each content's bytes, its compressed bytes per byte, and its ``low`` and ``high``."""
     compressor = zstandard.ZstdCompressor(rules.level, write_content_size=False)
     packed = np.array([len(compressor.compress(content)) - _FRAME_BYTES for content in contents])
     n_chars = np.array([len(content.translate(None, _CONTINUATION_BYTES)) for content in contents])
     n_bytes = np.maximum([len(content) for content in contents], 1)
-    lengths, floors, ceilings = np.array(rules.bands).T
-    floor, ceiling = (np.interp(np.log(n_bytes), np.log(lengths), limits) for limits in (floors, ceilings))
+    floor, _, ceiling = _limits_at(n_bytes, rules)
     least = np.maximum(packed, 1)
     low, high = np.log(least / (floor * np.maximum(n_chars, 1))), np.log(least / (ceiling * n_bytes))
     return n_bytes, packed / n_bytes, low, high

@@ -2,6 +2,10 @@ import base64
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
+import pytest
+
+from shelfcast.llm import quality
 from shelfcast.llm.quality import assess_quality, drop_low_quality
 from shelfcast.llm.queries import document_quality
 from shelfcast.llm.queries_sql import DOCUMENT_WORD_MEASURES
@@ -73,20 +77,42 @@ def test_bands_follow_language_and_source_and_ignore_copies(spark):
     assert "Exchange hashpartitioning" not in final_plan(assessed)
 
 
-def test_most_labelled_junk_is_rejected_and_clean_documents_are_kept(spark, data_root):
-    folder = str(data_root / "sf0.1")
-    labelled = document_quality(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+@pytest.fixture(scope="module")
+def judged(spark, data_root):
+    return document_quality(spark, str(data_root / "sf0.1"))
+
+
+def test_a_small_table_is_judged_much_as_the_corpus_that_holds_it(spark, data_root, judged):
+    few = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").where("doc_id < 150")
+    by_bands = "doc_id < 150 AND NOT base_failed AND NOT kept"
+    alone, within = ({row.doc_id for row in rows.where(by_bands).collect()} for rows in (assess_quality(few), judged))
+    assert len(within) >= 8 and len(alone ^ within) <= 2
+
+
+def test_a_flood_of_near_copies_neither_approves_itself_nor_moves_the_bands(spark, data_root, judged):
+    rows = pq.read_table(data_root / "sf0.1/documents.parquet").to_pylist()
+    before = by_key(judged, "doc_id", "reason")
+    junk = next(row for row in rows if before[row["doc_id"]] == "repetitive" and row["n_chars"] > 4000)
+    flood = [junk | {"doc_id": -n, "text": f"{junk['text']} {n}", "source": "flood"} for n in range(1, 1501)]
+    after = by_key(assess_quality(frame(spark, DOCUMENTS, rows + flood).repartition(8)), "doc_id", "reason")
+    assert {after[row["doc_id"]] for row in flood} == {"repetitive"}
+    assert sum(after[doc_id] != reason for doc_id, reason in before.items()) <= 1
+
+
+def test_most_labelled_junk_is_rejected_and_clean_documents_are_kept(spark, data_root, judged):
+    labelled = judged.join(spark.read.parquet(f"{data_root}/sf0.1/labels.parquet"), "doc_id")
     counts = Counter(map(tuple, labelled.where("not base_failed").select("quality", "kept").collect()))
     assert counts[0, False] > 2 * counts[0, True]
     assert counts[1, False] < 0.001 * counts[1, True]
 
 
-def test_filtering_keeps_rows_and_columns_as_they_are_in_one_pass(spark):
+def test_filtering_keeps_rows_and_columns_as_they_are_in_one_pass(spark, monkeypatch):
     table = documents(spark, [prose(50, 0), "", None], kept="mine", row="mine", N_WORDS="mine")
     kept = drop_low_quality(table.union(table))
     assert list(map(tuple, kept.collect())) == [(0, prose(50, 0), "mine", "mine", "mine")] * 2
-    plan = final_plan(drop_low_quality(table))
-    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+    measured, measure = spark.sparkContext.accumulator(0), quality._measure
+    monkeypatch.setattr(quality, "_measure", lambda rules, texts: measured.add(len(texts)) or measure(rules, texts))
+    assert "Exchange hashpartitioning" not in final_plan(drop_low_quality(table)) and measured.value == 3
     assert by_key(assess_quality(table), "doc_id", "n_words", "kept") == {0: (50, True), 1: (0, False), 2: (0, False)}
     assert drop_low_quality(documents(spark, [])).collect() == []
 
