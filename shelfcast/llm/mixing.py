@@ -2,7 +2,8 @@
 
 1. Each source's documents are laid end to end, in the order of their fingerprints, and cut into blocks.
 2. Every output shard draws how many of its slots each source fills, from a multinomial over the draws
-   that the sources still owe.
+   that the sources still owe. Where sources outnumber ``MAX_STRATA``, runs of them are drawn from as one
+   *stratum*, whose draws a pseudorandom permutation then deals to its sources.
 3. A source's n-th draw is mapped to a block by a pseudorandom permutation, a new one in each epoch, so no
    block comes twice before all have come once.
 4. Slots and blocks are joined by block index. Texts move only when they are asked for, and then once.
@@ -12,31 +13,34 @@ Nothing depends on chance or on the layout of the input, so reruns and retried t
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.errors import SettingsError
 from shelfcast.functions.logic import bind
+from shelfcast.functions.numbers import is_amount
 from shelfcast.llm.arrays import GOLDEN_GAMMA, as_strings, mix_bits, ranges, split_words
 from shelfcast.llm.frames import column, row_fingerprint, spare_name, with_text_columns
+from shelfcast.operators.lookup import Lookup
 from shelfcast.operators.ranking import with_rows_before
-from shelfcast.sources.folders import stored
+from shelfcast.sources.folders import stored, summary
 from shelfcast.sources.tables import small_table
 
-MAX_SOURCES = 100_000
+# Every task that fills a shard holds one number per stratum.
+MAX_STRATA = 65_536
 
 _WORD_AND_SPACE = r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
 _FEISTEL_ROUNDS = 4
+_DRAWS_PER_ROW = 65_536
+_RUN = ("shard", "slot", "epoch")
 
-Weights = Mapping[str | None, float] | Callable[[list[str | None]], Sequence[float]]
+Weights = Mapping[str | None, float] | Callable[[Column, Column], Column]
 
 
 @dataclass(frozen=True)
@@ -57,9 +61,9 @@ class MixSettings:
 class Mix:
     """A mix of ``documents``. Every source gives its target, rounded to a whole word.
 
-    ``weights`` maps each source to its weight, or computes the weights from the list of sources in code
-    point order, null last. A source that a mapping leaves out weighs 0. More than ``MAX_SOURCES`` sources
-    are refused.
+    ``weights`` maps each source to its weight, or computes the weight from the columns of its name and of its rank
+    from 0 in code point order, null last. A source that a mapping leaves out weighs 0. There may be any number
+    of sources, and other columns are carried whatever their names.
 
     A null source is a source of its own. Null and wordless texts have size 0 and are never taken. A long
     text spans many blocks, each drawn by itself. Repeated rows are separate documents, ids may be null
@@ -86,12 +90,12 @@ class Mix:
             column(text).alias("text"),
         )
         sized = stored(with_text_columns(rows, "text", "size long", _count_words).drop("text"))
-        plan = _plan_sources(sized, weights, settings)
-        sources = small_table(sized.sparkSession, plan, "name string, source_no long, source_size long, target double")
-        numbered = sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name"))).drop("name")
+        sources = Lookup(_with_quotas(with_targets(_weighed(sized, weights), settings), settings), ["name"])
+        numbered = sources.join(sized.withColumn("name", F.struct("source")))
+        numbered = numbered.select(*sized.columns, "source_no", "source_size", "target")
         packed = with_rows_before(numbered, ["source_no"], ["key"], "size")
         self._ledger = stored(packed.withColumnRenamed("rows_before", "offset").drop("group_rows"))
-        self.pieces = _join_blocks(self._ledger, _slots(sized, plan, settings), settings.block_words)
+        self.pieces = _join_blocks(self._ledger, _slots(sources.table, settings), settings.block_words)
 
     def taken(self) -> DataFrame:
         """Per document: ``doc_id, size, source_size, target``, the words ``taken`` with repeats, and ``source``."""
@@ -100,17 +104,24 @@ class Mix:
             "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source"
         )
 
-    def documents(self) -> DataFrame:
-        """The input rows, once for every epoch that takes any of their words, with only those words as text."""
-        spans = F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("spans")
-        uses = self.pieces.groupBy("key", "offset", "epoch", "size").agg(spans, F.sum("n_words").alias("n_words"))
-        rows, use = self._with_documents(uses)
-        text = column(self._text)
-        taken = F.array_join(_cut(text, use["spans"]), "")
-        whole = use["n_words"] == use["size"]
-        return rows.withColumn(self._text, F.when(whole, text).otherwise(taken)).select(
-            *map(column, self._documents.columns)
-        )
+    def documents(self, with_places: bool = False) -> DataFrame:
+        """The input rows, once for every unbroken run of their words that an epoch takes, with that run as text.
+
+        ``with_places`` adds the run's ``epoch`` and the ``shard`` and ``slot`` of its first word.
+        """
+        visit = ["key", "offset", "epoch"]
+        along, first_word = Window.partitionBy(*visit).orderBy("first_word"), F.min("first_word").alias("first_word")
+        skipped = self.pieces.withColumn("skipped", F.expr("first_word + n_words") - F.sum("n_words").over(along))
+        places = (F.min_by(name, "first_word").alias(name) for name in _RUN)
+        run = F.struct(first_word, F.sum("n_words").alias("n_words"), *places).alias("run")
+        runs = skipped.groupBy(*visit, "size", "skipped").agg(run)
+        rows, use = self._with_documents(runs.groupBy(*visit, "size").agg(F.collect_list("run").alias("runs")))
+
+        text, part = column(self._text), spare_name(rows, "part")
+        texts = F.when(use["runs"][0]["n_words"] == use["size"], F.array(text)).otherwise(_cut(text, use["runs"]))
+        parts = rows.withColumn(part, F.explode(F.arrays_zip(use["runs"].alias("run"), texts.alias("text"))))
+        added = {self._text: F.col(part)["text"]} | {name: F.col(part)["run"][name] for name in _RUN if with_places}
+        return parts.select(*map(column, self._documents.columns), part).withColumns(added).drop(part)
 
     def blocks(self) -> DataFrame:
         """The mix itself: ``shard, slot, source, n_words``, and ``texts``, the parts of documents in the block.
@@ -137,17 +148,23 @@ class Mix:
         return distinct.join(uses.select(F.col("key").alias(key), F.struct("*").alias(use)), key), F.col(use)
 
 
-def capped_targets(sizes: Sequence[int], weights: Sequence[float], total: float, max_epochs: int) -> list[float]:
-    """Share ``total`` by weight. What exceeds ``max_epochs`` times a source's size goes to the others, by weight."""
-    if len(weights) != len(sizes) or not all(0 <= weight < math.inf for weight in weights):
+def with_targets(sources: DataFrame, settings: MixSettings) -> DataFrame:
+    """Add each source's ``target``: its share of the mix by ``weight``, up to ``max_epochs`` times ``source_size``.
+
+    What exceeds those limits is shared again by weight, one aggregate at a time, until no source is above its own.
+    """
+    weight, limit = F.col("weight"), settings.max_epochs * F.col("source_size")
+    size, all_weighed = sources.agg(F.sum("source_size"), F.bool_and(is_amount(weight))).first()
+    if all_weighed is False:
         raise SettingsError("every source needs a finite weight of 0 or more")
-    targets = [0.0] * len(sizes)
-    left, weight_left = Fraction(total), sum(map(Fraction, weights))
-    weighted = (number for number, weight in enumerate(weights) if weight)
-    for number in sorted(weighted, key=lambda number: sizes[number] / Fraction(weights[number])):
-        target = min(left * Fraction(weights[number]) / weight_left, max_epochs * sizes[number])
-        targets[number], left, weight_left = float(target), left - target, weight_left - Fraction(weights[number])
-    return targets
+    target, n_capped = F.lit(0.0), -1
+    while True:
+        capped = target > limit
+        sums = F.count_if(capped), F.sum(F.when(capped, limit).otherwise(0)), F.sum(F.when(~capped, weight))
+        now_capped, given, weight_left = sources.agg(*sums).first()
+        if now_capped <= n_capped or not weight_left:
+            return sources.withColumn("target", F.least(target, limit))
+        target, n_capped = (settings.share * size - given) * weight / weight_left, now_capped
 
 
 def shard_draws(quotas: np.ndarray, shard: int, settings: MixSettings) -> tuple[np.ndarray, np.ndarray]:
@@ -192,47 +209,77 @@ def _count_words(texts: pa.Array) -> list[np.ndarray]:
     return [np.bincount(split_words(as_strings(texts))[1], minlength=len(texts))]
 
 
-def _plan_sources(sized: DataFrame, weights: Weights, settings: MixSettings) -> list[dict]:
-    totals = dict(sized.groupBy("source").sum("size").limit(MAX_SOURCES + 1).collect())
-    if len(totals) > MAX_SOURCES:
-        raise SettingsError(f"a mix takes at most {MAX_SOURCES} sources; group them first")
-    names = sorted(totals, key=lambda name: (name is None, name))
-    sizes = [totals[name] for name in names]
-    given = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
-    targets = capped_targets(sizes, given, settings.share * sum(sizes), settings.max_epochs)
-    return [
-        {"name": name, "source_no": number, "source_size": size, "target": target}
-        for number, (name, size, target) in enumerate(zip(names, sizes, targets))
-    ]
+def _weighed(sized: DataFrame, weights: Weights) -> DataFrame:
+    """The sources. Their ``name`` is a struct, so that in a join the null source finds itself."""
+    totals = sized.groupBy("source", F.isnull("source").alias("unnamed")).agg(F.sum("size").alias("source_size"))
+    ranked = with_rows_before(totals, [], ["unnamed", "source"]).withColumnRenamed("rows_before", "source_no")
+    if callable(weights):
+        weighed = ranked.withColumn("weight", weights(F.col("source"), F.col("source_no")).cast("double"))
+    else:
+        listed = [{"listed": source, "weight": float(weight)} for source, weight in weights.items()]
+        given = small_table(sized.sparkSession, listed, "listed string, weight double")
+        weighed = ranked.join(given, F.expr("source <=> listed"), "left").withColumn("weight", F.zeroifnull("weight"))
+    stratum = F.expr(f"source_no div ceil(group_rows / {MAX_STRATA})").alias("stratum")
+    return summary(weighed.select(F.struct("source").alias("name"), "source_no", stratum, "source_size", "weight"))
+
+
+def _with_quotas(sources: DataFrame, settings: MixSettings) -> DataFrame:
+    """Add the whole ``words`` to take, the ``quota`` of draws that takes them, and where those lie in the stratum."""
+
+    def blocks(words: str) -> Column:
+        return F.expr(f"({words} + {settings.block_words - 1}) div {settings.block_words}")
+
+    size = "greatest(source_size, 1)"
+    quota = F.expr(f"words div {size}") * blocks("source_size") + blocks(f"words % {size}")
+    counted = sources.withColumn("words", F.rint("target").cast("long")).withColumn("quota", quota)
+    stratum, total = Window.partitionBy("stratum"), F.sum("quota")
+    before = total.over(stratum.orderBy("source_no")) - F.col("quota")
+    return counted.withColumns({"first_place": before, "stratum_quota": total.over(stratum)})
 
 
-def _slots(sized: DataFrame, plan: list[dict], settings: MixSettings) -> DataFrame:
-    sizes = np.array([source["source_size"] for source in plan], np.int64)
-    words = np.array([round(source["target"]) for source in plan], np.int64)
-    epochs, beyond = np.divmod(words, np.maximum(sizes, 1))
-    quotas = epochs * -(-sizes // settings.block_words) + -(-beyond // settings.block_words)
-    shards = sized.sparkSession.range(-(-int(quotas.sum()) // settings.shard_blocks))
-    schema = "shard long, slot long, source_no long, epoch long, block long, room long"
-    return shards.mapInArrow(partial(_fill_shards, sizes, words, quotas, settings), schema)
+def _slots(sources: DataFrame, settings: MixSettings) -> DataFrame:
+    """Every slot with its block. Slots and draws meet at their ``place`` among the draws of a stratum."""
+    spark = sources.sparkSession
+    quotas = np.array([quota for _, quota in sorted(sources.groupBy("stratum").sum("quota").collect())], np.int64)
+    shards = spark.range(-(-int(quotas.sum()) // settings.shard_blocks))
+    schema = "shard long, slot long, stratum long, place long"
+    slots = shards.mapInArrow(partial(_fill_shards, quotas, settings), schema)
+
+    starts = sources.where("quota > 0").selectExpr("*", f"explode(sequence(0, quota - 1, {_DRAWS_PER_ROW})) AS start")
+    dealt = starts.repartition(spark.sparkContext.defaultParallelism, "source_no", "start")
+    draw = F.expr(f"explode(sequence(start, least(start + {_DRAWS_PER_ROW}, quota) - 1))")
+    draws = dealt.select("stratum", "source_no", "source_size", "words", "quota", "first_place", "stratum_quota", draw)
+    schema = "stratum long, place long, source_no long, epoch long, block long, room long"
+    return slots.join(draws.mapInArrow(partial(_draw_blocks, settings), schema).hint("merge"), ["stratum", "place"])
 
 
 def _fill_shards(
-    sizes: np.ndarray, words: np.ndarray, quotas: np.ndarray, settings: MixSettings, batches: Iterator[pa.RecordBatch]
+    quotas: np.ndarray, settings: MixSettings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """A source's short last block ends each epoch, so the words before any draw are known without a sum."""
-    length = settings.block_words
     for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
         before, counts = shard_draws(quotas, shard, settings)
-        sources = np.repeat(np.arange(len(quotas)), counts)
-        size = sizes[sources]
-        epochs, blocks = np.divmod(ranges(before, counts), -(-size // length))
-        room = np.minimum(words[sources] - epochs * size - blocks * length, length)
-        full = blocks < size // length
-        keys = mix_bits(mix_bits((sources << 32 | epochs).astype(np.uint64)) + np.uint64(settings.seed))
-        blocks[full] = permute(blocks[full], size[full] // length, keys[full])
-        slots = np.random.default_rng([settings.seed, shard]).permutation(len(sources))
-        names = ["shard", "slot", "source_no", "epoch", "block", "room"]
-        yield pa.record_batch([np.full(len(sources), shard), slots, sources, epochs, blocks, room], names)
+        strata = np.repeat(np.arange(len(quotas)), counts)
+        slots = np.random.default_rng([settings.seed, shard]).permutation(len(strata))
+        columns = np.full(len(strata), shard), slots, strata, ranges(before, counts)
+        yield pa.record_batch(list(columns), ["shard", "slot", "stratum", "place"])
+
+
+def _draw_blocks(settings: MixSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A source's short last block ends each epoch, so the words before any draw are known without a sum."""
+
+    def keys_of(numbers: np.ndarray) -> np.ndarray:
+        return mix_bits(mix_bits(numbers.astype(np.uint64)) + np.uint64(settings.seed))
+
+    length = settings.block_words
+    for batch in batches:
+        strata, sources, size, words, quota, first_place, stratum_quota, draws = map(np.asarray, batch.columns)
+        epochs, blocks = np.divmod(draws, -(-size // length))
+        room = np.minimum(words - epochs * size - blocks * length, length)
+        full, places, shared = blocks < size // length, first_place + draws, quota < stratum_quota
+        blocks[full] = permute(blocks[full], size[full] // length, keys_of(sources << 32 | epochs)[full])
+        places[shared] = permute(places[shared], stratum_quota[shared], keys_of(strata[shared]))
+        names = ["stratum", "place", "source_no", "epoch", "block", "room"]
+        yield pa.record_batch([strata, places, sources, epochs, blocks, room], names)
 
 
 def _join_blocks(ledger: DataFrame, slots: DataFrame, block_words: int) -> DataFrame:

@@ -64,7 +64,8 @@ def near_duplicate_classes(
     and its size counts rows. Classes depend on texts alone. Case and spacing do not matter, a text of
     fewer words than a shingle matches only the same words, and all null and wordless texts form one
     class. Repeated rows are copies of each other; rows that share only an id are judged apart. A null
-    id names a class only if it has no other. An empty table gives an empty table.
+    id names a class only if it has no other. Texts of any length are compared whole, other columns are
+    ignored whatever their names, and an empty table gives an empty table.
     """
     sketches, copies = _find_copies(documents, similarity, doc_id, text)
     rows = Lookup(copies.drop("head_rows"), ["node"]).join(sketches.select("doc_id", "node"), "left")

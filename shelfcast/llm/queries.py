@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import cycle, islice
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,9 +44,9 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def cycled_weights(sources: list[str | None]) -> list[int]:
+def cycled_weights(source: Column, rank: Column) -> Column:
     """The weights of ``SOURCE_WEIGHT_CYCLE``, dealt to the sources in turn."""
-    return list(islice(cycle(SOURCE_WEIGHT_CYCLE), len(sources)))
+    return F.get(F.lit(list(SOURCE_WEIGHT_CYCLE)), (rank % len(SOURCE_WEIGHT_CYCLE)).cast("int"))
 
 
 def document_token_counts(spark: SparkSession, data_dir: str, model_path: str = PIECE_MODEL) -> DataFrame:
@@ -130,7 +128,7 @@ def page_archive_round_trip(spark: SparkSession, data_dir: str, output_dir: str
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word and repetition counts, and whether the quality rules keep it."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    assessed = assess_quality(read_corpus_table(spark, data_dir, "documents"))
+    assessed = assess_quality(read_corpus_table(spark, data_dir, "documents"), keep_text=False)
     return assessed.select("doc_id", *counts, "base_failed", "kept", "reason", "compression_ratio")
 
 

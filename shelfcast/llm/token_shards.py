@@ -111,7 +111,7 @@ def read_token_documents(spark: SparkSession, output_dir: str) -> DataFrame:
 def read_token_range(spark: SparkSession, output_dir: str, start: int, stop: int) -> DataFrame:
     """The ids from position ``start`` up to ``stop``, as a row of ``start, ids`` per shard that holds some.
 
-    Nothing outside the range is expanded.
+    The scan skips the other shards by their stored ``part`` and ``offset``, and nothing outside the range is expanded.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +121,11 @@ def read_token_range(spark: SparkSession, output_dir: str, start: int, stop: int
             yield pa.record_batch({"start": [shard["start"] + first], "ids": [ids]})
 
     overlaps = F.greatest("start", F.lit(start)) < F.least(F.expr("start + n_tokens"), F.lit(stop))
-    return _shards(spark, output_dir).where(overlaps).mapInArrow(extract, "start long, ids array<int>")
+    parts, place = Folder(spark, str(output_dir)).require_latest().read_table("parts"), F.struct("part", "part_start")
+    first, last = parts.agg(*(F.max(F.when(F.col("part_start") <= max(at, 0), place)) for at in (start, stop))).first()
+    (first_part, _), (last_part, last_start) = first or (0, 0), last or (0, 0)
+    near = f"part BETWEEN {first_part} AND {last_part} AND (part < {last_part} OR `offset` < {stop - last_start})"
+    return _shards(spark, output_dir).where(near).where(overlaps).mapInArrow(extract, "start long, ids array<int>")
 
 
 def _runs(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[tuple[list[int], list[bytes]]]:

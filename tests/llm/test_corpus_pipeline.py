@@ -23,7 +23,8 @@ def test_every_stage_decides_on_what_the_last_one_kept_without_any_broadcast_loo
     assert Counter(row[:4] for row in unique) == Counter(clean)
     assert filtered[0].__fields__ == unique[0].__fields__ == mixed[0].__fields__
     repeats = Counter(row.doc_id for row in mixed)
-    assert (repeats[0], repeats[1], repeats[None], repeats[30]) == (3, 3, 3, 1)
+    assert (repeats[0], repeats[1], repeats[None]) == (3, 3, 3) and repeats[30]
+    assert all(row.text in {given[0]: given[1] for given in clean}[row.doc_id] for row in mixed)
     assert sum(len(row.text.split()) for row in mixed) == sum(len(row.text.split()) for row in unique)
     assert all(row.n_chars == len(row.text) for row in mixed)
     assert Counter((row.doc_id, library.decode(row.ids)) for row in encoded) == Counter(row[:2] for row in mixed)

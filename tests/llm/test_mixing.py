@@ -1,17 +1,24 @@
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from shelfcast.errors import SettingsError
-from shelfcast.llm.mixing import Mix, MixSettings, capped_targets, permute, shard_draws
+from shelfcast.llm import mixing
+from shelfcast.llm.mixing import Mix, MixSettings, permute, shard_draws, with_targets
 from shelfcast.llm.queries import cycled_weights, source_mix
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, by_key, frame
 
 ROWS = "doc_id long, source string, text string"
 
 
-def test_what_a_source_cannot_give_is_shared_again_until_none_is_above_its_limit():
+def test_what_a_source_cannot_give_is_shared_again_until_none_is_above_its_limit(spark):
+    def capped_targets(sizes, weights, total, max_epochs):
+        sources = frame(spark, "source_size long, weight double", list(zip(sizes, weights)))
+        return [row.target for row in with_targets(sources, MixSettings(total / sum(sizes), max_epochs)).collect()]
+
     assert capped_targets([100, 100], [3, 1], 200, 3) == [150, 50]
     assert capped_targets([10, 200, 790, 0], [5, 2, 1, 5], 1000, 3) == [30, 600, 370, 0]
     assert capped_targets([10, 10], [1, 0], 100, 3) == [30, 0]
@@ -34,7 +41,9 @@ def test_shards_are_full_vary_like_multinomials_and_add_up_to_the_quotas():
     assert 0.7 < counts[:500, 0].std() / np.sqrt(100 * 0.6 * 0.4) < 1.7
 
 
-def test_blocks_documents_and_counts_describe_the_same_words(spark):
+@pytest.mark.parametrize("strata", [mixing.MAX_STRATA, 2], ids=["a source each", "shared strata"])
+def test_blocks_documents_and_counts_describe_the_same_words(spark, monkeypatch, strata):
+    monkeypatch.setattr(mixing, "MAX_STRATA", strata)
     sizes = {"a": [7] * 5, "b": [300, 1, 45], None: [13] * 60}
     named = [(source, size) for source, some in sizes.items() for size in some]
     rows = [(n, source, "\n ".join(f"{n}:{word}" for word in range(size))) for n, (source, size) in enumerate(named)]
@@ -43,7 +52,11 @@ def test_blocks_documents_and_counts_describe_the_same_words(spark):
     blocks, taken = mix.blocks().collect(), mix.taken().collect()
 
     in_blocks = Counter(word for block in blocks for text in block.texts for word in text.split())
-    assert in_blocks == Counter(word for row in mix.documents().collect() for word in row.text.split())
+    runs = mix.documents(with_places=True).collect()
+    assert in_blocks == Counter(word for row in runs for word in row.text.split())
+    assert all(row.text in rows[row.doc_id][2] for row in runs)
+    slotted = {(block.shard, block.slot): " ".join(block.texts).split() for block in blocks}
+    assert all(row.text.split()[0] in slotted[row.shard, row.slot] for row in runs)
     by_document = Counter(int(word.split(":")[0]) for word in in_blocks.elements())
     assert all(row.taken == by_document[row.doc_id] for row in taken)
     assert {row.source: row.target for row in taken} == {"a": 105, "b": 704, None: 352}
@@ -57,6 +70,15 @@ def test_blocks_documents_and_counts_describe_the_same_words(spark):
     assert_same_rows(Mix(reordered, cycled_weights, settings).pieces, mix.pieces)
 
 
+def test_blocks_that_were_not_neighbours_never_share_a_row(spark):
+    table = frame(spark, ROWS, [(0, "a", " ".join(map(str, range(2000))))])
+    mixed = Mix(table, {"a": 1}, MixSettings(share=0.5, block_words=50)).documents()
+    runs = sorted(list(map(int, row.text.split())) for row in mixed.collect())
+    assert sum(map(len, runs)) == 1000 and 5 < len(runs) < 20
+    assert all(run == list(range(run[0], run[-1] + 1)) for run in runs)
+    assert all(one[-1] + 1 < other[0] for one, other in pairwise(runs))
+
+
 def test_nulls_repeats_long_texts_and_clashing_columns(spark):
     rows = [(1, "a", None), (2, "a", " "), *[(None, "a", " x y ")] * 3, (4, "b", "w " * 300_000), (5, "left out", "z")]
     table = frame(spark, f"{ROWS}, key string, size string, use string", rows)
@@ -74,7 +96,23 @@ def test_an_empty_table_gives_an_empty_mix(spark):
 
 
 def test_the_query_meets_every_target(spark, small):
-    rows = source_mix(spark, small).collect()
+    documents = pq.read_table(f"{small}/documents.parquet").to_pylist()
+    sizes, totals = {row["doc_id"]: len((row["text"] or "").encode().split()) for row in documents}, Counter()
+    for row in documents:
+        totals[row["source"]] += sizes[row["doc_id"]]
+    weights = {source: (5, 2, 1)[rank % 3] for rank, source in enumerate(sorted(totals))}
+    targets, excess = dict.fromkeys(totals, 0), totals.total()
+    while excess:
+        shares = {source: excess * weight / sum(weights.values()) for source, weight in weights.items()}
+        targets = {source: target + shares.get(source, 0) for source, target in targets.items()}
+        excess = sum(max(target - 3 * totals[source], 0) for source, target in targets.items())
+        targets = {source: min(target, 3 * totals[source]) for source, target in targets.items()}
+        weights = {source: weight for source, weight in weights.items() if targets[source] < 3 * totals[source]}
+
+    result = source_mix(spark, small)
+    rows = result.collect()
+    assert by_key(result, "doc_id", "size") == sizes and {row.source: row.source_size for row in rows} == totals
+    assert {row.source: row.target for row in rows} == pytest.approx(targets, rel=1e-12)
     targets = {row.source: row.target for row in rows}
     assert sum(targets.values()) == pytest.approx(sum(row.size for row in rows))
     assert all(row.taken <= 3 * row.size and row.target <= 3 * row.source_size for row in rows)
