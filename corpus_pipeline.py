@@ -1,6 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, mix and encode.
 
-Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept.
+Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Texts of any length
+are taken whole, an empty table gives an empty table, and the first three stages carry other columns unchanged
+whatever their names.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their target weights; a null source is one of them.
 
     A document comes once for each time that the mix draws it, up to three, and not at all if it is not
-    drawn or has no words. If only some of its blocks are drawn, its text is the words in those.
+    drawn or has no words. If only some of its blocks are drawn, each unbroken run of them is a row of its own.
     """
     mixed = Mix(docs, cycled_weights).documents()
     return mixed.withColumn("n_chars", F.length("text").cast("long"))

@@ -30,7 +30,7 @@ class Deliveries(Traffic):
 
 def test_a_lower_line_number_retracts_the_counts_of_the_line_it_replaces(spark, data, out):
     traffic = Deliveries(data)
-    traffic.weeks("1", [None, None, None])
+    traffic.weeks("1", [0, None, None])
     traffic.line("lone", hours=900, features={"lag": 500})
     traffic.deliver()
     assert set(by_key(monitoring.stream_feature_drift(spark, data, out), "window_no", "score")) == {0, 1, 4}
