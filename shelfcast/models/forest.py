@@ -56,7 +56,10 @@ def fit_forests(
 
 
 def _as_vectors(examples: Examples, subset: str, row_count: int, bins: Bins) -> DataFrame:
-    """The binned rows of a subset, dealt and ordered by their keys so that their stored layout has no effect."""
+    """The binned rows of a subset, dealt by their keys and fully ordered so that their stored layout has no effect.
+
+    Ordered by their finest features, neighbours reach the same nodes, whose histograms then stay in the CPU's cache.
+    """
 
     @F.arrow_udf("array<double>")
     def binned(*inputs: pa.Array) -> pa.Array:
@@ -65,9 +68,11 @@ def _as_vectors(examples: Examples, subset: str, row_count: int, bins: Bins) ->
 
     rows = examples.rows.where(examples.subsets[subset])
     partitions = math.ceil(row_count / PARTITION_ROWS)
-    inputs = array_to_vector(binned(*(F.col(name).cast("double") for name in examples.features)))
-    ordered = rows.repartition(partitions, *examples.keys).sortWithinPartitions(*examples.keys)
-    return materialize(ordered.select(inputs.alias("features"), F.col(examples.label).alias("label")))
+    inputs = binned(*(F.col(name).cast("double") for name in examples.features))
+    dealt = rows.repartition(partitions, *examples.keys).withColumn("_bins", inputs)
+    finest_first = sorted(range(len(bins.cuts)), key=lambda feature: -len(bins.cuts[feature]))
+    ordered = dealt.sortWithinPartitions(*(F.col("_bins")[feature] for feature in finest_first), *examples.keys)
+    return materialize(ordered.select(array_to_vector("_bins").alias("features"), F.col(examples.label).alias("label")))
 
 
 def _fit_group(vectors: DataFrame, row_count: int, params: Forest, first_tree: int, seed: int) -> list[Tree]:
