@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfcast.functions.instants import calendar_features
@@ -40,9 +40,17 @@ def training_rows(panel: DataFrame, features: FeatureSettings, horizon_days: int
     return _past_warmup(labelled, features)
 
 
-def training_rows_from_labels(labelled: DataFrame, features: FeatureSettings) -> DataFrame:
-    """The same rows as ``training_rows``, from a labelled panel that was stored and checked."""
+def training_rows_from_labels(
+    labelled: DataFrame, features: FeatureSettings, counts: Observation | None = None
+) -> DataFrame:
+    """The same rows as ``training_rows``, from a labelled panel that was stored and checked.
+
+    Once they have been written, ``counts`` holds the numbers of ``labelled_rows`` and of ``warmup_rows`` among them.
+    """
     described = with_features(labelled.withColumnRenamed(ORIGIN, DAY), features)
+    if counts:
+        warmup_rows = F.count_if(F.col(AGE) < features.warmup_days).alias("warmup_rows")
+        described = described.observe(counts, F.count("*").alias("labelled_rows"), warmup_rows)
     return _past_warmup(described.withColumnRenamed(DAY, ORIGIN), features)
 
 

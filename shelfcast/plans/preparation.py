@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import DataQualityError, StaleInputError
@@ -144,15 +144,8 @@ def write_validated_splits(
     edition: Folder, labelled: DataFrame, checked: Folder, settings: Settings, sources: dict[str, str]
 ) -> SplitStore:
     """Build and store the splits from a labelled panel, which must be the one that ``checked`` passed."""
-    warmup = F.least("count", F.lit(settings.features.warmup_days))
-    per_sku = labelled.groupBy(SKU).count()
-    counts = per_sku.agg(F.sum("count").alias("labelled_rows"), F.sum(warmup).alias("warmup_rows"))
-    digests, panel_counts = in_parallel(
-        edition.spark,
-        lambda: validation.require_validated(checked, labelled, settings),
-        lambda: counts.first().asDict(),
-    )
-    rows = features.training_rows_from_labels(labelled, settings.features)
+    digests, panel_counts = validation.require_validated(checked, labelled, settings), Observation()
+    rows = features.training_rows_from_labels(labelled, settings.features, panel_counts)
     rows = splits.with_split(rows, settings.splits, settings.horizon_days)
     return SplitStore.write(edition, rows, settings.features.names, {**sources, **digests}, panel_counts)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfcast.errors import DataQualityError
@@ -29,12 +29,12 @@ class SplitStore:
         rows: DataFrame,
         features: list[str],
         digests: Mapping[str, str],
-        panel_counts: Mapping[str, int] | None = None,
+        panel_counts: Observation | None = None,
     ) -> SplitStore:
         """Store rows by their ``split_name``, refusing empty or overlapping splits.
 
-        Given the panel's ``labelled_rows`` and ``warmup_rows``, the manifest also accounts for every
-        row that is in no split.
+        If the write observes the panel's ``labelled_rows`` and ``warmup_rows``, the manifest also accounts for
+        every row that is in no split.
         """
         sizes = _measure(edition.write_table("splits", rows, partition_by=[SPLIT]), features)
         empty = [name for name in SPLIT_NAMES if name not in sizes]
@@ -46,8 +46,8 @@ class SplitStore:
         manifest = {"feature_order": features, "target": TARGET, "schema": rows.schema.toDDL(), "splits": sizes}
         if panel_counts:
             kept = sum(size["row_count"] for size in sizes.values())
-            purged = panel_counts["labelled_rows"] - panel_counts["warmup_rows"] - kept
-            manifest.update(panel_counts, boundary_rows=purged)
+            counts = panel_counts.get
+            manifest.update(counts, boundary_rows=counts["labelled_rows"] - counts["warmup_rows"] - kept)
         edition.write_document("manifest", {**manifest, "digests": digests})
         return cls(edition)
 
