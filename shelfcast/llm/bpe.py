@@ -26,7 +26,7 @@ def encode_texts(documents: DataFrame, tokenizer_path: str, text: str = "text")
     """Add ``ids``, the tokens of each whole text.
 
     A null or empty text has no ids. A text of any length is fed to the encoder piece by piece. Every row
-    is returned, repeated ones too, and an empty table gives an empty table.
+    is returned, repeated ones too, and an empty table gives an empty table. Any column ``ids`` is replaced.
     """
     codec = _codec(documents.sparkSession, tokenizer_path)
     return with_text_columns(documents, text, "ids array<int>", lambda texts: [_encode(codec()[0], texts)])
@@ -36,7 +36,7 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str, ids: str = "ids") -> Dat
     """Add ``decoded``, the text of each list of ids.
 
     A null or empty list is the empty text, null and unknown ids are skipped, and bytes that are not
-    UTF-8 become U+FFFD. Every row is returned.
+    UTF-8 become U+FFFD. Every row is returned, and any column ``decoded`` is replaced.
     """
     codec = _codec(encoded.sparkSession, tokenizer_path)
 
@@ -48,7 +48,11 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str, ids: str = "ids") -> Dat
 
 
 def encode_and_decode(documents: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
-    """``encode_texts`` and then ``decode_ids``, without handing the ids to Spark and back in between."""
+    """``encode_texts`` and then ``decode_ids``, without handing the ids to Spark and back in between.
+
+    A null or empty text has no ids and decodes to the empty text, and one of any length is taken whole. Every row is
+    returned, with ``ids`` and ``decoded`` in place of any columns of those names. An empty table stays empty.
+    """
     codec = _codec(documents.sparkSession, tokenizer_path)
 
     def round_trip(texts: pa.Array) -> list:

@@ -41,7 +41,7 @@ def count_tokens(
     text is cut again with wider overlaps. Neither size affects the counts.
 
     Null and empty texts have 0 tokens. Every row is returned, repeated ones too; an empty table gives
-    an empty table.
+    an empty table. A column that is already named ``n_tokens`` is replaced.
     """
     if not 0 < 2 * overlap_bytes <= chunk_bytes:
         raise SettingsError("overlap_bytes must be positive and at most half of chunk_bytes")

@@ -66,7 +66,7 @@ def judge_urls(
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. A null page has no links.
     Every row is returned, repeated ones too; a link counts once however often it occurs. Other columns
-    are ignored, and an empty table gives an empty table.
+    are ignored, pages of any length are searched whole, and an empty table gives an empty table.
     """
     host, path = split_url(column(url))
     located = pages.select(column(page_id).alias("page_id"), host.alias("host"), path.alias("path"))

@@ -40,7 +40,8 @@ def archive_pages(
 
     A null page is an empty payload, a null URL is ``about:blank``, and line breaks in a URL are
     percent-encoded. A null id is the smallest. Every row gives a record, so rows that tie for the largest
-    id are all responses. Other columns are ignored, and an empty table gives an empty archive.
+    id are all responses. Other columns are ignored, and an empty table gives an empty archive. A page of any
+    length is one payload.
     """
     payload = text_bytes(html)
     uri = F.coalesce(column(url), F.lit("about:blank"))
