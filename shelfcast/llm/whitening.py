@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import DataQualityError, SettingsError
 from shelfcast.functions.logic import holds
-from shelfcast.functions.numbers import is_finite
 from shelfcast.llm.arrays import list_array
 from shelfcast.llm.eigen import EPSILON, refined_eigenpairs
 from shelfcast.llm.frames import column, with_batch_columns
@@ -31,7 +30,10 @@ _LINES = "line int, sums array<double>"
 
 def is_usable(vector: Column) -> Column:
     """Whether a vector has entries, and all of them are finite. Never null."""
-    return holds((F.size(vector) > 0) & F.forall(vector, lambda entry: is_finite(entry.cast("double"))))
+    entries = vector.cast("array<double>")
+    # Unlike a lambda, these stay in generated code. The search gives null if there is a null entry and no NaN.
+    bounded = (F.array_min(entries) > -np.inf) & (F.array_max(entries) < np.inf)
+    return holds(~F.array_contains(entries, np.nan) & bounded)
 
 
 def distinct_vectors(embeddings: DataFrame, vector: str = "embedding") -> DataFrame:
