@@ -26,7 +26,7 @@ from shelfcast.sources.folders import stored
 TURNS_PER_PART = 1024
 
 _PIECE_CHARS = 1024
-_MESSAGES = "array<struct<role:string,texts:array<string>>>"
+_FOLD_STEPS = 32
 _SPANS = "array<struct<start:int,length:int>>"
 
 
@@ -180,16 +180,46 @@ def _rendered(parts: DataFrame, template: ChatTemplate) -> DataFrame:
 
 
 def _messages(turns: Column) -> Column:
-    """Fold sorted turns into runs of one role."""
+    """Merge sorted turns into runs of one role: fold them into the places where a run starts, then slice once."""
 
-    def add(messages: Column, turn: Column) -> Column:
-        last = F.try_element_at(messages, F.lit(-1))
-        longer = last.withField("texts", F.concat(last["texts"], F.array(turn["text"])))
-        opened = F.struct(turn["role"].alias("role"), F.array(turn["text"]).alias("texts"))
-        merged = F.concat(F.slice(messages, 1, F.size(messages) - 1), F.array(longer))
-        return F.when(last["role"] == turn["role"], merged).otherwise(F.concat(messages, F.array(opened)))
+    def add(starts: Column, place: Column) -> Column:
+        goes_on = F.get(turns, place - 1)["role"] == turns[place]["role"]
+        return F.when(goes_on, starts).otherwise(F.array_append(starts, place))
 
-    return F.aggregate(turns, F.array().cast(_MESSAGES), add)
+    def sliced(starts: Column) -> Column:
+        def message(start: Column, index: Column) -> Column:
+            run = F.slice(turns, start + 1, F.coalesce(F.get(starts, index + 1), F.size(turns)) - start)
+            return F.struct(turns[start]["role"].alias("role"), run["text"].alias("texts"))
+
+        return F.transform(starts, message)
+
+    places = _short_runs(F.transform(turns, lambda _, place: place))
+    starts = F.transform(places, lambda run: F.aggregate(run, F.array().cast("array<int>"), add))
+    return bind(F.flatten(starts), sliced)
+
+
+def _short_runs(values: Column) -> Column:
+    """An array cut into runs to fold one by one, since each step of a fold copies all that it has gathered."""
+
+    def cut(whole: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(whole), F.lit(1)), F.lit(_FOLD_STEPS))
+        return F.transform(firsts, lambda first: F.slice(whole, first, _FOLD_STEPS))
+
+    return bind(values, cut)
+
+
+def _sums_before(values: Column) -> Column:
+    """For each of an array's integers, the sum of those before it."""
+
+    def running(run: Column, first: Column) -> Column:
+        sums = F.aggregate(run, F.array(first), lambda sums, one: F.array_append(sums, F.element_at(sums, -1) + one))
+        return F.slice(sums, 1, F.size(run))
+
+    def of_runs(runs: Column) -> Column:
+        totals = F.transform(runs, lambda run: F.aggregate(run, F.lit(0), lambda total, one: total + one))
+        return F.flatten(F.zip_with(runs, running(totals, F.lit(0)), running))
+
+    return bind(_short_runs(values), of_runs)
 
 
 def _segments(message: Column, template: ChatTemplate, resumes: Column, goes_on: Column) -> Column:
@@ -209,11 +239,9 @@ def _segments(message: Column, template: ChatTemplate, resumes: Column, goes_on:
 def _concatenated(segments: Column) -> tuple[Column, Column]:
     """The texts of consecutive segments as one, and their loss spans moved to match."""
 
-    def add(so_far: Column, segment: Column) -> Column:
-        moved = F.transform(segment["loss_spans"], lambda span: span.withField("start", span["start"] + so_far["at"]))
-        at = so_far["at"] + F.length(segment["formatted"])
-        return F.struct(at.alias("at"), F.concat(so_far["spans"], moved).alias("spans"))
+    def moved(segment: Column, offset: Column) -> Column:
+        return F.transform(segment["loss_spans"], lambda span: span.withField("start", span["start"] + offset))
 
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-    spans = F.aggregate(segments, nothing, add, lambda done: done["spans"])
+    offsets = _sums_before(F.transform(segments, lambda segment: F.length(segment["formatted"])))
+    spans = F.flatten(F.zip_with(segments, offsets, moved))
     return F.array_join(segments["formatted"], "").alias("formatted"), spans.alias("loss_spans")
