@@ -1,7 +1,9 @@
 """Approximate nearest neighbours by cosine, from forests of hash prefixes.
 
-Rows are dealt into shards of bounded size by hash, so a crowd of equal vectors spreads evenly. Each shard
-builds a forest once, all queries stream past it, and the best of every shard are merged.
+A few routing trees span the cluster: each sorts all rows by hash string and cuts them into shards of bounded
+size. A query descends to its own shard in each, then ascends in rounds to the shards that shorter prefixes
+cover, until its neighbours so far show that no nearer one is likely to be left. Within a shard, a forest of
+many more trees is searched in the same way.
 
 See Bawa, Condie and Ganesan, "LSH Forest" (2005); the rule that ends the ascent is that of Aumüller et
 al., "PUFFINN" (2019).
@@ -18,36 +20,43 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.errors import SettingsError
 from shelfcast.functions.numbers import is_finite
-from shelfcast.llm.arrays import ranges
-from shelfcast.llm.frames import column
+from shelfcast.llm.arrays import list_array, ranges
+from shelfcast.llm.frames import column, with_batch_columns
+from shelfcast.llm.prefix_ranges import PrefixRanges
 from shelfcast.operators.lookup import Lookup
 from shelfcast.operators.ranking import top_rows
+from shelfcast.sources.folders import stored
 
 # A key is a tree's number followed by this many bits of the hash, so that one sorted array holds all trees.
 HASH_BITS = 48
 
 _ROWS_AT_ONCE = 256
+_BITS_PER_ROUND = 3
+_FOUND = "query_id long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """Each true neighbour is found with a probability of at least ``recall``, whatever the data; 1 is exact.
 
-    More trees and larger shards save comparisons; a task holds ``shard_rows * trees`` keys.
+    More trees and larger shards save comparisons; a task holds ``shard_rows * trees`` keys. More
+    ``routing_trees`` let a query stop at a longer prefix, and each costs a copy of the rows in the first round.
     """
 
     recall: float = 0.95
     trees: int = 128
     shard_rows: int = 16_384
     seed: int = 0
+    routing_trees: int = 6
 
     def __post_init__(self) -> None:
-        if not (0 < self.recall <= 1 and 0 < self.trees < 1 << 15 and self.shard_rows > 0):
+        trees = self.trees, self.routing_trees
+        if not (0 < self.recall <= 1 and max(trees) < 1 << 15 and min(*trees, self.shard_rows) > 0):
             raise SettingsError("recall must be in (0, 1], trees below 32768, and the sizes positive")
 
 
@@ -57,22 +66,21 @@ class PrefixForest:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, settings: ForestSettings) -> None:
         self._ids, self._vectors, self._settings = ids, _rescaled(vectors), settings
         self._norms = np.sqrt((self._vectors**2).sum(axis=1))
-        shape = vectors.shape[1], settings.trees * HASH_BITS
-        self._planes = np.random.default_rng(settings.seed).standard_normal(shape, np.float32)
-        parts = range(0, len(ids), _ROWS_AT_ONCE)
-        keys = np.concatenate([self._hash(self._vectors[at : at + _ROWS_AT_ONCE]) for at in parts]).T
+        self._planes = _hyperplanes(vectors.shape[1], settings.trees, settings.seed)
+        keys = _hash_keys(self._vectors, self._planes).T
         order = np.argsort(keys, axis=1)
         self._keys, self._rows = np.take_along_axis(keys, order, axis=1).ravel(), order.astype(np.int32).ravel()
 
-    def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query, the ids and cosines of the ``k`` nearest rows found that do not have its id."""
-        queries = _rescaled(queries)
-        return map(partial(self._nearest, k), ids, queries, self._hash(queries))
+    def search(
+        self, ids: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray | float = -1.0
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, the ids and cosines of the ``k`` nearest rows found that do not have its id.
 
-    def _hash(self, vectors: np.ndarray) -> np.ndarray:
-        sides = (vectors.astype(np.float32) @ self._planes > 0).reshape(len(vectors), -1, HASH_BITS)
-        strings = np.pad(np.packbits(sides, axis=2), ((0, 0), (0, 0), (8 - HASH_BITS // 8, 0))).view(">i8")[..., 0]
-        return strings | np.arange(self._settings.trees) << HASH_BITS
+        Rows below a query's floor, a cosine that ``k`` rows elsewhere reach, are not looked for.
+        """
+        queries = _rescaled(queries)
+        keys = _hash_keys(queries, self._planes)
+        return map(partial(self._nearest, k), ids, queries, keys, np.broadcast_to(floors, len(ids)))
 
     def _ascend(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Descend to the longest prefix that any tree shares with the keys, then shorten it in all trees at once.
@@ -92,7 +100,9 @@ class PrefixForest:
         # Every row lies under the empty prefix, and reading them once is cheaper than the levels left.
         yield 0, np.arange(len(self._ids))
 
-    def _nearest(self, k: int, own_id: int, query: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _nearest(
+        self, k: int, own_id: int, query: np.ndarray, keys: np.ndarray, floor: float
+    ) -> tuple[np.ndarray, np.ndarray]:
         norm, unseen = np.sqrt((query**2).sum()), self._ids != own_id
         ids, scores = np.empty(0, np.int64), np.empty(0)
         for depth, rows in self._ascend(keys):
@@ -102,10 +112,10 @@ class PrefixForest:
                 unseen[rows] = False
                 cosines = np.einsum("ij,j->i", self._vectors[rows], query) / (self._norms[rows] * norm)
                 ids, scores = _best(np.append(ids, self._ids[rows]), np.append(scores, cosines), k)
-            if len(ids) == k:
-                same_side = 1 - math.acos(max(-1.0, min(1.0, scores[-1]))) / math.pi
-                if (1 - same_side**depth) ** self._settings.trees < 1 - self._settings.recall:
-                    break
+            to_beat = max(floor, scores[-1]) if len(ids) == k else floor
+            same_side = 1 - math.acos(max(-1.0, min(1.0, to_beat))) / math.pi
+            if (1 - same_side**depth) ** self._settings.trees < 1 - self._settings.recall:
+                break
         return ids, scores
 
 
@@ -123,22 +133,21 @@ def nearest_neighbours(
     query's id is no candidate, nor is one of another length. Rows without an id, and vectors that are null,
     empty, zero or hold a null or non-finite value, take no part. Repeated rows count once; queries that
     share an id share one list. Other columns are ignored, and an empty table gives an empty table.
+
+    Routing is left out where it could spare no visit: in an exact search, and with no more shards than routing trees.
     """
     if k < 1:
         raise SettingsError("k must be positive")
     rows, asked = (_usable(table, vec_id, embedding) for table in (vectors, queries))
     sizes = rows.groupBy("length").agg(F.ceil(F.count("*") / settings.shard_rows).alias("shards"))
     shards = Lookup(sizes, ["length"])
-    dealt = shards.join(rows).withColumn("shard", F.pmod(F.xxhash64("id", "vector"), "shards"))
-    copied = shards.join(asked).withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    found = (
-        dealt.withColumn("is_query", F.lit(False))
-        .union(copied.withColumn("is_query", F.lit(True)))
-        .repartition("length", "shard")
-        .sortWithinPartitions("length", "shard", "is_query")
-        .mapInArrow(partial(_search_shards, k, settings), "query_id long, vec_id long, score double")
-    )
-    best = top_rows(found, [F.desc("score"), "vec_id"], k, ["query_id"])
+    most_shards = shards.table.agg(F.max("shards")).first()[0] or 0
+    if most_shards > settings.routing_trees and settings.recall < 1:
+        best = _search_by_prefix(rows, asked, k, settings, most_shards.bit_length())
+    else:
+        dealt = shards.join(rows).withColumn("shard", F.pmod(F.xxhash64("id", "vector"), "shards"))
+        copied = shards.join(asked).withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+        best = _nearest_found(_visit(dealt, copied.withColumn("floor", F.lit(-1.0)), k, settings), k)
     return best.select("query_id", F.col("rank_no").alias("rank"), "vec_id", "score")
 
 
@@ -159,26 +168,104 @@ def _usable(table: DataFrame, vec_id: str, embedding: str) -> DataFrame:
     return rows.where(usable).distinct().withColumn("length", F.size("vector"))
 
 
+def _search_by_prefix(
+    rows: DataFrame, asked: DataFrame, k: int, settings: ForestSettings, shard_bits: int
+) -> DataFrame:
+    """Ascend the routing trees in rounds. A prefix of ``shard_bits`` covers about one shard."""
+    # The routing and the shards' own forests may each miss half of what the recall allows.
+    settings = replace(settings, recall=(1 + settings.recall) / 2)
+    # Ties go to the smaller id, so the first ids of a crowd of equal vectors answer for all of it.
+    contenders = top_rows(rows, ["id"], k + 1, ["vector"]).drop("rank_no")
+    index = PrefixRanges(_with_keys(contenders, settings), settings.routing_trees, HASH_BITS, settings.shard_rows)
+    pending = _with_keys(asked, settings).withColumns({"depth": F.lit(HASH_BITS), "floor": F.lit(-1.0)})
+    best = rows.sparkSession.createDataFrame([], f"{_FOUND}, rank_no int")
+    visited = rows.sparkSession.createDataFrame([], "row long, length int, shard long")
+
+    depth, needed = F.col("depth"), _sufficient_depth(F.col("floor"), settings)
+    shorter = F.greatest(needed, F.least(depth, F.lit(shard_bits)) - _BITS_PER_ROUND)
+    # Prefixes that together cover as much as one whole tree give way to the empty one.
+    next_depth = F.when(shorter > math.log2(settings.routing_trees), shorter).otherwise(0)
+    while not pending.isEmpty():
+        visits = stored(index.covered(pending).join(visited, visited.columns, "left_anti"))
+        found = _visit(index.rows_of(visits), pending.join(visits.drop("length"), "row"), k, settings)
+        best, visited = stored(_nearest_found(best.drop("rank_no").union(found).distinct(), k)), visited.union(visits)
+        floors = best.where(F.col("rank_no") == k).select("query_id", "score").toDF("id", "floor")
+        raised = pending.drop("floor").join(floors, "id", "left").fillna(-1.0, ["floor"])
+        pending = stored(raised.where(needed < depth).withColumn("depth", next_depth))
+    return best
+
+
+def _sufficient_depth(cosine: Column, settings: ForestSettings) -> Column:
+    """The longest prefix that a row of this cosine shares with the query in some routing tree, at the recall asked."""
+    angle = F.acos(F.greatest(F.least(cosine, F.lit(1 - 1e-12)), F.lit(1e-12 - 1)))
+    per_tree = 1 - (1 - settings.recall) ** (1 / settings.routing_trees)
+    return F.least(F.floor(math.log(per_tree) / F.log1p(-angle / math.pi)), F.lit(HASH_BITS)).cast("int")
+
+
+def _with_keys(rows: DataFrame, settings: ForestSettings) -> DataFrame:
+    """The rows, stored with a unique ``row`` and their ``keys`` in the routing trees."""
+
+    def hash_batch(vectors: pa.Array) -> Iterator[list[pa.Array]]:
+        lengths = vectors.value_lengths().to_numpy()
+        keys = np.empty((len(vectors), settings.routing_trees), np.int64)
+        for length in np.unique(lengths):
+            values = vectors.filter(lengths == length).flatten().to_numpy(zero_copy_only=False)
+            planes = _hyperplanes(length, settings.routing_trees, settings.seed + 1)
+            keys[lengths == length] = _hash_keys(_rescaled(values.astype(np.float64).reshape(-1, length)), planes)
+        yield [list_array(keys.ravel(), [settings.routing_trees] * len(keys))]
+
+    hashed = with_batch_columns(rows, F.col("vector"), "keys array<long>", hash_batch)
+    return stored(hashed.withColumn("row", F.monotonically_increasing_id()))
+
+
+def _visit(rows: DataFrame, visitors: DataFrame, k: int, settings: ForestSettings) -> DataFrame:
+    """What each visiting query finds in its shard, which builds its forest once and lets the queries stream past."""
+    shared = "length", "shard", "id", "vector"
+    both = visitors.select(*shared, "floor").unionByName(rows.select(*shared), allowMissingColumns=True)
+    return (
+        both.withColumn("is_query", F.isnotnull("floor"))
+        .repartition("length", "shard")
+        .sortWithinPartitions("length", "shard", "is_query")
+        .mapInArrow(partial(_search_shards, k, settings), _FOUND)
+    )
+
+
+def _nearest_found(found: DataFrame, k: int) -> DataFrame:
+    return top_rows(found, [F.desc("score"), "vec_id"], k, ["query_id"])
+
+
 def _search_shards(k: int, settings: ForestSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def each_row() -> Iterator[tuple]:
         for batch in batches:
             length, shard, is_query, ids = (batch[name].to_pylist() for name in ("length", "shard", "is_query", "id"))
             vectors = np.split(batch["vector"].flatten().to_numpy(zero_copy_only=False), np.cumsum(length)[:-1])
-            yield from zip(zip(length, shard), is_query, ids, vectors)
+            yield from zip(zip(length, shard), is_query, ids, vectors, batch["floor"].to_pylist())
 
     built_for = forest = None
     for (shard, is_query), rows in groupby(each_row(), itemgetter(0, 1)):
         if not is_query:
-            _, _, ids, vectors = zip(*rows)
+            _, _, ids, vectors, _ = zip(*rows)
             built_for, forest = shard, PrefixForest(np.array(ids), np.array(vectors, np.float64), settings)
         elif shard == built_for:
             for some in batched(rows, _ROWS_AT_ONCE):
-                _, _, ids, vectors = zip(*some)
-                found, scores = zip(*forest.search(np.array(ids), np.array(vectors, np.float64), k))
+                _, _, ids, vectors, floors = zip(*some)
+                found, scores = zip(*forest.search(np.array(ids), np.array(vectors, np.float64), k, np.array(floors)))
                 columns = [np.repeat(ids, list(map(len, found))), np.concatenate(found), np.concatenate(scores)]
                 yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
 
 
+def _hyperplanes(length: int, trees: int, seed: int) -> np.ndarray:
+    return np.random.default_rng(seed).standard_normal((length, trees * HASH_BITS), np.float32)
+
+
+def _hash_keys(vectors: np.ndarray, planes: np.ndarray) -> np.ndarray:
+    """Each vector's key in every tree."""
+    parts = (vectors[at : at + _ROWS_AT_ONCE].astype(np.float32) for at in range(0, len(vectors), _ROWS_AT_ONCE))
+    sides = np.concatenate([np.packbits(part @ planes > 0, axis=1) for part in parts])
+    padded = np.pad(sides.reshape(len(vectors), -1, HASH_BITS // 8), ((0, 0), (0, 0), (8 - HASH_BITS // 8, 0)))
+    return padded.view(">i8")[..., 0] | np.arange(padded.shape[1]) << HASH_BITS
+
+
 def _rescaled(vectors: np.ndarray) -> np.ndarray:
     """Scaling by a power of two changes no cosine, not even its rounding, and keeps squares in range."""
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])

@@ -1,10 +1,13 @@
 import math
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from shelfcast.llm import neighbours
 from shelfcast.llm.neighbours import ForestSettings, PrefixForest, measure_recall, nearest_neighbours
+from shelfcast.llm.prefix_ranges import PrefixRanges
 from shelfcast.llm.queries import embedding_neighbours
 from tests.support import frame
 
@@ -66,3 +69,67 @@ def test_a_crowd_of_equal_vectors_gives_the_smallest_ids(spark):
     table = frame(spark, VECTORS, [(number, vector) for number in range(2000)])
     found = nearest_neighbours(table, table.where("vec_id = 1"), 3, ForestSettings(shard_rows=300))
     assert [row.vec_id for row in found.orderBy("rank").collect()] == [0, 2, 3]
+
+
+def clusters(count, seed):
+    generator = np.random.default_rng(seed)
+    centres = np.repeat(generator.standard_normal((count, 32)), 8, axis=0)
+    return centres + 0.05 * generator.standard_normal(centres.shape)
+
+
+def recall_of(found, vectors, queries, k):
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    true = {(query, row) for query in queries for row in np.argsort(-unit @ unit[query])[1 : k + 1]}
+    pairs = [(row.query_id, row.vec_id) for row in found.collect()]
+    assert len(pairs) == len(set(pairs)) == len(true)
+    return len(true.intersection(pairs)) / len(true)
+
+
+def test_four_times_the_clustered_rows_move_four_times_the_vectors(spark, monkeypatch):
+    visit, moved = neighbours._visit, []
+
+    def counted(rows, visitors, *arguments):
+        moved[-1] += rows.count(), visitors.count()
+        return visit(rows, visitors, *arguments)
+
+    monkeypatch.setattr(neighbours, "_visit", counted)
+    for vectors in (clusters(400, 3), clusters(1600, 4)):
+        moved.append(np.zeros(2))
+        table = frame(spark, VECTORS, list(enumerate(vectors.tolist())))
+        found = nearest_neighbours(table, table.where("vec_id % 10 = 0"), 5, ForestSettings(trees=16, shard_rows=100))
+        assert recall_of(found, vectors, range(0, len(vectors), 10), 5) >= 0.95
+    assert max(moved[1] / moved[0]) < 4.5
+    assert moved[1][1] < 7 * 1280
+
+
+def test_queries_without_close_neighbours_ascend_across_shards_until_the_recall_is_reached(spark):
+    vectors = np.random.default_rng(5).standard_normal((4000, 8))
+    table = frame(spark, VECTORS, list(enumerate(vectors.tolist())))
+    found = nearest_neighbours(table, table.where("vec_id < 100"), 5, ForestSettings(trees=8, shard_rows=10))
+    assert recall_of(found, vectors, range(100), 5) >= 0.95
+
+
+def test_routing_keeps_ties_crowds_odd_lengths_and_short_lists(spark):
+    spread = np.random.default_rng(6).standard_normal((200, 4)).tolist()
+    rows = [*enumerate(spread, 1000), *((number, [1.0, 2.0, 3.0, 4.0]) for number in range(300)), (None, spread[0])]
+    rows += [(500, [1.0, 0.0]), (501, [1e300, 0.0]), (502, [-1.0, 0.0]), (503, None), (504, [1.0])] * 2
+    table, settings = frame(spark, VECTORS, rows), ForestSettings(trees=4, shard_rows=40)
+    asked = table.where("vec_id in (1, 500, 503, 504)").union(frame(spark, VECTORS, [(600, [1.0] * 9)]))
+    found = nearest_neighbours(table, asked, 3, settings).orderBy("query_id", "rank")
+    assert [(row.query_id, row.vec_id) for row in found.collect()] == [(1, 0), (1, 2), (1, 3), (500, 501), (500, 502)]
+
+
+def test_a_prefix_covers_the_shards_of_all_its_rows_and_at_most_one_more(spark):
+    keys = np.random.default_rng(7).choice([*range(64), *[20] * 30], 300).tolist()
+    layout = "row long, length int, keys array<long>"
+    rows = frame(spark, f"{layout}, own long", [(row, 1, [key], key) for row, key in enumerate(keys)])
+    index = PrefixRanges(rows, trees=1, key_bits=6, shard_rows=16)
+    asked = [(key, depth) for key in (0, 19, 20, 21, 63) for depth in range(7)]
+    queries = frame(spark, f"{layout}, depth int", [(row, 1, [key], depth) for row, (key, depth) in enumerate(asked)])
+    visits = index.covered(queries)
+    placed, visited = index.rows_of(visits).collect(), visits.collect()
+    assert sorted(Counter(row.shard for row in placed).values()) == [12] + [16] * 18
+    for number, (key, depth) in enumerate(asked):
+        holding = {row.shard for row in placed if row.own >> 6 - depth == key >> 6 - depth}
+        covered = {visit.shard for visit in visited if visit.row == number}
+        assert holding <= covered and len(covered) <= len(holding) + 1
