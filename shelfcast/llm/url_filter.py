@@ -7,7 +7,9 @@ blocked host cannot harm another by linking to it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import SettingsError
 from shelfcast.llm.frames import column
-from shelfcast.operators.lookup import Lookup
+from shelfcast.operators.lookup import Lookup, salted_join
 from shelfcast.sources.folders import stored
 
 ALLOW, BLOCK = "allow", "block"
@@ -23,6 +25,7 @@ ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
 _STEPS_PER_CHECK = 4
+_NODE = ["host", "trusted"]
 
 
 @dataclass(frozen=True)
@@ -106,47 +109,92 @@ def host_scores(links: DataFrame, seeds: DataFrame, propagation: Propagation = P
 
     ``links`` has distinct ``source, target`` and ``seeds`` has ``host, trusted`` and perhaps a ``weight``, which
     is 1 otherwise. What reaches a host without onward edges goes no further, so scores mean the same in
-    graphs of any size.
+    graphs of any size. The edges are weighted and partitioned once; a step moves only what hosts have just gained.
     """
-    node = ["host", "trusted"]
+    weight = F.col("weight") if "weight" in seeds.columns else F.lit(1.0)
+    restart = stored(seeds.groupBy(*_NODE).agg(((1 - propagation.damping) * F.max(weight)).alias("score")))
+    edges, hubs = _weighted_edges(links, propagation)
+
+    def step(gains: DataFrame) -> DataFrame:
+        if hubs.is_empty:
+            sent = gains.withColumn("lane", _lane(F.lit(0)))
+        else:
+            numbers = F.explode(F.sequence(F.lit(0), F.coalesce("lanes", F.lit(1)) - 1))
+            sent = hubs.join(gains, "left").withColumn("lane", numbers).withColumn("lane", _lane(F.col("lane")))
+        passed = edges.join(sent.select("lane", "score").hint("merge"), "lane")
+        received = passed.groupBy(F.col("next").alias("host"), F.col("lane.trusted").alias("trusted"))
+        return received.agg(F.sum(F.col("score") * F.col("share")).alias("score"))
+
+    edges.persist()
+    try:
+        scores = _all_gains(restart, step, propagation)
+    finally:
+        edges.unpersist()
+    score, trusted = F.col("score"), F.col("trusted")
+    return scores.groupBy("host").agg(
+        F.sum(F.when(trusted, score).otherwise(0.0)).alias("trust"),
+        F.sum(F.when(~trusted, score).otherwise(0.0)).alias("distrust"),
+    )
+
+
+def _lane(number: Column) -> Column:
+    return F.struct(*_NODE, number.cast("long").alias("number"))
+
+
+def _weighted_edges(links: DataFrame, propagation: Propagation) -> tuple[DataFrame, Lookup]:
+    """``lane, next, share`` in both directions, sorted into partitions by lane; and the hosts of several ``lanes``."""
     both_ways = F.array(
         F.struct(F.col("source").alias("host"), F.lit(True).alias("trusted"), F.col("target").alias("next")),
         F.struct(F.col("target").alias("host"), F.lit(False).alias("trusted"), F.col("source").alias("next")),
     )
     directed = stored(links).select(F.inline(both_ways))
-    n_lanes = F.ceil(F.col("count") / propagation.lane_edges)
-    degrees = Lookup(directed.groupBy(*node).count(), node)
-    edges = stored(degrees.join(directed).select(*node, F.pmod(F.xxhash64("next"), n_lanes).alias("lane"), "next"))
-    weight = F.col("weight") if "weight" in seeds.columns else F.lit(1.0)
-    restart = stored(seeds.groupBy(*node).agg(((1 - propagation.damping) * F.max(weight)).alias("score")))
-
-    def step(scores: DataFrame) -> DataFrame:
-        share = (propagation.damping * F.col("score") / F.col("count")).alias("score")
-        lane = F.explode(F.sequence(F.lit(0), n_lanes - 1)).alias("lane")
-        passed = scores.join(degrees.table, node).select(*node, share, lane).join(edges, [*node, "lane"])
-        received = restart.union(passed.select("next", "trusted", "score"))
-        return received.groupBy(*node).agg(F.sum("score").alias("score"))
-
-    def totals(scores: DataFrame) -> dict[bool, float]:
-        return dict(scores.groupBy("trusted").sum("score").collect())
-
-    # Scores only grow, and each step passes on at most ``damping`` of the last one's growth. That bounds what
-    # one host can still gain, even if growth that is now spread thinly over many hosts all meets there.
+    lanes, share = F.ceil(F.col("count") / propagation.lane_edges), propagation.damping / F.col("count")
+    degrees = Lookup(directed.groupBy(*_NODE).count(), _NODE)
+    lane = _lane(F.pmod(F.xxhash64("next"), lanes))
+    edges = stored(degrees.join(directed).select(lane.alias("lane"), "next", share.alias("share")))
+    hubs = Lookup(degrees.table.select(*_NODE, lanes.alias("lanes")).where("lanes > 1"), _NODE)
+    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return edges.repartition(partitions, "lane").sortWithinPartitions("lane"), hubs
+
+
+def _all_gains(restart: DataFrame, step: Callable[[DataFrame], DataFrame], propagation: Propagation) -> DataFrame:
+    """Rows that add up to the scores: the restart, the gains of each run of steps, and what is sure to follow."""
+    gains = step(restart)
+    for _ in range(_STEPS_PER_CHECK - 1):
+        gains = step(restart.union(gains))
+    runs, before = [stored(gains)], restart.limit(0)
     fading = propagation.damping**_STEPS_PER_CHECK
-    allowed = propagation.tolerance * propagation.min_distrust
-    scores, total = restart, totals(restart)
     while True:
+        sure, doubt = _outlook(runs[-1], before, fading)
+        if doubt < propagation.tolerance * propagation.min_distrust:
+            return reduce(DataFrame.union, [restart, *runs, runs[-1].withColumn("score", F.col("score") * sure)])
+        gains = before = runs[-1]
         for _ in range(_STEPS_PER_CHECK):
-            scores = step(scores)
-        scores, before = stored(scores), total
-        total = totals(scores)
-        if all((total[kind] - before[kind]) * fading / (1 - fading) < allowed for kind in total):
-            break
-    score, trusted = F.col("score"), F.col("trusted")
-    return scores.groupBy("host").agg(
-        F.sum(F.when(trusted, score).otherwise(0.0)).alias("trust"),
-        F.sum(F.when(~trusted, score).otherwise(0.0)).alias("distrust"),
-    )
+            gains = step(gains)
+        runs.append(stored(gains))
+
+
+def _outlook(gains: DataFrame, before: DataFrame, fading: float) -> tuple[Column, float]:
+    """The multiple of its latest gain that every host is sure to gain yet, and the most that any can gain beyond it.
+
+    If every host's gain lies between two multiples of its gain before, so will all later ones, as no share is
+    negative. That bounds each host on its own, however many seeds there are. While new hosts are still being
+    reached there is no upper multiple, but all gains together shrink by ``fading`` at least.
+    """
+
+    def series(ratio: float) -> float:
+        return ratio / (1 - ratio)
+
+    paired = gains.join(before.withColumnRenamed("score", "before"), _NODE, "full").fillna(0.0)
+    ratio = F.try_divide("score", "before")
+    ratios = F.coalesce(F.min(ratio), F.lit(0.0)), F.max(F.coalesce(ratio, F.lit(1.0)))
+    spread = paired.groupBy("trusted").agg(*ratios, F.max("score"), F.sum("score"))
+    sure, doubt = {True: 0.0, False: 0.0}, 0.0
+    for trusted, lowest, highest, largest, total in spread.collect():
+        sure[trusted] = series(min(lowest, fading))
+        of_all = total * (series(fading) - sure[trusted])
+        doubt = max(doubt, min(of_all, largest * (series(highest) - sure[trusted])) if highest < 1 else of_all)
+    return F.when(F.col("trusted"), sure[True]).otherwise(sure[False]), doubt
 
 
 def _lowered(host: Column) -> Column:
@@ -154,18 +202,21 @@ def _lowered(host: Column) -> Column:
 
 
 def _apply_rules(located: DataFrame, rules: DataFrame) -> DataFrame:
-    """Rules are matched with distinct hosts by suffix, so a host with many pages costs no more than any other."""
+    """Look each path up by its beginnings of the lengths that its host's rules have, however many those rules are."""
     sound = F.col("verdict").isin(ALLOW, BLOCK) & (F.col("host") != "") & F.isnotnull("path")
     depth, faults = rules.agg(F.max(F.size(F.split("host", r"\."))), F.count_if(~sound.eqNullSafe(True))).first()
     if faults:
         raise SettingsError(f"{faults} rules lack a host, a path or a verdict of {ALLOW} or {BLOCK}")
     name = F.concat(_lowered(F.col("host")), "path")
-    rule = F.struct(F.length(name), F.length("host"), "verdict", name.alias("name"), "path").alias("rule")
-    by_suffix = Lookup(rules.select(_lowered(F.col("host")).alias("suffix"), rule), ["suffix"])
+    rule = F.max(F.struct(F.length(name), F.length("host"), "verdict", name.alias("name"))).alias("rule")
+    places = rules.groupBy(_lowered(F.col("host")).alias("suffix"), F.col("path").alias("beginning"))
+    by_place = Lookup(places.agg(rule), ["suffix", "beginning"])
+    by_suffix = Lookup(by_place.table.select("suffix", F.length("beginning").alias("chars")).distinct(), ["suffix"])
 
     suffixes = F.array(*(F.substring_index("host", ".", -labels) for labels in range(1, (depth or 1) + 1)))
-    hosts = located.select("host").distinct().withColumn("suffix", F.explode(F.array_distinct(suffixes)))
-    by_host = Lookup(by_suffix.join(hosts).groupBy("host").agg(F.collect_set("rule").alias("rules")), ["host"])
-    best = F.array_max(F.filter("rules", lambda rule: F.col("path").startswith(rule["path"])))
-    ruled = by_host.join(located, "left").withColumn("best", best)
+    urls = located.select("host", "path").withColumn("suffix", F.explode(F.array_distinct(suffixes)))
+    tried = by_suffix.join(urls).where(F.col("chars") <= F.length("path"))
+    fitting = by_place.join(tried.withColumn("beginning", F.left("path", F.col("chars"))))
+    best = fitting.groupBy("host", "path").agg(F.max("rule").alias("best"))
+    ruled = salted_join(located, best.hint("merge"), ["host", "path"], "left")
     return ruled.select(*located.columns, F.col("best.name").alias("rule"), "best.verdict")

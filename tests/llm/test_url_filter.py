@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from shelfcast.errors import SettingsError
+from shelfcast.llm import url_filter
 from shelfcast.llm.queries import URL_RULES, page_url_verdicts
 from shelfcast.llm.queries_sql import PAGE_URL_RULES
 from shelfcast.llm.url_filter import Propagation, host_links, host_scores, judge_urls
@@ -62,6 +63,37 @@ def test_scores_are_the_personalised_pageranks_of_a_graph_with_a_hub(spark):
         assert [found.get(str(host), (0, 0))[place] for host in range(40)] == pytest.approx(expected, abs=1e-4)
 
 
+def test_verdicts_are_those_of_every_rule_tried_and_the_walks_solved_exactly(spark, monkeypatch):
+    generator, size = random.Random(1), 200
+    hosts = [f"h{number}.{('org', 'net')[number % 20 == 0]}" for number in range(size)]
+    rules = [(("allow", "block")[n % 3 > 0], hosts[n], generator.choice(["/", "/a/", "/b"])) for n in range(1, 19)]
+    rules += [("block", "net", "/a/"), *(("block", hosts[30], f"/a/{number}") for number in range(3000))]
+    pages, adjacent, ruled = [], np.zeros((size, size)), []
+    for host, path in ((host, path) for host in range(size) for path in ("/a/1", "/a/20", "/b/")):
+        targets = generator.sample([other for other in range(size) if other != host], 2)
+        adjacent[host, targets] = 1
+        pages.append((len(pages), f"http://{hosts[host]}{path}", linking(*(hosts[target] for target in targets))))
+        fitting = [rule for rule in rules if f".{hosts[host]}".endswith(f".{rule[1]}") and path.startswith(rule[2])]
+        ruled.append(max(fitting, key=lambda rule: len(rule[1] + rule[2]), default=[None])[0])
+
+    def solved(matrix, verdict):
+        share = np.mean(np.reshape([found == verdict for found in ruled], (size, 3)), axis=1)
+        walk = matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
+        scores = np.linalg.solve(np.eye(size) - 0.85 * walk.T, 0.15 * share) - 0.15 * share * (share <= 0.5)
+        return scores.repeat(3)
+
+    trust, distrust = solved(adjacent, "allow"), solved(adjacent.T, "block")
+    by_graph = np.where((distrust >= 0.01) & (distrust > trust), "block", "allow")
+    assert {verdict for verdict, rule in zip(by_graph, ruled) if not rule} == {"allow", "block"}
+    outlook, checks = url_filter._outlook, []
+    monkeypatch.setattr(url_filter, "_outlook", lambda *arguments: checks.append(1) or outlook(*arguments))
+    judged = judge_urls(frame(spark, PAGES, pages), frame(spark, RULES, rules)).orderBy("page_id").collect()
+    assert [row.verdict for row in judged] == [rule or verdict for rule, verdict in zip(ruled, by_graph)]
+    assert [row.trust for row in judged] == pytest.approx(trust, abs=1e-5)
+    assert [row.distrust for row in judged] == pytest.approx(distrust, abs=1e-5)
+    assert len(checks) <= 6
+
+
 def test_unrelated_seeds_do_not_shorten_the_search(spark):
     links = frame(spark, "source string, target string", [(str(hop + 1), str(hop)) for hop in range(18)])
     seeds = frame(spark, "host string, trusted boolean", [("0", False), *((f"lone{n}", False) for n in range(500))])
