@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.hot_groups import group_totals, join_totals
 from shelfcast.sources.folders import stored
 
 
@@ -13,18 +14,28 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of one ordered type. In each round a node's parent is its smallest
     neighbour; the node jumps to its grandparent and hands its other links to the parent. Paths halve,
-    the links never grow in number, and they are grouped by their larger end only, so a root's many
-    links never meet in one task.
+    the links never grow in number, and a root's many links never meet in one task.
     """
     edges = _oriented(links, *map(F.col, links.columns))
     while not _are_stars(edges):
         parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
-        joined = edges.join(parents, "node").join(parents.toDF("root", "beyond"), "root", "left")
+        joined = _with_beyond(edges, parents).join(parents, "node")
         near_end = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
         edges = _oriented(joined, near_end, F.coalesce("beyond", "root"))
     return edges
 
 
+def joined_components(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``connected_components`` that ``roots`` become through further links between the roots themselves."""
+    late = connected_components(links)
+    return late.union(_with_beyond(roots, late).select("node", F.coalesce("beyond", "root")))
+
+
+def _with_beyond(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    """Add the parent of each link's root as ``beyond``; null if it has none."""
+    return join_totals(edges, group_totals(edges, "root").join(parents.toDF("root", "beyond"), "root", "left"), "root")
+
+
 def _oriented(rows: DataFrame, one: Column, other: Column) -> DataFrame:
     ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
     return stored(rows.where(one != other).select(*ends).distinct())

@@ -4,10 +4,11 @@
 2. Nodes whose signatures agree in a band share a bucket. Only the texts in shared buckets are read again.
 3. Each node is verified together with the smallest node of all its buckets. That moves a text once and
    settles nearly every group of copies, whatever its size.
-4. Buckets that still hold several classes are settled exhaustively, in blocks of bounded size.
+4. Buckets that still hold several classes are settled exhaustively, in blocks of bounded size. A crowd that
+   meets in many bands is settled once, not once per band.
 
 Tasks return only links that join classes, never all similar pairs, and no candidate is passed over:
-the classes are those that verifying every pair of every bucket would give.
+any two near copies that share a bucket end in one class.
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import SettingsError
 from shelfcast.llm.arrays import list_array, slices
-from shelfcast.llm.components import connected_components
+from shelfcast.llm.components import connected_components, joined_components
 from shelfcast.llm.frames import column, fingerprint, row_fingerprint, spare_name, text_bytes, with_text_columns
+from shelfcast.llm.hot_groups import group_totals, join_totals, with_totals
 from shelfcast.llm.probminhash import ROUNDING, fold_hashes, merge_similar, signatures, weighted_shingles
 from shelfcast.operators.lookup import Lookup
 from shelfcast.sources.folders import stored
@@ -40,8 +42,8 @@ class Similarity:
     """What counts as a near copy, and how candidates are found.
 
     A pair of similarity s shares no bucket with probability ``(1 - s ** band_slots) ** bands``: with
-    these defaults 6e-5 at 0.8, and 3e-7 at 0.85. ``block_shingles`` bounds what a task verifies at once
-    and does not affect the result.
+    these defaults 6e-5 at 0.8, and 3e-7 at 0.85. ``block_shingles`` bounds what a task verifies at once;
+    no value of it loses a pair that shares a bucket.
     """
 
     threshold: float = 0.8
@@ -106,16 +108,14 @@ def _find_copies(documents: DataFrame, similarity: Similarity, doc_id: str, text
 
     nodes = sketches.drop("doc_id").dropDuplicates(["node"])
     members = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").count().where("count > 1")
-    candidates = stored(members.join(shared, "bucket", "left_semi"))
+    candidates = stored(join_totals(members, group_totals(members, "bucket").where("count > 1"), "bucket"))
     wanted = Lookup(candidates.select("node").distinct(), ["node"])
     texts = stored(wanted.join(rows.drop("doc_id")).dropDuplicates(["node"]))
 
     roots = connected_components(_verify(_seats_by_leader(candidates, similarity), texts, similarity))
     unsettled = _drop_hopeless(_unsettled_buckets(candidates, roots), texts, similarity)
-    late = connected_components(_verify(_seats_by_block_pair(unsettled, similarity), texts, similarity))
-    moved = roots.join(late.toDF("root", "beyond"), "root", "left").select("node", F.coalesce("beyond", "root"))
-    return sketches, _name_classes(sketches, late.union(moved))
+    seats = _seats_by_block_pair(_pool_crowds(unsettled, roots, similarity), similarity)
+    return sketches, _name_classes(sketches, stored(joined_components(roots, _verify(seats, texts, similarity))))
 
 
 def _sketch(similarity: Similarity, texts: pa.Array) -> list[pa.Array]:
@@ -132,13 +132,18 @@ def _blocks_for(size: Column, similarity: Similarity) -> Column:
     return F.greatest(F.ceil(size / similarity.block_shingles), F.lit(1))
 
 
+def _is_crowded(similarity: Similarity) -> Column:
+    return F.col("outside_size") > similarity.block_shingles
+
+
 def _seats_by_leader(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Seat each node with its leader. A leader with many followers sits in several groups of one block each."""
-    leaders = candidates.groupBy("bucket").agg(F.min("node").alias("leader"))
-    choices = candidates.join(leaders, "bucket").groupBy("node", "size").agg(F.min("leader").alias("leader"))
+    offered = with_totals(candidates, "bucket", leader=F.min("node"))
+    choices = offered.groupBy("node", "size").agg(F.min("leader").alias("leader"))
     followers = stored(choices.where("node != leader"))
-    crowds = followers.groupBy("leader").agg(_blocks_for(F.sum("size"), similarity).alias("blocks"))
-    led = followers.join(crowds, "leader").select("leader", F.pmod(F.xxhash64("node"), "blocks").alias("block"), "node")
+    crowds = group_totals(followers, "leader", blocks=_blocks_for(F.sum("size"), similarity))
+    block = F.pmod(F.xxhash64("node"), "blocks").alias("block")
+    led = join_totals(followers, crowds, "leader").select("leader", block, "node")
     leading = crowds.select("leader", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "leader")
     return led.union(leading).select(
         F.xxhash64("leader", "block").alias("group"), "node", F.col("node").alias("root"), F.lit(True).alias("pivot")
@@ -152,11 +157,13 @@ def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 def _unsettled_buckets(candidates: DataFrame, roots: DataFrame) -> DataFrame:
     """The members of buckets that hold several classes. Those not in a bucket's largest class are outsiders."""
     members = _with_roots(candidates, roots)
-    classes = members.groupBy("bucket", "root").agg(F.sum("size").alias("size"))
+    classes = members.groupBy("bucket", "root").agg(F.sum("size").alias("size"), F.count("*").alias("count"))
     buckets = classes.groupBy("bucket").agg(
-        F.max(F.struct("size", "root"))["root"].alias("largest"), (F.sum("size") - F.max("size")).alias("outside_size")
+        F.sum("count").alias("count"),
+        F.max(F.struct("size", "root"))["root"].alias("largest"),
+        (F.sum("size") - F.max("size")).alias("outside_size"),
     )
-    unsettled = members.join(buckets.where("outside_size > 0"), "bucket")
+    unsettled = join_totals(members, buckets, "bucket").where("outside_size > 0")
     return stored(unsettled.withColumn("outsider", F.col("root") != F.col("largest")).drop("largest"))
 
 
@@ -166,7 +173,7 @@ def _drop_hopeless(members: DataFrame, texts: DataFrame, similarity: Similarity)
     A text's similarity to another is at most the weight of the shingles they share. If all its shingles
     that occur in any other class weigh less than the threshold, it has no link left to find.
     """
-    is_crowded = F.col("outside_size") > similarity.block_shingles
+    is_crowded = _is_crowded(similarity)
     crowded = members.where(is_crowded)
     if crowded.isEmpty():
         return members
@@ -179,22 +186,43 @@ def _drop_hopeless(members: DataFrame, texts: DataFrame, similarity: Similarity)
     inside = texts.join(crowded.select("node", F.xxhash64("root").alias("owner")).distinct(), "node")
     listed = with_text_columns(inside, "text", "key array<long>, weight array<double>", list_shingles)
     shingles = listed.select("node", "owner", F.inline(F.arrays_zip("key", "weight")))
-    common = shingles.groupBy("key").agg((F.min("owner") != F.max("owner")).alias("common")).where("common")
-    shared = shingles.join(common, "key", "left_semi").groupBy("node").agg(F.sum("weight").alias("weight"))
+    keys = group_totals(shingles, "key", common=F.min("owner") != F.max("owner")).where("count > 1")
+    shared = join_totals(shingles, keys, "key").where("common").groupBy("node").agg(F.sum("weight").alias("weight"))
     hopeful = shared.where(F.col("weight") >= similarity.threshold - ROUNDING)
     return stored(members.where(~is_crowded).unionByName(crowded.join(hopeful, "node", "left_semi")))
 
 
+def _pool_crowds(members: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
+    """Make one bucket of each family of overlapping ones, if that takes fewer copies of their texts.
+
+    A bucket's family is the first node that any of its members shares a bucket with. That gathers a crowd
+    from all its bands, but does not follow chains of buckets through the whole corpus.
+    """
+    if members.where(_is_crowded(similarity)).isEmpty():
+        return members
+    led = with_totals(members.select("bucket", "node", "size"), "bucket", first=F.min(F.xxhash64("node")))
+    met = stored(led.withColumn("first", F.min("first").over(Window.partitionBy("node"))))
+    apart = with_totals(met, "bucket", family=F.min("first")).drop("first").withColumn("pooled", F.lit(False))
+    together = apart.withColumns({"bucket": F.col("family"), "pooled": F.lit(True)}).distinct()
+    both = _unsettled_buckets(stored(apart.union(together)), roots)
+    copies = F.col("size") * _blocks_for(F.col("outside_size"), similarity)
+    saved = F.sum(F.when(F.col("pooled"), -copies).otherwise(copies))
+    return stored(with_totals(both, "family", pays=saved > 0).where("pooled = pays").select(*members.columns))
+
+
 def _seats_by_block_pair(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Seat every block of a bucket's outsiders with every other block. Blocks of its largest class never meet."""
     outsider, block, other = F.col("outsider"), F.col("block"), F.col("other")
-    buckets = members.groupBy("bucket").agg(
-        _blocks_for(F.sum(F.when(outsider, F.col("size"))), similarity).alias("outer"),
-        _blocks_for(F.sum(F.when(~outsider, F.col("size"))), similarity).alias("inner"),
-        F.bool_or(outsider).alias("open"),
+    buckets = group_totals(
+        members,
+        "bucket",
+        outer=_blocks_for(F.sum(F.when(outsider, F.col("size"))), similarity),
+        inner=_blocks_for(F.sum(F.when(~outsider, F.col("size"))), similarity),
+        open=F.bool_or(outsider),
     )
     outer, inner, dealt = F.col("outer"), F.col("inner"), F.xxhash64("node")
-    seats = members.join(buckets.where("open"), "bucket").select(
+    opened = join_totals(members, buckets, "bucket").where("open")
+    seats = opened.select(
         "*",
         F.when(outsider, F.pmod(dealt, outer)).otherwise(outer + F.pmod(dealt, inner)).alias("block"),
         F.explode(F.sequence(F.lit(0), F.when(outsider, outer + inner).otherwise(outer) - 1)).alias("other"),
@@ -232,8 +260,8 @@ def _name_classes(sketches: DataFrame, roots: DataFrame) -> DataFrame:
     entries = sketches.groupBy("node", "doc_id").count()
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "node", "count")).alias("head")
     nodes = _with_roots(entries.groupBy("node").agg(first, F.sum("count").alias("count")), roots)
-    classes = nodes.groupBy("root").agg(F.min("head").alias("head"), F.sum("count").alias("class_size"))
-    classes = classes.where("class_size > 1")
-    members = roots.join(classes, "root").unionByName(classes.withColumn("node", F.col("root")))
+    classes = group_totals(nodes, "root", head=F.min("head"), class_size=F.sum("count"))
+    classes = stored(classes.where("class_size > 1"))
+    members = join_totals(roots, classes, "root").unionByName(classes.drop("count").withColumn("node", F.col("root")))
     head_rows = F.when(F.col("node") == F.col("head.node"), F.col("head.count")).otherwise(0)
     return members.select("node", F.col("head.doc_id").alias("class_id"), "class_size", head_rows.alias("head_rows"))

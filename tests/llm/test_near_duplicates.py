@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from shelfcast.llm import hot_groups, near_duplicates
 from shelfcast.llm.arrays import GOLDEN_GAMMA, mix_bits
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
@@ -92,7 +93,9 @@ def test_components_of_long_paths_stars_and_random_links(spark):
     assert found == {node: root for node, root in expected.items() if node != root}
 
 
-def test_no_link_is_lost_in_crowds_chains_and_shared_passages_cut_into_small_blocks(spark):
+@pytest.mark.parametrize("hot_rows", [hot_groups.MIN_HOT_ROWS, 4])
+def test_no_link_is_lost_in_crowds_chains_and_shared_passages_cut_into_small_blocks(spark, monkeypatch, hot_rows):
+    monkeypatch.setattr(hot_groups, "MIN_HOT_ROWS", hot_rows)
     original, passage = words(120, 0), words(90, 1)
     crowd = [edited(original, 1 + seed % 5, seed) for seed in range(90)]
     chain = [words(100, 2)]
@@ -107,6 +110,31 @@ def test_no_link_is_lost_in_crowds_chains_and_shared_passages_cut_into_small_blo
     assert by_key(classes, "doc_id", "class_id") == expected
 
 
+def test_a_crowd_below_the_threshold_is_verified_once_and_not_once_per_band(spark, monkeypatch):
+    form, generator = words(200, 6), random.Random(6)
+    filled = [set(generator.sample(range(5, 195, 5), 4)) for _ in range(4000)]
+    texts = [" ".join(f"field{at}" if at in fields else word for at, word in enumerate(form)) for fields in filled]
+    # Each ending is used eight times, so that no text can be ruled out by shingles of its own.
+    endings = [prose(14, 1000 + number % 500) for number in range(4000)]
+    texts = [f"{text} {ending}" for text, ending in zip(texts, endings)]
+    verify, copies = near_duplicates._verify, []
+
+    def counted(seats, *arguments):
+        copies.append(seats.count())
+        return verify(seats, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_verify", counted)
+    found = by_key(near_duplicate_classes(documents(spark, texts)), "doc_id", "class_id")
+
+    numbers, held = {}, np.zeros((len(texts), 10_000), np.float32)
+    for row, text in zip(held, texts):
+        row[[numbers.setdefault(shingle, len(numbers)) for shingle in weights_of(text)]] = 1
+    shared, sizes = held @ held.T, held.sum(axis=1)
+    links = np.argwhere(np.triu(5 * shared >= 4 * (sizes + sizes[:, None] - shared), 1)).tolist()
+    assert found == smallest_of_components(range(len(texts)), links)
+    assert sum(copies) < 20 * len(texts)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     huge = words(150_000, 5)
     rows = [
