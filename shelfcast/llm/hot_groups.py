@@ -1,7 +1,7 @@
 """Joining rows to the totals of their group, when groups are too many to broadcast and a few are huge.
 
 The totals are summed on the map side, so each group's exact size is known before any row moves. The totals
-of the large groups go to the rows, and only the rows of the small groups go to their totals. See Xu et al.,
+of the large groups go to the rows, and only the rows of a small group meet in one task. See Xu et al.,
 "Handling Data Skew in Parallel Joins in Shared-Nothing Systems" (2008).
 """
 
@@ -10,12 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.lookup import Lookup
-from shelfcast.operators.measured import store_observing
-from shelfcast.sources.folders import stored
-
 MIN_HOT_ROWS = 128
-MAX_HOT_GROUPS = 65_536
+MAX_HOT_GROUPS = 16_384
 
 
 def group_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
@@ -26,17 +22,20 @@ def group_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
 def join_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
     """The inner join of rows with their ``group_totals``, less ``count``.
 
-    No group is shuffled that has both ``MIN_HOT_ROWS`` and one in ``MAX_HOT_GROUPS`` of the joined rows. The totals
-    may have gained columns or lost small groups; a large group that they lack would be shuffled like a small one.
+    The totals may have lost small groups or gained columns, and must be of fixed width. Those of the largest
+    ``MAX_HOT_GROUPS`` groups of ``MIN_HOT_ROWS`` or more are broadcast, and their rows are dealt by content over all
+    tasks. Any other group is smaller than that, or has at most one in ``MAX_HOT_GROUPS`` of the rows.
     """
-    table, sizes = store_observing(totals, stored, total=F.sum("count"), largest=F.max("count"))
-    hot_rows = max(MIN_HOT_ROWS, (sizes["total"] or 0) / MAX_HOT_GROUPS)
-    is_hot = F.col("count") >= hot_rows
-    small = table.where(~is_hot).drop("count").hint("merge")
-    if (sizes["largest"] or 0) < hot_rows:
-        return rows.join(small, key)
-    hot = Lookup(table.where(is_hot).drop("count"), [key])
-    return hot.join(rows).unionByName(hot.outside(rows).join(small, key))
+    names = [name for name in totals.columns if name not in (key, "count")]
+    packed = totals.where(F.isnotnull(key)).select(key, F.struct("count", *names).alias("_totals"))
+    count = F.col("_totals.count")
+    hot = packed.where(count >= MIN_HOT_ROWS).orderBy(count.desc(), key).limit(MAX_HOT_GROUPS).toDF(key, "_hot")
+    lane = F.when(F.isnull("_hot"), 0).otherwise(F.xxhash64(*rows.columns))
+    dealt = rows.join(F.broadcast(hot), key, "left").withColumn("_lane", lane)
+    # The totals are all in lane 0, but a literal would be optimised out of the join's keys.
+    joined = dealt.join(packed.withColumn("_lane", F.least(count, F.lit(0))).hint("merge"), [key, "_lane"], "left")
+    found = F.coalesce("_hot", "_totals")
+    return joined.where(found.isNotNull()).select(*rows.columns, *(found[name].alias(name) for name in names))
 
 
 def with_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:

@@ -112,9 +112,10 @@ def _find_copies(documents: DataFrame, similarity: Similarity, doc_id: str, text
     wanted = Lookup(candidates.select("node").distinct(), ["node"])
     texts = stored(wanted.join(rows.drop("doc_id")).dropDuplicates(["node"]))
 
-    roots = connected_components(_verify(_seats_by_leader(candidates, similarity), texts, similarity))
+    followers = _followers(candidates)
+    roots = connected_components(_verify(_seats_by_leader(followers, similarity), texts, similarity))
     unsettled = _drop_hopeless(_unsettled_buckets(candidates, roots), texts, similarity)
-    seats = _seats_by_block_pair(_pool_crowds(unsettled, roots, similarity), similarity)
+    seats = _seats_by_block_pair(_pool_crowds(unsettled, followers, roots, similarity), similarity)
     return sketches, _name_classes(sketches, stored(joined_components(roots, _verify(seats, texts, similarity))))
 
 
@@ -132,15 +133,14 @@ def _blocks_for(size: Column, similarity: Similarity) -> Column:
     return F.greatest(F.ceil(size / similarity.block_shingles), F.lit(1))
 
 
-def _is_crowded(similarity: Similarity) -> Column:
-    return F.col("outside_size") > similarity.block_shingles
+def _followers(candidates: DataFrame) -> DataFrame:
+    """``node, size, leader`` of the nodes that share a bucket with a smaller one; the smallest is their leader."""
+    offered = with_totals(candidates, "bucket", leader=F.min("node"))
+    return stored(offered.groupBy("node", "size").agg(F.min("leader").alias("leader")).where("node != leader"))
 
 
-def _seats_by_leader(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+def _seats_by_leader(followers: DataFrame, similarity: Similarity) -> DataFrame:
     """Seat each node with its leader. A leader with many followers sits in several groups of one block each."""
-    offered = with_totals(candidates, "bucket", leader=F.min("node"))
-    choices = offered.groupBy("node", "size").agg(F.min("leader").alias("leader"))
-    followers = stored(choices.where("node != leader"))
     crowds = group_totals(followers, "leader", blocks=_blocks_for(F.sum("size"), similarity))
     block = F.pmod(F.xxhash64("node"), "blocks").alias("block")
     led = join_totals(followers, crowds, "leader").select("leader", block, "node")
@@ -173,7 +173,7 @@ def _drop_hopeless(members: DataFrame, texts: DataFrame, similarity: Similarity)
     A text's similarity to another is at most the weight of the shingles they share. If all its shingles
     that occur in any other class weigh less than the threshold, it has no link left to find.
     """
-    is_crowded = _is_crowded(similarity)
+    is_crowded = F.col("outside_size") > similarity.block_shingles
     crowded = members.where(is_crowded)
     if crowded.isEmpty():
         return members
@@ -192,19 +192,19 @@ def _drop_hopeless(members: DataFrame, texts: DataFrame, similarity: Similarity)
     return stored(members.where(~is_crowded).unionByName(crowded.join(hopeful, "node", "left_semi")))
 
 
-def _pool_crowds(members: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
+def _pool_crowds(members: DataFrame, followers: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
     """Make one bucket of each family of overlapping ones, if that takes fewer copies of their texts.
 
-    A bucket's family is the first node that any of its members shares a bucket with. That gathers a crowd
-    from all its bands, but does not follow chains of buckets through the whole corpus.
+    A bucket's family is the smallest leader of its members. That gathers a crowd from all its bands, but does not
+    follow chains of buckets through the whole corpus. While all outsiders fit one block, copies grow only linearly.
     """
-    if members.where(_is_crowded(similarity)).isEmpty():
+    outsiders = members.where("outsider").groupBy("bucket").agg(F.sum("size").alias("size"))
+    if outsiders.where(F.col("size") > similarity.block_shingles).isEmpty():
         return members
-    led = with_totals(members.select("bucket", "node", "size"), "bucket", first=F.min(F.xxhash64("node")))
-    met = stored(led.withColumn("first", F.min("first").over(Window.partitionBy("node"))))
-    apart = with_totals(met, "bucket", family=F.min("first")).drop("first").withColumn("pooled", F.lit(False))
-    together = apart.withColumns({"bucket": F.col("family"), "pooled": F.lit(True)}).distinct()
-    both = _unsettled_buckets(stored(apart.union(together)), roots)
+    led = members.select("bucket", "node", "size").join(followers.drop("size"), "node", "left")
+    named = with_totals(led, "bucket", family=F.xxhash64(F.min(F.coalesce("leader", "node"))))
+    ways = F.stack(F.lit(2), F.col("bucket"), F.lit(False), F.col("family"), F.lit(True)).alias("bucket", "pooled")
+    both = _unsettled_buckets(stored(named.select("node", "size", "family", ways).distinct()), roots)
     copies = F.col("size") * _blocks_for(F.col("outside_size"), similarity)
     saved = F.sum(F.when(F.col("pooled"), -copies).otherwise(copies))
     return stored(with_totals(both, "family", pays=saved > 0).where("pooled = pays").select(*members.columns))
@@ -261,7 +261,7 @@ def _name_classes(sketches: DataFrame, roots: DataFrame) -> DataFrame:
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "node", "count")).alias("head")
     nodes = _with_roots(entries.groupBy("node").agg(first, F.sum("count").alias("count")), roots)
     classes = group_totals(nodes, "root", head=F.min("head"), class_size=F.sum("count"))
-    classes = stored(classes.where("class_size > 1"))
+    classes = classes.where("class_size > 1")
     members = join_totals(roots, classes, "root").unionByName(classes.drop("count").withColumn("node", F.col("root")))
     head_rows = F.when(F.col("node") == F.col("head.node"), F.col("head.count")).otherwise(0)
     return members.select("node", F.col("head.doc_id").alias("class_id"), "class_size", head_rows.alias("head_rows"))

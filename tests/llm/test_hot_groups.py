@@ -1,25 +1,37 @@
+from collections import Counter
+
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shelfcast.llm import hot_groups
 from shelfcast.llm.hot_groups import group_totals, join_totals, with_totals
-from shelfcast.operators import lookup
+
+
+@pytest.fixture
+def uncoalesced(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def skewed(spark):
     return spark.range(0, 9000, numPartitions=6).withColumn("key", F.expr("if(id % 3 = 0, -1, id div 4)"))
 
 
-def test_a_group_with_a_third_of_the_rows_stays_spread_over_its_tasks(spark):
+def test_a_group_with_a_third_of_the_rows_is_spread_over_all_tasks(spark, uncoalesced):
     rows = skewed(spark)
     joined = with_totals(rows, "key", top=F.max("id")).select("id", "key", "top", F.spark_partition_id()).collect()
     expected = rows.withColumn("top", F.max("id").over(Window.partitionBy("key")))
     assert sorted(row[:3] for row in joined) == sorted(map(tuple, expected.collect()))
-    assert len({task for _, key, _, task in joined if key == -1}) == 6
+    assert max(Counter(task for *_, task in joined).values()) < 1.25 * 9000 / 8
 
 
-def test_groups_left_out_of_the_totals_are_left_out_of_the_join_even_without_a_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+def test_groups_left_out_of_the_totals_are_left_out_of_the_join_however_many_are_hot(spark, monkeypatch):
+    monkeypatch.setattr(hot_groups, "MIN_HOT_ROWS", 1)
+    monkeypatch.setattr(hot_groups, "MAX_HOT_GROUPS", 5)
     rows = skewed(spark)
     totals = group_totals(rows, "key").where("count > 2")
-    assert sorted(join_totals(rows, totals, "key").collect()) == sorted(rows.join(totals, "key", "left_semi").collect())
+    expected = rows.join(totals, "key", "left_semi").select(*rows.columns)
+    assert sorted(join_totals(rows, totals, "key").collect()) == sorted(expected.collect())
     assert join_totals(rows, totals.where("count < 0"), "key").collect() == []
