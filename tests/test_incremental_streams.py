@@ -6,7 +6,7 @@ import pytest
 from shelfcast.errors import StaleInputError
 from shelfcast.settings import Settings, StreamSettings
 from shelfcast.sources.folders import Folder
-from shelfcast.streaming import monitoring, monitoring_sql
+from shelfcast.streaming import buckets, monitoring, monitoring_sql
 from shelfcast.streaming.buckets import BucketedTable
 from tests.support import arrow_table, assert_same_rows, by_key, final_plan, latest, run_sql, work_of
 from tests.traffic import Traffic
@@ -105,3 +105,50 @@ def test_the_stored_side_of_a_lookup_has_no_exchange(spark, out):
     assert "Bucketed: true" in plan and "Exchange" not in plan[: plan.index("FileScan")]
     one = table.of_requests(rows.where("id = 7")).groupBy("request_id").count()
     assert "SelectedBucketsCount: 1 out of 5" in final_plan(one) and one.collect() == [("7", 2)]
+
+
+def test_merges_keep_the_files_few_shuffle_no_history_and_outlive_a_stop(spark, out, monkeypatch):
+    monkeypatch.setattr(buckets, "PARTS_PER_MERGE", 2)
+    folder, rows = Folder(spark, str(out)), spark.range(900).selectExpr("string(id) AS request_id", "id")
+    table = BucketedTable(folder, "rows", rows.schema, 3)
+    for number in range(8):
+        with folder.publish() as edition:
+            table.write(edition, rows.where(f"id % 9 = {number}"))
+    with pytest.raises(KeyboardInterrupt), folder.publish() as edition:
+        table.write(edition, rows)
+        raise KeyboardInterrupt
+    with work_of(spark) as work, folder.publish() as edition:
+        table.write(edition, rows.where("id % 9 = 8"))
+
+    reopened = BucketedTable(folder, "rows", rows.schema, 3)
+    assert sorted(row.id for row in reopened.read().collect()) == list(range(900))
+    assert reopened.read().selectExpr("input_file_name()").distinct().count() == 2 * 3
+    assert work.shuffled_rows == 100
+    monkeypatch.setattr(buckets, "PARTS_PER_MERGE", 3)
+    assert sorted(row.id for row in reopened.read().collect()) == list(range(900))
+
+
+def test_lines_and_labels_are_still_revised_after_their_parts_were_merged(spark, data, out, monkeypatch):
+    monkeypatch.setattr(buckets, "PARTS_PER_MERGE", 2)
+    traffic = Deliveries(data)
+
+    def outcomes():
+        traffic.deliver()
+        return monitoring.stream_label_join(spark, data, out, Settings(streams=StreamSettings(buckets=2)))
+
+    for name in ("replaced", "relabelled"):
+        traffic.line(name, hours=400)
+    traffic.label("replaced", 450, actual=1.0)
+    traffic.label("awaited", 900, actual=2.0)
+    outcomes()
+    traffic.label("relabelled", 900, actual=3.0)
+    outcomes()
+    traffic.label("relabelled", 950, actual=4.0)
+    outcomes()
+    assert latest(spark, out / "ledger").read_table("outcomes_of_previous_2").count() == 2
+
+    traffic.line("replaced", hours=200, line_no=-1)
+    traffic.line("awaited", hours=400)
+    revised = outcomes()
+    assert by_key(revised, "request_id", "actual") == {"replaced": 1, "awaited": 2, "relabelled": 3}
+    assert_same_rows(revised, run_sql(data, monitoring_sql.STREAM_LABEL_JOIN))
