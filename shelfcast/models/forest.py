@@ -1,4 +1,9 @@
-"""Random forests under squared error, fitted on all rows by Spark ML, on features binned at exact quantiles."""
+"""Random forests under squared error, fitted on all rows by Spark ML, on features binned at exact quantiles.
+
+No split can part rows whose bins are all equal, and the idle days of slow sellers give very many of those. They are
+therefore summed into a few *packs*, each with its mean label and its number of rows as a weight. Gains and leaf
+values are those of the rows themselves; the one difference is that a tree draws whole packs.
+"""
 
 from __future__ import annotations
 
@@ -24,6 +29,8 @@ from shelfcast.sources.folders import output_folder
 PARTITION_ROWS = 250_000
 # Trees are independent, so groups of them are fitted side by side, each with a seed of its own.
 TREES_PER_GROUP = 10
+# Rows with equal bins make at most this many packs, which a tree misses all at once one time in nine million.
+PACKS = 16
 
 # The share of distinct rows in a bootstrap sample. Drawn without repeats, a leaf's least size counts real rows.
 _ROW_SHARE = 0.632
@@ -40,11 +47,11 @@ def fit_forests(
     """Fit each (parameters, subset name) pair. All groups share one queue, which bounds the growing trees held."""
     spark = examples.rows.sparkSession
     bins = {(subset, params.bins): summaries[subset].bins(params.bins) for params, subset in fits}
-    binning = (partial(_as_vectors, examples, name, summaries[name].row_count, bins[name, n]) for name, n in bins)
-    vectors = dict(zip(bins, in_parallel(spark, *binning)))
+    packing = (partial(_packed, examples, name, summaries[name].row_count, bins[name, n]) for name, n in bins)
+    packs = dict(zip(bins, in_parallel(spark, *packing)))
 
     def grow(params: Forest, subset: str, first: int) -> list[Tree]:
-        grown = _fit_group(vectors[subset, params.bins], summaries[subset].row_count, params, first, seed)
+        grown = _fit_group(packs[subset, params.bins], summaries[subset].row_count, params, first, seed)
         return [bins[subset, params.bins].decode(tree) for tree in grown]
 
     groups = [(fit, first) for fit in reversed(fits) for first in range(0, fit[0].trees, TREES_PER_GROUP)]
@@ -55,34 +62,39 @@ def fit_forests(
     return {fit: TreeEnsemble(0.0, grown) for fit, grown in trees.items()}
 
 
-def _as_vectors(examples: Examples, subset: str, row_count: int, bins: Bins) -> DataFrame:
-    """The binned rows of a subset, dealt by their keys and fully ordered so that their stored layout has no effect.
+def _packed(examples: Examples, subset: str, row_count: int, bins: Bins) -> DataFrame:
+    """The packs of a subset, dealt by their content and fully ordered so that the rows' stored layout has no effect.
 
     Ordered by their finest features, neighbours reach the same nodes, whose histograms then stay in the CPU's cache.
     """
 
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf("array<short>")
     def binned(*inputs: pa.Array) -> pa.Array:
-        codes = np.column_stack(bins.encode([values.to_numpy() for values in inputs])).astype(float).ravel()
+        codes = np.column_stack(bins.encode([values.to_numpy() for values in inputs])).astype(np.int16).ravel()
         return pa.ListArray.from_arrays(np.arange(0, len(codes) + 1, len(inputs), dtype=np.int32), codes)
 
-    rows = examples.rows.where(examples.subsets[subset])
-    partitions = math.ceil(row_count / PARTITION_ROWS)
-    inputs = binned(*(F.col(name).cast("double") for name in examples.features))
-    dealt = rows.repartition(partitions, *examples.keys).withColumn("_bins", inputs)
+    rows = examples.rows.where(examples.subsets[subset]).select(
+        binned(*(F.col(name).cast("double") for name in examples.features)).alias("bins"),
+        F.pmod(F.xxhash64(*examples.keys), F.lit(PACKS)).alias("pack"),
+        F.col(examples.label).cast("double").alias("label"),
+    )
+    packs = rows.groupBy("bins", "pack").agg(F.avg("label").alias("label"), F.count("*").alias("rows"))
+    dealt = packs.repartition(math.ceil(row_count / PARTITION_ROWS), F.xxhash64("bins", "pack"))
     finest_first = sorted(range(len(bins.cuts)), key=lambda feature: -len(bins.cuts[feature]))
-    ordered = dealt.sortWithinPartitions(*(F.col("_bins")[feature] for feature in finest_first), *examples.keys)
-    return materialize(ordered.select(array_to_vector("_bins").alias("features"), F.col(examples.label).alias("label")))
+    ordered = dealt.sortWithinPartitions(*(F.col("bins")[feature] for feature in finest_first), "pack")
+    return materialize(ordered.select(array_to_vector("bins").alias("features"), "label", "rows"))
 
 
-def _fit_group(vectors: DataFrame, row_count: int, params: Forest, first_tree: int, seed: int) -> list[Tree]:
+def _fit_group(packs: DataFrame, row_count: int, params: Forest, first_tree: int, seed: int) -> list[Tree]:
     # Spark ML looks for splits in a sample of ``maxBins`` squared rows, and would merge the rare bins that it
     # misses, so the sample is made to hold every row. Its histograms have only the bins that it finds.
     max_bins = min(max(params.bins, math.isqrt(row_count) + 1), _LARGEST_MAX_BINS)
+    may_split = row_count >= 2 * params.min_leaf_rows
     forest = RandomForestRegressor(
         numTrees=min(TREES_PER_GROUP, params.trees - first_tree),
-        maxDepth=params.max_depth,
-        minInstancesPerNode=params.min_leaf_rows,
+        maxDepth=params.max_depth if may_split else 0,
+        weightCol="rows",
+        minWeightFractionPerNode=(params.min_leaf_rows - 0.5) / row_count if may_split else 0.0,
         featureSubsetStrategy=str(float(params.feature_share)),
         bootstrap=False,
         subsamplingRate=_ROW_SHARE,
@@ -90,7 +102,7 @@ def _fit_group(vectors: DataFrame, row_count: int, params: Forest, first_tree: i
         maxMemoryInMB=_HISTOGRAM_MB,
         seed=seed + (first_tree << 32),
     )
-    return _trees_of(vectors.sparkSession, forest.fit(vectors), share=1 / params.trees)
+    return _trees_of(packs.sparkSession, forest.fit(packs), share=1 / params.trees)
 
 
 def _trees_of(spark: SparkSession, forest: RandomForestRegressionModel, share: float) -> list[Tree]:

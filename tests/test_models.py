@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.errors import DataQualityError, ModelError
-from shelfcast.models import booster, boosting, losses
+from shelfcast.models import booster, boosting, forest, losses
 from shelfcast.models.examples import Examples, summarize
 from shelfcast.models.forecaster import Forecaster
 from shelfcast.models.histograms import Bins, Tally, best_splits
@@ -225,6 +225,24 @@ def test_a_forest_tells_the_few_largest_sellers_apart(spark):
     assert largest.agg(F.max(F.abs(F.col("prediction") - F.col("label")))).first()[0] < 1e-6
 
 
+def test_rows_with_equal_bins_are_packed_without_losing_a_row_or_a_unit(table, rows):
+    examples = Examples(rows, ["busy", "constant"], "label", ["id"], {"all": F.lit(True)})
+    packs = forest._packed(examples, "all", len(table), Bins([np.zeros(1), np.zeros(0)])).collect()
+
+    assert len(packs) == 2 * forest.PACKS
+    for busy in (0, 1):
+        own, labels = [pack for pack in packs if pack.features[0] == busy], table["label"].to_numpy()[busy::2]
+        assert sum(pack.rows for pack in own) == len(labels)
+        assert sum(pack.rows * pack.label for pack in own) == pytest.approx(labels.sum())
+
+
+def test_a_forest_counts_the_rows_of_a_leaf_and_not_its_packs(rows):
+    trials = (Trial(str(size), "forest", forest=Forest(2, 3, size, feature_share=1.0)) for size in (500, 3000, 3001))
+    models = fit(rows.withColumn("noise", F.lit(0)), *trials)
+    nodes = {name: [len(tree) for tree in model.regressor.trees] for name, model in models.items()}
+    assert nodes == {"500": [3, 3], "3000": [1, 1], "3001": [1, 1]}
+
+
 def test_the_best_split_equals_a_brute_force_search():
     random = np.random.default_rng(2)
     columns = np.stack([random.integers(0, 6, 300), random.poisson(0.3, 300), random.poisson(3, 300)]).astype(float)
