@@ -124,7 +124,7 @@ class JaccardJoin:
     def pairs(self) -> DataFrame:
         """Every link between different texts once: ``doc_id`` and the greater ``other_id``, ``overlap`` and ``union``.
 
-        A text goes by the smallest id among its copies.
+        A text goes by the smallest id among its copies, which ``membership`` lists.
         """
         members = self._members
         crowds = members.where("blocks > 1").withColumns({"root": F.col("member"), "outsider": F.lit(True)})
@@ -137,6 +137,17 @@ class JaccardJoin:
         ends = F.least("one_head", "other_head").alias("doc_id"), F.greatest("one_head", "other_head").alias("other_id")
         return links.select(*ends, "overlap", "union")
 
+    def membership(self) -> DataFrame:
+        """Per row: ``doc_id``, the ``text_id`` by which ``pairs`` knows its text, and that text's number of ``copies``.
+
+        Copies link with each other and share their text's links, so the two tables hold every link between documents
+        without listing a group's pairs. A row without words stands for itself alone.
+        """
+        repeated = Lookup(self._texts().where("copies > 1"), ["digest"])
+        return repeated.join(self._rows.select("doc_id", "digest"), "left").select(
+            "doc_id", F.coalesce("head", "doc_id").alias("text_id"), F.coalesce("copies", F.lit(1)).alias("copies")
+        )
+
     def _texts(self) -> DataFrame:
         worded = self._rows.where("n_shingles > 0")
         return worded.groupBy("digest").agg(F.min("doc_id").alias("head"), F.count("*").alias("copies"))

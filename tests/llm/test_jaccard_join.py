@@ -64,6 +64,18 @@ def test_components_and_pairs_equal_those_of_comparing_every_pair(spark, percent
     assert sorted(join.pairs().collect()) == [(*pair, *sizes) for pair, sizes in links.items() if set(pair) <= heads]
 
 
+def test_pairs_and_membership_together_hold_every_link_between_documents(spark):
+    base = prose(100, 1)
+    texts = [f"{base} more", base, base, None, f"{base} more", "", "", prose(50, 2), base, "few words", "few words"]
+    join = JaccardJoin(documents(spark, texts))
+    members, pairs = by_key(join.membership(), "doc_id", "text_id", "copies"), join.pairs().collect()
+
+    linked = [{row.doc_id, row.other_id} for row in pairs] + [{text_id} for text_id, _ in members.values()]
+    expanded = {pair for pair in combinations(sorted(members), 2) if {members[end][0] for end in pair} in linked}
+    assert len(pairs) == 1 and expanded == set(compared_pair_by_pair(dict(enumerate(texts)))[1])
+    assert (members[8], members[6]) == ((1, 3), (6, 1))
+
+
 def test_the_sample_documents_get_the_components_of_comparing_every_pair(spark, small):
     table = pq.read_table(f"{small}/documents.parquet")
     expected, links = compared_pair_by_pair(dict(zip(table["doc_id"].to_pylist(), table["text"].to_pylist())))
