@@ -2,12 +2,16 @@
 
 One pass sums the vectors and a second the products of the centred ones, so a large common offset costs no
 precision. Tasks keep one matrix each, Spark adds those up line by line, and only the total is collected.
+
+Moments add up, so those of a new delivery extend the saved ones without a pass over the earlier vectors.
 """
 
 from __future__ import annotations
 
+import io
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +24,7 @@ from shelfcast.functions.logic import holds
 from shelfcast.llm.arrays import list_array
 from shelfcast.llm.eigen import EPSILON, refined_eigenpairs
 from shelfcast.llm.frames import column, with_batch_columns
-from shelfcast.sources.folders import stored
+from shelfcast.sources.folders import Folder, stored
 
 # The covariance is collected and the components are broadcast; at this width either takes 128 MB.
 MAX_DIMENSIONS = 4096
@@ -41,8 +45,25 @@ def distinct_vectors(embeddings: DataFrame, vector: str = "embedding") -> DataFr
     return stored(embeddings.where(is_usable(column(vector))).select(column(vector).alias("embedding")).distinct())
 
 
+class _Saveable:
+    """Stores the numbers and arrays of a dataclass to the last bit."""
+
+    def save(self, folder: Folder) -> None:
+        """Publish a new edition in the folder. One that is cut short is never loaded."""
+        content = io.BytesIO()
+        np.savez(content, **vars(self))
+        with folder.publish() as edition:
+            edition.write_bytes(f"{type(self).__name__.lower()}.npz", content.getvalue())
+
+    @classmethod
+    def load(cls, folder: Folder) -> Self:
+        """What was last saved in the folder."""
+        with np.load(io.BytesIO(folder.require_latest().read_bytes(f"{cls.__name__.lower()}.npz"))) as saved:
+            return cls(**{name: values if values.ndim else values.item() for name, values in saved.items()})
+
+
 @dataclass(frozen=True, eq=False)
-class Moments:
+class Moments(_Saveable):
     """The number of vectors, their mean, and their covariance with that number as its divisor."""
 
     count: int
@@ -71,9 +92,20 @@ class Moments:
             raise DataQualityError("the vectors are too large for their covariance to be a finite number")
         return cls(count, rough_mean + means[-1], means[:-1] - np.outer(means[-1], means[-1]))
 
+    def __add__(self, other: Moments) -> Moments:
+        """The moments of both sets of vectors together, by the update of Chan, Golub and LeVeque (1979)."""
+        if not (self.count and other.count):
+            return self if self.count else other
+        if len(self.mean) != len(other.mean):
+            raise DataQualityError(f"vectors of {len(self.mean)} and {len(other.mean)} dimensions cannot be pooled")
+        count, shift = self.count + other.count, other.mean - self.mean
+        own, added = self.count / count, other.count / count
+        covariance = own * self.covariance + added * other.covariance + own * added * np.outer(shift, shift)
+        return Moments(count, self.mean + added * shift, covariance)
+
 
 @dataclass(frozen=True, eq=False)
-class Whitening:
+class Whitening(_Saveable):
     """A fitted whitening. ``components`` has a unit eigenvector in each column, by falling ``variances``."""
 
     count: int
@@ -90,9 +122,13 @@ class Whitening:
         common one take no part. A direction without variance cannot be scaled and gives no component, so an empty
         table or a single vector gives none at all. Tied eigenvalues get any orthonormal basis of their space.
         """
+        return cls.from_moments(Moments.of(embeddings, vector), n_components)
+
+    @classmethod
+    def from_moments(cls, moments: Moments, n_components: int | None = None) -> Whitening:
+        """The whitening of the vectors that have these moments. No row is read."""
         if n_components is not None and n_components < 1:
             raise SettingsError("whitening needs at least one component")
-        moments = Moments.of(embeddings, vector)
         if not moments.count:
             return cls(0, moments.mean, moments.covariance, np.zeros(0), 0.0)
         values, vectors = refined_eigenpairs(moments.covariance)

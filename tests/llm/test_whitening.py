@@ -3,10 +3,11 @@ import math
 import numpy as np
 import pytest
 
-from shelfcast.errors import SettingsError
+from shelfcast.errors import DataQualityError, SettingsError
 from shelfcast.llm.eigen import refined_eigenpairs
 from shelfcast.llm.queries import whitened_components
 from shelfcast.llm.whitening import Moments, Whitening
+from shelfcast.sources.folders import Folder
 from tests.support import by_key, frame
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
@@ -111,3 +112,25 @@ def test_a_table_without_variance_gives_no_rows(spark, rows):
     assert whitened_components(embeddings).collect() == []
     with pytest.raises(SettingsError):
         Whitening.fit(embeddings, 0)
+
+
+def test_saved_moments_and_a_new_delivery_whiten_like_a_fit_on_all_rows(spark, out):
+    vectors = 1e6 + np.random.default_rng(4).normal(size=(300, 5)) * [1, 2, 3, 5, 8]
+    vectors[200:] += [4, 0, -3, 0, 1]
+    table, folder = frame(spark, EMBEDDINGS, list(enumerate(vectors.tolist()))), Folder(spark, str(out))
+    nothing = Moments.of(table.where("false"))
+    (nothing + Moments.of(table.where("vec_id < 200"))).save(folder / "moments")
+    pooled = Moments.load(folder / "moments") + Moments.of(table.where("vec_id >= 200")) + nothing
+
+    assert pooled.count == 300 and pooled.mean == pytest.approx(vectors.mean(axis=0), rel=1e-14)
+    assert pooled.covariance == pytest.approx(np.cov(vectors.T, bias=True), abs=1e-8)
+    fitted = Whitening.from_moments(pooled, 3)
+    fitted.save(folder / "model")
+    reloaded = Whitening.load(folder / "model")
+    assert all(np.array_equal(value, getattr(reloaded, name)) for name, value in vars(fitted).items())
+    assert reloaded.identity_error(table) < 1e-8
+
+    with pytest.raises(DataQualityError, match="cannot be pooled"):
+        pooled + Moments(1, np.zeros(2), np.zeros((2, 2)))
+    with pytest.raises(DataQualityError, match="nothing has been published"):
+        Whitening.load(folder / "absent")
