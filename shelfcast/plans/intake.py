@@ -107,7 +107,7 @@ def restate_panel_from_deliveries(
         daily = materialize(both.groupBy(SKU, DAY).agg(F.sum(UNITS).alias(UNITS)))
         write_dense_panels(edition, daily, daily.agg(F.max(DAY)).first()[0], settings)
         labelled = edition.read_table("labelled_panel")
-        validation.write_validation(edition, edition.read_table("daily_panel"), labelled, settings)
+        validation.write_validation(edition, edition.read_table("daily_panel"), labelled, settings, even_series=True)
         validation.require_passed(edition)
         edition.write_table("changes", _changes(labelled, old.read_table("labelled_panel")))
 
@@ -137,7 +137,11 @@ def _delivered_lines(edition: Folder, archives: DataFrame, settings: Settings) -
 
 def _changes(new: DataFrame, old: DataFrame) -> DataFrame:
     before = old.select(SKU, ORIGIN, F.struct(UNITS, TARGET).alias("old"))
-    changed = new.join(before, [SKU, ORIGIN], "left").where(~F.struct(UNITS, TARGET).eqNullSafe(F.col("old")))
+    # Both panels have one row per key, so even shares fit a task's hash table and neither has to be sorted.
+    tasks = panel.tasks_for(new.sparkSession, new.count())
+    after, before = (rows.repartition(tasks, SKU, ORIGIN) for rows in (new, before))
+    paired = after.join(before.hint("shuffle_hash"), [SKU, ORIGIN], "left")
+    changed = paired.where(~F.struct(UNITS, TARGET).eqNullSafe(F.col("old")))
     kind = F.when(F.isnull("old"), "added").otherwise("revised").alias("change_kind")
     old_values = (F.col("old")[name].alias(f"old_{name}") for name in (UNITS, TARGET))
     return changed.select(SKU, ORIGIN, kind, UNITS, TARGET, *old_values)
