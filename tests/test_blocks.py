@@ -6,7 +6,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from shelfcast.models import boosting
+from shelfcast.models.examples import summarize
 from shelfcast.models.histograms import Bins
+from shelfcast.settings import Boosting
 from tests.support import work_of
 from tests.test_models import as_examples, bumpy_rows
 
@@ -23,3 +25,13 @@ def test_every_row_reaches_a_block_of_each_of_its_pools_in_a_few_pieces(spark):
         own = ((np.frombuffer(one.labels), np.frombuffer(one.bins, np.uint8)) for one in blocks if one.pool == pool)
         assert sorted(row for units, codes in own for row in zip(units, *codes.reshape(5, -1))) == sorted(rows[:size])
     assert work.shuffled_rows <= 5 * spark.sparkContext.defaultParallelism
+
+
+def test_a_little_more_than_a_full_task_for_every_core_makes_two_for_each(spark, monkeypatch):
+    cores, dealt, blocks = spark.sparkContext.defaultParallelism, [], boosting._blocks
+    examples = as_examples(spark, *bumpy_rows(1100 * cores, 12))
+    monkeypatch.setattr(boosting, "BATCH_ROWS", 512)
+    monkeypatch.setattr(boosting, "PARTITION_ROWS", 1000)
+    monkeypatch.setattr(boosting, "_blocks", lambda *given: dealt.extend(given[2]) or blocks(*given))
+    boosting.fit_boosted(examples, summarize(examples), [(Boosting(trees=1, leaves=2), "all")], 42)
+    assert dealt == [2 * cores]
